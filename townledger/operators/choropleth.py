@@ -17,19 +17,24 @@ def count_on_polygons(
 ) -> DataFrame:
     """Count ``tagged`` rows as ``n`` on every polygon that bears their ``hood_name``.
 
-    Each keyword names a column of ``tagged`` and lists its values; every polygon then gets a row
-    for each value. Rows are counted before the join, so a crowded neighborhood is one row in it.
+    If ``tagged`` has a ``weight`` column, each row stands for that many. Each keyword names one of
+    its columns and lists the values, for each of which every polygon then gets a row. Rows are
+    counted before the join, so a crowded neighborhood is one row in it.
     """
-    grid = polygons.withColumnRenamed("name", "neighborhood")
+    grid = polygons.select(
+        "feature_id", F.col("name").alias("neighborhood"), F.to_json("ring").alias("boundary_json")
+    )
     for column, values in categories.items():
         grid = grid.withColumn(column, F.explode(F.lit(list(values))))
-    counts = tagged.groupBy(*categories, F.col("hood_name").alias("neighborhood")).count()
+    counts = tagged.groupBy(*categories, F.col("hood_name").alias("neighborhood")).agg(
+        F.sum("weight" if "weight" in tagged.columns else F.lit(1)).alias("n")
+    )
     return grid.join(counts, [*categories, "neighborhood"], "left").select(
         *categories,
         "feature_id",
         "neighborhood",
         "boundary_json",
-        F.coalesce("count", F.lit(0)).alias("n"),
+        F.coalesce("n", F.lit(0)).alias("n"),
     )
 
 

@@ -1,145 +1,150 @@
-"""Point-in-polygon tagging as an equi-join on grid cells.
+"""Point-in-polygon tagging: one row in, one row out.
 
 A ring contains a point if an odd number of its edges cross the point's latitude to the east of it.
-Only edges that reach that latitude matter, so each ring is cut into thin horizontal slices of a few
-edges each. The slices are filed under grid cells, one index row per cell. A point joins its own
-cell and tests the slices there: one row in, one row out, with no regrouping of points.
+Only edges that reach that latitude matter, so edges are filed under the cells of a grid with very
+low rows, and a point tests only the handful in its own cell.
+
+A city's polygons are small enough to broadcast, and then points never move. A larger layer is joined
+by cell instead. Both ways give the same result.
 """
 
-from dataclasses import dataclass, replace
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townledger.functions.geometry import LATITUDE, LONGITUDE
-from townledger.functions.numbers import finite
+from townledger.operators import ray_casting
 from townledger.storage.folders import materialize
 
-BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 
-# With the cell size that ``build`` picks, an edge lies on average in at most three rows of the grid
-# and its slice in at most three columns. At worst each such entry has a slice and a cell to itself.
-_ENTRIES_PER_EDGE = 9
-_ENTRY_BYTES = 200
+# With the cell size that ``index_polygons`` picks, an edge is on average filed under at most three
+# rows times three columns. That is nine entries of 24 bytes, and 72 bytes for the edge itself.
+_BYTES_PER_EDGE = 9 * 24 + 72
 
 
-@dataclass(frozen=True)
-class PolygonIndex:
-    """Polygons prepared for tagging rows that have ``longitude`` and ``latitude``."""
+def index_polygons(
+    polygons: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+) -> "PolygonIndex":
+    """Prepare rows of (``feature_id``, ``name``, ``ring``) for tagging; rings need not be closed.
 
-    cells: DataFrame
-    cell_width: float
-    cell_height: float
-    fits_broadcast: bool
-
-    @classmethod
-    def build(
-        cls, polygons: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
-    ) -> "PolygonIndex":
-        """Index rows of (``feature_id``, ``name``, ``ring``); a ring need not be closed.
-
-        Cells are as high as the mean edge and as wide as the mean polygon, which bounds the size of
-        the index by the number of edges. If that bound is within ``broadcast_limit`` bytes, the
-        index is broadcast and points never move. Otherwise both sides are shuffled by cell, and
-        adaptive execution splits crowded cells.
-        """
-        edges = _edges(polygons)
-        rise = F.abs(F.col("y2") - F.col("y1"))
-        count, height, width, name_bytes = edges.agg(
-            F.count("*"),
-            F.avg(rise),
-            F.greatest(F.avg("width"), F.try_divide(F.sum(rise * F.col("width")), F.sum(rise))),
-            F.max(F.octet_length("name")),
-        ).first()
-        size_bound = count * _ENTRIES_PER_EDGE * (_ENTRY_BYTES + (name_bytes or 0))
-        width, height = width or 1.0, height or 1.0
-        index = cls(_cells(edges, width, height), width, height, size_bound <= broadcast_limit)
-        return index if index.fits_broadcast else index.stored()
-
-    def stored(self) -> "PolygonIndex":
-        """The same index computed once, for use by several jobs or by every batch of a stream."""
-        return replace(self, cells=materialize(self.cells))
+    Cells are as high as the mean edge and as wide as the mean polygon, which bounds the size of the
+    index by the number of edges. It is broadcast only if that bound is within ``broadcast_limit``.
+    """
+    edges = _edges(polygons)
+    rise, span = "abs(y2 - y1)", "(east - west)"
+    size_bound, height, width = edges.selectExpr(
+        f"coalesce(sum({_BYTES_PER_EDGE} + coalesce(octet_length(name), 0)), 0)",
+        f"avg({rise})",
+        f"greatest(avg({span}), try_divide(sum({rise} * {span}), sum({rise})))",
+    ).first()
+    kind = BroadcastIndex if size_bound <= broadcast_limit else JoinedIndex
+    return kind(edges, width or 1.0, height or 1.0)
 
-    def with_containing(self, points: DataFrame, output: str) -> DataFrame:
-        """Add the ascending ``feature_id`` list of all polygons that contain each point."""
-        return self._with_column(points, output, _containing_slices()["feature_id"])
+
+class PolygonIndex(ABC):
+    """Polygons prepared for tagging rows that have ``longitude`` and ``latitude``."""
 
     def tag(self, points: DataFrame, output: str = "hood_name") -> DataFrame:
         """Add the name of the containing polygon with the lowest ``feature_id``, or null."""
-        return self._with_column(points, output, F.get(_containing_slices(), 0)["name"])
-
-    def _with_column(self, points: DataFrame, output: str, value: Column) -> DataFrame:
-        cells = F.broadcast(self.cells) if self.fits_broadcast else self.cells
-        own_cell = [
-            F.floor(F.col("longitude") / self.cell_width) == F.col("grid_column"),
-            F.floor(F.col("latitude") / self.cell_height) == F.col("grid_row"),
-        ]
         position = ["longitude", "latitude"]
         others = [name for name in points.columns if name not in position]
-        return points.join(cells, own_cell, "left").select(*others, value.alias(output), *position)
+        return self._with_first_name(points, output).select(*others, output, *position)
+
+    @abstractmethod
+    def with_containing(self, points: DataFrame, output: str) -> DataFrame:
+        """Add the ascending ``feature_id`` list of all polygons that contain each point."""
 
+    @abstractmethod
+    def _with_first_name(self, points: DataFrame, output: str) -> DataFrame: ...
 
-def _edges(polygons: DataFrame) -> DataFrame:
-    """Every edge from a vertex (x1, y1) to the one before it, with its polygon's ``width``."""
-    vertices = F.transform(
-        "ring",
-        lambda vertex: F.struct(
-            finite(F.get(vertex, LONGITUDE)).alias("x"), finite(F.get(vertex, LATITUDE)).alias("y")
-        ),
-    )
-    known = F.filter(vertices, lambda vertex: (vertex["x"] + vertex["y"]).isNotNull())
-    ring = F.col("ring")
-    ends = F.transform(
-        ring,
-        lambda vertex, position: F.struct(
-            vertex.alias("here"),
-            F.get(ring, F.pmod(position - 1, F.array_size(ring))).alias("before"),
-        ),
-    )
-    return (
-        polygons.select("feature_id", "name", known.alias("ring"))
-        .withColumn("width", F.array_max("ring.x") - F.array_min("ring.x"))
-        .select("feature_id", "name", "width", F.inline(ends))
-        .select("feature_id", "name", "width", "here.*", "before.*")
-        .toDF("feature_id", "name", "width", "x1", "y1", "x2", "y2")
-    )
 
+class BroadcastIndex(PolygonIndex):
+    """Every task holds the whole grid and tests its points where they are, in Arrow batches.
+
+    Spark interprets the lambdas of array functions row by row, which makes the built-in form of this
+    test (see ``JoinedIndex``) about three times slower. Only the two coordinates leave the JVM.
+    """
+
+    def __init__(self, edges: DataFrame, cell_width: float, cell_height: float):
+        grid = ray_casting.file_edges(edges.toArrow(), cell_width, cell_height)
+        self._grid = edges.sparkSession.sparkContext.broadcast(grid)
 
-def _cells(edges: DataFrame, width: float, height: float) -> DataFrame:
-    """One row per grid cell, with the ``slices`` that reach it in ``feature_id`` order."""
+    def with_containing(self, points: DataFrame, output: str) -> DataFrame:
+        return points.withColumn(output, self._column(ray_casting.all_ids, "array<bigint>"))
+
+    def _with_first_name(self, points: DataFrame, output: str) -> DataFrame:
+        return points.withColumn(output, self._column(ray_casting.first_names, "string"))
+
+    def _column(self, search: Callable, data_type: str) -> Column:
+        grid = self._grid
+
+        @F.arrow_udf(data_type)
+        def locate(longitude: pa.Array, latitude: pa.Array) -> pa.Array:
+            return search(grid.value, longitude, latitude)
+
+        # The search is deterministic; the flag only keeps Spark from repeating it inside filters.
+        return locate.asNondeterministic()("longitude", "latitude")
+
+
+class JoinedIndex(PolygonIndex):
+    """Points are equi-joined with one row per cell; adaptive execution splits crowded cells."""
+
+    def __init__(self, edges: DataFrame, cell_width: float, cell_height: float):
+        def steps(low: Column, high: Column, size: float) -> Column:
+            return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
 
-    def steps(low: Column, high: Column, size: float) -> Column:
-        return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
+        self._cells = materialize(
+            edges.withColumn("row", steps(F.least("y1", "y2"), F.greatest("y1", "y2"), cell_height))
+            .withColumn("column", steps(F.col("west"), F.col("east"), cell_width))
+            .groupBy(F.struct("row", "column").alias("grid_cell"), "feature_id", "name")
+            .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
+            .groupBy("grid_cell")
+            .agg(F.sort_array(F.collect_list(F.struct("feature_id", "name", "edges"))).alias("near"))
+        )
+        self._own_cell = F.struct(
+            F.floor(F.col("latitude") / cell_height).alias("row"),
+            F.floor(F.col("longitude") / cell_width).alias("column"),
+        )
+
+    def with_containing(self, points: DataFrame, output: str) -> DataFrame:
+        return self._joined(points, output, F.coalesce(_containing()["feature_id"], F.array()))
 
+    def _with_first_name(self, points: DataFrame, output: str) -> DataFrame:
+        return self._joined(points, output, F.get(_containing(), 0)["name"])
+
+    def _joined(self, points: DataFrame, output: str, value: Column) -> DataFrame:
+        joined = points.join(self._cells, self._own_cell == F.col("grid_cell"), "left")
+        return joined.select(*points.columns, value.alias(output))
+
+
+def _edges(polygons: DataFrame) -> DataFrame:
+    """Every edge from a known vertex (x1, y1) to the one before it, with its polygon's span."""
     return (
-        edges.withColumn("grid_row", steps(F.least("y1", "y2"), F.greatest("y1", "y2"), height))
-        # No latitude passes between the ends of a level edge.
-        .where(F.col("y1") != F.col("y2"))
-        # This one shuffle serves both groupings.
-        .repartition("grid_row")
-        .groupBy("grid_row", "feature_id", "name")
-        .agg(
-            F.min(F.least("x1", "x2")).alias("west"),
-            F.max(F.greatest("x1", "x2")).alias("east"),
-            F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
+        polygons.selectExpr(
+            "feature_id",
+            "name",
+            "filter(ring, v -> abs(get(v, 0) + get(v, 1)) < double('inf')) AS ring",
         )
-        .withColumn("grid_column", steps(F.col("west"), F.col("east"), width))
-        .groupBy("grid_row", "grid_column")
-        .agg(F.collect_list(F.struct("feature_id", "name", "west", "east", "edges")).alias("all"))
-        .select("grid_row", "grid_column", F.sort_array("all").alias("slices"))
+        .selectExpr("*", "array_min(ring)[0] AS west", "array_max(ring)[0] AS east")
+        .selectExpr("*", "concat(slice(ring, -1, 1), ring) AS shifted")
+        .selectExpr("*", "inline(slice(arrays_zip(ring, shifted), 1, size(ring))) AS (a, b)")
+        .selectExpr("feature_id", "name", "west", "east", "a[0]", "a[1]", "b[0]", "b[1]")
+        .toDF("feature_id", "name", "west", "east", "x1", "y1", "x2", "y2")
     )
 
 
-def _containing_slices() -> Column:
-    """Those of the joined ``slices`` that contain the row's point; null outside the grid."""
+def _containing() -> Column:
+    """Those of the polygons ``near`` the row's point that contain it."""
     x, y = F.col("longitude"), F.col("latitude")
 
     def crosses_to_the_east(edge: Column) -> Column:
         x1, y1, x2, y2 = edge["x1"], edge["y1"], edge["x2"], edge["y2"]
         return ((y1 > y) != (y2 > y)) & (x < (x2 - x1) * (y - y1) / (y2 - y1) + x1)
 
-    def contains(piece: Column) -> Column:
-        crossings = F.array_size(F.filter(piece["edges"], crosses_to_the_east))
-        return x.between(piece["west"], piece["east"]) & (crossings % 2 == 1)
+    def contains(polygon: Column) -> Column:
+        return F.array_size(F.filter(polygon["edges"], crosses_to_the_east)) % 2 == 1
 
-    return F.filter("slices", contains)
+    return F.filter("near", contains)

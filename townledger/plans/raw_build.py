@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from townledger.operators.polygons import PolygonIndex
+from townledger.operators.polygons import PolygonIndex, index_polygons
 from townledger.plans.models import RAW_TABLES, LandedTables
 from townledger.plans.provenance import provenance, stale_tables
 from townledger.run import Run
@@ -63,7 +63,7 @@ def build_raw(run: Run) -> RawBuild:
     polygons = store.refresh(
         [NEIGHBORHOODS], lambda: {NEIGHBORHOODS: landed[NEIGHBORHOODS]}, built_at
     )
-    index = PolygonIndex.build(polygons.tables[NEIGHBORHOODS]).stored()
+    index = index_polygons(polygons.tables[NEIGHBORHOODS])
     sources = {tables: partial(_fetch, landed, index, tables) for tables in FALLBACK_SETS}
     build = _publish(run, [polygons, *store.serve_all(sources, built_at)])
     for row in stale_tables(build.provenance).take(len(build.tables)):

@@ -12,7 +12,7 @@ from townledger.functions.geometry import (
 )
 from townledger.functions.numbers import finite, rounded_ratio
 from townledger.functions.text import strip
-from townledger.operators.polygons import PolygonIndex
+from townledger.operators.polygons import PolygonIndex, index_polygons
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
 
@@ -21,8 +21,6 @@ SQUARE_FEET_PER_SQUARE_MILE = 27878400
 
 def neighborhoods(features: DataFrame) -> DataFrame:
     """Each named neighborhood polygon with its largest ``ring``; names may repeat."""
-    ring = F.col("ring")
-    longitudes, latitudes = coordinates(ring, LONGITUDE), coordinates(ring, LATITUDE)
     return (
         features.where((F.col("layer") == "neighborhoods") & (F.array_size("rings") > 0))
         .select(
@@ -31,14 +29,19 @@ def neighborhoods(features: DataFrame) -> DataFrame:
             largest_ring(F.col("rings")).alias("ring"),
         )
         .where(F.col("name") != "")
-        .select(
-            "*",
-            *_outline_columns(),
-            F.array_min(longitudes).alias("min_lon"),
-            F.array_min(latitudes).alias("min_lat"),
-            F.array_max(longitudes).alias("max_lon"),
-            F.array_max(latitudes).alias("max_lat"),
-        )
+    )
+
+
+def with_outlines(polygons: DataFrame) -> DataFrame:
+    """Add each ring as JSON for map clients, with its number of vertices and its bounding box."""
+    longitudes, latitudes = (coordinates(F.col("ring"), axis) for axis in (LONGITUDE, LATITUDE))
+    return polygons.select(
+        "*",
+        *_outline_columns(),
+        F.array_min(longitudes).alias("min_lon"),
+        F.array_min(latitudes).alias("min_lat"),
+        F.array_max(longitudes).alias("max_lon"),
+        F.array_max(latitudes).alias("max_lat"),
     )
 
 
@@ -70,7 +73,7 @@ def landed_neighborhoods(run: Run) -> DataFrame:
 
 def neighborhood_index(run: Run) -> PolygonIndex:
     """The index that tags a run's points with ``hood_name``."""
-    return PolygonIndex.build(landed_neighborhoods(run))
+    return index_polygons(landed_neighborhoods(run))
 
 
 def neighborhoods_load(
@@ -78,7 +81,7 @@ def neighborhoods_load(
 ) -> DataFrame:
     """Load the named neighborhood rings and their bounding boxes; fail if there are none."""
     run = Run(spark, landing, settings)
-    return run.load("neighborhoods", landed_neighborhoods(run).drop("ring"))
+    return run.load("neighborhoods", with_outlines(landed_neighborhoods(run)).drop("ring"))
 
 
 def growth_boundary_load(

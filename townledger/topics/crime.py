@@ -9,7 +9,7 @@ from townledger.functions.numbers import nan_to_null
 from townledger.functions.text import or_label
 from townledger.operators.choropleth import count_on_polygons, with_shading
 from townledger.operators.hotspots import dense_areas
-from townledger.operators.polygons import PolygonIndex
+from townledger.operators.polygons import index_polygons
 from townledger.operators.ranking import top
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
@@ -62,6 +62,11 @@ def by_hour_and_weekday(offenses: DataFrame) -> DataFrame:
     return _count(offenses, "reported_weekday", "reported_hour")
 
 
+def by_block(offenses: DataFrame) -> DataFrame:
+    """Each position with its offenses as ``weight``; a block's offenses all share one position."""
+    return offenses.groupBy("longitude", "latitude").agg(F.count("*").alias("weight"))
+
+
 def _count(offenses: DataFrame, *keys) -> DataFrame:
     return offenses.groupBy(*keys).agg(F.count("*").alias("offense_count"))
 
@@ -134,7 +139,7 @@ def crime_shaded_map(spark: SparkSession, landing: str, settings: Settings = DEF
     """The offense count and fill colour of each neighborhood polygon."""
     run = Run(spark, landing, settings)
     polygons = landed_neighborhoods(run)
-    layer = count_on_polygons(polygons, PolygonIndex.build(polygons).tag(_landed(run)))
+    layer = count_on_polygons(polygons, index_polygons(polygons).tag(by_block(_landed(run))))
     # Shading reads the layer twice, and the offenses should be tagged only once.
     return with_shading(materialize(layer.drop("boundary_json")))
 

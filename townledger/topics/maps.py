@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from townledger.operators.choropleth import count_on_polygons
 from townledger.operators.frames import stack_labelled
-from townledger.operators.polygons import PolygonIndex
+from townledger.operators.polygons import index_polygons
 from townledger.operators.quality import not_null
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
@@ -28,12 +29,15 @@ def topic_choropleths(
     """Publish zero-filled maps of offenses, permits, historic resources and trees."""
     run = Run(spark, landing, settings)
     pages, polygons = run.feed("layer_pages"), landed_neighborhoods(run)
-    sources = {
-        "crime": crime.offenses(crime.typed_reports(run.feed("crime_reports"), settings), settings),
+    offenses = crime.offenses(crime.typed_reports(run.feed("crime_reports"), settings), settings)
+    single_points = {
         "permits": permits.typed_permits(run.feed("building_permits"), settings),
         "historic": layer_features(pages, "historic", []).select(point_columns()),
         "trees": layer_features(pages, "trees", []).select(point_columns()),
     }
-    points = stack_labelled(sources, "topic", "longitude", "latitude")
-    layers = count_on_polygons(polygons, PolygonIndex.build(polygons).tag(points), topic=sources)
+    sources = {"crime": crime.by_block(offenses)} | {
+        topic: rows.withColumn("weight", F.lit(1)) for topic, rows in single_points.items()
+    }
+    points = stack_labelled(sources, "topic", "weight", "longitude", "latitude")
+    layers = count_on_polygons(polygons, index_polygons(polygons).tag(points), topic=sources)
     return run.mart("topic_choropleths", layers, MAP_CHECKS)

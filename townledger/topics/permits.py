@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from townledger.functions.dates import epoch_millis, local_date, month_start
 from townledger.functions.numbers import number, rounded_mean, whole_number
 from townledger.functions.text import or_label
-from townledger.operators.polygons import PolygonIndex
+from townledger.operators.polygons import index_polygons
 from townledger.operators.quality import key
 from townledger.operators.ranking import top
 from townledger.run import Run
@@ -77,7 +77,7 @@ def valuation_quantiles(permits: DataFrame) -> DataFrame:
 def overlap_audit(points: DataFrame, polygons: DataFrame) -> DataFrame:
     """Per polygon: the points it contains, those it gets to tag, and those it shares."""
     counts = (
-        PolygonIndex.build(polygons)
+        index_polygons(polygons)
         .with_containing(points, "owners")
         .select(
             F.array_size("owners").alias("owner_count"),

@@ -16,7 +16,7 @@ from townledger.functions.numbers import nan_to_null
 from townledger.functions.text import first_match, folded, lookup
 from townledger.operators.choropleth import count_on_polygons
 from townledger.operators.frames import with_computed_once
-from townledger.operators.polygons import PolygonIndex
+from townledger.operators.polygons import index_polygons
 from townledger.operators.quality import refuse_any
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
@@ -238,7 +238,7 @@ def requests_choropleth(
     """Publish a zero-filled neighborhood map for each request type."""
     run = Run(spark, landing, settings)
     polygons = landed_neighborhoods(run)
-    tagged = PolygonIndex.build(polygons).tag(_landed(run))
+    tagged = index_polygons(polygons).tag(_landed(run))
     return run.mart("requests_choropleth", map_layers(tagged, polygons))
 
 
