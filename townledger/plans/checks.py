@@ -4,11 +4,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from townledger.operators.quality import Check, accepted_values, key, not_null, run_suite, summarize
+from townledger.operators.quality import (
+    Check,
+    accepted_values,
+    key,
+    not_null,
+    run_suite,
+    summarize,
+    unique,
+)
 from townledger.plans.models import Models
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
-from townledger.topics import air, inspections, permits
+from townledger.topics import air, inspections, maps, permits, requests
 
 Suite = Mapping[str, Sequence[Check]]
 
@@ -34,6 +42,41 @@ RELEASE_CHECKS: Suite = {
     ),
 }
 
+# The grain and key figures of the other marts. These hold by construction for any input that has
+# rows, so they guard against changes to the code more than against bad data.
+GRAIN_CHECKS: Suite = {
+    "permits_by_work_class": key("work_class"),
+    "crime_by_type": key("offense_group", within=["crime_against"]),
+    "crime_hour_weekday": key("reported_hour", within=["reported_weekday"]),
+    "requests_summary": (
+        *key("request_type"),
+        accepted_values("request_type", requests.REQUEST_TYPES),
+    ),
+    "requests_monthly": (*key("month", within=["request_type"]), not_null("request_type")),
+    "graffiti_resolution": key("resolution"),
+    "air_monthly": key("month", within=["pollutant"]),
+    "weather_annual": key("year", within=["station"]),
+    "weather_climatology": key("month_num", within=["station"]),
+    "river_monthly": key("month", within=["site_no"]),
+    "inspections_latest": (unique("permit_id"), *key("inspection_id")),
+    "passengers_annual": key("year", within=["airport"]),
+    "growth_boundary_load": (not_null("area_sqmi"), not_null("boundary_json")),
+    "transit_network_summary": (*key("mode", within=["feed"]), not_null("total_stops")),
+    "trees_summary": (not_null("total_trees"),),
+    "heritage_breakdowns": key("label", within=["breakdown"]),
+    "heritage_summary": (not_null("total_trees"),),
+    "historic_breakdowns": key("label", within=["breakdown"]),
+    "housing_breakdowns": key("label", within=["breakdown"]),
+    "bike_by_facility": key("facility"),
+}
+
+ALL_CHECKS: Suite = {
+    **RELEASE_CHECKS,
+    **GRAIN_CHECKS,
+    "topic_choropleths": maps.MAP_CHECKS,
+    "requests_choropleth": maps.MAP_CHECKS,
+}
+
 
 def quality_test_report(
     spark: SparkSession, landing: str, settings: Settings = DEFAULTS, suite: Suite = RELEASE_CHECKS
@@ -48,3 +91,11 @@ def quality_test_summary(
 ) -> DataFrame:
     """How many checks pass and fail, by type and in all."""
     return summarize(quality_test_report(spark, landing, settings, suite))
+
+
+def mart_grain_report(
+    spark: SparkSession, landing: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Check the grain of the marts that the release checks leave out, and store each result."""
+    run = Run(spark, landing, settings)
+    return run.publish("grain_results", run_suite(Models.landed(run), GRAIN_CHECKS))
