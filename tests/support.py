@@ -3,7 +3,9 @@
 import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,10 +15,31 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from townledger.sources.landing import FEED_SCHEMAS
+from townledger.storage.releases import Release
 
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
 
+class Stopped(BaseException):
+    """Stands for a killed process: no ``except Exception`` gets to clean up after it."""
+
+
+@contextmanager
+def stopped_at_publication(number: int, *, after: bool = False, error: type = Stopped):
+    """Raise just before, or just after, the ``number``-th release is published."""
+    publish, seen = Release.mark, []
+
+    def mark(release, *args, **kwargs):
+        seen.append(release)
+        if len(seen) != number or after:
+            publish(release, *args, **kwargs)
+        if len(seen) == number:
+            raise error("stopped by the test")
+
+    with patch.object(Release, "mark", mark):
+        yield
+
+
 def land(folder: Path, feed: str, rows: Iterable[Mapping], part: str | None = None) -> str:
     """Write rows as a feed, or as one more file of it; columns left out are null."""
     target = folder / f"{feed}.parquet"

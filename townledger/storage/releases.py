@@ -69,13 +69,14 @@ class Dataset:
 
     @contextmanager
     def draft(self) -> Iterator[Release]:
-        """A new release to write, check and ``mark``. It is removed again if the block raises."""
+        """A new release to write, check and ``mark``; it is removed if that fails on the way."""
         numbers = (int(name.partition("-")[0]) for name in self._release_names())
         folder = self.folder.new_folder(f"{max(numbers, default=0) + 1:08d}")
         try:
             yield Release(folder)
         except Exception:
-            folder.remove()
+            if not (folder / SERVED).exists():
+                folder.remove()
             raise
 
     def latest(self, marker: str = SERVED) -> Release | None:
