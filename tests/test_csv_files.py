@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from townledger.sources.csv_files import csv_outline, csv_rows
+from townledger.sources.csv_files import csv_outlines, csv_rows
 
 FILES = "file_id int, content string"
 
@@ -54,5 +54,5 @@ def test_titles_positions_and_header_case(frame):
 
 def test_outline_sees_past_empty_lines(frame):
     files = [(1, '\ufeff\r\n"a",b\r\n\r\n\r\n1,2\n3,4'), (2, "\na,b\n\n\n"), (3, "a\n1")]
-    outline = frame(FILES, files).select("file_id", *csv_outline())
+    outline = csv_outlines(frame(FILES, files))
     assert_rows(outline, [(1, ["a", "b"], True), (2, ["a", "b"], False), (3, ["a"], True)])

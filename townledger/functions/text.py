@@ -5,13 +5,16 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The look-behind keeps the search linear where a text has long inner runs of white space.
-_OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip(text: Column) -> Column:
-    """Text without outer Unicode white space; ``trim`` would remove only spaces."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    """Text without outer white space of any kind; ``trim`` would remove only spaces."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def folded(text: Column) -> Column:

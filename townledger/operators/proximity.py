@@ -10,7 +10,6 @@ aggregated, so one of them may hold any share of the points.
 
 from collections.abc import Mapping
 from functools import reduce
-from itertools import product
 from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +23,8 @@ Reach = Mapping[str, float]
 
 # A box with at most this many points is split straight into single points and not into halves.
 _FEW_POINTS = 16
+# The cells along each side of a tile.
+_TILE_WIDTH = 3
 
 
 def proximity_links(points: DataFrame, node: str, reach: Reach) -> DataFrame:
@@ -71,17 +72,26 @@ def _boxes(members: DataFrame, reach: Reach, leader: Column, parents=()) -> Data
 
 
 def _adjacent_pairs(cells: DataFrame, reach: Reach) -> DataFrame:
-    """Every two cells that touch, once, as ``one`` and ``other``."""
-    offsets = [step for step in product((-1, 0, 1), repeat=len(reach)) if step > (0,) * len(reach)]
-    shifted = [
-        (F.col("box")[axis] + F.col("offset")[position]).alias(axis)
-        for position, axis in enumerate(reach)
-    ]
+    """Every two cells that touch, and some more that are close, once as ``one`` and ``other``.
+
+    A cell is sent to the few tiles that it touches, which shuffles far less than a copy for each
+    neighbour would. A tile has a fixed number of cells, so no key of this join can be hot.
+    """
+
+    def tile(axis: str, shift: int = 0) -> Column:
+        return _floor((F.col("box")[axis] + shift) / _TILE_WIDTH)
+
+    visits = cells
+    for position, axis in enumerate(reach):
+        # The other cell sorts after this one, so on the first axis it never lies behind it.
+        touched = F.array(tile(axis, -1 if position else 0), tile(axis, 1))
+        visits = visits.withColumn(f"tile_{axis}", F.explode(F.array_distinct(touched)))
     whole = F.struct(*cells.columns)
+    visited, home = F.xxhash64(*(f"tile_{axis}" for axis in reach)), F.xxhash64(*map(tile, reach))
     return (
-        cells.withColumn("offset", F.explode(F.lit([list(offset) for offset in offsets])))
-        .select(whole.alias("one"), F.struct(*shifted).alias("box"))
-        .join(cells.select(whole.alias("other"), "box"), "box")
+        visits.select(whole.alias("one"), visited.alias("tile"))
+        .join(cells.select(whole.alias("other"), home.alias("tile")), "tile")
+        .where(F.col("one.box") < F.col("other.box"))
     )
 
 

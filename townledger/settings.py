@@ -83,7 +83,7 @@ class Settings:
         strict: Fail on values that would otherwise be quarantined.
         table_buckets: The number of parts of a newly made upserted table. A batch rewrites only
             the parts it touches, so choose about one per gigabyte.
-        stream_batches: The least number of batches in which a stream works off its backlog.
+        stream_batches: About how many batches a stream makes of its backlog.
     """
 
     city: City = field(default_factory=City)

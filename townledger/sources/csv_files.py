@@ -14,6 +14,7 @@ from townledger.operators.frames import with_computed_once
 
 _BYTE_ORDER_MARK = "\ufeff"
 _FIELD_AND_COMMA = r'((?:"(?:[^"]++|"")*+")?+[^,]*+),'
+_HEADER_AND_START_OF_DATA = r"\A\ufeff*+(?:\r?\n)*+([^\n]*+(?:\r?\n)*+[^\n]?)"
 
 
 def csv_rows(
@@ -56,10 +57,16 @@ def csv_rows(
     return with_computed_once(rows, fields=_fields(F.col("line"))).select(*kept, "line_no", *values)
 
 
-def csv_outline() -> tuple[Column, Column]:
-    """The header names of ``content`` and whether a data line follows, without splitting it all."""
-    first_lines = F.array_remove(F.split(_text(), "\n+", 3), "")
-    return _header(F.get(first_lines, 0)), F.array_size(first_lines) > 1
+def csv_outlines(files: DataFrame) -> DataFrame:
+    """The files with ``header`` and ``has_data`` in place of their content, which is not split."""
+    opening = F.regexp_extract("content", _HEADER_AND_START_OF_DATA, 1)
+    return (
+        with_computed_once(files, opening=F.array_remove(F.split(opening, "(?:\r?\n)++"), ""))
+        .withColumns(
+            {"header": _header(F.get("opening", 0)), "has_data": F.array_size("opening") > 1}
+        )
+        .drop("content", "opening")
+    )
 
 
 def _text() -> Column:

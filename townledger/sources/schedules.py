@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from townledger.functions.dates import WEEKDAYS
 from townledger.functions.text import lookup
-from townledger.sources.csv_files import csv_outline, csv_rows
+from townledger.sources.csv_files import csv_outlines, csv_rows
 
 DAY_FLAGS = tuple(day.lower() for day in WEEKDAYS)
 
@@ -44,7 +44,8 @@ def judge_fetches(files: DataFrame) -> DataFrame:
     ]
     listed = F.concat_ws("; ", *problems)
     return (
-        files.withColumn("problem", _file_problem())
+        csv_outlines(files)
+        .withColumn("problem", _file_problem())
         .groupBy("feed", "fetched_at")
         .agg(
             F.array(*(file["file_id"] for file in standing.values())).alias("file_ids"),
@@ -76,10 +77,10 @@ def schedule_table(files: DataFrame, chosen: DataFrame, table: str) -> DataFrame
 
 
 def _file_problem() -> Column:
-    header, has_data = csv_outline()
-    missing = F.array_except(lookup(F.col("file_name"), dict(SCHEDULE_FILES.values())), header)
+    needed = lookup(F.col("file_name"), dict(SCHEDULE_FILES.values()))
+    missing, has_data = F.array_except(needed, "header"), F.col("has_data")
     return (
-        F.when(F.col("content").isNull(), "has no content")
+        F.when(has_data.isNull(), "has no content")
         .when(~has_data, "has no data line")
         .when(F.array_size(missing) > 0, F.concat(F.lit("lacks "), F.array_join(missing, ", ")))
     )

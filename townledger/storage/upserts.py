@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,24 +34,20 @@ class UpsertTable:
         return self._read(self._state()["homes"])
 
     def merge(self, rows: DataFrame, combine: Combine, batch: str | None = None) -> None:
-        """Replace the touched buckets by ``combine(their stored rows, rows)``.
+        """Replace the buckets that ``rows`` touch by ``combine(their stored rows, rows)``.
 
-        A batch that was merged lately is skipped, which lets a restart resume. It is recognised by
-        its name, or else by a digest of its rows, so a batch that has since grown is merged again.
+        ``rows`` are read twice, so leave costly work to ``combine``. A batch that was merged lately
+        is skipped, which lets a restart resume. It is recognised by its name, or else by a digest
+        of its rows, so a batch that has since grown is merged again.
         """
         state = self._state()
         bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(state["buckets"])).cast("string")
-        digest = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")).cast("string")
-        rows.persist()
-        try:
-            touched, name = rows.agg(F.collect_set(bucket), F.lit(batch or digest)).first()
-            if not touched or name in state["batches"]:
-                return
-            replaced = {key: state["homes"].pop(key) for key in touched if key in state["homes"]}
-            state["batches"] = [name, *state["batches"]][:_BATCHES_REMEMBERED]
-            self._publish(combine(self._read(replaced), rows).withColumn("bucket", bucket), state)
-        finally:
-            rows.unpersist()
+        touched, name = rows.agg(F.collect_set(bucket), F.lit(batch or _digest(rows))).first()
+        if not touched or name in state["batches"]:
+            return
+        replaced = {key: state["homes"].pop(key) for key in touched if key in state["homes"]}
+        state["batches"] = [name, *state["batches"]][:_BATCHES_REMEMBERED]
+        self._publish(combine(self._read(replaced), rows).withColumn("bucket", bucket), state)
 
     def _publish(self, rewritten: DataFrame, state: dict) -> None:
         with self.dataset.draft() as release:
@@ -74,3 +70,9 @@ class UpsertTable:
             return constant_rows(folder.spark, [], self.schema)
         paths = [(folder / home / "rows" / f"bucket={key}").path for key, home in homes.items()]
         return folder.spark.read.schema(self.schema).parquet(*paths)
+
+
+def _digest(rows: DataFrame) -> Column:
+    """Aggregate: a fingerprint of all rows in any order. The hash alone would pass over nulls."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return F.sum(row_hash.cast("decimal(38,0)")).cast("string")

@@ -24,7 +24,7 @@ def worst_air_by_day(lines: DataFrame) -> DataFrame:
     """The worst reading, its site and whether it is unhealthy, per day and pollutant."""
     return (
         lines.dropna(subset="aqi")
-        .groupBy("obs_date", "pollutant")
+        .groupBy("obs_date", air.pollutant())
         .agg(
             F.count("*").alias("readings"),
             F.max("aqi").alias("worst_aqi"),

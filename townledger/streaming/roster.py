@@ -1,15 +1,17 @@
 """Each food establishment's current inspection, kept up to date as result pages land.
 
-Only an inspection's delivery with the lowest ``row_seq`` counts, and that one may land last. It can
+Only an inspection's delivery with the lowest ``row_seq`` stands, and that one may land last. It can
 then move the inspection to another permit or out of the food program. A streaming aggregate cannot
-take a row back, so the deliveries that count are stored, and the roster rows of the permits that a
-batch affects are worked out again from them.
+take a row back, so the deliveries are stored, and the roster rows of the permits that a batch
+affects are worked out again from them.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
@@ -18,60 +20,66 @@ from townledger.storage.upserts import UpsertTable
 from townledger.streaming.runner import StreamJob
 from townledger.topics import inspections
 
-_NEEDED = ["row_seq", "inspection_id", "permit_id", "inspection_date", "score", "program_name"]
+_DELIVERIES_SCHEMA = """
+    inspection_id string, row_seq bigint, permit_id string, inspection_date date,
+    sanitation_score int, loadable boolean, stands boolean, last_batch bigint"""
+_ROSTER_SCHEMA = """
+    permit_id string, inspection_id string, inspection_date date, sanitation_score int,
+    inspections bigint"""
 
 
-def changed_permits(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The new roster row of each permit that gains or may lose an inspection through ``arrivals``.
+def merge_deliveries(stored: DataFrame, results: DataFrame, batch: int) -> DataFrame:
+    """Each inspection's standing delivery and, if ``results`` contested it, the one that lost.
 
-    Both inputs hold an inspection at most once. A permit that has none left shows 0 ``inspections``.
+    Both get ``batch`` as their ``last_batch``, so the table itself tells which permits are affected,
+    even to a run that resumes just after this step.
     """
-    contested = stored.join(arrivals.select("inspection_id"), "inspection_id", "left_semi")
-    affected = arrivals.unionByName(contested).select(F.col("permit_id").alias("permit")).distinct()
-    history = stored.join(affected, F.col("permit_id").eqNullSafe(F.col("permit")), "left_semi")
-    stands = F.row_number().over(Window.partitionBy("inspection_id").orderBy("row_seq")) == 1
-    candidate = F.struct(*inspections.recency(), "inspection_date", "sanitation_score")
-    latest = F.min(F.when(F.col("counts"), candidate))
+    flags = {"loadable": inspections.is_loadable(), "stands": F.lit(True)}
+    arrivals = inspections.first_deliveries(results).withColumns(
+        {**inspections.typed_columns(), **flags, "last_batch": F.lit(batch)}
+    )
+    rivals = Window.partitionBy("inspection_id").orderBy("row_seq")
     return (
-        arrivals.unionByName(history)
-        .withColumn("counts", stands & inspections.is_loadable())
-        .withColumns(inspections.typed_columns())
-        .groupBy("permit_id")
-        .agg(
-            latest["inspection_id"].alias("inspection_id"),
-            latest["inspection_date"].alias("inspection_date"),
-            latest["sanitation_score"].alias("sanitation_score"),
-            F.count_if("counts").alias("inspections"),
+        arrivals.select(stored.columns)
+        .unionByName(stored.where("stands"))
+        .withColumns(
+            {
+                "stands": F.row_number().over(rivals) == 1,
+                "last_batch": F.max("last_batch").over(rivals.rowsBetween(-1, 1)),
+            }
         )
     )
 
 
+def update_roster(stored: DataFrame, affected: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Replace the rows of the ``affected`` permits; one left without inspections drops out."""
+    permits = affected.select(F.col("permit_id").alias("permit")).distinct()
+    is_affected = F.col("permit_id").eqNullSafe(F.col("permit"))
+    latest = F.min(F.struct(*inspections.recency(), "inspection_date", "sanitation_score"))
+    renewed = (
+        deliveries.where(F.col("stands") & F.col("loadable"))
+        .join(permits, is_affected, "left_semi")
+        .groupBy("permit_id")
+        .agg(latest.alias("latest"), F.count("*").alias("inspections"))
+        .select("permit_id", "latest.*", "inspections")
+    )
+    return renewed.select(stored.columns).union(stored.join(permits, is_affected, "left_anti"))
+
+
 @dataclass(frozen=True)
 class Roster:
-    """The stored deliveries that count, and the roster that follows from them."""
+    """The stored deliveries, and the roster that follows from them."""
 
     deliveries: UpsertTable
     permits: UpsertTable
 
     def apply(self, results: DataFrame, batch: int) -> None:
-        """Merge a batch. The roster goes first, so that a replay still sees what was displaced."""
-        arrivals = inspections.first_deliveries(results).persist()
-        try:
-            changes = changed_permits(self.deliveries.read(), arrivals)
-            self.permits.merge(changes, _replace_permits, f"batch {batch}")
-            self.deliveries.merge(arrivals, _keep_first_deliveries, f"batch {batch}")
-        finally:
-            arrivals.unpersist()
-
-
-def _replace_permits(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    changed = changes.select(F.col("permit_id").alias("permit"))
-    others = stored.join(changed, F.col("permit_id").eqNullSafe(F.col("permit")), "left_anti")
-    return changes.where(F.col("inspections") > 0).unionByName(others)
-
-
-def _keep_first_deliveries(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    return inspections.first_deliveries(arrivals.unionByName(stored))
+        """Merge a batch into both tables. On a replay, each skips it if it has it already."""
+        name = f"batch {batch}"
+        self.deliveries.merge(results, partial(merge_deliveries, batch=batch), name)
+        deliveries = self.deliveries.read()
+        affected = deliveries.where(F.col("last_batch") == batch)
+        self.permits.merge(affected, partial(update_roster, deliveries=deliveries), name)
 
 
 def stream_inspections_latest(
@@ -79,13 +87,14 @@ def stream_inspections_latest(
 ) -> DataFrame:
     """Keep each establishment's latest inspection and its number of inspections current."""
     job = StreamJob(Run(spark, landing, settings), "inspections_latest")
-    results = job.feed("inspection_results").select(*_NEEDED)
 
-    def table(name: str, like: DataFrame, key: str) -> UpsertTable:
-        return UpsertTable(Dataset(job.folder / name), like.schema, [key], settings.table_buckets)
+    def table(name: str, schema: str, key: str) -> UpsertTable:
+        dataset = Dataset(job.folder / name)
+        return UpsertTable(dataset, StructType.fromDDL(schema), [key], settings.table_buckets)
 
-    deliveries = table("deliveries", results, "inspection_id")
-    known = deliveries.read()
-    permits = table("roster", changed_permits(known, known), "permit_id")
-    job.drain(roster=results.writeStream.foreachBatch(Roster(deliveries, permits).apply))
-    return permits.read()
+    roster = Roster(
+        table("deliveries", _DELIVERIES_SCHEMA, "inspection_id"),
+        table("roster", _ROSTER_SCHEMA, "permit_id"),
+    )
+    job.drain(roster=job.feed("inspection_results").writeStream.foreachBatch(roster.apply))
+    return roster.permits.read()

@@ -15,6 +15,7 @@ from townledger.storage.folders import Location
 from townledger.storage.releases import Dataset
 
 _MOST_FILES_PER_BATCH = 10_000
+_SMALLEST_FILE_BYTES = 512 * 1024
 # A query that began on a release may still be reading it when the next ones are published.
 _OWN_RELEASES_KEPT = 10
 
@@ -37,7 +38,7 @@ class StreamJob:
         source = feed_location(self.run.landing, feed)
         if source.is_file():
             source = self._split(source, feed)
-        files_per_batch = max(1, min(len(source.names()) // batches, _MOST_FILES_PER_BATCH))
+        files_per_batch = min(math.ceil(len(source.names()) / batches) or 1, _MOST_FILES_PER_BATCH)
         reader = spark.readStream.schema(FEED_SCHEMAS[feed])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
 
@@ -64,7 +65,10 @@ class StreamJob:
         release = inbox.latest()
         if release is None:
             rows = self.run.spark.read.schema(FEED_SCHEMAS[feed]).parquet(source.path)
-            rows_per_file = math.ceil(rows.count() / self.run.settings.stream_batches)
+            batches = self.run.settings.stream_batches
+            cores = self.run.spark.sparkContext.defaultParallelism
+            files_per_batch = min(cores, math.ceil(source.size() / batches / _SMALLEST_FILE_BYTES))
+            rows_per_file = math.ceil(rows.count() / (batches * files_per_batch))
             with inbox.draft() as release:
                 writer = rows.write.option("maxRecordsPerFile", rows_per_file)
                 writer.parquet((release.folder / feed).path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from townledger.functions.dates import iso_date, month_start
 from townledger.functions.numbers import nan_to_null, rounded_integer_mean, rounded_mean
 from townledger.functions.text import first_match
-from townledger.operators.frames import stack
+from townledger.operators.frames import stack, with_computed_once
 from townledger.operators.ranking import at_peak, first_per_key
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
@@ -21,7 +21,7 @@ UNHEALTHY_ABOVE = 100
 
 
 def metro_lines(lines: DataFrame, settings: Settings) -> DataFrame:
-    """The lines for the city's counties, years and sample durations, with their pollutant."""
+    """The lines for the city's counties, years and sample durations, with their ``obs_date``."""
     city = settings.city
     first_year, last_year = city.air_years
     daily_samples = [
@@ -35,13 +35,15 @@ def metro_lines(lines: DataFrame, settings: Settings) -> DataFrame:
         & F.col("date_local").between(f"{first_year:04d}-01-01", f"{last_year:04d}-12-31")
         & reduce(or_, daily_samples)
     )
+    dated = with_computed_once(lines.where(in_scope), obs_date=iso_date(F.col("date_local")))
+    return dated.dropna(subset="obs_date")
+
+
+def pollutant() -> Column:
+    """The label of a line's parameter, whose name publishers spell in several ways."""
     name = F.col("parameter_name")
-    pollutant = first_match([(name.ilike(f"%{label}%"), label) for label in POLLUTANTS], name)
-    return (
-        lines.where(in_scope)
-        .withColumns({"obs_date": iso_date(F.col("date_local")), "pollutant": pollutant})
-        .where(F.col("obs_date").isNotNull())
-    )
+    labels = [(name.ilike(f"%{label}%"), label) for label in POLLUTANTS]
+    return first_match(labels, name).alias("pollutant")
 
 
 def observations(lines: DataFrame, settings: Settings) -> DataFrame:
@@ -56,7 +58,7 @@ def observations(lines: DataFrame, settings: Settings) -> DataFrame:
         "site_num",
         F.col("local_site_name").alias("site_name"),
         "obs_date",
-        "pollutant",
+        pollutant(),
         F.col("arithmetic_mean").alias("concentration"),
         F.col("units_of_measure").alias("units"),
         "aqi",

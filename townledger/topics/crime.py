@@ -8,6 +8,7 @@ from townledger.functions.geometry import point_within
 from townledger.functions.numbers import nan_to_null
 from townledger.functions.text import or_label
 from townledger.operators.choropleth import count_on_polygons, with_shading
+from townledger.operators.frames import with_computed_once
 from townledger.operators.hotspots import dense_areas
 from townledger.operators.polygons import index_polygons
 from townledger.operators.ranking import top
@@ -22,10 +23,11 @@ HOTSPOT_CELLS_PER_DEGREE = 500
 
 def typed_reports(reports: DataFrame, settings: Settings) -> DataFrame:
     """Every report of all layers, with its time on the city's wall clock."""
-    return reports.select(
+    local_time = wall_clock(F.col("reported_datetime"), settings.city.time_zone)
+    return with_computed_once(reports, reported_at=local_time).select(
         "objectid",
         "layer",
-        wall_clock(F.col("reported_datetime"), settings.city.time_zone).alias("reported_at"),
+        "reported_at",
         F.col("category_name").alias("crime_against"),
         F.col("offense_group_description").alias("offense_group"),
         "crime_type",

@@ -10,7 +10,6 @@ from townledger.operators.ranking import first_per_key
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
 from townledger.sources import gauges
-from townledger.storage.folders import materialize
 from townledger.storage.releases import Dataset
 from townledger.storage.upserts import UpsertTable
 
@@ -25,18 +24,20 @@ def verdicts(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("usable", gauges.has_reading(F.col("points")))
 
 
-def daily_discharge(responses: DataFrame) -> DataFrame:
+def daily_discharge(responses: DataFrame, judged: DataFrame | None = None) -> DataFrame:
     """The readings of each gauge's newest usable response.
 
-    ``snapshot_as_of`` is when that response was fetched if a newer one was unusable, else null.
+    ``snapshot_as_of`` is when that response was fetched if a newer one was unusable, else null. A
+    caller that already has the responses' ``verdicts`` passes them as ``judged``.
     """
+    usable = (verdicts(responses) if judged is None else judged).where("usable")
     newest_first = [F.desc("fetched_at"), F.desc("response_id")]
     newest = first_per_key(responses, ["site_no"], newest_first).select(
         "site_no", F.col("response_id").alias("newest_id")
     )
     stale_since = F.when(F.col("response_id") != F.col("newest_id"), F.col("fetched_at"))
     served = (
-        first_per_key(verdicts(responses).where("usable"), ["site_no"], newest_first)
+        first_per_key(usable, ["site_no"], newest_first)
         .join(newest, "site_no")
         .withColumn("snapshot_as_of", stale_since)
     )
@@ -78,7 +79,7 @@ def by_season(readings: DataFrame) -> DataFrame:
 
 
 def revisions(responses: DataFrame) -> DataFrame:
-    """Every reading of every response, in the form that ``merge_revisions`` takes."""
+    """Every reading of every response, in the form in which ``merge_revisions`` stores days."""
     rows = gauges.readings(
         responses, gauges.discharge_points(), "site_no", "fetched_at", "response_id"
     )
@@ -86,14 +87,14 @@ def revisions(responses: DataFrame) -> DataFrame:
     return rows.withColumns({"lowest_seen": discharge, "highest_seen": discharge})
 
 
-def merge_revisions(stored: DataFrame, fetched: DataFrame) -> DataFrame:
+def merge_revisions(stored: DataFrame, responses: DataFrame) -> DataFrame:
     """The last word on each gauge and day, with the range of all values ever given for it.
 
     Only minima and maxima are taken, so merging a batch twice or out of order changes nothing.
     """
     last_word = F.max(F.struct(*_PRECEDENCE, "discharge_cfs", "provisional"))
     return (
-        stored.unionByName(fetched)
+        stored.unionByName(revisions(responses))
         .groupBy(*_DAY)
         .agg(
             last_word.alias("last_word"),
@@ -112,14 +113,17 @@ def river_load(spark: SparkSession, landing: str, settings: Settings = DEFAULTS)
     """Load each gauge's last good record; report unusable responses and gauges without one."""
     run = Run(spark, landing, settings)
     responses = run.feed("gauge_responses")
-    judged = materialize(verdicts(responses).drop("points"))
+    judged = verdicts(responses).persist()
     by_gauge = judged.groupBy("site_no").agg(F.max("usable").alias("usable"))
-    return run.load(
-        "river",
-        daily_discharge(responses),
-        unusable_responses=judged.where(~F.col("usable")).drop("usable"),
-        gauges_without_data=by_gauge.where(~F.col("usable")).drop("usable"),
-    )
+    try:
+        return run.load(
+            "river",
+            daily_discharge(responses, judged),
+            unusable_responses=judged.where(~F.col("usable")).drop("points", "usable"),
+            gauges_without_data=by_gauge.where(~F.col("usable")).drop("usable"),
+        )
+    finally:
+        judged.unpersist()
 
 
 def river_monthly(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -157,7 +161,7 @@ def river_revision_merge(
     fetch_day = F.col("fetched_at").cast("date")
     (days,) = responses.agg(F.sort_array(F.collect_set(fetch_day))).first()
     for day in days:
-        table.merge(revisions(responses.where(fetch_day == day)), merge_revisions)
+        table.merge(responses.where(fetch_day == day), merge_revisions)
     revised = F.col("lowest_seen") != F.col("highest_seen")
     return table.read().select(
         *_DAY, "discharge_cfs", "provisional", "response_id", revised.alias("revised")

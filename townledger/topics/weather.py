@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from townledger.functions.dates import iso_date, month_name
 from townledger.functions.numbers import rounded_ratio
+from townledger.operators.frames import with_computed_once
 from townledger.operators.ranking import at_peak, top_per_key
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
@@ -23,7 +24,7 @@ WETTEST_DAYS = 25
 
 def dated_records(records: DataFrame) -> DataFrame:
     """Every record in the stations' own units, with ``obs_date`` null where it is unreadable."""
-    return records.withColumn("obs_date", iso_date(F.col("date_local")))
+    return with_computed_once(records, obs_date=iso_date(F.col("date_local")))
 
 
 def station_days(dated: DataFrame, settings: Settings) -> DataFrame:
