@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,27 @@ def test_wall_clock_ignores_the_session_zone(expect, configure, session_zone):
     unreadable = [None, 2**63 - 1, -(2**63), at(datetime.max) + 1, at(datetime.min)]
     cases |= dict.fromkeys(unreadable)
     expect(lambda millis: dates.wall_clock(millis, PACIFIC), cases, "bigint")
+    days = {millis: clock and clock.date() for millis, clock in cases.items()}
+    expect(lambda millis: dates.local_date(millis, PACIFIC), days, "bigint")
+    hours = {millis: clock and clock.hour for millis, clock in cases.items()}
+    expect(lambda millis: dates.local_hour(millis, PACIFIC), hours, "bigint")
+
+
+@pytest.mark.parametrize(
+    "moment",
+    [datetime(2026, 10, 21, 7, 30), datetime(2025, 11, 2, 1, 30), datetime(2026, 3, 8, 3)],
+    ids=["ordinary", "repeated hour", "after the skipped hour"],
+)
+def test_a_cut_off_goes_by_the_wall_clock(expect, moment):
+    zone = ZoneInfo(PACIFIC)
+    middle = dates.epoch_millis(moment.replace(tzinfo=zone))
+    times = [middle + step * 900_000 + extra for step in range(-8, 9) for extra in (0, 999, 1000)]
+    cases = {
+        millis: datetime.fromtimestamp(millis // 1000, zone).replace(tzinfo=None) <= moment
+        for millis in times
+    }
+    cases |= {None: None, -(2**63): False, 2**63 - 1: False}
+    expect(lambda millis: dates.not_after(millis, moment, PACIFIC), cases, "bigint")
 
 
 def test_dates_must_be_written_exactly(expect):

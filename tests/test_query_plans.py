@@ -57,6 +57,15 @@ def test_offense_marts_read_only_their_columns(models, plan):
     assert text.count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    ("mart", "time"), [("crime_by_type", "reported_datetime"), ("graffiti_resolution", "created_at")]
+)
+def test_future_rows_are_dropped_in_the_scan_without_converting_times(models, plan, mart, time):
+    text = plan(models[mart])
+    assert f"LessThanOrEqual({time}," in text
+    assert "from_utc_timestamp" not in text
+
+
 @pytest.mark.parametrize(
     "mart",
     ["air_monthly", "inspections_latest", "rentals_load", "weather_wettest_days", "river_load"],

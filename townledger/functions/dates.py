@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 _EPOCH = datetime(1970, 1, 1)
+_SECONDS_PER_DAY = 86_400
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 
 
@@ -25,23 +26,38 @@ def epoch_millis(moment: datetime) -> int:
 
 def readable_millis(millis: Column, time_zone: str = "UTC") -> Column:
     """Epoch milliseconds, or null outside the years 1 to 9999 in UTC or in ``time_zone``."""
-    zones = (UTC, ZoneInfo(time_zone))
-    first = max(epoch_millis(datetime.min.replace(tzinfo=zone)) for zone in zones)
-    last = min(epoch_millis(datetime.max.replace(tzinfo=zone)) for zone in zones)
-    return F.when(millis.between(first, last), millis)
+    return F.when(millis.between(*_readable_range(time_zone)), millis)
 
 
 def wall_clock(millis: Column, time_zone: str) -> Column:
     """Epoch milliseconds as the ``timestamp_ntz`` on a clock in ``time_zone``, cut to seconds."""
-    # Several times faster than ``convert_timezone``, which looks both zones up for every row.
-    instant = F.timestamp_millis(readable_millis(millis, time_zone))
-    local_seconds = F.unix_seconds(F.from_utc_timestamp(instant, time_zone))
-    return timestamp_literal(_EPOCH) + F.expr("INTERVAL 1 SECOND") * local_seconds
+    elapsed = F.expr("INTERVAL 1 SECOND") * _local_seconds(millis, time_zone)
+    return timestamp_literal(_EPOCH) + elapsed
 
 
 def local_date(millis: Column, time_zone: str) -> Column:
     """The calendar day in ``time_zone`` of epoch milliseconds."""
-    return wall_clock(millis, time_zone).cast("date")
+    days = F.floor(_local_seconds(millis, time_zone) / _SECONDS_PER_DAY)
+    return F.date_from_unix_date(days.cast("int"))
+
+
+def local_hour(millis: Column, time_zone: str) -> Column:
+    """The hour from 0 to 23 in ``time_zone`` of epoch milliseconds."""
+    return (F.pmod(_local_seconds(millis, time_zone), _SECONDS_PER_DAY) / 3600).cast("int")
+
+
+def not_after(millis: Column, moment: datetime, time_zone: str) -> Column:
+    """Whether the ``wall_clock`` of epoch milliseconds is known and at most the local ``moment``.
+
+    This is a plain range of the stored column, so Parquet can skip row groups and no row needs
+    converting. Only in the hour that clocks repeat is the range too wide and the clock consulted.
+    """
+    end = moment.replace(microsecond=999_000, tzinfo=ZoneInfo(time_zone))
+    ends = {epoch_millis(end.replace(fold=fold)) for fold in (0, 1)}
+    in_range = millis.between(_readable_range(time_zone)[0], max(ends))
+    if len(ends) == 1:
+        return in_range
+    return in_range & (wall_clock(millis, time_zone) <= timestamp_literal(moment))
 
 
 def iso_date(text: Column) -> Column:
@@ -79,3 +95,17 @@ def weekday_name(day: Column) -> Column:
 def month_name(month: Column) -> Column:
     """The full English name of a month numbered 1 to 12."""
     return F.date_format(F.make_date(F.lit(2000), month, F.lit(15)), "MMMM")
+
+
+def _readable_range(time_zone: str) -> tuple[int, int]:
+    zones = (UTC, ZoneInfo(time_zone))
+    first = max(epoch_millis(datetime.min.replace(tzinfo=zone)) for zone in zones)
+    last = min(epoch_millis(datetime.max.replace(tzinfo=zone)) for zone in zones)
+    return first, last
+
+
+def _local_seconds(millis: Column, time_zone: str) -> Column:
+    """The whole seconds that a clock in ``time_zone`` shows since 1970-01-01 00:00:00."""
+    # Several times faster than ``convert_timezone``, which looks both zones up for every row.
+    instant = F.timestamp_millis(readable_millis(millis, time_zone))
+    return F.unix_seconds(F.from_utc_timestamp(instant, time_zone))

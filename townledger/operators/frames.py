@@ -47,6 +47,8 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expressions into it, once for
     every mention. It pushes none below the generator that makes the column, here of a single row.
     """
+    if len(columns) == 1:
+        return rows.select("*", F.explode(F.array(*columns.values())).alias(*columns))
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
 

@@ -4,8 +4,8 @@ A ring contains a point if an odd number of its edges cross the point's latitude
 Only edges that reach that latitude matter, so edges are filed under the cells of a grid with very
 low rows, and a point tests only the handful in its own cell.
 
-A city's polygons are small enough to broadcast, and then points never move. A larger layer is joined
-by cell instead. Both ways give the same result.
+A city's polygons are small enough to broadcast, and then points never move. A larger layer is
+joined by cell instead. Both ways give the same result.
 """
 
 from abc import ABC, abstractmethod
@@ -30,8 +30,8 @@ def index_polygons(
 ) -> "PolygonIndex":
     """Prepare rows of (``feature_id``, ``name``, ``ring``) for tagging; rings need not be closed.
 
-    Cells are as high as the mean edge and as wide as the mean polygon, which bounds the size of the
-    index by the number of edges. It is broadcast only if that bound is within ``broadcast_limit``.
+    Cells are as high as the mean edge and as wide as the mean polygon, which bounds the size of
+    the index by the number of edges. It is broadcast only if that is within ``broadcast_limit``.
     """
     edges = _edges(polygons)
     rise, span = "abs(y2 - y1)", "(east - west)"
@@ -64,8 +64,8 @@ class PolygonIndex(ABC):
 class BroadcastIndex(PolygonIndex):
     """Every task holds the whole grid and tests its points where they are, in Arrow batches.
 
-    Spark interprets the lambdas of array functions row by row, which makes the built-in form of this
-    test (see ``JoinedIndex``) about three times slower. Only the two coordinates leave the JVM.
+    Spark interprets the lambdas of array functions row by row, which makes the built-in form of
+    this test (``JoinedIndex``) about three times slower. Only the two coordinates leave the JVM.
     """
 
     def __init__(self, edges: DataFrame, cell_width: float, cell_height: float):
@@ -96,13 +96,14 @@ class JoinedIndex(PolygonIndex):
         def steps(low: Column, high: Column, size: float) -> Column:
             return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
 
+        polygon = F.struct("feature_id", "name", "edges")
         self._cells = materialize(
             edges.withColumn("row", steps(F.least("y1", "y2"), F.greatest("y1", "y2"), cell_height))
-            .withColumn("column", steps(F.col("west"), F.col("east"), cell_width))
+            .withColumn("column", steps(F.col("west"), F.greatest("x1", "x2"), cell_width))
             .groupBy(F.struct("row", "column").alias("grid_cell"), "feature_id", "name")
             .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
             .groupBy("grid_cell")
-            .agg(F.sort_array(F.collect_list(F.struct("feature_id", "name", "edges"))).alias("near"))
+            .agg(F.sort_array(F.collect_list(polygon)).alias("near"))
         )
         self._own_cell = F.struct(
             F.floor(F.col("latitude") / cell_height).alias("row"),

@@ -1,49 +1,77 @@
 """The crossing test of ``polygons`` for a batch of points at a time, on arrays."""
 
 import sys
-from types import SimpleNamespace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# These functions travel with the job, so executors need not have this package installed.
+# This module travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TESTS_IN_MEMORY = 2_000_000
-
-
-def file_edges(edges: pa.Table, cell_width: float, cell_height: float) -> SimpleNamespace:
-    """File each edge under the cells of its own grid rows and of its polygon's grid columns."""
-    ids, first_edge, polygon = np.unique(edges["feature_id"], return_index=True, return_inverse=True)
-    x1, y1, x2, y2, west, east = (
-        edges[name].to_numpy() for name in ("x1", "y1", "x2", "y2", "west", "east")
-    )
-    edge, row = _steps(np.minimum(y1, y2), np.maximum(y1, y2), cell_height)
-    entry, column = _steps(west[edge], east[edge], cell_width)
+# Whatever lies more grid steps than this from zero shares the outermost cells.
+_LAST_STEP = 2**30
+
+
+@dataclass(frozen=True)
+class EdgeGrid:
+    """Polygon edges filed by grid cell.
+
+    Attributes:
+        cell_size: The width and height of a cell in degrees.
+        cells: The ascending keys of the cells that hold edges.
+        starts: Where each cell's entries begin in ``edges``, followed by the number of entries.
+        edges: The edge of each entry. Within a cell, entries are ordered by polygon.
+        ends: Four rows with each edge's x1, y1, x2 and y2.
+        polygon: Each edge's polygon, as a position in ``ids`` and ``names``.
+        ids: The ascending ``feature_id`` of the polygons.
+        names: Their names.
+    """
+
+    cell_size: tuple[float, float]
+    cells: np.ndarray
+    starts: np.ndarray
+    edges: np.ndarray
+    ends: np.ndarray
+    polygon: np.ndarray
+    ids: np.ndarray
+    names: pa.Array
+
+
+def file_edges(edges: pa.Table, cell_width: float, cell_height: float) -> EdgeGrid:
+    """File each edge under its own grid rows, in the columns from its polygon's west end to it."""
+    ids, first, polygon = np.unique(edges["feature_id"], return_index=True, return_inverse=True)
+    x1, y1, x2, y2 = ends = np.stack([edges[name].to_numpy() for name in ("x1", "y1", "x2", "y2")])
+    edge, row = _steps_between(np.minimum(y1, y2), np.maximum(y1, y2), cell_height)
+    west, east = edges["west"].to_numpy()[edge], np.maximum(x1, x2)[edge]
+    entry, column = _steps_between(west, east, cell_width)
     edge, cell = edge[entry], _cell(row[entry], column)
     order = np.lexsort((polygon[edge], cell))
-    return SimpleNamespace(
+    cells, starts = np.unique(cell[order], return_index=True)
+    return EdgeGrid(
         cell_size=(cell_width, cell_height),
-        cells=cell[order],
+        cells=cells,
+        starts=np.append(starts, len(order)),
         edges=edge[order],
-        ends=np.stack([x1, y1, x2, y2], axis=1),
+        ends=ends,
         polygon=polygon,
         ids=ids,
-        names=edges["name"].combine_chunks().take(first_edge),
+        names=edges["name"].combine_chunks().take(first),
     )
 
 
-def first_names(grid: SimpleNamespace, longitude: pa.Array, latitude: pa.Array) -> pa.Array:
+def first_names(grid: EdgeGrid, longitude: pa.Array, latitude: pa.Array) -> pa.Array:
     """For each point, the name of the containing polygon with the lowest id, or null."""
     point, polygon = _containments(grid, longitude, latitude)
-    contained, first = np.unique(point, return_index=True)
+    first, _ = _runs(point)
     owner = np.full(len(longitude), -1)
-    owner[contained] = polygon[first]
+    owner[point[first]] = polygon[first]
     return grid.names.take(pa.array(owner, mask=owner < 0))
 
 
-def all_ids(grid: SimpleNamespace, longitude: pa.Array, latitude: pa.Array) -> pa.Array:
+def all_ids(grid: EdgeGrid, longitude: pa.Array, latitude: pa.Array) -> pa.Array:
     """For each point, the ascending ids of all containing polygons."""
     point, polygon = _containments(grid, longitude, latitude)
     offsets = np.searchsorted(point, np.arange(len(longitude) + 1))
@@ -51,42 +79,68 @@ def all_ids(grid: SimpleNamespace, longitude: pa.Array, latitude: pa.Array) -> p
 
 
 def _containments(
-    grid: SimpleNamespace, longitude: pa.Array, latitude: pa.Array
+    grid: EdgeGrid, longitude: pa.Array, latitude: pa.Array
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sorted (point, polygon) positions for which the polygon contains the point."""
+    # Missing coordinates become NaN, which fails every comparison and so crosses no edge.
     xs, ys = longitude.to_numpy(zero_copy_only=False), latitude.to_numpy(zero_copy_only=False)
-    width, height = grid.cell_size
+    start, size = _entries_near(grid, xs, ys)
     polygons = max(len(grid.ids), 1)
+    chunk_starts, _ = _runs(np.cumsum(size) // _TESTS_IN_MEMORY)
     found = []
-    # Missing coordinates and level edges give NaN, which fails every comparison as it should.
-    with np.errstate(all="ignore"):
-        cell = _cell(np.floor(ys / height), np.floor(xs / width))
-        start = np.searchsorted(grid.cells, cell)
-        size = np.searchsorted(grid.cells, cell, side="right") - start
-        chunks = 1 + len(xs) * size.max(initial=0) // _TESTS_IN_MEMORY
-        for chunk in np.array_split(np.arange(len(xs)), chunks):
-            member, entry = _ranges(start[chunk], size[chunk])
-            point, edge = chunk[member], grid.edges[entry]
-            x, y, (x1, y1, x2, y2) = xs[point], ys[point], grid.ends.take(edge, axis=0).T
-            crosses = ((y1 > y) != (y2 > y)) & (x < (x2 - x1) * (y - y1) / (y2 - y1) + x1)
-            pair = point[crosses] * polygons + grid.polygon[edge[crosses]]
-            pair, crossings = np.unique(pair, return_counts=True)
-            found.append(pair[crossings % 2 == 1])
+    for chunk in np.split(np.arange(len(xs)), chunk_starts[1:]):
+        member, entry = _ranges(start[chunk], size[chunk])
+        point, edge = _crossings(grid, xs, ys, chunk[member], grid.edges[entry])
+        pair = point * polygons + grid.polygon[edge]
+        first, crossings = _runs(pair)
+        found.append(pair[first[crossings % 2 == 1]])
     return np.divmod(np.concatenate(found), polygons)
 
 
+def _entries_near(grid: EdgeGrid, xs: np.ndarray, ys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first entry of each point's cell, and the number of entries there."""
+    width, height = grid.cell_size
+    cells, own = np.unique(_cell(_step(ys, height), _step(xs, width)), return_inverse=True)
+    start = grid.starts[np.searchsorted(grid.cells, cells)]
+    end = grid.starts[np.searchsorted(grid.cells, cells, side="right")]
+    return start[own], (end - start)[own]
+
+
+def _crossings(
+    grid: EdgeGrid, xs: np.ndarray, ys: np.ndarray, point: np.ndarray, edge: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those (point, edge) pairs in which the edge crosses the point's latitude east of it."""
+    y = ys[point]
+    level = np.flatnonzero((grid.ends[1][edge] > y) != (grid.ends[3][edge] > y))
+    point, edge, y = point[level], edge[level], y[level]
+    x1, y1, x2, y2 = grid.ends.take(edge, axis=1)
+    east = np.flatnonzero(xs[point] < (x2 - x1) * (y - y1) / (y2 - y1) + x1)
+    return point[east], edge[east]
+
+
 def _cell(row: np.ndarray, column: np.ndarray) -> np.ndarray:
-    """One sortable key per cell. As a complex number it cannot overflow, however far off it is."""
-    return row + 1j * column
+    return row * (4 * _LAST_STEP) + column
+
 
+def _step(degrees: np.ndarray, size: float) -> np.ndarray:
+    limit = _LAST_STEP * size
+    return np.floor(np.nan_to_num(degrees).clip(-limit, limit) / size).astype(np.int64)
 
-def _steps(low: np.ndarray, high: np.ndarray, size: float) -> tuple[np.ndarray, np.ndarray]:
+
+def _steps_between(low: np.ndarray, high: np.ndarray, size: float) -> tuple[np.ndarray, np.ndarray]:
     """``_ranges`` of the grid steps that each interval touches."""
-    first = np.floor(low / size)
-    return _ranges(first, (np.floor(high / size) - first).astype(np.int64) + 1)
+    first = _step(low, size)
+    return _ranges(first, _step(high, size) - first + 1)
 
 
 def _ranges(start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All the ranges laid end to end: for each element, the range it is from and its value."""
     source = np.repeat(np.arange(len(start)), length)
-    return source, start[source] + (np.arange(len(source)) - (np.cumsum(length) - length)[source])
+    shift = start - (np.cumsum(length) - length)
+    return source, np.arange(len(source)) + shift[source]
+
+
+def _runs(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values begins among non-negative ones, and its length."""
+    first = np.flatnonzero(np.diff(ascending, prepend=-1) > 0)
+    return first, np.diff(first, append=len(ascending))

@@ -45,7 +45,7 @@ class Tables(Protocol):
 
 RAW_TABLES: dict[str, Callable[[Run], DataFrame]] = {
     "neighborhoods": lambda run: boundaries.with_outlines(boundaries.landed_neighborhoods(run)),
-    "crime": lambda run: crime.typed_reports(run.feed("crime_reports"), run.settings),
+    "crime": lambda run: crime.typed_reports(run.feed("crime_reports")),
     "building_permits": lambda run: permits.typed_permits(
         run.feed("building_permits"), run.settings
     ),

@@ -46,7 +46,7 @@ def stream_crime_neighborhoods(
 ) -> DataFrame:
     """Keep the monthly offense counts per neighborhood current as reports land."""
     job = StreamJob(Run(spark, landing, settings), "crime_neighborhoods")
-    offenses = crime.offenses(crime.typed_reports(job.feed("crime_reports"), settings), settings)
+    offenses = crime.offenses(crime.typed_reports(job.feed("crime_reports")), settings)
     tagged = neighborhood_index(job.run).tag(offenses)
     return _keep_current(job, offenses_by_neighborhood(tagged))
 

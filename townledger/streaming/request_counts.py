@@ -23,9 +23,7 @@ def first_sightings(current: DataFrame) -> DataFrame:
     """
     is_new = F.min("batch_time") == F.max("batch_time")
     return (
-        current.withColumns(
-            {"created_date": F.col("created_at").cast("date"), "batch_time": F.current_timestamp()}
-        )
+        current.withColumn("batch_time", F.current_timestamp())
         .groupBy(*_DAY, "request_id")
         .agg(is_new.cast("bigint").alias("request_count"))
     )

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townledger.functions.dates import month_start, timestamp_literal, wall_clock, weekday_name
+from townledger.functions.dates import (
+    local_date,
+    local_hour,
+    month_start,
+    not_after,
+    wall_clock,
+    weekday_name,
+)
 from townledger.functions.geometry import point_within
 from townledger.functions.numbers import nan_to_null
 from townledger.functions.text import or_label
 from townledger.operators.choropleth import count_on_polygons, with_shading
-from townledger.operators.frames import with_computed_once
 from townledger.operators.hotspots import dense_areas
 from townledger.operators.polygons import index_polygons
 from townledger.operators.ranking import top
@@ -19,15 +25,20 @@ from townledger.topics.boundaries import landed_neighborhoods, neighborhood_inde
 
 TOP_OFFENSE_GROUPS = 15
 HOTSPOT_CELLS_PER_DEGREE = 500
+# The headline columns and the category that each one counts.
+CATEGORIES = {
+    "against_property": "Property",
+    "against_persons": "Person",
+    "against_society": "Society",
+}
 
 
-def typed_reports(reports: DataFrame, settings: Settings) -> DataFrame:
-    """Every report of all layers, with its time on the city's wall clock."""
-    local_time = wall_clock(F.col("reported_datetime"), settings.city.time_zone)
-    return with_computed_once(reports, reported_at=local_time).select(
+def typed_reports(reports: DataFrame) -> DataFrame:
+    """Every report of all layers under the warehouse's column names, dated or not."""
+    return reports.select(
         "objectid",
         "layer",
-        "reported_at",
+        F.col("reported_datetime").alias("reported_millis"),
         F.col("category_name").alias("crime_against"),
         F.col("offense_group_description").alias("offense_group"),
         "crime_type",
@@ -37,13 +48,14 @@ def typed_reports(reports: DataFrame, settings: Settings) -> DataFrame:
 
 
 def offenses(typed: DataFrame, settings: Settings) -> DataFrame:
-    """The reports that are dated and not in the future, with the parts of their time."""
-    day = F.col("reported_at").cast("date")
-    past = typed.where(F.col("reported_at") <= timestamp_literal(settings.built_at_local))
-    return past.withColumns(
+    """The reports that are dated and not in the future, with their time on the city's clock."""
+    millis, zone = F.col("reported_millis"), settings.city.time_zone
+    day = local_date(millis, zone)
+    return typed.where(not_after(millis, settings.built_at_local, zone)).withColumns(
         {
+            "reported_at": wall_clock(millis, zone),
             "reported_date": day,
-            "reported_hour": F.hour("reported_at"),
+            "reported_hour": local_hour(millis, zone),
             "reported_weekday": weekday_name(day),
         }
     )
@@ -69,18 +81,33 @@ def by_block(offenses: DataFrame) -> DataFrame:
     return offenses.groupBy("longitude", "latitude").agg(F.count("*").alias("weight"))
 
 
+def headlines(types: DataFrame) -> DataFrame:
+    """One row from ``by_type``: all offenses, and those of each category."""
+    count, category = F.col("offense_count"), F.col("crime_against")
+    shares = [
+        F.sum(F.when(category == label, count)).alias(name) for name, label in CATEGORIES.items()
+    ]
+    return types.agg(F.sum(count).alias("offenses"), *shares).fillna(0)
+
+
+def top_offense_groups(types: DataFrame) -> DataFrame:
+    """The most reported offense groups of ``by_type``, whatever their category."""
+    groups = types.groupBy("offense_group").agg(F.sum("offense_count").alias("offense_count"))
+    return top(groups, [F.desc("offense_count"), "offense_group"], TOP_OFFENSE_GROUPS)
+
+
 def _count(offenses: DataFrame, *keys) -> DataFrame:
     return offenses.groupBy(*keys).agg(F.count("*").alias("offense_count"))
 
 
 def _landed(run: Run) -> DataFrame:
-    return offenses(typed_reports(run.feed("crime_reports"), run.settings), run.settings)
+    return offenses(typed_reports(run.feed("crime_reports")), run.settings)
 
 
 def crime_load(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store every report with its neighborhood, and return those dated up to the build time."""
     run = Run(spark, landing, settings)
-    tagged = neighborhood_index(run).tag(typed_reports(run.feed("crime_reports"), settings))
+    tagged = neighborhood_index(run).tag(typed_reports(run.feed("crime_reports")))
     return offenses(run.load("crime", tagged), settings).select(
         "objectid",
         "layer",
@@ -119,22 +146,14 @@ def crime_hour_weekday(
 
 def crime_kpis(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row: all offenses, and those against property, persons and society."""
-    category = F.col("crime_against")
-    return _landed(Run(spark, landing, settings)).agg(
-        F.count("*").alias("offenses"),
-        F.count_if(category == "Property").alias("against_property"),
-        F.count_if(category == "Person").alias("against_persons"),
-        F.count_if(category == "Society").alias("against_society"),
-    )
+    return headlines(by_type(_landed(Run(spark, landing, settings))))
 
 
 def crime_top_offense_groups(
     spark: SparkSession, landing: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The most reported offense groups, whatever their category."""
-    group = or_label("offense_group").alias("offense_group")
-    counts = _count(_landed(Run(spark, landing, settings)), group)
-    return top(counts, [F.desc("offense_count"), "offense_group"], TOP_OFFENSE_GROUPS)
+    return top_offense_groups(by_type(_landed(Run(spark, landing, settings))))
 
 
 def crime_shaded_map(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:

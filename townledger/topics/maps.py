@@ -29,7 +29,7 @@ def topic_choropleths(
     """Publish zero-filled maps of offenses, permits, historic resources and trees."""
     run = Run(spark, landing, settings)
     pages, polygons = run.feed("layer_pages"), landed_neighborhoods(run)
-    offenses = crime.offenses(crime.typed_reports(run.feed("crime_reports"), settings), settings)
+    offenses = crime.offenses(crime.typed_reports(run.feed("crime_reports")), settings)
     single_points = {
         "permits": permits.typed_permits(run.feed("building_permits"), settings),
         "historic": layer_features(pages, "historic", []).select(point_columns()),

@@ -1,17 +1,24 @@
 """Service requests: the graffiti and pothole layers as one table with one vocabulary.
 
-Unknown statuses and outcomes are never guessed at. They are quarantined, or fail a strict run, until
-someone adds them to the city's vocabulary.
+Unknown statuses and outcomes are never guessed at. They are quarantined, or fail a strict run,
+until someone adds them to the city's vocabulary.
 """
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.errors import EmptySourceError
-from townledger.functions.dates import month_start, timestamp_literal, wall_clock
+from townledger.functions.dates import (
+    local_date,
+    month_start,
+    not_after,
+    readable_millis,
+    wall_clock,
+)
 from townledger.functions.numbers import nan_to_null
 from townledger.functions.text import first_match, folded, lookup
 from townledger.operators.choropleth import count_on_polygons
@@ -20,6 +27,7 @@ from townledger.operators.polygons import index_polygons
 from townledger.operators.quality import refuse_any
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
+from townledger.storage.folders import materialize
 from townledger.topics.boundaries import landed_neighborhoods, neighborhood_index
 
 log = logging.getLogger(__name__)
@@ -45,8 +53,8 @@ class RequestLayer:
             F.col(self.status).alias("raw_status"),
             outcome.alias("resolution_detail"),
             F.col(self.created).alias("created_millis"),
-            "longitude",
-            "latitude",
+            nan_to_null("longitude").alias("longitude"),
+            nan_to_null("latitude").alias("latitude"),
         )
 
 
@@ -57,20 +65,9 @@ REQUEST_TYPES = (GRAFFITI.request_type, POTHOLES.request_type)
 
 def unify(graffiti: DataFrame, potholes: DataFrame, settings: Settings) -> DataFrame:
     """Every row of both layers; ``status`` is null where the vocabulary lacks the raw one."""
-    city = settings.city
     both = GRAFFITI.common_columns(graffiti).unionByName(POTHOLES.common_columns(potholes))
-    status = lookup(folded(F.col("raw_status")), city.request_statuses)
-    return with_computed_once(both, status=status).select(
-        "request_type",
-        "objectid",
-        "request_id",
-        "status",
-        "raw_status",
-        "resolution_detail",
-        wall_clock(F.col("created_millis"), city.time_zone).alias("created_at"),
-        nan_to_null("longitude").alias("longitude"),
-        nan_to_null("latitude").alias("latitude"),
-    )
+    status = lookup(folded(F.col("raw_status")), settings.city.request_statuses)
+    return with_computed_once(both, status=status)
 
 
 def accepted(unified: DataFrame) -> DataFrame:
@@ -84,13 +81,16 @@ def rejected(unified: DataFrame) -> DataFrame:
 
 
 def current(requests: DataFrame, settings: Settings) -> DataFrame:
-    """The requests that are dated and not in the future."""
-    return requests.where(F.col("created_at") <= timestamp_literal(settings.built_at_local))
+    """The requests that are dated and not in the future, with their time on the city's clock."""
+    millis, zone = F.col("created_millis"), settings.city.time_zone
+    return requests.where(_is_past(settings)).withColumns(
+        {"created_at": wall_clock(millis, zone), "created_date": local_date(millis, zone)}
+    )
 
 
 def check_layers(unified: DataFrame, settings: Settings) -> None:
     """Report undated rows, and fail on an empty layer or, when strict, on any rejected row."""
-    undated = unified.groupBy("request_type").agg(F.count_if(F.col("created_at").isNull()))
+    undated = unified.groupBy("request_type").agg(F.count_if(_is_undated(settings)))
     counts = dict(undated.take(len(REQUEST_TYPES)))
     _require_every_type(counts)
     for request_type, count in sorted(counts.items()):
@@ -107,21 +107,24 @@ def summary(requests: DataFrame) -> DataFrame:
         F.count("*").alias("total_requests"),
         F.count_if(F.col("status") == "Open").alias("open_requests"),
         F.count_if(F.col("status") == "Closed").alias("closed_requests"),
-        F.min("created_at").cast("date").alias("first_date"),
-        F.max("created_at").cast("date").alias("last_date"),
+        F.min("created_date").alias("first_date"),
+        F.max("created_date").alias("last_date"),
     )
 
 
 def by_month(requests: DataFrame) -> DataFrame:
     """Requests per local month and type."""
-    month = month_start("created_at").alias("month")
+    month = month_start("created_date").alias("month")
     return requests.groupBy(month, "request_type").agg(F.count("*").alias("request_count"))
 
 
 def map_layers(tagged: DataFrame, polygons: DataFrame) -> DataFrame:
     """The count of every request type that occurs, on every polygon."""
-    grid = count_on_polygons(polygons, tagged, request_type=REQUEST_TYPES)
-    return grid.join(tagged.select("request_type").distinct(), "request_type", "left_semi")
+    counts = materialize(
+        tagged.groupBy("request_type", "hood_name").agg(F.count("*").alias("weight"))
+    )
+    grid = count_on_polygons(polygons, counts, request_type=REQUEST_TYPES)
+    return grid.join(counts.select("request_type").distinct(), "request_type", "left_semi")
 
 
 def map_gap(tagged: DataFrame) -> DataFrame:
@@ -154,12 +157,12 @@ def unmapped_outcomes(requests: DataFrame, settings: Settings) -> DataFrame:
 
 def vocabulary_audit(unified: DataFrame, settings: Settings) -> DataFrame:
     """Count each problem and offending text. A row counts once for each problem that it has."""
-    created, outcome = F.col("created_at"), F.col("resolution_detail")
+    undated, outcome = _is_undated(settings), F.col("resolution_detail")
     no_value = F.lit(None).cast("string")
     problems = {
         "null_id": (F.col("request_id").isNull(), no_value),
-        "undated": (created.isNull(), no_value),
-        "future_dated": (created > timestamp_literal(settings.built_at_local), no_value),
+        "undated": (undated, no_value),
+        "future_dated": (~undated & ~_is_past(settings), no_value),
         "unmapped_status": (F.col("status").isNull(), F.col("raw_status")),
         "unmapped_resolution": (_resolution(settings).isNull(), outcome),
     }
@@ -175,6 +178,14 @@ def vocabulary_audit(unified: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def _is_undated(settings: Settings) -> Column:
+    return readable_millis(F.col("created_millis"), settings.city.time_zone).isNull()
+
+
+def _is_past(settings: Settings) -> Column:
+    return not_after(F.col("created_millis"), settings.built_at_local, settings.city.time_zone)
+
+
 def _rejection() -> Column:
     without_id = F.when(F.col("request_id").isNull(), "null_id")
     return without_id.when(F.col("status").isNull(), "unmapped_status")
@@ -192,7 +203,7 @@ def _classified_graffiti(requests: DataFrame, settings: Settings) -> DataFrame:
     return with_computed_once(graffiti, resolution=_resolution(settings))
 
 
-def _require_every_type(present) -> None:
+def _require_every_type(present: Collection[str]) -> None:
     missing = [request_type for request_type in REQUEST_TYPES if request_type not in present]
     if missing:
         raise EmptySourceError(f"no service requests of type {', '.join(missing)}")
@@ -212,7 +223,17 @@ def requests_load(spark: SparkSession, landing: str, settings: Settings = DEFAUL
     run = Run(spark, landing, settings)
     unified = landed_layers(run)
     check_layers(unified, settings)
-    tagged = neighborhood_index(run).tag(current(accepted(unified), settings))
+    valid = current(accepted(unified), settings).select(
+        "request_type",
+        "request_id",
+        "status",
+        "raw_status",
+        "resolution_detail",
+        "created_at",
+        "longitude",
+        "latitude",
+    )
+    tagged = neighborhood_index(run).tag(valid)
     return run.load("service_requests", tagged, quarantine=rejected(unified))
 
 
