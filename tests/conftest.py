@@ -6,6 +6,10 @@ from pathlib import Path
 import pytest
 
 from townledger.operators.frames import constant_rows
+from townledger.plans.checks import GRAIN_CHECKS
+from townledger.plans.mart_build import build_marts
+from townledger.plans.raw_build import build_raw
+from townledger.run import Run
 from townledger.session import build_session
 from townledger.settings import Settings
 from townledger.storage.folders import Location
@@ -22,7 +26,9 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             # Tiny inputs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -39,6 +45,16 @@ def small_landing() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def released(spark, small_landing, tmp_path_factory) -> Location:
+    """A warehouse with one raw build and one served release of the marts."""
+    folder = Location(spark, str(tmp_path_factory.mktemp("released")))
+    settings = Settings(output_dir=folder.path)
+    raw = build_raw(Run(spark, small_landing, settings))
+    assert build_marts(raw.tables, folder, settings, GRAIN_CHECKS).first().released
+    return folder
+
+
 @pytest.fixture
 def frame(spark):
     """Make a DataFrame from a schema and rows."""

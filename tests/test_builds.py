@@ -16,23 +16,13 @@ from townledger.plans.mart_build import build_marts, mart_releases
 from townledger.plans.models import MARTS
 from townledger.plans.raw_build import TAGGED_TABLES, RawBuild, build_raw
 from townledger.run import Run
-from townledger.settings import DEFAULTS, Settings
+from townledger.settings import DEFAULTS
 from townledger.storage.folders import Location
 from townledger.storage.releases import CANDIDATE, Dataset
 
 NEXT_WEEK = datetime(2026, 10, 28, 14, 30)
 
 
-@pytest.fixture(scope="module")
-def released(spark, small_landing, tmp_path_factory) -> Location:
-    """A warehouse with one raw build and one served release of the marts."""
-    folder = Location(spark, str(tmp_path_factory.mktemp("released")))
-    settings = Settings(output_dir=folder.path)
-    raw = build_raw(Run(spark, small_landing, settings))
-    assert build_marts(raw.tables, folder, settings, checks.GRAIN_CHECKS).first().released
-    return folder
-
-
 @pytest.fixture
 def copied(released, warehouse) -> Location:
     """A copy of that warehouse, for a test to build on."""
@@ -148,6 +138,8 @@ class TestCommandLine:
             (["page", "mart_requests_summary", "--limit", "1"], "total: 2"),
             (["overview", "--theme", "built", "--search", "bike"], "Bike network"),
             (["sources"], "a reported offense"),
+            (["report", "crime_kpis"], "against_property"),
+            (["sql", "SELECT max(request_type) FROM mart_requests_summary"], "Pothole"),
         ],
     )
     def test_reading_commands(self, released, capsys, command, expected):
@@ -156,6 +148,7 @@ class TestCommandLine:
 
     def test_a_refusal_sets_the_exit_code(self, released):
         assert main(["page", checks.RESULTS_TABLE, "--output", released.path]) == 1
+        assert main(["sql", "DROP VIEW mart_crime_monthly", "--output", released.path]) == 1
 
     def test_a_job_runs_for_another_city(self, tmp_path, warehouse):
         city = tmp_path / "city.toml"

@@ -26,9 +26,9 @@ def test_each_kind_of_check_counts_its_own_failures(frame):
     )
 
 
-def test_an_empty_table_passes_and_the_summary_adds_up(frame):
+def test_an_empty_table_passes_and_the_summary_adds_up(spark, frame):
     models = {"empty": frame(SCHEMA, []), "twice": frame(SCHEMA, [("a", "1")] * 2)}
-    summary = quality.summarize(quality.run_suite(models, dict.fromkeys(models, CHECKS)))
+    summary = quality.summarize(quality.run_suite(spark, models, dict.fromkeys(models, CHECKS)))
     assert_rows(
         summary,
         [("not_null", 2, 2, 0), ("unique", 2, 1, 1), ("accepted_values", 2, 2, 0), ("all", 6, 5, 1)],

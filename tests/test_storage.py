@@ -121,14 +121,16 @@ class TestUpserts:
 
     @pytest.fixture
     def table(self, warehouse, batch):
-        return UpsertTable(Dataset(warehouse), batch().schema, ["key"], buckets=4)
+        return UpsertTable(Dataset(warehouse), batch().schema, "key", bucket_bytes=200)
 
     @staticmethod
     def add_up(stored, rows):
         return stored.unionByName(rows).groupBy("key").agg(F.sum("n").alias("n"))
 
     def test_a_batch_rewrites_only_its_buckets(self, table, batch):
-        table.merge(batch(*range(20), None), self.add_up)
+        table.merge(batch(*range(10), None), self.add_up)
+        table.merge(batch(*range(10, 20)), self.add_up)
+        assert len((table.dataset.served().folder / "rows").names()) > 1
         table.merge(batch(7), self.add_up)
         assert len((table.dataset.served().folder / "rows").names()) == 1
         assert_rows(table.read(), [(key, 1 + (key == 7)) for key in (*range(20), None)])
@@ -149,8 +151,16 @@ class TestUpserts:
         table.merge(batch(1), lambda stored, rows: stored.join(rows, "key", "left_anti"), "drop")
         assert_rows(table.read(), [])
 
-    def test_the_number_of_buckets_is_fixed_by_the_first_batch(self, table, batch):
-        table.merge(batch(*range(9)), self.add_up, "first")
-        resized = UpsertTable(table.dataset, table.schema, table.bucket_by, buckets=7)
-        resized.merge(batch(5), self.add_up, "second")
-        assert_rows(resized.read(), [(key, 1 + (key == 5)) for key in range(9)])
+    def test_buckets_are_divided_afresh_only_when_all_are_rewritten(self, table, batch):
+        def buckets() -> int:
+            return table.dataset.served().note()["buckets"]
+
+        table.merge(batch(*range(40)), self.add_up, "first")
+        table.merge(batch(*range(40)), self.add_up, "second")
+        divided = buckets()
+        coarse = UpsertTable(table.dataset, table.schema, table.bucket_by)
+        coarse.merge(batch(5), self.add_up, "one key")
+        assert buckets() == divided > 1
+        coarse.merge(batch(*range(40)), self.add_up, "all keys")
+        assert buckets() == 1
+        assert_rows(table.read(), [(key, 3 + (key == 5)) for key in range(40)])

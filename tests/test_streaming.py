@@ -9,7 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, assert_rows, column, land, stopped_at_publication
+from townledger.errors import WarehouseError
 from townledger.streaming import monitors, page_ingest, request_counts, results_sql, roster
+from townledger.streaming.runner import small_state
 
 STREAMS = {
     monitors.stream_crime_neighborhoods: (results_sql.OFFENSES_BY_NEIGHBORHOOD, ["crime_reports"]),
@@ -50,6 +52,24 @@ def test_a_one_file_feed_is_read_in_several_batches_and_only_once(spark, small_l
     assert len(list(commits)) == settings.stream_batches
 
 
+def test_a_replaced_one_file_feed_is_refused_and_not_passed_over(spark, tmp_path, settings):
+    pages = [{"page_id": page_id, "layer": "benches", "payload": "{}"} for page_id in range(50)]
+    page_ingest.stream_layer_ingest(spark, land(tmp_path, "layer_pages", pages[:1]), settings)
+    with pytest.raises(WarehouseError, match="has changed"):
+        page_ingest.stream_layer_ingest(spark, land(tmp_path, "layer_pages", pages), settings)
+
+
+def test_streams_choose_their_state_and_leave_the_session_alone(spark, small_landing, settings):
+    before = spark.conf.getAll
+    monitors.stream_air_daily_worst(spark, small_landing, settings)
+    request_counts.stream_requests_daily(spark, small_landing, settings)
+    assert spark.conf.getAll == before
+    streams = Path(settings.output_dir) / "streams"
+    stores = list(streams.glob("air_daily_worst/checkpoints/summary/state/0/[0-9]*"))
+    assert str(len(stores)) == small_state(spark)["spark.sql.shuffle.partitions"]
+    assert "RocksDB" in (streams / "requests_daily/checkpoints/summary/offsets/0").read_text()
+
+
 def test_an_earlier_delivery_that_lands_late_takes_an_inspection_back(spark, tmp_path, settings):
     def deliver(part, *results):
         names = ["row_seq", "inspection_id", "permit_id", "inspection_date", "program_name"]

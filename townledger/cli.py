@@ -8,6 +8,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from townledger import plans, streaming, topics
@@ -17,9 +18,10 @@ from townledger.plans.catalog import DEFAULT_LIMIT, MAX_LIMIT, MartCatalog
 from townledger.plans.checks import ALL_CHECKS, RELEASE_CHECKS
 from townledger.plans.mart_build import build_marts, mart_releases
 from townledger.plans.raw_build import RawBuild, build_raw
+from townledger.plans.reports import REPORTS, Reports
 from townledger.run import Run
 from townledger.session import build_session
-from townledger.settings import DEFAULTS, City, Settings
+from townledger.settings import City, Settings
 from townledger.sources.downloads import land_downloads
 from townledger.storage.folders import Location
 from townledger.storage.releases import CANDIDATE, SERVED
@@ -28,6 +30,8 @@ log = logging.getLogger(__name__)
 
 Job = Callable[[SparkSession, str, Settings], DataFrame]
 
+_COLUMN_WIDTH = 60
+
 
 def jobs() -> dict[str, Job]:
     """Every job by name: the public functions that take ``(spark, landing, settings)``."""
@@ -53,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.action(build_session(args.master), args)
-    except (WarehouseError, ValueError) as refusal:
+    except (WarehouseError, ValueError, AnalysisException) as refusal:
         log.error("%s", refusal)
         return 1
     return 0
@@ -64,7 +68,7 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    jobs()[args.job](spark, args.landing, _settings(args)).show(args.show, truncate=60)
+    jobs()[args.job](spark, args.landing, _settings(args)).show(args.show, truncate=_COLUMN_WIDTH)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,6 +98,14 @@ def _overview(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(overview.tiles(spark, _catalog(spark, args), args.theme, args.search))
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    _reports(spark, args)[args.name].show(args.show, truncate=_COLUMN_WIDTH)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    _reports(spark, args).sql(args.query).show(args.show, truncate=_COLUMN_WIDTH)
+
+
 def _sources(spark: SparkSession, args: argparse.Namespace) -> None:
     provenance = RawBuild.served(Location(spark, args.output)).provenance
     _print(source_list.documented_sources(provenance).orderBy("catalog_order"))
@@ -110,7 +122,6 @@ def _settings(args: argparse.Namespace) -> Settings:
         built_at=args.built_at or datetime.now(UTC).replace(microsecond=0),
         output_dir=args.output,
         strict=args.strict,
-        table_buckets=args.table_buckets,
     )
 
 
@@ -122,6 +133,10 @@ def _catalog(spark: SparkSession, args: argparse.Namespace) -> MartCatalog:
     return MartCatalog(release)
 
 
+def _reports(spark: SparkSession, args: argparse.Namespace) -> Reports:
+    return Reports(_catalog(spark, args), Settings(built_at=datetime.now(UTC)))
+
+
 def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--output", required=True, help="the warehouse folder")
@@ -130,11 +145,13 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--city", help="a TOML file with the city's settings")
     building.add_argument("--built-at", type=datetime.fromisoformat, help="UTC; the default is now")
     building.add_argument("--strict", action="store_true", help="fail instead of quarantining")
-    building.add_argument("--table-buckets", type=int, default=DEFAULTS.table_buckets)
 
     reading = argparse.ArgumentParser(add_help=False, parents=[warehouse])
     reading.add_argument("--candidate", action="store_true", help="read the newest build's marts")
 
+    showing = argparse.ArgumentParser(add_help=False)
+    showing.add_argument("--show", type=int, default=20, help="how many rows to print")
+
     parser = argparse.ArgumentParser(prog="townledger", description=__doc__)
     parser.add_argument("--master", help="the Spark master, such as local[8]")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -153,10 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--all-checks", action="store_true", help="also check every mart's grain")
 
     commands.add_parser("jobs", help="list the jobs")
-    run = command("run", _run, "run one job", building)
+    run = command("run", _run, "run one job", building, showing)
     run.add_argument("job", choices=sorted(jobs()), metavar="job")
     run.add_argument("--landing", required=True, help="the folder of landed feeds")
-    run.add_argument("--show", type=int, default=20, help="how many rows of the result to print")
 
     marts = command("marts", _marts, "describe the published marts", reading)
     marts.add_argument("names", nargs="*", help="the default is all")
@@ -166,6 +182,12 @@ def _parser() -> argparse.ArgumentParser:
     page.add_argument("--limit", type=int, default=DEFAULT_LIMIT)
     page.add_argument("--offset", type=int, default=0)
 
+    report = command("report", _report, "print one report from the marts", reading, showing)
+    report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+
+    sql = command("sql", _sql, "query the marts and reports in Spark SQL", reading, showing)
+    sql.add_argument("query")
+
     front = command("overview", _overview, "print each topic's headline", reading)
     front.add_argument("--theme", choices=[overview.BUILT, overview.NATURAL, overview.EVERYDAY])
     front.add_argument("--search", default="", help="text to look for in titles and captions")

@@ -25,27 +25,28 @@ _LINKS_IN_MEMORY = 2_000_000
 
 
 def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    """Add ``component``: one node of the row's component, the same for all of its rows.
+    """Add ``component`` to rows with a bigint column ``node``. A node without links is its own."""
+    return _follow(rows.withColumn("component", F.col(node)), "component", components(links))
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Every linked ``node`` with its ``component``: one of its nodes, the same for all of them.
 
     Args:
-        rows: Rows with a bigint column ``node``. A node without links is its own component.
-        node: The name of that column.
-        links: Undirected links as two bigint columns; repeats and loops are allowed.
+        links: Undirected links as two bigint columns; repeats and loops are ignored.
     """
     remaining = _simplified(links)
-    passes: list[DataFrame] = []
-    while not remaining.isEmpty():
-        leaders = _elect_leaders(remaining, seed=len(passes))
-        passes.append(leaders)
-        remaining = _simplified(_follow(_follow(remaining, "low", leaders), "high", leaders))
-    labelled = rows.withColumn("component", F.col(node))
-    if not passes:
-        return labelled
-    # Resolving from the last pass backwards joins the small tables first and ``rows`` only once.
-    final_leaders = passes.pop()
+    passes = [_elect_leaders(remaining, seed=0)]
+    # Once no node has links in two places, every component was merged whole in one of them.
+    while not passes[-1].where("contested").isEmpty():
+        remaining = _simplified(_follow(_follow(remaining, "low", passes[-1]), "high", passes[-1]))
+        passes.append(_elect_leaders(remaining, seed=len(passes)))
+    # Resolving from the last pass backwards joins the small tables first and the largest once.
+    final = passes.pop()
     for leaders in reversed(passes):
-        final_leaders = _follow(leaders, "leader", final_leaders)
-    return _follow(labelled, "component", final_leaders)
+        final = _follow(leaders, "component", final)
+    resolved = final.drop("contested")
+    return materialize(resolved) if passes else resolved
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    moves = leaders.toDF("moved_from", "moved_to")
+    moves = leaders.select("node", "component").toDF("moved_from", "moved_to")
     return (
         rows.join(moves, F.col(column) == F.col("moved_from"), "left")
         .withColumn(column, F.coalesce("moved_to", column))
@@ -65,7 +66,7 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """A (``node``, ``leader``) row for every linked node."""
+    """Every linked ``node``, its leader as ``component``, and whether it was ``contested``."""
     ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("low", "high")}
     # Near ids tend to be linked, so ranges let a task merge far more than a hash would.
     proposals = (
@@ -73,7 +74,11 @@ def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
         .withColumns(ranks)
         .mapInArrow(_propose_leaders, "node bigint, leader bigint, rank bigint")
     )
-    return materialize(proposals.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")))
+    return materialize(
+        proposals.groupBy("node").agg(
+            F.min_by("leader", "rank").alias("component"), (F.count("*") > 1).alias("contested")
+        )
+    )
 
 
 def _propose_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Small building blocks for composing DataFrames."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+class Tables(Protocol):
+    """Anything that gives a DataFrame for a table's name."""
+
+    def __getitem__(self, name: str) -> DataFrame: ...
+
+
 def constant_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
@@ -63,3 +70,12 @@ def with_breakdowns(rows: DataFrame, **labels: Column) -> DataFrame:
         for name, label in labels.items()
     ]
     return rows.select("*", F.inline(F.array(*choices))).where(F.col("label").isNotNull())
+
+
+def one_breakdown(
+    rows: DataFrame, breakdown: str, label: str, data_type: str = "string"
+) -> DataFrame:
+    """The rows of one ``breakdown``, with their label back in a typed column of its own name."""
+    chosen = rows.where(F.col("breakdown") == breakdown).drop("breakdown")
+    typed = chosen.withColumn("label", F.col("label").try_cast(data_type))
+    return typed.withColumnRenamed("label", label)

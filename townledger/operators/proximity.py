@@ -4,11 +4,11 @@ Two points are near if they are within reach on every axis. On a grid whose cell
 wide, the points of a cell are all near each other, so one link each to the cell's lowest id stands
 for all their pairs. What is left is one question per two adjacent cells: is any point of the one
 near any point of the other? Their bounding boxes mostly answer it. Where they do not, both boxes
-are split and the question is put to their parts, until it is settled. Cells are only ever
-aggregated, so one of them may hold any share of the points.
+are split and the question is put to their parts, until it is settled or only a few points are left
+to compare. Crowded cells are only ever aggregated, so one of them may hold any share of the points.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add, and_
 
@@ -21,7 +21,7 @@ from townledger.storage.folders import materialize
 
 Reach = Mapping[str, float]
 
-# A box with at most this many points is split straight into single points and not into halves.
+# A box with at most this many points is taken point by point and not in halves.
 _FEW_POINTS = 16
 # The cells along each side of a tile.
 _TILE_WIDTH = 3
@@ -47,6 +47,8 @@ def proximity_links(points: DataFrame, node: str, reach: Reach) -> DataFrame:
         linked = judged.where("linked").select("leader", "other_leader")
         links.append(linked.toDF("id", "leader"))
         unsettled = judged.where(~F.col("linked")).join(linked, linked.columns, "left_anti")
+        links.append(_point_links(members, unsettled.where(~F.col("crowded")), reach))
+        unsettled = unsettled.where("crowded")
         if unsettled.isEmpty():
             return stack(links)
         members = _split(members, boxes, unsettled, reach)
@@ -59,7 +61,9 @@ def _floor(value: Column) -> Column:
     return F.when(F.abs(value) < 2.0**52, F.floor(value).cast("double")).otherwise(value)
 
 
-def _boxes(members: DataFrame, reach: Reach, leader: Column, parents=()) -> DataFrame:
+def _boxes(
+    members: DataFrame, reach: Reach, leader: Column, parents: Sequence[str] = ()
+) -> DataFrame:
     """Per box: its ``size``, its ``low`` and ``high`` corner, and the ``leader`` of its cell."""
     return materialize(
         members.groupBy("box", *parents).agg(
@@ -110,6 +114,22 @@ def _judge(pairs: DataFrame, reach: Reach) -> DataFrame:
         F.col("other.box").alias("other_box"),
         F.col("other.leader").alias("other_leader"),
         (reduce(add, not_all_near) <= 1).alias("linked"),
+        (F.greatest("one.size", "other.size") > _FEW_POINTS).alias("crowded"),
+    )
+
+
+def _point_links(members: DataFrame, pairs: DataFrame, reach: Reach) -> DataFrame:
+    """The leaders of those pairs of boxes, each with only a few points, that hold near ones."""
+    points = members.select("box", F.struct(*reach).alias("point"))
+    near = [
+        F.abs(F.col("point")[axis] - F.col("other_point")[axis]) <= step
+        for axis, step in reach.items()
+    ]
+    return (
+        pairs.join(points, "box")
+        .join(points.toDF("other_box", "other_point"), "other_box")
+        .where(reduce(and_, near))
+        .select(F.col("other_leader").alias("id"), "leader")
     )
 
 

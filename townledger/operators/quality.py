@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.errors import QualityError, RejectedRowsError
-from townledger.operators.frames import stack
+from townledger.operators.frames import Tables
+from townledger.storage.folders import materialize_each
 
 # An error message names at most this many distinct offenders and counts the others.
 _VALUES_IN_MESSAGE = 50
@@ -23,6 +24,10 @@ class Check:
     values: tuple = ()
 
 
+# The checks of each model, by its name.
+Suite = Mapping[str, Sequence[Check]]
+
+
 def not_null(column: str) -> Check:
     """Fails once for each row with a null."""
     return Check("not_null", column)
@@ -65,9 +70,9 @@ def run_checks(rows: DataFrame, model: str, checks: Sequence[Check]) -> DataFram
     )
 
 
-def run_suite(models: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Check]]) -> DataFrame:
-    """The results of all checks in ``suite``, which is keyed like ``models``."""
-    return stack(run_checks(models[model], model, checks) for model, checks in suite.items())
+def run_suite(spark: SparkSession, models: Tables, suite: Suite) -> DataFrame:
+    """The results of all checks in ``suite``, with the models checked side by side."""
+    return materialize_each(spark, lambda name: run_checks(models[name], name, suite[name]), suite)
 
 
 def summarize(results: DataFrame) -> DataFrame:

@@ -73,6 +73,11 @@ class MartCatalog:
 
     release: Release
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session through which the marts are read."""
+        return self.release.folder.spark
+
     @cached_property
     def names(self) -> list[str]:
         """The marts' full names."""
@@ -89,10 +94,9 @@ class MartCatalog:
 
     def describe(self, *names: str) -> DataFrame:
         """One row per column of the named marts, or of all, with the mart's ``row_count``."""
-        spark = self.release.folder.spark
-        marts = concurrently(spark, lambda name: self.open(name).rows, names or self.names)
+        marts = concurrently(self.spark, lambda name: self.open(name).rows, names or self.names)
         columns = constant_rows(
-            spark,
+            self.spark,
             [
                 (name, ordinal, column.name, column.dataType.simpleString())
                 for name, rows in marts.items()

@@ -1,11 +1,9 @@
 """The data-quality checks that a release of the marts must pass."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from townledger.operators.quality import (
-    Check,
+    Suite,
     accepted_values,
     key,
     not_null,
@@ -18,8 +16,6 @@ from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
 from townledger.topics import air, inspections, maps, permits, requests
 
-Suite = Mapping[str, Sequence[Check]]
-
 RESULTS_TABLE = "test_results"
 
 RELEASE_CHECKS: Suite = {
@@ -83,7 +79,7 @@ def quality_test_report(
 ) -> DataFrame:
     """Check what the landed feeds would give, without building it, and store each result."""
     run = Run(spark, landing, settings)
-    return run.publish(RESULTS_TABLE, run_suite(Models.landed(run), suite))
+    return run.publish(RESULTS_TABLE, run_suite(spark, Models.landed(run), suite))
 
 
 def quality_test_summary(
@@ -98,4 +94,4 @@ def mart_grain_report(
 ) -> DataFrame:
     """Check the grain of the marts that the release checks leave out, and store each result."""
     run = Run(spark, landing, settings)
-    return run.publish("grain_results", run_suite(Models.landed(run), GRAIN_CHECKS))
+    return run.publish("grain_results", run_suite(spark, Models.landed(run), GRAIN_CHECKS))

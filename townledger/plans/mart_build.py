@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townledger.operators.frames import row_counts
-from townledger.operators.quality import run_suite
-from townledger.plans.checks import RELEASE_CHECKS, RESULTS_TABLE, Suite
-from townledger.plans.models import MARTS, STAGING, Models, Tables
+from townledger.operators.frames import Tables, row_counts
+from townledger.operators.quality import Suite, run_suite
+from townledger.plans.checks import RELEASE_CHECKS, RESULTS_TABLE
+from townledger.plans.models import MARTS, STAGING, Models
 from townledger.plans.raw_build import build_raw
 from townledger.run import MART_PREFIX, Run
 from townledger.session import concurrently
@@ -43,7 +43,7 @@ def build_marts(
             spark, lambda name: candidate.write(MART_PREFIX + name, lineage[name][name]), MARTS
         )
         staged = {name: Models(raw, settings)[name] for name in suite if name in STAGING}
-        results = candidate.write(RESULTS_TABLE, run_suite(marts | staged, suite))
+        results = candidate.write(RESULTS_TABLE, run_suite(spark, marts | staged, suite))
         failing = results.where("not passed").select("model").distinct().take(len(suite))
         failed = {row.model for row in failing}
         blocked = [name for name in marts if lineage[name].used & failed & set(STAGING)]

@@ -6,11 +6,10 @@ straight from the landed feeds.
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from townledger.operators.frames import Tables
 from townledger.run import Run
 from townledger.settings import Settings
 from townledger.sources.schedules import SCHEDULE_FILES
@@ -36,13 +35,6 @@ from townledger.topics import (
     weather,
 )
 
-
-class Tables(Protocol):
-    """Anything that gives a DataFrame for a table's name."""
-
-    def __getitem__(self, name: str) -> DataFrame: ...
-
-
 RAW_TABLES: dict[str, Callable[[Run], DataFrame]] = {
     "neighborhoods": lambda run: boundaries.with_outlines(boundaries.landed_neighborhoods(run)),
     "crime": lambda run: crime.typed_reports(run.feed("crime_reports")),
@@ -74,6 +66,7 @@ STAGING: dict[str, Callable[["Models"], DataFrame]] = {
     "weather_load": lambda m: weather.station_days(m.raw["weather"], m.settings),
     "inspections_load": lambda m: inspections.food_inspections(m.raw["restaurant_inspections"]),
     "transit_routes": lambda m: transit.named_routes(m.raw["transit_routes"], m.settings),
+    "transit_calendar": lambda m: transit.service_periods(m.raw["transit_calendar"]),
 }
 
 MARTS: dict[str, Callable[["Models"], DataFrame]] = {
@@ -117,7 +110,7 @@ MARTS: dict[str, Callable[["Models"], DataFrame]] = {
     "transit_route_frequency": lambda m: transit.route_frequency(
         m["transit_routes"],
         m.raw["transit_trips"],
-        m.raw["transit_calendar"],
+        m["transit_calendar"],
         m.settings.built_at_utc.date(),
     ),
     "transit_network_summary": lambda m: transit.network_summary(
@@ -142,10 +135,7 @@ class LandedTables:
 
     def __init__(self, run: Run):
         self.run = run
-
-    @cached_property
-    def _schedules(self) -> transit.LandedSchedules:
-        return transit.LandedSchedules(self.run)
+        self._schedules = transit.LandedSchedules(run)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._schedules[name] if name in SCHEDULE_FILES else RAW_TABLES[name](self.run)

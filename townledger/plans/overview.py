@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townledger.operators.frames import stack
-from townledger.plans.models import Models, Tables
+from townledger.operators.frames import Tables, stack
+from townledger.plans.models import Models
 from townledger.run import Run
 from townledger.session import concurrently
 from townledger.settings import DEFAULTS, Settings
+from townledger.storage.folders import materialize_each
+from townledger.topics import transit
 
 BUILT, NATURAL, EVERYDAY = "built", "natural", "everyday"
 
@@ -31,10 +33,11 @@ class Tile:
     detail: str = "NULL"
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
-    def row(self, marts: Tables) -> DataFrame:
-        """The tile as one row: title, theme, value and caption."""
+    def row(self, topic: str, marts: Tables) -> DataFrame:
+        """The tile as one row: topic, title, theme, value and caption."""
         rows = self.prepare(marts[self.mart]) if self.prepare else marts[self.mart]
         return rows.agg(
+            F.lit(topic).alias("topic"),
             F.lit(self.title).alias("title"),
             F.lit(self.theme).alias("theme"),
             F.expr(f"double({self.value})").alias("value"),
@@ -46,10 +49,6 @@ def _yearly_total(column: str, condition: str = "true") -> Callable[[DataFrame],
     return lambda rows: rows.where(condition).groupBy("year").agg(F.sum(column).alias("total"))
 
 
-def _agency_totals(modes: DataFrame) -> DataFrame:
-    return modes.select("feed", "total_routes", "total_stops").distinct()
-
-
 TILES = {
     "permits": Tile(
         "Building permits",
@@ -127,7 +126,7 @@ TILES = {
         "coalesce(sum(total_stops), 0)",
         "stops on %,.0f routes",
         "sum(total_routes)",
-        _agency_totals,
+        transit.agency_totals,
     ),
     "housing": Tile(
         "Affordable housing",
@@ -164,7 +163,9 @@ TILES = {
 }
 
 
-def tiles(spark: SparkSession, marts: Tables, theme: str | None = None, term: str = "") -> DataFrame:
+def tiles(
+    spark: SparkSession, marts: Tables, theme: str | None = None, term: str = ""
+) -> DataFrame:
     """The tiles of ``theme``, or of all themes, whose title or caption has ``term`` in any case.
 
     ``marts`` may be the catalog of a served release or the models of landed feeds.
@@ -172,20 +173,29 @@ def tiles(spark: SparkSession, marts: Tables, theme: str | None = None, term: st
     topics = [topic for topic, tile in TILES.items() if theme in (None, tile.theme)]
     if not topics:
         raise ValueError(f"theme must be {BUILT}, {NATURAL} or {EVERYDAY}, not {theme!r}")
-    rows = concurrently(spark, lambda topic: TILES[topic].row(marts), topics)
-    found = stack(row.select(F.lit(topic).alias("topic"), "*") for topic, row in rows.items())
+    rows = concurrently(spark, lambda topic: TILES[topic].row(topic, marts), topics)
+    found = stack(rows.values())
     if term := term.strip().lower():
         return found.where(F.lower(F.concat_ws(" ", "title", "caption")).contains(term))
     return found
 
 
+def _landed_tiles(run: Run, *columns: str) -> DataFrame:
+    models = Models.landed(run)
+
+    def tile(topic: str) -> DataFrame:
+        return TILES[topic].row(topic, models).select(*columns)
+
+    return materialize_each(run.spark, tile, TILES)
+
+
 def overview_tiles(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each topic's title, theme, headline figure and caption, straight from the landed feeds."""
-    return tiles(spark, Models.landed(Run(spark, landing, settings)))
+    return _landed_tiles(Run(spark, landing, settings), "*")
 
 
 def overview_headlines(
     spark: SparkSession, landing: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each topic's headline figure, straight from the landed feeds."""
-    return overview_tiles(spark, landing, settings).select("topic", "value")
+    return _landed_tiles(Run(spark, landing, settings), "topic", "value")

@@ -81,8 +81,6 @@ class Settings:
         output_dir: The warehouse folder. Without it, tables go to the application's folder
             under ``spark.checkpoint.dir``, and jobs that keep state start from nothing.
         strict: Fail on values that would otherwise be quarantined.
-        table_buckets: The number of parts of a newly made upserted table. A batch rewrites only
-            the parts it touches, so choose about one per gigabyte.
         stream_batches: About how many batches a stream makes of its backlog.
     """
 
@@ -90,7 +88,6 @@ class Settings:
     built_at: datetime = datetime(2026, 10, 21, 14, 30, tzinfo=UTC)
     output_dir: str | None = None
     strict: bool = False
-    table_buckets: int = 8
     stream_batches: int = 3
 
     @property

@@ -67,9 +67,8 @@ def page_problem() -> Column:
     )
 
 
-def invalid_pages(pages: DataFrame, layer: str) -> DataFrame:
-    """The pages of a layer that need to be fetched again, each with its ``problem``."""
-    invalid = F.when(F.col("layer") == layer, feature_list().isNull())
-    return pages.where((F.col("layer") == layer) & invalid).select(
-        "page_id", "layer", page_problem().alias("problem")
-    )
+def invalid_pages(pages: DataFrame, layer: str | None = None) -> DataFrame:
+    """The pages of a layer, or of all, that need to be fetched again, each with its ``problem``."""
+    wanted = F.lit(True) if layer is None else F.col("layer") == layer
+    invalid = pages.where(wanted & F.when(wanted, feature_list().isNull()))
+    return invalid.select("page_id", "layer", page_problem().alias("problem"))

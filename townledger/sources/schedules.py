@@ -54,6 +54,11 @@ def judge_fetches(files: DataFrame) -> DataFrame:
     )
 
 
+def unusable_fetches(fetches: DataFrame) -> DataFrame:
+    """The judged fetches that have a ``problem``."""
+    return fetches.dropna(subset="problem").drop("file_ids")
+
+
 def choose_fetches(fetches: DataFrame) -> DataFrame:
     """One row per feed: the ``file_ids`` to serve, its ``status`` and its ``snapshot_as_of``.
 

@@ -1,6 +1,7 @@
 """Folders on whatever file system the cluster uses, and the application's shared work space."""
 
 import tempfile
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache
 from uuid import uuid4
@@ -8,6 +9,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from townledger.errors import WarehouseError
+from townledger.operators.frames import stack
+from townledger.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -120,6 +123,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_each[Item](
+    spark: SparkSession, rows_of: Callable[[Item], DataFrame], items: Iterable[Item]
+) -> DataFrame:
+    """The rows of all items, with each item planned and computed as a job of its own.
+
+    As one union, unrelated queries would be planned in turn while the cluster stands idle, and all
+    of them planned again whenever a stage of any one ends.
+    """
+    return stack(concurrently(spark, lambda item: materialize(rows_of(item)), items).values())
+
+
 @cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="townledger-")

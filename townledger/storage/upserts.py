@@ -1,75 +1,116 @@
 """A stored table that batches are merged into."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from townledger.operators.frames import constant_rows
+from townledger.storage.folders import Location
 from townledger.storage.releases import Dataset
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+BUCKET_BYTES = 1024**3
 _BATCHES_REMEMBERED = 1000
 
 
+@dataclass(frozen=True)
+class _Version:
+    """What a release says of the table as a whole.
+
+    Attributes:
+        buckets: The number of buckets that keys are hashed into.
+        homes: The release that holds each bucket with rows.
+        sizes: The bytes of each such bucket.
+        batches: The names of the last batches merged, newest first.
+    """
+
+    buckets: int = 1
+    homes: dict[str, str] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
+    batches: list[str] = field(default_factory=list)
+
+
 @dataclass(frozen=True)
 class UpsertTable:
-    """Parquet partitioned by a hash of ``bucket_by``, which must be part of the table's key.
+    """Parquet partitioned by a hash of ``bucket_by``, which must follow from the table's key.
 
     A batch reads and rewrites only the buckets that it touches, into a new release. That
     release's note says which release holds each bucket and which batches are done, so the data
     and the progress are published in one step and a stop leaves the previous table readable.
+
+    The table starts as one bucket. Whenever a batch rewrites all of it anyway, it is divided
+    afresh into buckets of about ``bucket_bytes``, so their number keeps up with its growth.
     """
 
     dataset: Dataset
     schema: StructType
-    bucket_by: Sequence[str]
-    buckets: int
+    bucket_by: Column | str
+    bucket_bytes: int = BUCKET_BYTES
 
     def read(self) -> DataFrame:
         """The table as last published; it starts empty."""
-        return self._read(self._state()["homes"])
+        version = self._version()
+        return self._read(version, version.homes)
 
     def merge(self, rows: DataFrame, combine: Combine, batch: str | None = None) -> None:
         """Replace the buckets that ``rows`` touch by ``combine(their stored rows, rows)``.
 
-        ``rows`` are read twice, so leave costly work to ``combine``. A batch that was merged lately
-        is skipped, which lets a restart resume. It is recognised by its name, or else by a digest
-        of its rows, so a batch that has since grown is merged again.
+        ``rows`` may be read twice, so leave costly work to ``combine``. A batch that was merged
+        lately is skipped, which lets a restart resume. It is recognised by its name, or else by a
+        digest of its rows, so a batch that has since grown is merged again.
         """
-        state = self._state()
-        bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(state["buckets"])).cast("string")
-        touched, name = rows.agg(F.collect_set(bucket), F.lit(batch or _digest(rows))).first()
-        if not touched or name in state["batches"]:
+        version = self._version()
+        touched, name = self._identify(rows, batch, version.buckets)
+        if not touched or name in version.batches:
             return
-        replaced = {key: state["homes"].pop(key) for key in touched if key in state["homes"]}
-        state["batches"] = [name, *state["batches"]][:_BATCHES_REMEMBERED]
-        self._publish(combine(self._read(replaced), rows).withColumn("bucket", bucket), state)
-
-    def _publish(self, rewritten: DataFrame, state: dict) -> None:
+        buckets = version.buckets
+        homes = {key: home for key, home in version.homes.items() if key not in touched}
+        sizes = {key: version.sizes[key] for key in homes}
+        if not homes:
+            buckets = max(1, math.ceil(sum(version.sizes.values()) / self.bucket_bytes))
         with self.dataset.draft() as release:
-            target = release.folder / "rows"
+            merged = combine(self._read(version, touched), rows)
+            for key, size in self._write(merged, release.folder / "rows", buckets).items():
+                homes[key], sizes[key] = release.folder.name, size
+            batches = [name, *version.batches][:_BATCHES_REMEMBERED]
+            release.mark(note=asdict(_Version(buckets, homes, sizes, batches)))
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets)).cast("string")
+
+    def _identify(self, rows: DataFrame, batch: str | None, buckets: int) -> tuple[set[str], str]:
+        """The buckets that a batch touches, and its name."""
+        if batch and buckets == 1:
+            return {"0"}, batch
+        name = F.lit(batch) if batch else _digest(rows)
+        touched, batch = rows.agg(F.collect_set(self._bucket(buckets)), name).first()
+        return set(touched), batch
+
+    def _write(self, rows: DataFrame, target: Location, buckets: int) -> dict[str, int]:
+        """Store the rows by bucket, and return the bytes of each bucket written."""
+        if buckets == 1:
+            rows.write.parquet((target / "bucket=0").path, compression="zstd")
+        else:
             # Rebalancing gives each bucket few files, yet splits a hot one over many tasks.
-            rewritten.hint("rebalance", "bucket").write.parquet(
-                target.path, partitionBy="bucket", compression="zstd"
-            )
-            for partition in target.names():
-                state["homes"][partition.removeprefix("bucket=")] = release.folder.name
-            release.mark(note=state)
-
-    def _state(self) -> dict:
+            placed = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+            placed.write.parquet(target.path, partitionBy="bucket", compression="zstd")
+        return {name.removeprefix("bucket="): (target / name).size() for name in target.names()}
+
+    def _version(self) -> _Version:
         release = self.dataset.latest()
-        return release.note() if release else {"buckets": self.buckets, "homes": {}, "batches": []}
+        return _Version(**release.note()) if release else _Version()
 
-    def _read(self, homes: dict[str, str]) -> DataFrame:
-        folder = self.dataset.folder
-        if not homes:
+    def _read(self, version: _Version, buckets: Iterable[str]) -> DataFrame:
+        folder, homes = self.dataset.folder, version.homes
+        paths = [(folder / f"{homes[key]}/rows/bucket={key}").path for key in homes.keys() & buckets]
+        if not paths:
             return constant_rows(folder.spark, [], self.schema)
-        paths = [(folder / home / "rows" / f"bucket={key}").path for key, home in homes.items()]
-        return folder.spark.read.schema(self.schema).parquet(*paths)
+        return folder.spark.read.schema(self.schema).parquet(*sorted(paths))
 
 
 def _digest(rows: DataFrame) -> Column:

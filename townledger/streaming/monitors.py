@@ -8,7 +8,7 @@ from townledger.operators.ranking import at_peak
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
 from townledger.storage.releases import Dataset
-from townledger.streaming.runner import StreamJob, SummaryTable
+from townledger.streaming.runner import StreamJob, SummaryTable, small_state
 from townledger.topics import air, crime
 from townledger.topics.boundaries import neighborhood_index
 
@@ -37,7 +37,8 @@ def worst_air_by_day(lines: DataFrame) -> DataFrame:
 def _keep_current(job: StreamJob, summary: DataFrame) -> DataFrame:
     """Publish the whole summary after each batch, so a replayed batch only publishes it again."""
     table = SummaryTable(Dataset(job.folder / "summary"))
-    job.drain(summary=summary.writeStream.outputMode("complete").foreachBatch(table.replace))
+    writer = summary.writeStream.outputMode("complete").foreachBatch(table.replace)
+    job.drain(small_state(job.run.spark), summary=writer)
     return table.read(summary.schema)
 
 

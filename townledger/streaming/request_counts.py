@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
 from townledger.storage.releases import Dataset
-from townledger.streaming.runner import StreamJob, SummaryTable
+from townledger.streaming.runner import StreamJob, SummaryTable, growing_state
 from townledger.topics import requests
 
 _DAY = ["request_type", "created_date"]
@@ -48,9 +48,10 @@ def stream_requests_daily(
     sightings = first_sightings(requests.current(requests.accepted(unified), settings))
     counts = SummaryTable(Dataset(job.folder / "summary"))
     count = partial(add_sightings, counts)
-    quarantine = (job.folder / "quarantine").path
+    rejections = requests.rejected(unified).writeStream.format("parquet")
     job.drain(
+        growing_state(spark),
         summary=sightings.writeStream.outputMode("update").foreachBatch(count),
-        quarantine=requests.rejected(unified).writeStream.format("parquet").options(path=quarantine),
+        quarantine=rejections.options(path=(job.folder / "quarantine").path),
     )
     return counts.read(_COUNTS_SCHEMA)

@@ -89,8 +89,7 @@ def stream_inspections_latest(
     job = StreamJob(Run(spark, landing, settings), "inspections_latest")
 
     def table(name: str, schema: str, key: str) -> UpsertTable:
-        dataset = Dataset(job.folder / name)
-        return UpsertTable(dataset, StructType.fromDDL(schema), [key], settings.table_buckets)
+        return UpsertTable(Dataset(job.folder / name), StructType.fromDDL(schema), key)
 
     roster = Roster(
         table("deliveries", _DELIVERIES_SCHEMA, "inspection_id"),

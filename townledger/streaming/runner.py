@@ -2,14 +2,17 @@
 
 import math
 from collections import deque
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from townledger.errors import WarehouseError
 from townledger.operators.frames import constant_rows
 from townledger.run import Run
+from townledger.session import configured
 from townledger.sources.landing import FEED_SCHEMAS, feed_location
 from townledger.storage.folders import Location
 from townledger.storage.releases import Dataset
@@ -18,6 +21,33 @@ _MOST_FILES_PER_BATCH = 10_000
 _SMALLEST_FILE_BYTES = 512 * 1024
 # A query that began on a release may still be reading it when the next ones are published.
 _OWN_RELEASES_KEPT = 10
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CORES_PER_SMALL_STORE = 4
+
+
+def small_state(spark: SparkSession) -> dict[str, str]:
+    """Options for a query with a few thousand keys.
+
+    Every shuffle partition has a state store that commits files in every batch. The session's
+    number of partitions suits its largest tables and would give more stores than there are keys.
+    """
+    stores = math.ceil(spark.sparkContext.defaultParallelism / _CORES_PER_SMALL_STORE)
+    return {"spark.sql.shuffle.partitions": str(stores)}
+
+
+def growing_state(spark: SparkSession) -> dict[str, str]:
+    """Options for a query whose keys grow with the feed and would outgrow the executors' heaps.
+
+    A session that has chosen a state store keeps its choice.
+    """
+    if spark.conf.get(f"{_STATE_STORE}.providerClass", None):
+        return {}
+    return {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    }
 
 
 @dataclass(frozen=True)
@@ -42,14 +72,18 @@ class StreamJob:
         reader = spark.readStream.schema(FEED_SCHEMAS[feed])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
 
-    def drain(self, **writers: DataStreamWriter) -> None:
-        """Run the named queries side by side until each has handled all that has landed."""
+    def drain(self, options: Mapping[str, str] | None = None, **writers: DataStreamWriter) -> None:
+        """Run the named queries side by side until each has handled all that has landed.
+
+        A query copies the session when it starts, so the SQL ``options`` apply to these alone.
+        """
         queries = []
         try:
             for name, writer in writers.items():
                 checkpoint = (self.folder / "checkpoints" / name).path
                 writer = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint)
-                queries.append(writer.start())
+                with configured(self.run.spark, options or {}):
+                    queries.append(writer.start())
             for query in queries:
                 query.awaitTermination()
         finally:
@@ -59,7 +93,8 @@ class StreamJob:
     def _split(self, source: Location, feed: str) -> Location:
         """A folder with the rows of a one-file feed in several files, made on the first run.
 
-        A file stream can neither watch a single file nor take less than one per batch.
+        A file stream can neither watch a single file nor take less than one per batch. Nor could
+        it tell which rows of a replaced file are new, so a replaced one is refused.
         """
         inbox = Dataset(self.folder / "inbox" / feed)
         release = inbox.latest()
@@ -72,7 +107,9 @@ class StreamJob:
             with inbox.draft() as release:
                 writer = rows.write.option("maxRecordsPerFile", rows_per_file)
                 writer.parquet((release.folder / feed).path)
-                release.mark()
+                release.mark(note={"bytes": source.size()})
+        elif release.note()["bytes"] != source.size():
+            raise WarehouseError(f"{source.path} has changed; land a growing feed as a folder")
         return release.folder / feed
 
 

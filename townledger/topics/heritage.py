@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from townledger.functions.numbers import rounded_integer_mean, rounded_ratio, whole_number
 from townledger.functions.text import lookup, trimmed_or_label
-from townledger.operators.frames import with_breakdowns
+from townledger.operators.frames import one_breakdown, with_breakdowns
 from townledger.operators.ranking import top
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
@@ -64,7 +64,26 @@ def breakdowns(trees: DataFrame) -> DataFrame:
     labelled = with_breakdowns(
         trees, species=F.col("common_name"), year=F.when(year > PLACEHOLDER_YEAR, year)
     )
-    return _count_and_size(labelled, "breakdown", "label")
+    return labelled.groupBy("breakdown", "label").agg(
+        F.count("*").alias("tree_count"),
+        rounded_integer_mean("diameter_in", 1).alias("avg_diameter_in"),
+    )
+
+
+def by_species(breakdowns: DataFrame) -> DataFrame:
+    """The trees and their mean diameter per species."""
+    return one_breakdown(breakdowns, "species", "common_name")
+
+
+def by_year(breakdowns: DataFrame) -> DataFrame:
+    """The trees designated in each year."""
+    years = one_breakdown(breakdowns, "year", "year", "int")
+    return years.select("year", F.col("tree_count").alias("designated"))
+
+
+def top_species(breakdowns: DataFrame) -> DataFrame:
+    """The species with the most designated trees."""
+    return top(by_species(breakdowns), [F.desc("tree_count"), "common_name"], TOP_SPECIES)
 
 
 def summary(trees: DataFrame) -> DataFrame:
@@ -78,13 +97,6 @@ def summary(trees: DataFrame) -> DataFrame:
     )
 
 
-def _count_and_size(trees: DataFrame, *keys: str) -> DataFrame:
-    return trees.groupBy(*keys).agg(
-        F.count("*").alias("tree_count"),
-        rounded_integer_mean("diameter_in", 1).alias("avg_diameter_in"),
-    )
-
-
 def _landed(run: Run) -> DataFrame:
     return designated(register(run.feed("layer_pages")))
 
@@ -124,5 +136,4 @@ def heritage_top_species(
     spark: SparkSession, landing: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The species with the most designated trees."""
-    species = _count_and_size(_landed(Run(spark, landing, settings)), "common_name")
-    return top(species, [F.desc("tree_count"), "common_name"], TOP_SPECIES)
+    return top_species(breakdowns(_landed(Run(spark, landing, settings))))

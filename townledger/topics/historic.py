@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from townledger.functions.numbers import whole_number
 from townledger.functions.text import trimmed_or_label
-from townledger.operators.frames import with_breakdowns
+from townledger.operators.frames import one_breakdown, with_breakdowns
 from townledger.operators.ranking import top
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
@@ -50,6 +50,37 @@ def breakdowns(resources: DataFrame) -> DataFrame:
     )
 
 
+def by_decade(breakdowns: DataFrame) -> DataFrame:
+    """The resources built in each decade."""
+    return one_breakdown(breakdowns, "decade", "decade", "int").select("decade", "resources")
+
+
+def by_style(breakdowns: DataFrame) -> DataFrame:
+    """The resources of each architectural style."""
+    return one_breakdown(breakdowns, "style", "style").select("style", "resources")
+
+
+def by_rank(breakdowns: DataFrame) -> DataFrame:
+    """The resources of each rank of significance."""
+    ranks = one_breakdown(breakdowns, "rank", "significance_rank")
+    return ranks.select("significance_rank", "resources")
+
+
+def summary(breakdowns: DataFrame) -> DataFrame:
+    """One row: all resources, their styles, the oldest year and how many are significant."""
+    return breakdowns.where(F.col("breakdown") == "all").select(
+        F.col("resources").alias("total_resources"),
+        "style_count",
+        "oldest_year",
+        "significant_count",
+    )
+
+
+def top_styles(breakdowns: DataFrame) -> DataFrame:
+    """The commonest architectural styles."""
+    return top(by_style(breakdowns), [F.desc("resources"), "style"], TOP_STYLES)
+
+
 def _landed(run: Run) -> DataFrame:
     return inventory(run.feed("layer_pages"), run.settings)
 
@@ -73,6 +104,4 @@ def historic_top_styles(
     spark: SparkSession, landing: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The commonest architectural styles."""
-    resources = _landed(Run(spark, landing, settings))
-    styles = resources.groupBy("style").agg(F.count("*").alias("resources"))
-    return top(styles, [F.desc("resources"), "style"], TOP_STYLES)
+    return top_styles(breakdowns(_landed(Run(spark, landing, settings))))

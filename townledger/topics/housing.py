@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from townledger.functions.numbers import whole_number
 from townledger.functions.text import trimmed_or_label
-from townledger.operators.frames import with_breakdowns
+from townledger.operators.frames import one_breakdown, with_breakdowns
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
 from townledger.sources.pages import invalid_pages, layer_features, point_columns
@@ -61,6 +61,23 @@ def breakdowns(projects: DataFrame) -> DataFrame:
     )
 
 
+def by_type(breakdowns: DataFrame) -> DataFrame:
+    """Projects and regulated units per building type."""
+    return one_breakdown(breakdowns, "type", "building_type").drop("total_units")
+
+
+def by_year(breakdowns: DataFrame) -> DataFrame:
+    """Projects and regulated units per year of completion."""
+    return one_breakdown(breakdowns, "year", "year", "int").drop("total_units")
+
+
+def summary(breakdowns: DataFrame) -> DataFrame:
+    """One row: all projects, their units and how many of those are regulated."""
+    return breakdowns.where(F.col("breakdown") == "all").select(
+        F.col("projects").alias("total_projects"), "total_units", "regulated_units"
+    )
+
+
 def housing_load(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the projects and their map, and report the pages that are not valid."""
     run = Run(spark, landing, settings)

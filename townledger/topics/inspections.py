@@ -122,27 +122,37 @@ def by_score_band(inspections: DataFrame) -> DataFrame:
     )
 
 
-def headlines(inspections: DataFrame) -> DataFrame:
-    """One row: the exact median and the perfect share of the establishments' current scores."""
-    current = F.min(F.struct(*recency(), "sanitation_score"))["sanitation_score"]
-    score, places = F.col("score"), F.col("establishments")
+def current_scores(roster: DataFrame, *totals: str) -> DataFrame:
+    """One row from a row per establishment: the exact median score and the perfect share.
+
+    The columns ``totals`` are added up as well. The median comes from a tally per score, so the
+    scores themselves are never gathered.
+    """
+    score, places = F.col("sanitation_score"), F.col("establishments")
     scored = F.sum(F.when(score.isNotNull(), places))
     perfect = F.sum(F.when(score == PERFECT_SCORE, places).otherwise(0))
-    # The median comes from a tally per score, so the scores themselves are never gathered.
+    sums = [F.sum(column).alias(column) for column in totals]
     return (
-        inspections.groupBy("permit_id")
-        .agg(current.alias("score"), F.count("*").alias("inspections"))
-        .groupBy("score")
-        .agg(F.count("*").alias("establishments"), F.sum("inspections").alias("inspections"))
+        roster.groupBy(score)
+        .agg(F.count("*").alias("establishments"), *sums)
         .agg(
-            F.sum("inspections").alias("inspections"),
+            *sums,
             F.sum(places).alias("establishments"),
             scored.alias("scored"),
             F.round(F.percentile(score, 0.5, places)).alias("median_score"),
             rounded_ratio(100 * perfect, scored, 0).alias("pct_perfect"),
         )
-        .fillna(0, ["inspections", "establishments", "scored"])
+        .fillna(0, [*totals, "establishments", "scored"])
+    )
+
+
+def headlines(inspections: DataFrame) -> DataFrame:
+    """One row: the number of inspections, and the ``current_scores`` that they lead to."""
+    latest = F.min(F.struct(*recency(), "sanitation_score"))
+    roster = inspections.groupBy("permit_id").agg(
+        latest["sanitation_score"].alias("sanitation_score"), F.count("*").alias("inspections")
     )
+    return current_scores(roster, "inspections")
 
 
 def establishments_estimate(results: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from townledger.functions.geometry import (
     vertex_mean,
     without_closing_vertex,
 )
-from townledger.functions.numbers import number
+from townledger.functions.numbers import number, whole_number
 from townledger.functions.text import first_match
 from townledger.operators.ranking import at_peak
 from townledger.run import Run
@@ -28,10 +28,11 @@ LARGEST_CLASS = "4 · Large (50+ ac)"
 
 def inventory(pages: DataFrame) -> DataFrame:
     """Every feature of the parks layer, placed at its point or amid its first ring."""
-    features = layer_features(pages, "parks", ["NAME", "ACRES"], POINT_OR_POLYGON)
+    features = layer_features(pages, "parks", ["PROPERTYID", "NAME", "ACRES"], POINT_OR_POLYGON)
     return features.withColumn("ring", without_closing_vertex(F.get("geometry.rings", 0))).select(
         "page_id",
         "feature_no",
+        whole_number(F.col("PROPERTYID"), "bigint").alias("property_id"),
         F.col("NAME").alias("name"),
         number(F.col("ACRES")).alias("acres"),
         _centre("x", LONGITUDE).alias("longitude"),
@@ -60,13 +61,24 @@ def by_size(parks: DataFrame) -> DataFrame:
     """Per size class: its parks and acres, its largest park and the centre of its map."""
     located = F.col("has_valid_point")
     return parks.groupBy("size_class").agg(
+        *_count_and_acreage(),
+        F.avg(F.when(located, F.col("longitude"))).alias("centre_lon"),
+        F.avg(F.when(located, F.col("latitude"))).alias("centre_lat"),
+    )
+
+
+def headlines(parks: DataFrame) -> DataFrame:
+    """One row: the number of parks, their acreage and the largest of them."""
+    return parks.agg(*_count_and_acreage())
+
+
+def _count_and_acreage() -> list[Column]:
+    return [
         F.count("*").alias("park_count"),
         F.sum("acres").alias("total_acres"),
         at_peak("name", F.col("acres")).alias("largest_name"),
         F.max("acres").alias("largest_acres"),
-        F.avg(F.when(located, F.col("longitude"))).alias("centre_lon"),
-        F.avg(F.when(located, F.col("latitude"))).alias("centre_lat"),
-    )
+    ]
 
 
 def _centre(field: str, axis: int) -> Column:
@@ -91,9 +103,4 @@ def parks_by_size(spark: SparkSession, landing: str, settings: Settings = DEFAUL
 
 def parks_kpis(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row: the number of parks, their acreage and the largest of them."""
-    return _landed(Run(spark, landing, settings)).agg(
-        F.count("*").alias("park_count"),
-        F.sum("acres").alias("total_acres"),
-        at_peak("name", F.col("acres")).alias("largest_name"),
-        F.max("acres").alias("largest_acres"),
-    )
+    return headlines(_landed(Run(spark, landing, settings)))

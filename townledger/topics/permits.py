@@ -62,6 +62,22 @@ def by_work_class(permits: DataFrame) -> DataFrame:
     return permits.groupBy(or_label("work_class").alias("work_class")).agg(*_volume_and_value())
 
 
+def headlines(months: DataFrame) -> DataFrame:
+    """One row from ``by_month``: the issued permits, their value and new units, and their span."""
+    return months.agg(
+        F.sum("permit_count").alias("permits"),
+        F.sum("total_valuation").alias("total_valuation"),
+        F.sum("total_new_units").alias("total_new_units"),
+        F.min("issue_month").alias("first_month"),
+        F.max("issue_month").alias("last_month"),
+    )
+
+
+def top_work_classes(classes: DataFrame) -> DataFrame:
+    """The classes of ``by_work_class`` with the most permits."""
+    return top(classes, [F.desc("permit_count"), "work_class"], TOP_WORK_CLASSES)
+
+
 def valuation_quantiles(permits: DataFrame) -> DataFrame:
     """Quantiles of declared value per class of work, from mergeable sketches of bounded size."""
     sketch = F.percentile_approx("valuation", list(QUANTILES.values()), QUANTILE_ACCURACY)
@@ -132,27 +148,20 @@ def permits_by_work_class(
 
 def permits_kpis(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row: the issued permits, their value and new units, and the months they span."""
-    return by_month(_landed(Run(spark, landing, settings))).agg(
-        F.sum("permit_count").alias("permits"),
-        F.sum("total_valuation").alias("total_valuation"),
-        F.sum("total_new_units").alias("total_new_units"),
-        F.min("issue_month").alias("first_month"),
-        F.max("issue_month").alias("last_month"),
-    )
+    return headlines(by_month(_landed(Run(spark, landing, settings))))
 
 
 def permits_top_work_classes(
     spark: SparkSession, landing: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The classes of work with the most permits."""
-    classes = by_work_class(_landed(Run(spark, landing, settings)))
-    return top(classes, [F.desc("permit_count"), "work_class"], TOP_WORK_CLASSES)
+    return top_work_classes(by_work_class(_landed(Run(spark, landing, settings))))
 
 
 def permit_valuation_quantiles(
     spark: SparkSession, landing: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The approximate median and upper quantiles of value, which a few huge projects cannot sway."""
+    """The approximate median and upper quantiles of value, which huge projects cannot sway."""
     return valuation_quantiles(_landed(Run(spark, landing, settings)))
 
 

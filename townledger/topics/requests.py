@@ -136,6 +136,17 @@ def map_gap(tagged: DataFrame) -> DataFrame:
     )
 
 
+def published_map_gap(summary: DataFrame, layers: DataFrame) -> DataFrame:
+    """``map_gap`` from the two marts. Polygons that share a name each show its whole count."""
+    named_once = layers.select("request_type", "neighborhood", "n").distinct()
+    shown = named_once.groupBy("request_type").agg(F.sum("n").alias("mapped"))
+    return (
+        summary.select("request_type", "total_requests")
+        .join(shown, "request_type")
+        .withColumn("unmapped", F.col("total_requests") - F.col("mapped"))
+    )
+
+
 def by_resolution(requests: DataFrame, settings: Settings) -> DataFrame:
     """Graffiti tickets per class of outcome; a strict run fails on text that has no class."""
     if settings.strict:

@@ -1,6 +1,6 @@
 """River discharge per gauge, in cubic feet per second."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.functions.dates import month_name, month_start
@@ -10,6 +10,7 @@ from townledger.operators.ranking import first_per_key
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
 from townledger.sources import gauges
+from townledger.storage.folders import materialize
 from townledger.storage.releases import Dataset
 from townledger.storage.upserts import UpsertTable
 
@@ -19,28 +20,42 @@ _PRECEDENCE = ["fetched_at", "response_id", "position"]
 
 
 def verdicts(responses: DataFrame) -> DataFrame:
-    """Every response with its parsed ``points`` in place of the payload, and if it is ``usable``."""
+    """Every response with parsed ``points`` in place of its payload, and if it is ``usable``."""
     parsed = with_computed_once(responses, points=gauges.discharge_points()).drop("payload")
     return parsed.withColumn("usable", gauges.has_reading(F.col("points")))
 
 
+def shortlist(responses: DataFrame) -> DataFrame:
+    """The ``verdicts`` on each gauge's newest usable response and on all unusable ones."""
+    # A gauge's usable responses compete with each other, and every other one only with itself.
+    unusable_id = F.when(~F.col("usable"), F.col("response_id"))
+    rivals = verdicts(responses).withColumn("unusable_id", unusable_id)
+    return first_per_key(rivals, ["site_no", "unusable_id"], _newest_first()).drop("unusable_id")
+
+
+def unusable_responses(judged: DataFrame) -> DataFrame:
+    """Those of the ``verdicts`` that are not complete JSON with at least one reading."""
+    return judged.where(~F.col("usable")).drop("points", "usable")
+
+
+def gauges_without_data(judged: DataFrame) -> DataFrame:
+    """The gauges of which the ``verdicts`` have no usable response."""
+    by_gauge = judged.groupBy("site_no").agg(F.max("usable").alias("usable"))
+    return by_gauge.where(~F.col("usable")).drop("usable")
+
+
 def daily_discharge(responses: DataFrame, judged: DataFrame | None = None) -> DataFrame:
     """The readings of each gauge's newest usable response.
 
     ``snapshot_as_of`` is when that response was fetched if a newer one was unusable, else null. A
-    caller that already has the responses' ``verdicts`` passes them as ``judged``.
+    caller that already has the responses' ``shortlist`` passes it as ``judged``.
     """
-    usable = (verdicts(responses) if judged is None else judged).where("usable")
-    newest_first = [F.desc("fetched_at"), F.desc("response_id")]
-    newest = first_per_key(responses, ["site_no"], newest_first).select(
+    usable = (shortlist(responses) if judged is None else judged).where("usable")
+    newest = first_per_key(responses, ["site_no"], _newest_first()).select(
         "site_no", F.col("response_id").alias("newest_id")
     )
     stale_since = F.when(F.col("response_id") != F.col("newest_id"), F.col("fetched_at"))
-    served = (
-        first_per_key(usable, ["site_no"], newest_first)
-        .join(newest, "site_no")
-        .withColumn("snapshot_as_of", stale_since)
-    )
+    served = usable.join(newest, "site_no").withColumn("snapshot_as_of", stale_since)
     return gauges.readings(served, F.col("points"), "site_no", "snapshot_as_of").select(
         "site_no", "obs_date", "discharge_cfs", "provisional", "snapshot_as_of"
     )
@@ -105,6 +120,10 @@ def merge_revisions(stored: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def _newest_first() -> list[Column]:
+    return [F.desc("fetched_at"), F.desc("response_id")]
+
+
 def _landed(run: Run) -> DataFrame:
     return daily_discharge(run.feed("gauge_responses"))
 
@@ -113,17 +132,13 @@ def river_load(spark: SparkSession, landing: str, settings: Settings = DEFAULTS)
     """Load each gauge's last good record; report unusable responses and gauges without one."""
     run = Run(spark, landing, settings)
     responses = run.feed("gauge_responses")
-    judged = verdicts(responses).persist()
-    by_gauge = judged.groupBy("site_no").agg(F.max("usable").alias("usable"))
-    try:
-        return run.load(
-            "river",
-            daily_discharge(responses, judged),
-            unusable_responses=judged.where(~F.col("usable")).drop("points", "usable"),
-            gauges_without_data=by_gauge.where(~F.col("usable")).drop("usable"),
-        )
-    finally:
-        judged.unpersist()
+    judged = materialize(shortlist(responses))
+    return run.load(
+        "river",
+        daily_discharge(responses, judged),
+        unusable_responses=unusable_responses(judged),
+        gauges_without_data=gauges_without_data(judged),
+    )
 
 
 def river_monthly(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -152,12 +167,7 @@ def river_revision_merge(
     """
     run = Run(spark, landing, settings)
     responses = run.feed("gauge_responses")
-    table = UpsertTable(
-        Dataset(run.state / "river_daily"),
-        revisions(responses).schema,
-        ["site_no"],
-        settings.table_buckets,
-    )
+    table = UpsertTable(Dataset(run.state / "river_daily"), revisions(responses).schema, "site_no")
     fetch_day = F.col("fetched_at").cast("date")
     (days,) = responses.agg(F.sort_array(F.collect_set(fetch_day))).first()
     for day in days:

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.functions.dates import epoch_millis, readable_millis
-from townledger.operators.components import with_components
+from townledger.operators.components import components
 from townledger.operators.proximity import proximity_links
 from townledger.operators.ranking import first_per_key
 from townledger.run import Run
@@ -16,26 +16,32 @@ from townledger.storage.folders import materialize
 from townledger.storage.releases import Dataset
 from townledger.storage.upserts import UpsertTable
 
-# Between two states of a ticket, the first of these columns that differs decides; null is lowest.
-STATE_PRECEDENCE = ("updated_at", "objectid", "status", "graffiti_status")
+# Between two states of a ticket with one time, the first of these columns that differs decides.
+TIE_BREAKS = ("objectid", "status", "graffiti_status", "updated_at")
 BATCH_CUTOFFS = (datetime(2026, 1, 1),)
+# Tickets are numbered as they come and mostly change while young. With neighbouring ids in one
+# bucket, a day's deliveries rewrite a few buckets and not the whole table.
+_IDS_STORED_TOGETHER = 65_536
 
 # Reports of one pothole: at most a day and about thirteen metres apart.
 SAME_HOLE = {"reported": 86_400_000, "longitude": 1 / 8192, "latitude": 1 / 8192}
 
 
 def newest_states(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Each ticket's newest state. Repeating or reordering deliveries does not change it."""
-    newest_first = [F.desc_nulls_last(column) for column in STATE_PRECEDENCE]
+    """Each ticket's newest state. Repeating or reordering deliveries does not change it.
+
+    An impossible time counts as none, or one corrupt delivery would freeze its ticket for good.
+    """
+    newest_first = [F.desc_nulls_last(column) for column in (_update_time(), *TIE_BREAKS)]
     return first_per_key(stored.unionByName(delivered), ["id"], newest_first)
 
 
 def update_batches(states: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:
     """Split states at ascending UTC times of update; undated ones go with the first batch."""
-    batches = []
+    batches, updated = [], _update_time()
     for cutoff in map(epoch_millis, cutoffs):
-        batches.append(states.where(F.col("updated_at").isNull() | (F.col("updated_at") < cutoff)))
-        states = states.where(F.col("updated_at") >= cutoff)
+        batches.append(states.where(updated.isNull() | (updated < cutoff)))
+        states = states.where(updated >= cutoff)
     return [*batches, states]
 
 
@@ -44,19 +50,25 @@ def incidents(reports: DataFrame) -> DataFrame:
     points = reports.where(F.col("item_id").isNotNull()).withColumn(
         "reported", readable_millis(F.col("item_date_created"))
     )
-    links = proximity_links(points, "item_id", SAME_HOLE)
-    members = materialize(with_components(points.select("item_id").distinct(), "item_id", links))
-    chains = members.groupBy("component").agg(
-        F.min("item_id").alias("incident_id"), F.count("*").alias("incident_size")
+    members = components(proximity_links(points, "item_id", SAME_HOLE))
+    chains = materialize(
+        members.groupBy("component").agg(
+            F.min("node").alias("incident_id"), F.count("*").alias("incident_size")
+        )
     )
-    repeats = materialize(chains.where(F.col("incident_size") > 1))
-    return members.join(repeats, "component", "left").select(
+    repeats = members.join(chains, "component").withColumnRenamed("node", "item_id")
+    ids = points.select("item_id").distinct()
+    return ids.join(repeats, "item_id", "left").select(
         "item_id",
         F.coalesce("incident_id", "item_id").alias("incident_id"),
         F.coalesce("incident_size", F.lit(1)).alias("incident_size"),
     )
 
 
+def _update_time() -> Column:
+    return readable_millis(F.col("updated_at"))
+
+
 def graffiti_status_upsert(
     spark: SparkSession,
     landing: str,
@@ -74,9 +86,8 @@ def graffiti_status_upsert(
     states = reports.where(F.col("id").isNotNull()).select(
         "id", "objectid", "updated_at", "status", "graffiti_status"
     )
-    tickets = UpsertTable(
-        Dataset(run.state / "graffiti_tickets"), states.schema, ["id"], settings.table_buckets
-    )
+    id_block = F.floor(F.col("id") / _IDS_STORED_TOGETHER)
+    tickets = UpsertTable(Dataset(run.state / "graffiti_tickets"), states.schema, id_block)
     for batch in update_batches(states, cutoffs):
         tickets.merge(batch, newest_states)
     return tickets.read()

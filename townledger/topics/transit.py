@@ -1,7 +1,7 @@
 """Public transit: each agency's routes, stops and scheduled service."""
 
 from datetime import date
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,15 @@ from townledger.functions.text import or_label
 from townledger.operators.frames import stack, stack_labelled, with_computed_once
 from townledger.operators.ranking import top_per_key
 from townledger.run import Run, warn_of_rows
+from townledger.session import concurrently
 from townledger.settings import DEFAULTS, Settings
 from townledger.sources.schedules import (
+    DAY_FLAGS,
     SCHEDULE_FILES,
     choose_fetches,
     judge_fetches,
     schedule_table,
+    unusable_fetches,
 )
 from townledger.storage.folders import materialize
 from townledger.storage.releases import Dataset
@@ -25,39 +28,29 @@ from townledger.storage.releases import Dataset
 # Each type of day and the day of the week that stands for it.
 DAY_TYPES = {"weekday": "wednesday", "saturday": "saturday", "sunday": "sunday"}
 BUSIEST_ROUTES = 20
+ROUTE_COLUMNS = ("feed", "route_id", "route_short_name", "route_long_name", "mode", "route_color")
 
 
 class LandedSchedules:
-    """The schedule tables of a run's feeds. The fetches are judged once for all four."""
+    """The schedule tables of a run's feeds. The fetches are judged once, on first use."""
 
     def __init__(self, run: Run):
-        self.files = run.feed("transit_files")
-
-    @cached_property
-    def fetches(self) -> DataFrame:
-        """Every fetch with its problem, if any."""
-        return materialize(judge_fetches(self.files))
-
-    @cached_property
-    def chosen(self) -> DataFrame:
-        """Every feed with the fetch that it serves."""
-        return choose_fetches(self.fetches)
+        self._run = run
+        self._chosen: DataFrame | None = None
+        self._choosing = Lock()
 
     def __getitem__(self, table: str) -> DataFrame:
-        return schedule_table(self.files, self.chosen, table)
+        files = self._run.feed("transit_files")
+        with self._choosing:
+            if self._chosen is None:
+                self._chosen = materialize(choose_fetches(judge_fetches(files)))
+        return schedule_table(files, self._chosen, table)
 
 
 def named_routes(routes: DataFrame, settings: Settings) -> DataFrame:
     """Every route with the local name of its mode in place of the GTFS type."""
     mode = F.get(F.lit(list(settings.city.transit_modes)), whole_number(F.col("route_type")))
-    return routes.select(
-        "feed",
-        "route_id",
-        "route_short_name",
-        "route_long_name",
-        or_label(mode, "Other").alias("mode"),
-        "route_color",
-    )
+    return routes.withColumn("mode", or_label(mode, "Other")).select(*ROUTE_COLUMNS)
 
 
 def boardable_stops(stops: DataFrame) -> DataFrame:
@@ -71,6 +64,13 @@ def boardable_stops(stops: DataFrame) -> DataFrame:
     return located.dropna(subset=["longitude", "latitude"]).drop("stop_lon", "stop_lat")
 
 
+def service_periods(calendar: DataFrame) -> DataFrame:
+    """Every line of the calendar, with a boolean for each weekday and its bounds as dates."""
+    flags = {day: F.col(day) == "1" for day in DAY_FLAGS}
+    bounds = {bound: compact_date(F.col(bound)) for bound in ("start_date", "end_date")}
+    return calendar.withColumns(flags | bounds)
+
+
 def network_summary(routes: DataFrame, stops: DataFrame) -> DataFrame:
     """Routes per agency and mode, each row with the agency's totals of routes, stops and modes."""
     per_mode = routes.groupBy("feed", "mode").count()
@@ -91,8 +91,13 @@ def network_summary(routes: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
+def agency_totals(network: DataFrame) -> DataFrame:
+    """Each agency's routes, stops and modes once, from ``network_summary``."""
+    return network.select("feed", "total_routes", "total_stops", "total_modes").distinct()
+
+
 def route_frequency(
-    routes: DataFrame, trips: DataFrame, calendar: DataFrame, build_date: date
+    routes: DataFrame, trips: DataFrame, periods: DataFrame, build_date: date
 ) -> DataFrame:
     """Every route with its trips on a Wednesday, a Saturday and a Sunday, and those dates.
 
@@ -100,9 +105,6 @@ def route_frequency(
     count a route's service several times over. Trips are therefore counted on actual dates, in the
     week from ``build_date`` or else in the nearest week that the agency's schedule covers.
     """
-    periods = calendar.withColumns(
-        {bound: compact_date(F.col(bound)) for bound in ("start_date", "end_date")}
-    )
     week_start = F.least(
         F.greatest(F.lit(build_date), F.min("start_date")), F.date_sub(F.max("end_date"), 6)
     )
@@ -110,7 +112,7 @@ def route_frequency(
     for day_type, weekday in DAY_TYPES.items():
         dates.append(F.next_day(F.date_sub(week_start, 1), weekday).alias(f"{day_type}_date"))
         covered = F.col(f"{day_type}_date").between(F.col("start_date"), F.col("end_date"))
-        running.append(F.count_if(covered & (F.col(weekday) == "1")).alias(day_type))
+        running.append(F.count_if(covered & F.col(weekday)).alias(day_type))
         totals.append(F.sum(F.col("count") * F.col(day_type)).alias(f"{day_type}_trips"))
     weeks = periods.groupBy("feed").agg(*dates)
     services = periods.join(weeks, "feed").groupBy("feed", "service_id").agg(*running)
@@ -173,7 +175,7 @@ def _landed_frequency(run: Run) -> DataFrame:
     return route_frequency(
         named_routes(schedules["transit_routes"], run.settings),
         schedules["transit_trips"],
-        schedules["transit_calendar"],
+        service_periods(schedules["transit_calendar"]),
         run.settings.built_at_utc.date(),
     )
 
@@ -187,15 +189,20 @@ def transit_feed_load(
     the previous tables stay in service.
     """
     run = Run(spark, landing, settings)
-    schedules = LandedSchedules(run)
-    unusable = schedules.fetches.dropna(subset="problem").drop("file_ids")
+    files = run.feed("transit_files")
+    fetches = materialize(judge_fetches(files))
+    chosen = choose_fetches(fetches)
     with Dataset(run.warehouse / "transit").draft() as release:
-        tables = {table: schedules[table].drop("snapshot_as_of") for table in SCHEDULE_FILES}
-        stored = release.write_all({**tables, "unusable_fetches": unusable})
-        warn_of_rows(stored.pop("unusable_fetches"), release.folder / "unusable_fetches")
+
+        def write(table: str) -> DataFrame:
+            return release.write(table, schedule_table(files, chosen, table).drop("snapshot_as_of"))
+
+        stored = concurrently(spark, write, SCHEDULE_FILES)
+        unusable = release.write("unusable_fetches", unusable_fetches(fetches))
+        warn_of_rows(unusable, release.folder / "unusable_fetches")
         if not stored["transit_routes"].isEmpty():
             release.mark()
-    return load_report(schedules.chosen, stored)
+    return load_report(chosen, stored)
 
 
 def transit_routes(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:

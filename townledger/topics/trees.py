@@ -52,6 +52,12 @@ def by_species(trees: DataFrame) -> DataFrame:
     )
 
 
+def top_species(species: DataFrame) -> DataFrame:
+    """The commonest species of ``by_species``."""
+    order = [F.desc("tree_count"), "common_name", F.asc_nulls_last("genus")]
+    return top(species, order, TOP_SPECIES)
+
+
 def summary(trees: DataFrame) -> DataFrame:
     """One row: the size and variety of the inventory and its ecosystem benefits."""
     return trees.agg(
@@ -128,9 +134,7 @@ def trees_top_species(
     spark: SparkSession, landing: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The commonest species of the inventory."""
-    species = by_species(_landed(Run(spark, landing, settings)))
-    order = [F.desc("tree_count"), "common_name", F.asc_nulls_last("genus")]
-    return top(species, order, TOP_SPECIES)
+    return top_species(by_species(_landed(Run(spark, landing, settings))))
 
 
 def tree_carbon_fill(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:

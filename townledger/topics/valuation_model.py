@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from townledger.functions.dates import epoch_millis, readable_millis
 from townledger.functions.numbers import number
+from townledger.functions.text import lookup
 from townledger.operators.frames import with_computed_once
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
@@ -34,6 +35,7 @@ _MILLIS_PER_DECADE = 3652.5 * 86_400_000
 # Keeps predictions positive and finite for absurd inputs.
 _LARGEST_LOG = 700.0
 _MEASURES = ("log_sqft", "no_sqft", "log_units", "no_units", "decades")
+_KINDS = ("work", "structure")
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class ValuationModel:
         mean, varies = train.agg(F.avg("label"), F.min("label") < F.max("label")).first()
         if not varies:
             return cls(intercept=mean or 0.0, mean_log_value=mean or 0.0)
-        kinds = train.select(F.explode(F.array("work", "structure")).alias("kind"))
+        kinds = train.select(F.explode(F.array(*_KINDS)).alias("kind"))
         counts = kinds.groupBy("kind").count()
         commonest = counts.orderBy(F.desc("count"), "kind").take(_LABELS_WITH_EFFECT)
         labels = tuple(row.kind for row in commonest)
@@ -62,8 +64,10 @@ class ValuationModel:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Every example with its ``predicted_valuation``."""
-        effects = zip(_terms(self.labels), self.weights, strict=True)
-        log_value = sum((term * weight for term, weight in effects), F.lit(self.intercept))
+        weights = dict(zip((*_MEASURES, *self.labels), self.weights, strict=True))
+        effects = [F.col(measure) * weights[measure] for measure in _MEASURES]
+        effects += [F.coalesce(lookup(F.col(kind), weights), F.lit(0.0)) for kind in _KINDS]
+        log_value = sum(effects, F.lit(self.intercept))
         bounded = F.greatest(F.least(log_value, F.lit(_LARGEST_LOG)), F.lit(-_LARGEST_LOG))
         return examples.select(
             "objectid", "split", "valuation", F.exp(bounded).alias("predicted_valuation")
@@ -110,8 +114,8 @@ def examples(permits: DataFrame, test_period_start: datetime = TEST_PERIOD_START
 
 
 def _terms(labels: tuple[str, ...]) -> list[Column]:
-    kinds = F.col("work"), F.col("structure")
-    flags = [F.lit(label).isin(*kinds).cast("double") for label in labels]
+    """The measures, and a flag for each label, which starts with the name of its column."""
+    flags = [(F.col(label.partition("=")[0]) == label).cast("double") for label in labels]
     return [*map(F.col, _MEASURES), *flags]
 
 
