@@ -1,6 +1,7 @@
 """The shared session and the sample feeds."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -14,23 +15,22 @@ from townledger.session import build_session
 from townledger.settings import Settings
 from townledger.storage.folders import Location
 
+SESSION_OPTIONS = {
+    "spark.sql.shuffle.partitions": "8",
+    # Far from both UTC and the city, so that any reliance on the session's zone shows.
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "6g",
+    # Tiny inputs never repay the optimizing compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            # Far from both UTC and the city, so that any reliance on the session's zone shows.
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "6g",
-            # Tiny inputs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
-        },
-    )
+def spark(tmp_path_factory):
+    # Started elsewhere, Python workers cannot import the package, just as on a plain cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[*]", SESSION_OPTIONS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -70,7 +70,8 @@ class BroadcastIndex(PolygonIndex):
 
     def __init__(self, edges: DataFrame, cell_width: float, cell_height: float):
         grid = ray_casting.file_edges(edges.toArrow(), cell_width, cell_height)
-        self._grid = edges.sparkSession.sparkContext.broadcast(grid)
+        # A broadcast cannot carry a class that the executors may lack, so it holds only the fields.
+        self._fields = edges.sparkSession.sparkContext.broadcast(vars(grid))
 
     def with_containing(self, points: DataFrame, output: str) -> DataFrame:
         return points.withColumn(output, self._column(ray_casting.all_ids, "array<bigint>"))
@@ -79,11 +80,11 @@ class BroadcastIndex(PolygonIndex):
         return points.withColumn(output, self._column(ray_casting.first_names, "string"))
 
     def _column(self, search: Callable, data_type: str) -> Column:
-        grid = self._grid
+        fields, grid_type = self._fields, ray_casting.EdgeGrid
 
         @F.arrow_udf(data_type)
         def locate(longitude: pa.Array, latitude: pa.Array) -> pa.Array:
-            return search(grid.value, longitude, latitude)
+            return search(grid_type(**fields.value), longitude, latitude)
 
         # The search is deterministic; the flag only keeps Spark from repeating it inside filters.
         return locate.asNondeterministic()("longitude", "latitude")
