@@ -146,6 +146,10 @@ class TestCommandLine:
         assert main([*command, "--output", released.path]) == 0
         assert expected in capsys.readouterr().out
 
+    def test_a_new_warehouse_has_nothing_unused(self, released, capsys):
+        assert main(["unused", "--keep", "1", "--output", released.path]) == 0
+        assert capsys.readouterr().out == ""
+
     def test_a_refusal_sets_the_exit_code(self, released):
         assert main(["page", checks.RESULTS_TABLE, "--output", released.path]) == 1
         assert main(["sql", "DROP VIEW mart_crime_monthly", "--output", released.path]) == 1

@@ -12,7 +12,8 @@ from tests.support import Stopped, assert_rows, column, stopped_at_publication
 from townledger.errors import EmptySourceError, UnknownTableError, WarehouseError
 from townledger.run import Run
 from townledger.storage.folders import materialize, work_space
-from townledger.storage.releases import Dataset
+from townledger.storage.releases import CANDIDATE, SERVED, Dataset
+from townledger.storage.retention import unused_releases
 from townledger.storage.snapshots import STAMP, SnapshotStore
 from townledger.storage.upserts import UpsertTable
 
@@ -54,6 +55,29 @@ def test_a_load_replaces_the_table_but_never_with_nothing(spark, settings, wareh
     assert len(dataset.folder.names()) == 2
 
 
+def test_a_folder_is_measured_at_any_depth(warehouse):
+    for name in ("a", "kind=x/b", "kind=x/day=1/c"):
+        (warehouse / name).create_text("12345")
+    assert (warehouse.size(), warehouse.file_count()) == (15, 3)
+    assert [warehouse.smaller_than(limit) for limit in (3, 15, 16)] == [False, False, True]
+    assert [(warehouse / "a").smaller_than(limit) for limit in (5, 6)] == [False, True]
+
+
+def test_a_release_is_unused_once_no_kept_release_names_it(warehouse):
+    def release(dataset: str, marker: str = SERVED, note: dict | None = None) -> str:
+        with Dataset(warehouse / dataset).draft() as draft:
+            draft.mark(marker, note)
+        return draft.folder.name
+
+    snapshots = [release("snapshots/crime") for _ in range(3)]
+    builds = [release("raw", note={"tables": {"crime": name}}) for name in snapshots[:2]]
+    marts = [release("marts", marker) for marker in (CANDIDATE, SERVED, CANDIDATE, CANDIDATE)]
+    (warehouse / "notes/2026-01/by-hand.txt").create_text("not a release")
+    unused = {folder.name for folder in unused_releases(warehouse, keep=1)}
+    assert unused == {snapshots[0], builds[0], marts[0], marts[2]}
+    assert [folder.name for folder in unused_releases(warehouse)] == [marts[0]]
+
+
 class TestSnapshots:
     @pytest.fixture
     def store(self, warehouse):
@@ -146,6 +170,14 @@ class TestUpserts:
         merge_all()
         assert_rows(table.read(), [(1, 1), (2, 2), (3, 1)])
 
+    def test_a_run_clears_its_own_old_versions_and_no_others(self, table, batch):
+        table.merge(batch(1), self.add_up, "earlier run")
+        later_run = UpsertTable(table.dataset, table.schema, table.bucket_by)
+        for number in range(4):
+            later_run.merge(batch(1), self.add_up, f"batch {number}")
+        assert [int(name[:8]) for name in table.dataset.folder.names()] == [1, 4, 5]
+        assert_rows(table.read(), [(1, 5)])
+
     def test_a_bucket_can_become_empty(self, table, batch):
         table.merge(batch(1), self.add_up, "add")
         table.merge(batch(1), lambda stored, rows: stored.join(rows, "key", "left_anti"), "drop")

@@ -25,6 +25,7 @@ from townledger.settings import City, Settings
 from townledger.sources.downloads import land_downloads
 from townledger.storage.folders import Location
 from townledger.storage.releases import CANDIDATE, SERVED
+from townledger.storage.retention import unused_releases
 
 log = logging.getLogger(__name__)
 
@@ -112,6 +113,11 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(source_list.freshness(provenance).orderBy("topic"))
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in unused_releases(Location(spark, args.output), args.keep):
+        print(folder.path)
+
+
 def _print(rows: DataFrame) -> None:
     rows.show(MAX_LIMIT, truncate=False)
 
@@ -193,4 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     front.add_argument("--search", default="", help="text to look for in titles and captions")
 
     command("sources", _sources, "list the sources and how fresh they are", warehouse)
+
+    unused = command("unused", _unused, "list the release folders that nothing needs", warehouse)
+    unused.add_argument("--keep", type=int, default=2, help="served releases to keep per dataset")
     return parser

@@ -1,7 +1,7 @@
 """The rules for reading values as DuckDB SQL, from which the ``*_sql`` modules are composed.
 
-Those modules state each job's result a second time, plainly and for the default settings, over views
-named like the feeds. The tests compare the jobs with them; no job uses them.
+Those modules state each job's result a second time, plainly and for the default settings, over
+views named like the feeds. The tests compare the jobs with them; no job uses them.
 """
 
 BUILT_AT_LOCAL = "TIMESTAMP '2026-10-21 07:30:00'"
@@ -31,10 +31,14 @@ def day(text: str) -> str:
     return f"if({written}, try_cast({text} AS DATE), NULL)"
 
 
+def readable(millis: str) -> str:
+    """Epoch milliseconds in the years 1 to 9999."""
+    return f"if({millis} BETWEEN -62135596800000 AND 253402300799999, {millis}, NULL)"
+
+
 def wall_clock(millis: str, zone: str = "America/Los_Angeles") -> str:
     """Epoch milliseconds as a local time cut to seconds."""
-    readable = f"if({millis} BETWEEN -62135596800000 AND 253402300799999, {millis}, NULL)"
-    return f"timezone('{zone}', to_timestamp(floor({readable} / 1000)))"
+    return f"timezone('{zone}', to_timestamp(floor({readable(millis)} / 1000)))"
 
 
 def strip(text: str) -> str:

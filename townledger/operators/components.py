@@ -68,9 +68,11 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
     """Every linked ``node``, its leader as ``component``, and whether it was ``contested``."""
     ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("low", "high")}
-    # Near ids tend to be linked, so ranges let a task merge far more than a hash would.
+    # Near ids tend to be linked, so ranges let a task merge far more than a hash would. Sorting
+    # makes a task that is run again, after an executor was lost, propose the same leaders.
     proposals = (
         links.repartitionByRange("low", "high")
+        .sortWithinPartitions("low", "high")
         .withColumns(ranks)
         .mapInArrow(_propose_leaders, "node bigint, leader bigint, rank bigint")
     )

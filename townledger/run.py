@@ -25,6 +25,7 @@ class Run:
         self.spark = spark
         self.landing = Location(spark, str(landing))
         self.settings = settings
+        self._feeds: dict[str, DataFrame] = {}
 
     @cached_property
     def warehouse(self) -> Location:
@@ -39,8 +40,10 @@ class Run:
         return self.warehouse if self.settings.output_dir else self.warehouse.new_folder("run")
 
     def feed(self, name: str) -> DataFrame:
-        """One landed feed."""
-        return read_feed(self.landing, name)
+        """One landed feed. Its files are listed once, so all tables of a run see the same ones."""
+        if name not in self._feeds:
+            self._feeds.setdefault(name, read_feed(self.landing, name))
+        return self._feeds[name]
 
     def load(self, name: str, rows: DataFrame, **set_aside: DataFrame) -> DataFrame:
         """Replace a loaded table, unless the new one is empty, and return it as stored."""

@@ -14,6 +14,8 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row can be a document of megabytes, and a column's batch must stay under two gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A full build compiles far more than the default hundred classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column triples the time to build a plan.

@@ -52,10 +52,24 @@ DOCUMENT_KEYS = {
     "report_files": "file_id",
 }
 
+# Jobs want only some values of these columns. A feed that is landed partitioned by its column
+# spares each of them the files of all the others.
+PARTITION_COLUMNS = {
+    "layer_pages": "layer",
+    "transit_files": "file_name",
+    "report_files": "report",
+    "air_daily": "state_code",
+}
+
 # By default Spark gives a scan task no less than this many stored bytes.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 
 
+def feed_columns(feed: str) -> list[str]:
+    """The names of a feed's columns, in their declared order."""
+    return [column.split()[0] for column in FEED_SCHEMAS[feed].split(",")]
+
+
 def feed_location(landing: Location, feed: str) -> Location:
     """Where a feed's table lies."""
     return landing / f"{feed}.parquet"
@@ -69,7 +83,9 @@ def read_feed(landing: Location, feed: str) -> DataFrame:
     """
     location = feed_location(landing, feed)
     rows = landing.spark.read.schema(FEED_SCHEMAS[feed]).parquet(location.path)
+    if feed in PARTITION_COLUMNS:
+        rows = rows.selectExpr(*feed_columns(feed))
     cores = landing.spark.sparkContext.defaultParallelism
-    if feed in DOCUMENT_KEYS and location.size() < cores * _SMALLEST_SPLIT:
+    if feed in DOCUMENT_KEYS and location.smaller_than(cores * _SMALLEST_SPLIT):
         return rows.repartition(cores, DOCUMENT_KEYS[feed])
     return rows

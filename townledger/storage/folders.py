@@ -55,6 +55,31 @@ class Location:
         system, path = self._hadoop()
         return system.getContentSummary(path).getLength()
 
+    def smaller_than(self, limit: int) -> bool:
+        """Whether ``size`` is below ``limit``, without listing more files than it takes to tell."""
+        system, path = self._hadoop()
+        unvisited = [path]
+        while unvisited:
+            entries = system.listStatusIterator(unvisited.pop())
+            while entries.hasNext():
+                entry = entries.next()
+                if entry.isDirectory():
+                    unvisited.append(entry.getPath())
+                elif (limit := limit - entry.getLen()) <= 0:
+                    return False
+        return True
+
+    def file_count(self) -> int:
+        """The number of files here, at any depth."""
+        system, path = self._hadoop()
+        return system.getContentSummary(path).getFileCount()
+
+    def glob(self, pattern: str) -> list["Location"]:
+        """What matches a pattern inside this folder, in the order of the paths."""
+        system, path = (self / pattern)._hadoop()
+        paths = (status.getPath().toString() for status in system.globStatus(path) or [])
+        return [Location(self.spark, path) for path in sorted(paths)]
+
     def read_text(self) -> str:
         """The content of a small file."""
         system, path = self._hadoop()

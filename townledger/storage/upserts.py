@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from townledger.operators.frames import constant_rows
-from townledger.storage.folders import Location
+from townledger.storage.folders import Location, OwnFolder
 from townledger.storage.releases import Dataset
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -51,6 +51,7 @@ class UpsertTable:
     schema: StructType
     bucket_by: Column | str
     bucket_bytes: int = BUCKET_BYTES
+    _own_releases: dict[str, OwnFolder] = field(default_factory=dict, init=False)
 
     def read(self) -> DataFrame:
         """The table as last published; it starts empty."""
@@ -79,6 +80,14 @@ class UpsertTable:
                 homes[key], sizes[key] = release.folder.name, size
             batches = [name, *version.batches][:_BATCHES_REMEMBERED]
             release.mark(note=asdict(_Version(buckets, homes, sizes, batches)))
+        # Queries may still be reading the version before this one.
+        self._clear_own_releases(needed={*homes.values(), *version.homes.values()})
+        self._own_releases[release.folder.name] = release.folder
+
+    def _clear_own_releases(self, needed: set[str]) -> None:
+        """Remove what this run wrote for earlier batches, or each would leave a copy behind."""
+        for name in self._own_releases.keys() - needed:
+            self._own_releases.pop(name).remove()
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets)).cast("string")
@@ -107,10 +116,11 @@ class UpsertTable:
 
     def _read(self, version: _Version, buckets: Iterable[str]) -> DataFrame:
         folder, homes = self.dataset.folder, version.homes
-        paths = [(folder / f"{homes[key]}/rows/bucket={key}").path for key in homes.keys() & buckets]
+        stored = sorted(homes.keys() & buckets)
+        paths = [(folder / homes[key] / "rows" / f"bucket={key}").path for key in stored]
         if not paths:
             return constant_rows(folder.spark, [], self.schema)
-        return folder.spark.read.schema(self.schema).parquet(*sorted(paths))
+        return folder.spark.read.schema(self.schema).parquet(*paths)
 
 
 def _digest(rows: DataFrame) -> Column:

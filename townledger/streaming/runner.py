@@ -68,7 +68,8 @@ class StreamJob:
         source = feed_location(self.run.landing, feed)
         if source.is_file():
             source = self._split(source, feed)
-        files_per_batch = min(math.ceil(len(source.names()) / batches) or 1, _MOST_FILES_PER_BATCH)
+        files = source.file_count() - (source / "_SUCCESS").exists()
+        files_per_batch = min(math.ceil(files / batches) or 1, _MOST_FILES_PER_BATCH)
         reader = spark.readStream.schema(FEED_SCHEMAS[feed])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
 

@@ -7,6 +7,7 @@ SELECT page_id, feature_no, field_name, layer, strftime(CASE
            WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                THEN {wall_clock("try_cast(value AS DOUBLE)")}
            WHEN regexp_full_match(value ->> '$', '\d{{4}}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?')
+                AND (value ->> '$') >= '0001'
                THEN try_cast(value ->> '$' AS TIMESTAMP)
        END, '%Y-%m-%d %H:%M:%S') AS local_time
 FROM (

@@ -1,10 +1,13 @@
 """Ticket states, and the near pothole reports by brute force, as DuckDB SQL."""
 
-NEWEST_STATES = """
+from townledger.functions.duckdb_sql import readable
+
+NEWEST_STATES = f"""
 SELECT DISTINCT ON (id) id, objectid, updated_at, status, graffiti_status
 FROM graffiti_reports
 WHERE id IS NOT NULL
-ORDER BY id, updated_at DESC, objectid DESC, status DESC, graffiti_status DESC
+ORDER BY id, {readable("updated_at")} DESC, objectid DESC, status DESC, graffiti_status DESC,
+         updated_at DESC
 """
 
 NEAR_REPORTS = """

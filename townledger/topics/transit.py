@@ -114,7 +114,8 @@ def route_frequency(
         covered = F.col(f"{day_type}_date").between(F.col("start_date"), F.col("end_date"))
         running.append(F.count_if(covered & F.col(weekday)).alias(day_type))
         totals.append(F.sum(F.col("count") * F.col(day_type)).alias(f"{day_type}_trips"))
-    weeks = periods.groupBy("feed").agg(*dates)
+    # Stored, the weeks are worked out once, and the joins on one large agency can be split.
+    weeks = materialize(periods.groupBy("feed").agg(*dates))
     services = periods.join(weeks, "feed").groupBy("feed", "service_id").agg(*running)
     per_route = (
         trips.groupBy("feed", "service_id", "route_id")

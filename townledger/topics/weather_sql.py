@@ -24,8 +24,8 @@ CLIMATOLOGY = f"""
 SELECT station, month(obs_date)::INT AS month_num, monthname(obs_date) AS month_name,
        {ratio("sum(prcp)", "254 * count(prcp)", 3)} AS avg_precip_in,
        {ratio("count(*) FILTER (prcp > 2.54)", "count(*)", 3)} AS rainy_day_frac,
-       {ratio("sum(tmax * 18 + 3200)", "100 * count(tmax)", 1)} AS avg_tmax_f,
-       {ratio("sum(tmin * 18 + 3200)", "100 * count(tmin)", 1)} AS avg_tmin_f
+       {ratio("sum(tmax::BIGINT * 18 + 3200)", "100 * count(tmax)", 1)} AS avg_tmax_f,
+       {ratio("sum(tmin::BIGINT * 18 + 3200)", "100 * count(tmin)", 1)} AS avg_tmin_f
 FROM ({_DAYS}) GROUP BY 1, 2, 3
 """
 
