@@ -53,7 +53,9 @@ def land(folder: Path, feed: str, rows: Iterable[Mapping], part: str | None = No
 
 def land_pages(folder: Path, layer: str, *pages: Sequence[Mapping] | str | None) -> str:
     """Write pages of a layer, each given as its list of features or as its literal payload."""
-    payloads = [json.dumps({"features": page}) if isinstance(page, list) else page for page in pages]
+    payloads = [
+        json.dumps({"features": page}) if isinstance(page, list) else page for page in pages
+    ]
     rows = [
         {"page_id": page_id, "layer": layer, "payload": payload}
         for page_id, payload in enumerate(payloads, start=1)

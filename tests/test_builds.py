@@ -6,7 +6,15 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import Stopped, assert_matches_sql, column, land, stopped_at_publication
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    column,
+    duckdb_over,
+    land,
+    stopped_at_publication,
+)
 from townledger.cli import jobs, main
 from townledger.errors import EmptySourceError, RejectedRowsError
 from townledger.operators.quality import accepted_values, not_null
@@ -138,6 +146,7 @@ class TestCommandLine:
             (["page", "mart_requests_summary", "--limit", "1"], "total: 2"),
             (["overview", "--theme", "built", "--search", "bike"], "Bike network"),
             (["sources"], "a reported offense"),
+            (["checks"], "accepted_values"),
             (["report", "crime_kpis"], "against_property"),
             (["sql", "SELECT max(request_type) FROM mart_requests_summary"], "Pothole"),
         ],
@@ -154,6 +163,17 @@ class TestCommandLine:
         assert main(["page", checks.RESULTS_TABLE, "--output", released.path]) == 1
         assert main(["sql", "DROP VIEW mart_crime_monthly", "--output", released.path]) == 1
 
+    def test_a_waiver_releases_known_failures_and_records_them(self, copied, small_landing):
+        with duckdb_over(small_landing) as duck:
+            results = duck.sql(builds_sql.CHECK_RESULTS).fetchall()
+        failing = {model for model, *_, passed in results if not passed}
+        releases = mart_releases(copied)
+        before = releases.served()
+        options = ["--output", copied.path, "--built-at", DEFAULTS.built_at.isoformat()]
+        assert main(["build", *options, "--waive", *failing]) == 0
+        assert releases.served() != before
+        assert_rows(releases.read(checks.RESULTS_TABLE), results)
+
     def test_a_job_runs_for_another_city(self, tmp_path, warehouse):
         city = tmp_path / "city.toml"
         city.write_text('time_zone = "Europe/Lisbon"\nweather_start = 1900-01-01\n')

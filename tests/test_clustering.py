@@ -19,7 +19,8 @@ REPORTS = "item_id bigint, item_date_created bigint, longitude double, latitude
 
 
 def expected_incidents(ids, links):
-    return [(key, min(group), len(group)) for key, group in components_by_search(ids, links).items()]
+    groups = components_by_search(ids, links)
+    return [(key, min(group), len(group)) for key, group in groups.items()]
 
 
 def expected_areas(dense: dict):
@@ -74,7 +75,8 @@ def test_links_connect_what_all_near_pairs_connect(frame, cloud):
         for a, b in combinations(points, 2)
         if all(abs(p - q) <= 1 for p, q in zip(points[a], points[b]))
     ]
-    rows = frame("id bigint, x double, y double, z double", [(key, *p) for key, p in points.items()])
+    numbered = [(key, *point) for key, point in points.items()]
+    rows = frame("id bigint, x double, y double, z double", numbered)
     links = proximity_links(rows, "id", {"x": 1, "y": 1, "z": 1}).collect()
     assert components_by_search(points, links) == components_by_search(points, near)
 
@@ -102,7 +104,8 @@ def test_incidents_chain_through_ids_and_include_the_limits(frame):
         (17, 0, 2e30, 0.0),
     ]
     alone = [(key, key, 1) for key in range(10, 18)]
-    assert_rows(tickets.incidents(frame(REPORTS, reports)), [(4, 4, 3), (5, 4, 3), (9, 4, 3), *alone])
+    chained = [(4, 4, 3), (5, 4, 3), (9, 4, 3)]
+    assert_rows(tickets.incidents(frame(REPORTS, reports)), chained + alone)
 
 
 def test_incidents_of_the_sample_reports(spark, landing):

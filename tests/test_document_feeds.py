@@ -94,9 +94,11 @@ class TestLayers:
         assert max(column(next_year, "cumulative_miles")) == 1.2
 
     def test_only_json_numbers_are_shifted_to_local_time(self, spark, tmp_path):
-        values = [0, -0.5, 1.5e12, "0", "2020-02-29", "2020-02-29 23:59:59", "2021-02-29", True, None]
+        texts = ["0", "2020-02-29", "2020-02-29 23:59:59", "2021-02-29"]
+        values = [0, -0.5, 1.5e12, *texts, True, None]
+        declared = {"name": "A.b", "type": layers.DATE_TYPE}
         page = {
-            "fields": [{"name": "A.b", "type": layers.DATE_TYPE}] * 2 + [{"name": "n", "type": "x"}],
+            "fields": [declared, declared, {"name": "n", "type": "x"}],
             "features": [*(feature(**{"A.b": value, "a.B": 1, "n": 1}) for value in values), {}],
         }
         times = layers.layer_date_fields(spark, land_pages(tmp_path, "any", json.dumps(page)))
@@ -111,7 +113,8 @@ class TestLayers:
         ]
 
     def test_drift_tells_absent_from_null(self, spark, tmp_path):
-        landing = land_pages(tmp_path, "any", [feature(a=None, A=""), {}], [feature(a=1), feature()])
+        pages = [feature(a=None, A=""), {}], [feature(a=1), feature()]
+        landing = land_pages(tmp_path, "any", *pages)
         assert_rows(
             layers.layer_schema_drift(spark, landing),
             [("any", "a", 4, 2, 1, True), ("any", "A", 4, 1, 1, True)],
@@ -178,7 +181,13 @@ class TestTransit:
     LINES = {
         "routes.txt": ['01,,"Hill, via Main",3.0,', "1,One,,9,00FF00", "idle,,,0,"],
         "stops.txt": ["007,Main,45,-122,", "8,Station,45,-122,1", "9,Lost,,-122,0"],
-        "trips.txt": ["01,autumn,a,0", "01,autumn,b,1", "01,winter,c,0", "1,weekend,d,0", "1,?,e,0"],
+        "trips.txt": [
+            "01,autumn,a,0",
+            "01,autumn,b,1",
+            "01,winter,c,0",
+            "1,weekend,d,0",
+            "1,?,e,0",
+        ],
         "calendar.txt": [
             "autumn,1,1,1,1,1,0,0,20260901,20261021",
             "winter,1,1,1,1,1,0,0,20261022,20261231",
@@ -198,7 +207,9 @@ class TestTransit:
             *self.fetch("retried", TODAY, trips=None),
             *self.fetch("retried", TODAY),
             *self.fetch("renamed", LAST_WEEK),
-            *self.fetch("renamed", TODAY, trips="Route_id,service_id,trip_id,direction_id\n1,2,3,4"),
+            *self.fetch(
+                "renamed", TODAY, trips="Route_id,service_id,trip_id,direction_id\n1,2,3,4"
+            ),
             {"feed": "other", "fetched_at": TODAY, "file_name": "agency.txt", "content": "a\nb"},
         ]
         return land(tmp_path, "transit_files", (row | {"file_id": n} for n, row in enumerate(rows)))
@@ -223,7 +234,8 @@ class TestTransit:
     def test_a_total_outage_leaves_the_tables_in_service(self, spark, tmp_path, files, settings):
         transit.transit_feed_load(spark, files, settings)
         land(tmp_path, "transit_files", [next(self.fetch("down", TODAY)) | {"file_id": 1}])
-        assert set(column(transit.transit_feed_load(spark, files, settings), "status")) == {"failed"}
+        report = transit.transit_feed_load(spark, files, settings)
+        assert set(column(report, "status")) == {"failed"}
         assert len(list(tmp_path.rglob("_SERVED"))) == 1
 
     def test_modes_and_boardable_stops(self, spark, files):
@@ -279,7 +291,7 @@ class TestReports:
             [("p", "elm", 2013, 80, None, 2013, 80), ("p", "oak", None, None, None, 2025, 0)],
         )
 
-    def test_passenger_lines_need_an_airport_and_a_month(self, spark, tmp_path, settings, warehouse):
+    def test_passenger_lines_need_airport_and_month(self, spark, tmp_path, settings, warehouse):
         lines = [f"{year},{month:02d},AAA,10" for year in (2018, 2019) for month in range(1, 13)]
         lines += ["2020,1,AAA,30", "2020,2,AAA,many", "2020,13,AAA,1", "0,1,AAA,1", "2020,1,,1"]
         content = "\n".join(["year,month,usg_apt,total", *lines])

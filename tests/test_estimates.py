@@ -45,7 +45,8 @@ def test_many_establishments_are_estimated_regardless_of_repeats(spark):
     results = spark.range(300_000).selectExpr(
         "'Food' AS program_name",
         "if(id % 100000 = 0, '', string(id % 100000)) AS permit_id",
-        "if(id < 60000, '2026-05-01', if(id = 100000, '2026-07-01', '2026-06-01')) AS inspection_date",
+        "if(id < 60000, '2026-05-01', if(id = 100000, '2026-07-01', '2026-06-01'))"
+        " AS inspection_date",
     )
     once = inspections.establishments_estimate(results).drop("row_count").collect()
     true_counts = {"2026-05": 60_000, "2026-06": 100_000, "2026-07": 1, "all": 100_000}

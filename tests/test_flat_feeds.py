@@ -11,7 +11,16 @@ from townledger.errors import EmptySourceError, RejectedRowsError
 from townledger.functions.dates import epoch_millis
 from townledger.settings import DEFAULTS, City, Settings
 from townledger.storage.releases import Dataset
-from townledger.topics import air, boundaries, crime, inspections, permits, requests, tickets, weather
+from townledger.topics import (
+    air,
+    boundaries,
+    crime,
+    inspections,
+    permits,
+    requests,
+    tickets,
+    weather,
+)
 
 BUILT = epoch_millis(DEFAULTS.built_at)
 SQUARE = [[0, 0], [4, 0], [4, 4], [0, 4], [0, 0]]
@@ -39,7 +48,9 @@ class TestBoundaries:
         loaded = boundaries.growth_boundary_load(spark, landing)
         assert_rows(loaded.drop("boundary_json"), [(0.3, 5, 1.6, 1.6)])
 
-    @pytest.mark.parametrize("job", [boundaries.neighborhoods_load, boundaries.growth_boundary_load])
+    @pytest.mark.parametrize(
+        "job", [boundaries.neighborhoods_load, boundaries.growth_boundary_load]
+    )
     def test_an_absent_layer_fails(self, spark, tmp_path, job):
         with pytest.raises(EmptySourceError):
             job(spark, land(tmp_path, "boundary_features", [DOWNTOWN | {"layer": "wards"}]))
@@ -65,7 +76,8 @@ class TestCrime:
 
     def test_zone_and_build_time_are_settings(self, spark, reports):
         later_in_tokyo = Settings(City(time_zone="Asia/Tokyo"), datetime(2026, 10, 22))
-        assert_rows(crime.crime_hour_weekday(spark, reports, later_in_tokyo), [("Wednesday", 23, 3)])
+        heat_map = crime.crime_hour_weekday(spark, reports, later_in_tokyo)
+        assert_rows(heat_map, [("Wednesday", 23, 3)])
 
 
 def test_placeholder_permit_dates_are_blanked(spark, tmp_path):
@@ -92,10 +104,13 @@ class TestRequests:
         loaded = requests.requests_load(spark, layers, settings)
         assert_rows(loaded.groupBy("status").count(), [("Closed", 4), ("Open", 1)])
         quarantine = Dataset(warehouse / "service_requests").read("quarantine")
-        assert_rows(quarantine.select("objectid", "reason"), [(4, "null_id"), (5, "unmapped_status")])
+        reasons = quarantine.select("objectid", "reason")
+        assert_rows(reasons, [(4, "null_id"), (5, "unmapped_status")])
         assert "Graffiti layer: 1 undated rows" in caplog.text
 
-    def test_the_first_rule_decides_and_none_is_a_catch_all(self, spark, layers, settings, warehouse):
+    def test_the_first_rule_decides_and_none_is_a_catch_all(
+        self, spark, layers, settings, warehouse
+    ):
         assert_rows(
             requests.graffiti_resolution(spark, layers, settings),
             [("Referred to another agency", 1), ("Solved (other)", 1), ("Not recorded", 1)],
@@ -104,7 +119,8 @@ class TestRequests:
         assert column(quarantine, "resolution_detail") == [" Pending"]
 
     @pytest.mark.parametrize(
-        ("job", "named"), [(requests.requests_load, "hold"), (requests.graffiti_resolution, " Pending")]
+        ("job", "named"),
+        [(requests.requests_load, "hold"), (requests.graffiti_resolution, " Pending")],
     )
     def test_a_strict_run_names_what_it_cannot_map(self, spark, layers, job, named):
         with pytest.raises(RejectedRowsError, match=named):
@@ -172,7 +188,11 @@ class TestAir:
 
 def test_a_weather_year_needs_more_than_350_days(spark, tmp_path):
     rows = [
-        {"station": "S", "date_local": str(date(year, 1, 1) + timedelta(day)), "prcp": 2 + (day < 9)}
+        {
+            "station": "S",
+            "date_local": str(date(year, 1, 1) + timedelta(day)),
+            "prcp": 2 + (day < 9),
+        }
         for year, days in ((2000, 351), (2001, 350), (1937, 365))
         for day in range(days)
     ]
@@ -184,7 +204,11 @@ class TestInspections:
     @pytest.fixture
     def results(self, tmp_path):
         rows = variants(
-            {"program_name": "Food", "inspection_date": "2026-05-01T23:00:00-07:00", "score": "100"},
+            {
+                "program_name": "Food",
+                "inspection_date": "2026-05-01T23:00:00-07:00",
+                "score": "100",
+            },
             {"inspection_id": "pool first", "program_name": "Pools"},
             {"inspection_id": "pool first"},
             {"inspection_id": ""},

@@ -30,14 +30,15 @@ def expect(request, frame, configure):
 
 def test_number_takes_only_finite_decimal_numerals(expect):
     readable = {"12": 12.0, " -1.5 ": -1.5, "+.5": 0.5, "5.": 5.0, "1.2E3": 1200.0, "1e300": 1e300}
-    unreadable = [None, "", " ", "NaN", "Infinity", "1e999", "1,200", "$5", "1d", "0x1p3", "7\n", "٣"]
+    unreadable = [None, "", " ", "NaN", "Infinity", "1e999"]
+    unreadable += ["1,200", "$5", "1d", "0x1p3", "7\n", "٣"]
     expect(numbers.number, readable | dict.fromkeys(unreadable))
 
 
 def test_whole_number_rounds_halves_away_from_zero(expect):
     cases = {"2.5": 3, "-2.5": -3, " 04 ": 4, "0.49999999999999999999": 0, "1e3": 1000, "25e-1": 3}
-    out_of_range = {"2147483647.5": None, "1e40": None, "9" * 50: None, "1e-999999999": 0, "x": None}
-    expect(numbers.whole_number, cases | out_of_range)
+    out_of_range = {"2147483647.5": None, "1e40": None, "9" * 50: None, "1e-999999999": 0}
+    expect(numbers.whole_number, cases | out_of_range | {"x": None})
 
 
 def test_long_identifiers_stay_exact(expect):
@@ -103,7 +104,8 @@ def test_a_cut_off_goes_by_the_wall_clock(expect, moment):
 
 def test_dates_must_be_written_exactly(expect):
     leap_day = date(2024, 2, 29)
-    wrong = ["2023-02-29", "2024", "2024-2-9", " 2024-02-29", "2024-02-29\n", "0000-01-01", "", None]
+    wrong = ["2023-02-29", "2024", "2024-2-9"]
+    wrong += [" 2024-02-29", "2024-02-29\n", "0000-01-01", "", None]
     expect(dates.iso_date, {"2024-02-29": leap_day, "2024-02-29T01": None} | dict.fromkeys(wrong))
     expect(dates.leading_date, {"2024-02-29T23:30:00-08:00": leap_day, "02/29/2024": None})
     expect(dates.compact_date, {"20240229": leap_day, "20230229": None, "2024-02-29": None})
@@ -132,7 +134,9 @@ def test_ring_centre_leaves_out_the_closing_vertex(expect):
     cases = [(triangle, 3.0), ([*triangle, [0.0, 0.0]], 3.0), ([[7.0, 1.0]], 7.0), ([], None)]
     cases += [([None, [], [math.nan, 0.0], [4.0, 1.0]], 4.0), (None, None)]
     expect(
-        lambda ring: geometry.vertex_mean(geometry.without_closing_vertex(ring), geometry.LONGITUDE),
+        lambda ring: geometry.vertex_mean(
+            geometry.without_closing_vertex(ring), geometry.LONGITUDE
+        ),
         cases,
         "array<array<double>>",
     )

@@ -31,7 +31,12 @@ def test_an_empty_table_passes_and_the_summary_adds_up(spark, frame):
     summary = quality.summarize(quality.run_suite(spark, models, dict.fromkeys(models, CHECKS)))
     assert_rows(
         summary,
-        [("not_null", 2, 2, 0), ("unique", 2, 1, 1), ("accepted_values", 2, 2, 0), ("all", 6, 5, 1)],
+        [
+            ("not_null", 2, 2, 0),
+            ("unique", 2, 1, 1),
+            ("accepted_values", 2, 2, 0),
+            ("all", 6, 5, 1),
+        ],
     )
 
 

@@ -2,12 +2,15 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from townledger.operators.choropleth import count_on_polygons
 from townledger.plans.models import MARTS, Models
 from townledger.run import Run
 from townledger.settings import DEFAULTS
+from townledger.sources import landing
 from townledger.topics import boundaries
 
 MAPS = {"topic_choropleths", "requests_choropleth"}
@@ -43,6 +46,15 @@ def test_marts_use_only_equi_joins_and_parse_each_document_once(models, plan, ma
     assert text.count("from_json(") <= 1
 
 
+def test_documents_are_spread_only_if_the_scan_cannot_be_split(spark, tmp_path, plan, monkeypatch):
+    monkeypatch.setattr(landing, "_SMALLEST_SPLIT", 1)
+    cores = spark.sparkContext.defaultParallelism
+    pages = pa.table({"page_id": range(2 * cores)})
+    for rows_per_group, spread in [(1, False), (2 * cores, cores > 1)]:
+        pq.write_table(pages, tmp_path / "layer_pages.parquet", row_group_size=rows_per_group)
+        assert ("Exchange" in plan(Run(spark, tmp_path, DEFAULTS).feed("layer_pages"))) == spread
+
+
 def test_national_air_files_are_cut_down_in_the_scan(models, plan):
     text = plan(models["air_monthly"])
     pushed = re.search(r"PushedFilters: (.*), ReadSchema", text)[1]
@@ -58,7 +70,8 @@ def test_offense_marts_read_only_their_columns(models, plan):
 
 
 @pytest.mark.parametrize(
-    ("mart", "time"), [("crime_by_type", "reported_datetime"), ("graffiti_resolution", "created_at")]
+    ("mart", "time"),
+    [("crime_by_type", "reported_datetime"), ("graffiti_resolution", "created_at")],
 )
 def test_future_rows_are_dropped_in_the_scan_without_converting_times(models, plan, mart, time):
     text = plan(models[mart])

@@ -112,7 +112,8 @@ def test_a_ticket_counts_once_across_runs(spark, tmp_path, settings, warehouse):
 def test_pages_are_ingested_once_even_if_a_batch_is_replayed(spark, tmp_path, settings, warehouse):
     features = [{"attributes": {"a": 1}, "geometry": {"x": "1.5", "y": 2}}, {"geometry": None}]
     # The cut-off and error pages are made up for this test.
-    payloads = [json.dumps({"features": features}), '{"features":[]}', '{"feat', '{"error":1}', None]
+    payloads = [json.dumps({"features": features}), '{"features":[]}']
+    payloads += ['{"feat', '{"error":1}', None]
     for page_id, payload in enumerate(payloads):
         page = {"page_id": page_id, "layer": "benches", "payload": payload}
         landing = land(tmp_path, "layer_pages", [page], f"page-{page_id}")
@@ -120,7 +121,8 @@ def test_pages_are_ingested_once_even_if_a_batch_is_replayed(spark, tmp_path, se
     last_commit = max(Path(warehouse.path).rglob("commits/[0-9]"))
     for record in last_commit.parent.glob(f"*{last_commit.name}*"):
         record.unlink()
-    assert_rows(page_ingest.stream_layer_ingest(spark, landing, settings), [("benches", 5, 3, 2, 1)])
+    summary = page_ingest.stream_layer_ingest(spark, landing, settings)
+    assert_rows(summary, [("benches", 5, 3, 2, 1)])
     entries = spark.read.parquet((warehouse / "streams/layer_ingest/entries").path)
     assert column(entries.where("feature_no = 1"), "attributes") == [{"a": "1"}]
     assert_rows(

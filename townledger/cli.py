@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from townledger import plans, streaming, topics
 from townledger.errors import QualityError, UnknownTableError, WarehouseError
+from townledger.operators.quality import summarize
 from townledger.plans import overview, source_list
 from townledger.plans.catalog import DEFAULT_LIMIT, MAX_LIMIT, MartCatalog
-from townledger.plans.checks import ALL_CHECKS, RELEASE_CHECKS
+from townledger.plans.checks import ALL_CHECKS, RELEASE_CHECKS, RESULTS_TABLE
 from townledger.plans.mart_build import build_marts, mart_releases
 from townledger.plans.raw_build import RawBuild, build_raw
 from townledger.plans.reports import REPORTS, Reports
@@ -79,12 +80,18 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         raw = RawBuild.served(warehouse)
     suite = ALL_CHECKS if args.all_checks else RELEASE_CHECKS
-    status = build_marts(raw.tables, warehouse, settings, suite)
+    status = build_marts(raw.tables, warehouse, settings, suite, args.waive)
     _print(status.orderBy("mart"))
     if not status.first().released:
         raise QualityError("the new marts were kept as a candidate and are not served")
 
 
+def _check_results(spark: SparkSession, args: argparse.Namespace) -> None:
+    results = _catalog(spark, args).release.read(RESULTS_TABLE)
+    _print(results.orderBy("passed", "model", "column_name", "test_type"))
+    _print(summarize(results).orderBy("test_type"))
+
+
 def _marts(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(_catalog(spark, args).describe(*args.names).orderBy("mart", "ordinal"))
 
@@ -174,12 +181,22 @@ def _parser() -> argparse.ArgumentParser:
     build = command("build", _build, "build, test and release the warehouse", building)
     build.add_argument("--landing", help="without it, marts are rebuilt from the last raw build")
     build.add_argument("--all-checks", action="store_true", help="also check every mart's grain")
+    build.add_argument(
+        "--waive",
+        nargs="+",
+        default=[],
+        choices=ALL_CHECKS,
+        metavar="model",
+        help="release even if the checks of these models fail",
+    )
 
     commands.add_parser("jobs", help="list the jobs")
     run = command("run", _run, "run one job", building, showing)
     run.add_argument("job", choices=sorted(jobs()), metavar="job")
     run.add_argument("--landing", required=True, help="the folder of landed feeds")
 
+    command("checks", _check_results, "print the results of a release's checks", reading)
+
     marts = command("marts", _marts, "describe the published marts", reading)
     marts.add_argument("names", nargs="*", help="the default is all")
 

@@ -1,6 +1,7 @@
 """The mart build: write every mart into a candidate release, test it, and only then serve it."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +28,21 @@ def mart_releases(warehouse: Location) -> Dataset:
 
 
 def build_marts(
-    raw: Tables, warehouse: Location, settings: Settings, suite: Suite = RELEASE_CHECKS
+    raw: Tables,
+    warehouse: Location,
+    settings: Settings,
+    suite: Suite = RELEASE_CHECKS,
+    waived: Collection[str] = (),
 ) -> DataFrame:
     """Build a new candidate from the raw tables and serve all its marts at once if it passes.
 
-    A candidate that fails is kept for inspection, with its test results, while the release before it
-    stays in service. The result has one row per mart: its ``row_count``, whether the candidate was
-    ``released``, and its ``status``: ``failed`` its own check, ``blocked`` by a failed staging view
-    that it reads, or ``passed``.
+    A candidate that fails is kept for inspection, with its test results, while the release before
+    it stays in service. The result has one row per mart: its ``row_count``, whether the candidate
+    was ``released``, and its ``status``: ``failed`` its own check, ``blocked`` by a failed staging
+    view that it reads, or ``passed``.
+
+    Failures of the ``waived`` models are recorded like any other but do not hold the release back.
+    That is for a flaw in a feed which someone has looked at and decided to publish regardless.
     """
     spark = warehouse.spark
     lineage = {name: Models(raw, settings) for name in MARTS}
@@ -47,17 +55,19 @@ def build_marts(
         failing = results.where("not passed").select("model").distinct().take(len(suite))
         failed = {row.model for row in failing}
         blocked = [name for name in marts if lineage[name].used & failed & set(STAGING)]
+        released = failed <= set(waived)
         mart = F.col("mart")
         status = F.when(mart.isin(failed), "failed").when(mart.isin(blocked), "blocked")
         report = row_counts(marts, "mart").withColumns(
-            {"status": status.otherwise("passed"), "released": F.lit(not failed)}
+            {"status": status.otherwise("passed"), "released": F.lit(released)}
         )
         stored = candidate.write(STATUS_TABLE, report)
         candidate.mark(CANDIDATE)
-        if failed:
-            log.warning("not released: checks failed on %s", ", ".join(sorted(failed)))
-        else:
+        if released:
             candidate.mark()
+    if failed:
+        outcome = "released by waiver" if released else "not released"
+        log.warning("%s: checks failed on %s", outcome, ", ".join(sorted(failed)))
     return stored
 
 

@@ -78,14 +78,20 @@ def feed_location(landing: Location, feed: str) -> Location:
 def read_feed(landing: Location, feed: str) -> DataFrame:
     """A feed with its declared schema.
 
-    Documents compress so well that a table too small to give each core a split can still be much
-    work to parse. Only such a table is spread over the cores; a larger one is never shuffled.
+    Documents compress so well that a table which cannot give each core a split can still be much
+    work to parse. Only such a table is spread over the cores; any other is never shuffled.
     """
     location = feed_location(landing, feed)
     rows = landing.spark.read.schema(FEED_SCHEMAS[feed]).parquet(location.path)
     if feed in PARTITION_COLUMNS:
         rows = rows.selectExpr(*feed_columns(feed))
     cores = landing.spark.sparkContext.defaultParallelism
-    if feed in DOCUMENT_KEYS and location.smaller_than(cores * _SMALLEST_SPLIT):
+    if feed in DOCUMENT_KEYS and _has_fewer_splits(location, cores):
         return rows.repartition(cores, DOCUMENT_KEYS[feed])
     return rows
+
+
+def _has_fewer_splits(table: Location, splits: int) -> bool:
+    if table.smaller_than(splits * _SMALLEST_SPLIT):
+        return True
+    return table.is_file() and table.row_groups() < splits

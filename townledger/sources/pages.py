@@ -15,6 +15,7 @@ from townledger.functions.numbers import number
 # Publishers write numbers now as JSON numbers and now as text, so scalars are read as text.
 POINT = "struct<x:string,y:string>"
 POINT_OR_POLYGON = "struct<x:string,y:string,rings:array<array<array<double>>>>"
+NO_GEOMETRY = "struct<>"
 
 
 def feature_list(feature_type: str = "struct<>") -> Column:

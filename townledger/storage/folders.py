@@ -74,6 +74,12 @@ class Location:
         system, path = self._hadoop()
         return system.getContentSummary(path).getFileCount()
 
+    def row_groups(self) -> int:
+        """The number of row groups in this Parquet file, each of which one task must read whole."""
+        system, path = self._hadoop()
+        readers = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return readers.readFooter(system.getConf(), path).getBlocks().size()
+
     def glob(self, pattern: str) -> list["Location"]:
         """What matches a pattern inside this folder, in the order of the paths."""
         system, path = (self / pattern)._hadoop()

@@ -96,7 +96,7 @@ class UpsertTable:
         """The buckets that a batch touches, and its name."""
         if batch and buckets == 1:
             return {"0"}, batch
-        name = F.lit(batch) if batch else _digest(rows)
+        name = F.lit(batch) if batch else digest(rows)
         touched, batch = rows.agg(F.collect_set(self._bucket(buckets)), name).first()
         return set(touched), batch
 
@@ -123,7 +123,7 @@ class UpsertTable:
         return folder.spark.read.schema(self.schema).parquet(*paths)
 
 
-def _digest(rows: DataFrame) -> Column:
+def digest(rows: DataFrame) -> Column:
     """Aggregate: a fingerprint of all rows in any order. The hash alone would pass over nulls."""
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
     return F.sum(row_hash.cast("decimal(38,0)")).cast("string")

@@ -18,8 +18,8 @@ _COUNTS_SCHEMA = "request_type string, created_date date, request_count bigint"
 def first_sightings(current: DataFrame) -> DataFrame:
     """For a stream in update mode: the tickets of a batch, counting 1 if new and 0 if seen before.
 
-    ``dropDuplicates`` would shuffle every delivery of a ticket to one task. An aggregation keeps the
-    same state, but folds a batch's repeats before the shuffle.
+    ``dropDuplicates`` would shuffle every delivery of a ticket to one task. An aggregation keeps
+    the same state, but folds a batch's repeats before the shuffle.
     """
     is_new = F.min("batch_time") == F.max("batch_time")
     return (

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from townledger.operators.ranking import top_per_key
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
 from townledger.storage.releases import Dataset
@@ -31,17 +32,19 @@ _ROSTER_SCHEMA = """
 def merge_deliveries(stored: DataFrame, results: DataFrame, batch: int) -> DataFrame:
     """Each inspection's standing delivery and, if ``results`` contested it, the one that lost.
 
-    Both get ``batch`` as their ``last_batch``, so the table itself tells which permits are affected,
-    even to a run that resumes just after this step.
+    Both get ``batch`` as their ``last_batch``, so the table itself tells which permits are
+    affected, even to a run that resumes just after this step.
     """
     flags = {"loadable": inspections.is_loadable(), "stands": F.lit(True)}
-    arrivals = inspections.first_deliveries(results).withColumns(
+    arrivals = inspections.identified(results).withColumns(
         {**inspections.typed_columns(), **flags, "last_batch": F.lit(batch)}
     )
+    both = arrivals.select(stored.columns).unionByName(stored.where("stands"))
     rivals = Window.partitionBy("inspection_id").orderBy("row_seq")
+    # The stored delivery and the best arrival are all that matter, however often one is repeated.
     return (
-        arrivals.select(stored.columns)
-        .unionByName(stored.where("stands"))
+        top_per_key(both, ["inspection_id"], ["last_batch", "row_seq"], 2)
+        .drop("place")
         .withColumns(
             {
                 "stands": F.row_number().over(rivals) == 1,

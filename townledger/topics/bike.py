@@ -7,7 +7,7 @@ from townledger.functions.numbers import number, rounded_sum, whole_number
 from townledger.functions.text import or_label
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
-from townledger.sources.pages import invalid_pages, layer_features
+from townledger.sources.pages import NO_GEOMETRY, invalid_pages, layer_features
 from townledger.storage.folders import materialize
 
 LAYER = "bike_network"
@@ -19,7 +19,7 @@ _ATTRIBUTES = ["SegmentName", "Status", "Facility", "YearBuilt", "YearRetired",
 
 def segments(pages: DataFrame) -> DataFrame:
     """Every segment, retired ones included."""
-    return layer_features(pages, LAYER, _ATTRIBUTES).select(
+    return layer_features(pages, LAYER, _ATTRIBUTES, NO_GEOMETRY).select(
         "page_id",
         "feature_no",
         F.col("SegmentName").alias("segment_name"),

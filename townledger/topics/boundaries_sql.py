@@ -3,7 +3,8 @@
 from townledger.functions.duckdb_sql import strip
 
 _LARGEST_RING = """coalesce(rings[list_position(
-    list_transform(rings, lambda r: len(r)), list_max(list_transform(rings, lambda r: len(r))))], [])"""
+    list_transform(rings, lambda r: len(r)),
+    list_max(list_transform(rings, lambda r: len(r))))], [])"""
 
 RINGS = f"""
 SELECT feature_id, {strip("name")} AS name, {_LARGEST_RING} AS ring

@@ -37,13 +37,15 @@ FROM ({OFFENSES})
 """
 
 TOP_OFFENSE_GROUPS = ranked(
-    f"SELECT offense_group, sum(offense_count)::BIGINT AS offense_count FROM ({BY_TYPE}) GROUP BY 1",
+    f"""SELECT offense_group, sum(offense_count)::BIGINT AS offense_count
+        FROM ({BY_TYPE}) GROUP BY 1""",
     "offense_count DESC, offense_group",
     15,
 )
 
 SHADED_MAP = f"""
-SELECT *, round_even(247 - 63 * shade, 0)::INT AS red, round_even(244 - 171 * shade, 0)::INT AS green,
+SELECT *, round_even(247 - 63 * shade, 0)::INT AS red,
+       round_even(244 - 171 * shade, 0)::INT AS green,
        round_even(239 - 193 * shade, 0)::INT AS blue
 FROM (SELECT feature_id, neighborhood, n, sqrt(n / greatest(max(n) OVER (), 1)) AS shade
       FROM ({on_polygons(TAGGED_OFFENSES)}))

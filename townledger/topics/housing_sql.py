@@ -21,7 +21,8 @@ BREAKDOWNS = f"""
 SELECT breakdown, label, count(*) AS projects, sum(total_units)::BIGINT AS total_units,
        sum(regulated_units)::BIGINT AS regulated_units
 FROM (SELECT *, unnest(['type', 'year', 'all']) AS breakdown,
-             unnest([building_type, if(year_completed > 1900, year_completed::VARCHAR, NULL), 'all'])
+             unnest([building_type,
+                     if(year_completed > 1900, year_completed::VARCHAR, NULL), 'all'])
                  AS label
       FROM ({PROJECTS}))
 WHERE label IS NOT NULL

@@ -21,10 +21,14 @@ MONTHLY_CHECKS = key("month")
 SKETCH_SIZE_LOG2 = 14
 
 
+def identified(results: DataFrame) -> DataFrame:
+    """The deliveries that say which inspection they are of."""
+    return results.where(F.col("inspection_id") != "")
+
+
 def first_deliveries(results: DataFrame) -> DataFrame:
     """Each inspection of any program as it first landed; overlapping result pages repeat them."""
-    identified = results.where(F.col("inspection_id") != "")
-    return first_per_key(identified, ["inspection_id"], ["row_seq"])
+    return first_per_key(identified(results), ["inspection_id"], ["row_seq"])
 
 
 def is_loadable() -> Column:

@@ -41,12 +41,13 @@ def date_fields(pages: DataFrame, time_zone: str) -> DataFrame:
     declared = F.filter(
         "page.fields", lambda field: (field["type"] == DATE_TYPE) & field["name"].isNotNull()
     )
+    names = F.array_distinct(declared["name"])
     value = F.try_element_at("feature.attributes", "field_name")
     return (
         with_computed_once(pages, page=parse_document(F.col("payload"), _SELF_DESCRIBED_PAGE))
-        .select("page_id", "layer", "page.features", F.array_distinct(declared["name"]).alias("all"))
-        .select("page_id", "layer", "all", F.posexplode("features").alias("position", "feature"))
-        .withColumn("field_name", F.explode("all"))
+        .select("page_id", "layer", "page.features", names.alias("names"))
+        .select("page_id", "layer", "names", F.posexplode("features").alias("position", "feature"))
+        .withColumn("field_name", F.explode("names"))
         .select(
             "page_id",
             (F.col("position") + 1).alias("feature_no"),
@@ -85,7 +86,7 @@ def schema_drift(pages: DataFrame) -> DataFrame:
 def catalog_check(
     pages: DataFrame, boundaries: DataFrame, documented: Sequence[str] = DOCUMENTED_LAYERS
 ) -> DataFrame:
-    """Every layer that is documented or has landed, with its features and which of the two it is."""
+    """Every layer that is documented or has landed, with its features and which it is."""
     features = F.coalesce(F.array_size(feature_list()), F.lit(0))
     mentions = [
         pages.select("layer", features.alias("n")),

@@ -10,11 +10,13 @@ WITH listed AS (
 ), placed AS (
     SELECT * REPLACE (coalesce(longitude, list_avg([v[1] FOR v IN corners])) AS longitude,
                       coalesce(latitude, list_avg([v[2] FOR v IN corners])) AS latitude)
-    FROM (SELECT *, if(len(ring) > 1 AND ring[1] = ring[-1], ring[:-2], ring) AS corners FROM listed)
+    FROM (SELECT *, if(len(ring) > 1 AND ring[1] = ring[-1], ring[:-2], ring) AS corners
+          FROM listed)
 )
 SELECT page_id, feature_no, name, acres,
        CASE WHEN acres < 1 THEN '1 · Pocket (<1 ac)' WHEN acres < 10 THEN '2 · Small (1–10 ac)'
-            WHEN acres < 50 THEN '3 · Medium (10–50 ac)' ELSE '4 · Large (50+ ac)' END AS size_class,
+            WHEN acres < 50 THEN '3 · Medium (10–50 ac)'
+            ELSE '4 · Large (50+ ac)' END AS size_class,
        longitude, latitude, {IN_CITY} AS has_valid_point,
        60 + 40 * sqrt(if(acres >= 0, acres, NULL)) AS dot_radius
 FROM placed WHERE name IS NOT NULL

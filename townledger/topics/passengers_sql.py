@@ -3,7 +3,8 @@
 from townledger.functions.duckdb_sql import csv_lines, field, whole
 
 MONTHLY = f"""
-SELECT airport, year, month, make_date(year, month, 1) AS month_date, sum(total)::BIGINT AS passengers
+SELECT airport, year, month, make_date(year, month, 1) AS month_date,
+       sum(total)::BIGINT AS passengers
 FROM (SELECT {field("usg_apt")} AS airport, {whole(field("year"))} AS year,
              {whole(field("month"))} AS month, {whole(field("total"), "BIGINT")} AS total
       FROM {csv_lines("report_files WHERE report = 'passengers'")})

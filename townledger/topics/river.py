@@ -12,7 +12,7 @@ from townledger.settings import DEFAULTS, Settings
 from townledger.sources import gauges
 from townledger.storage.folders import materialize
 from townledger.storage.releases import Dataset
-from townledger.storage.upserts import UpsertTable
+from townledger.storage.upserts import UpsertTable, digest
 
 _DAY = ["site_no", "obs_date"]
 # Of two readings of a day, the one that is greater in these columns stands.
@@ -44,19 +44,23 @@ def gauges_without_data(judged: DataFrame) -> DataFrame:
     return by_gauge.where(~F.col("usable")).drop("usable")
 
 
-def daily_discharge(responses: DataFrame, judged: DataFrame | None = None) -> DataFrame:
-    """The readings of each gauge's newest usable response.
+def daily_discharge(responses: DataFrame) -> DataFrame:
+    """The readings of each gauge's newest usable response."""
+    usable = verdicts(responses).where("usable")
+    return served_readings(first_per_key(usable, ["site_no"], _newest_first()), responses)
 
-    ``snapshot_as_of`` is when that response was fetched if a newer one was unusable, else null. A
-    caller that already has the responses' ``shortlist`` passes it as ``judged``.
+
+def served_readings(served: DataFrame, responses: DataFrame) -> DataFrame:
+    """The readings of the ``verdicts`` chosen for ``served``, one per gauge.
+
+    ``snapshot_as_of`` is when that response was fetched if ``responses`` has a newer, else null.
     """
-    usable = (shortlist(responses) if judged is None else judged).where("usable")
     newest = first_per_key(responses, ["site_no"], _newest_first()).select(
         "site_no", F.col("response_id").alias("newest_id")
     )
     stale_since = F.when(F.col("response_id") != F.col("newest_id"), F.col("fetched_at"))
-    served = usable.join(newest, "site_no").withColumn("snapshot_as_of", stale_since)
-    return gauges.readings(served, F.col("points"), "site_no", "snapshot_as_of").select(
+    dated = served.join(newest, "site_no").withColumn("snapshot_as_of", stale_since)
+    return gauges.readings(dated, F.col("points"), "site_no", "snapshot_as_of").select(
         "site_no", "obs_date", "discharge_cfs", "provisional", "snapshot_as_of"
     )
 
@@ -135,7 +139,7 @@ def river_load(spark: SparkSession, landing: str, settings: Settings = DEFAULTS)
     judged = materialize(shortlist(responses))
     return run.load(
         "river",
-        daily_discharge(responses, judged),
+        served_readings(judged.where("usable"), responses),
         unusable_responses=unusable_responses(judged),
         gauges_without_data=gauges_without_data(judged),
     )
@@ -169,9 +173,10 @@ def river_revision_merge(
     responses = run.feed("gauge_responses")
     table = UpsertTable(Dataset(run.state / "river_daily"), revisions(responses).schema, "site_no")
     fetch_day = F.col("fetched_at").cast("date")
-    (days,) = responses.agg(F.sort_array(F.collect_set(fetch_day))).first()
-    for day in days:
-        table.merge(responses.where(fetch_day == day), merge_revisions)
+    # One short row per day on which anything was fetched, so the calendar bounds this list.
+    batches = responses.groupBy(fetch_day).agg(digest(responses)).collect()
+    for day, name in sorted(batches):
+        table.merge(responses.where(fetch_day == day), merge_revisions, name)
     revised = F.col("lowest_seen") != F.col("highest_seen")
     return table.read().select(
         *_DAY, "discharge_cfs", "provisional", "response_id", revised.alias("revised")

@@ -76,7 +76,8 @@ ROUTE_FREQUENCY = f"""{_WITH_SERVED}, calendar AS (
     FROM served WHERE file_name = 'calendar.txt'
 ), week AS (
     SELECT feed, anchor + unnest([0, 1, 2, 3, 4, 5, 6]) AS on_day
-    FROM (SELECT feed, least(greatest(DATE '2026-10-21', min(first_day)), max(last_day) - 6) AS anchor
+    FROM (SELECT feed,
+                 least(greatest(DATE '2026-10-21', min(first_day)), max(last_day) - 6) AS anchor
           FROM calendar GROUP BY feed)
 ), runs AS (
     SELECT feed, route_id, count_if(isodow(on_day) = 3) AS wed, count_if(isodow(on_day) = 6) AS sat,
@@ -101,7 +102,8 @@ BUSIEST_ROUTES = f"""
 SELECT feed, day_type,
        row_number() OVER (PARTITION BY feed, day_type ORDER BY trips DESC, route_id, route)::INT
            AS place,
-       route_id, route, trips, ref_date, count(*) OVER (PARTITION BY feed, day_type) AS routes_running
+       route_id, route, trips, ref_date,
+       count(*) OVER (PARTITION BY feed, day_type) AS routes_running
 FROM (SELECT feed, route_id, coalesce(route_short_name, route_long_name) AS route,
              unnest(['weekday', 'saturday', 'sunday']) AS day_type,
              unnest([weekday_trips, saturday_trips, sunday_trips]) AS trips,

@@ -1,6 +1,6 @@
 """The inventory of street and park trees, and what they do for the city."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.functions.numbers import number, rounded_mean, rounded_sum
@@ -8,7 +8,7 @@ from townledger.functions.text import or_label
 from townledger.operators.ranking import top
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
-from townledger.sources.pages import invalid_pages, layer_features, point_columns
+from townledger.sources.pages import NO_GEOMETRY, invalid_pages, layer_features, point_columns
 from townledger.storage.folders import materialize
 from townledger.topics.boundaries import neighborhood_index
 
@@ -30,17 +30,19 @@ _MEASURES = {
     "stormwater_cf": "Stormwater_ft",
     "annual_benefits_usd": "Total_Annual_Benefits",
 }
+_ATTRIBUTES = _LABELS | _MEASURES
 
 
 def inventory(pages: DataFrame) -> DataFrame:
     """Every tree, typed. ``dbh_in`` is the trunk's diameter at breast height in inches."""
-    return layer_features(pages, "trees", [*_LABELS.values(), *_MEASURES.values()]).select(
-        "page_id",
-        "feature_no",
-        *(F.col(attribute).alias(name) for name, attribute in _LABELS.items()),
-        *(number(F.col(attribute)).alias(name) for name, attribute in _MEASURES.items()),
-        *point_columns(),
-    )
+    features = layer_features(pages, "trees", list(_ATTRIBUTES.values()))
+    return features.select("page_id", "feature_no", *map(_typed, _ATTRIBUTES), *point_columns())
+
+
+def inventory_columns(pages: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of ``inventory``. Spark cannot prune a list that it parses, so this does."""
+    attributes = [_ATTRIBUTES[name] for name in columns]
+    return layer_features(pages, "trees", attributes, NO_GEOMETRY).select(*map(_typed, columns))
 
 
 def by_species(trees: DataFrame) -> DataFrame:
@@ -107,36 +109,48 @@ def carbon_fill(trees: DataFrame) -> DataFrame:
     )
 
 
-def _landed(run: Run) -> DataFrame:
-    return inventory(run.feed("layer_pages"))
+def _typed(name: str) -> Column:
+    text = F.col(_ATTRIBUTES[name])
+    return (number(text) if name in _MEASURES else text).alias(name)
+
+
+def _landed(run: Run, *columns: str) -> DataFrame:
+    return inventory_columns(run.feed("layer_pages"), *columns)
+
+
+def _landed_species(run: Run) -> DataFrame:
+    return by_species(_landed(run, "common_name", "genus", "native", "dbh_in"))
 
 
 def trees_load(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the trees with their neighborhoods, and report the pages that are not valid."""
     run = Run(spark, landing, settings)
-    invalid = invalid_pages(run.feed("layer_pages"), "trees")
-    return run.load("trees", neighborhood_index(run).tag(_landed(run)), invalid_pages=invalid)
+    pages = run.feed("layer_pages")
+    tagged = neighborhood_index(run).tag(inventory(pages))
+    return run.load("trees", tagged, invalid_pages=invalid_pages(pages, "trees"))
 
 
 def trees_by_species(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the tree counts per species."""
     run = Run(spark, landing, settings)
-    return run.mart("trees_by_species", by_species(_landed(run)))
+    return run.mart("trees_by_species", _landed_species(run))
 
 
 def trees_summary(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the one-row summary of the inventory."""
     run = Run(spark, landing, settings)
-    return run.mart("trees_summary", summary(_landed(run)))
+    trees = _landed(run, "common_name", "carbon_storage_lb", "annual_benefits_usd", "dbh_in")
+    return run.mart("trees_summary", summary(trees))
 
 
 def trees_top_species(
     spark: SparkSession, landing: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The commonest species of the inventory."""
-    return top_species(by_species(_landed(Run(spark, landing, settings))))
+    return top_species(_landed_species(Run(spark, landing, settings)))
 
 
 def tree_carbon_fill(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate, genus by genus, the carbon that unmeasured trees leave out of the totals."""
-    return carbon_fill(_landed(Run(spark, landing, settings)))
+    run = Run(spark, landing, settings)
+    return carbon_fill(_landed(run, "genus", "dbh_in", "carbon_storage_lb"))

@@ -4,7 +4,8 @@ from townledger.functions.duckdb_sql import POINT, attribute, features, mean, nu
 from townledger.topics.boundaries_sql import tagged
 
 TREES = f"""
-SELECT page_id, feature_no, {attribute("Common_name")} AS common_name, {attribute("Genus")} AS genus,
+SELECT page_id, feature_no, {attribute("Common_name")} AS common_name,
+       {attribute("Genus")} AS genus,
        {attribute("Genus_species")} AS species, {attribute("Native")} AS native,
        {attribute("Condition")} AS condition, {number(attribute("DBH"))} AS dbh_in,
        {number(attribute("TreeHeight"))} AS height_ft,

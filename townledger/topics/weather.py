@@ -1,7 +1,7 @@
 """Daily weather per station: rain, climate and records.
 
-Stations report whole tenths of a millimetre and of a degree Celsius. The marts add up these integers
-and convert at the end, so their rounding is exact.
+Stations report whole tenths of a millimetre and of a degree Celsius. The marts add up these
+integers and convert at the end, so their rounding is exact.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
