@@ -79,6 +79,12 @@ def test_later_valuations_never_reach_the_model(spark, small_landing):
     assert ValuationModel.fit(examples(feed.withColumn("valuation", altered))) == fitted
 
 
+def test_absurd_inputs_count_as_unknown(spark, tmp_path):
+    slips = {"issuedate": epoch_millis(datetime.min), "sqft": "1e12", "new_units": "2e9"}
+    run = Run(spark, land(tmp_path, "building_permits", [slips, {}]), DEFAULTS)
+    assert examples(run.feed("building_permits")).distinct().count() == 1
+
+
 @pytest.mark.parametrize(
     ("training", "expected"),
     [([], 1.0), (["50"], 50.0), (["50", "50"], 50.0), (["10", "1000"], 100.0)],

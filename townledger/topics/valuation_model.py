@@ -32,6 +32,11 @@ TEST_PERIOD_START = datetime(2020, 1, 1)
 _LABELS_WITH_EFFECT = 48
 _RIDGE_PENALTY = 1e-3
 _MILLIS_PER_DECADE = 3652.5 * 86_400_000
+# Values outside these ranges are typing slips and count as unknown. In a least-squares fit, one
+# permit of the year 1 would otherwise outweigh thousands of real ones.
+_PLAUSIBLE_SQFT = (10, 10_000_000)
+_PLAUSIBLE_UNITS = (1, 10_000)
+_PLAUSIBLE_DECADES = (-4.5, 4.5)
 # Keeps predictions positive and finite for absurd inputs.
 _LARGEST_LOG = 700.0
 _MEASURES = ("log_sqft", "no_sqft", "log_units", "no_units", "decades")
@@ -93,6 +98,8 @@ def examples(permits: DataFrame, test_period_start: datetime = TEST_PERIOD_START
     issued = readable_millis(F.col("issuedate"))
     value, area, units = F.col("value"), F.col("area"), F.col("units")
     period = F.when(issued < start, "train").when(issued >= start, "test")
+    decades = (issued - start) / _MILLIS_PER_DECADE
+    has_area, has_units = area.between(*_PLAUSIBLE_SQFT), units.between(*_PLAUSIBLE_UNITS)
     parsed = with_computed_once(
         permits,
         value=number(F.col("valuation")),
@@ -105,11 +112,11 @@ def examples(permits: DataFrame, test_period_start: datetime = TEST_PERIOD_START
         value.alias("valuation"),
         F.concat_ws("=", F.lit("work"), "newclass").alias("work"),
         F.concat_ws("=", F.lit("structure"), "newtype").alias("structure"),
-        F.when(area > 0, F.ln(area / 1000)).otherwise(0.0).alias("log_sqft"),
-        F.when(area > 0, 0.0).otherwise(1.0).alias("no_sqft"),
-        F.when(units > 1, F.ln(units)).otherwise(0.0).alias("log_units"),
-        F.when(units > 0, 0.0).otherwise(1.0).alias("no_units"),
-        F.coalesce((issued - start) / _MILLIS_PER_DECADE, F.lit(0.0)).alias("decades"),
+        F.when(has_area, F.ln(area / 1000)).otherwise(0.0).alias("log_sqft"),
+        F.when(has_area, 0.0).otherwise(1.0).alias("no_sqft"),
+        F.when(has_units, F.ln(units)).otherwise(0.0).alias("log_units"),
+        F.when(has_units, 0.0).otherwise(1.0).alias("no_units"),
+        F.when(decades.between(*_PLAUSIBLE_DECADES), decades).otherwise(0.0).alias("decades"),
     )
 
 
