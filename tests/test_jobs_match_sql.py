@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives the same columns, types and rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -157,6 +159,20 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, landing):
+    """The selected jobs' comparisons, run side by side because one alone leaves most cores idle."""
+
+    def compare(job) -> None:
+        assert_matches_sql(job(spark, landing), EXPECTED[job], landing)
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = [test.callspec.params["job"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(compare, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, landing, job):
-    assert_matches_sql(job(spark, landing), EXPECTED[job], landing)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tests.support import Stopped, assert_rows, column, stopped_at_publication
 from townledger.errors import EmptySourceError, UnknownTableError, WarehouseError
 from townledger.run import Run
-from townledger.storage.folders import materialize, work_space
 from townledger.storage.releases import CANDIDATE, SERVED, Dataset
 from townledger.storage.retention import unused_releases
+from townledger.storage.scratch import materialize, work_space
 from townledger.storage.snapshots import STAMP, SnapshotStore
 from townledger.storage.upserts import UpsertTable
 

@@ -142,7 +142,8 @@ def _catalog(spark: SparkSession, args: argparse.Namespace) -> MartCatalog:
     releases = mart_releases(Location(spark, args.output))
     release = releases.latest(CANDIDATE if args.candidate else SERVED)
     if release is None:
-        raise UnknownTableError(f"no such release of the marts in {args.output}")
+        state = "built" if args.candidate else "released (--candidate reads a held-back build)"
+        raise UnknownTableError(f"no marts in {args.output} have been {state}")
     return MartCatalog(release)
 
 

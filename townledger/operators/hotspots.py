@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townledger.operators.components import with_components
-from townledger.storage.folders import materialize
+from townledger.storage.scratch import materialize
 
 # A cell's id is ``cell_x * _COLUMN + cell_y``, so ids ascend by column and then by row.
 _COLUMN = 2**32

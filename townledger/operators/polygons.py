@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townledger.operators import ray_casting
-from townledger.storage.folders import materialize
+from townledger.storage.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from townledger.functions.numbers import finite
 from townledger.operators.frames import stack
-from townledger.storage.folders import materialize
+from townledger.storage.scratch import materialize
 
 Reach = Mapping[str, float]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from townledger.errors import QualityError, RejectedRowsError
 from townledger.operators.frames import Tables
-from townledger.storage.folders import materialize_each
+from townledger.storage.scratch import materialize_each
 
 # An error message names at most this many distinct offenders and counts the others.
 _VALUES_IN_MESSAGE = 50

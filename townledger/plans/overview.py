@@ -11,7 +11,7 @@ from townledger.plans.models import Models
 from townledger.run import Run
 from townledger.session import concurrently
 from townledger.settings import DEFAULTS, Settings
-from townledger.storage.folders import materialize_each
+from townledger.storage.scratch import materialize_each
 from townledger.topics import transit
 
 BUILT, NATURAL, EVERYDAY = "built", "natural", "everyday"

@@ -10,8 +10,9 @@ from townledger.operators.quality import Check, require_passing
 from townledger.session import concurrently
 from townledger.settings import Settings
 from townledger.sources.landing import read_feed
-from townledger.storage.folders import Location, work_space
+from townledger.storage.folders import Location
 from townledger.storage.releases import Dataset, require_rows
+from townledger.storage.scratch import work_space
 
 log = logging.getLogger(__name__)
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,6 +25,9 @@ TUNING = {
 
 CONCURRENT_JOBS = 8
 
+# Without this, one thread could take another's temporary option for the value to restore.
+_CONFIGURING = RLock()
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -35,18 +39,14 @@ def build_session(
 
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set SQL options for the length of a block, and leave the session as it was afterwards."""
-    before = {key: spark.conf.get(key, None) for key in options}
-    try:
-        for key, value in options.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    """Set SQL options for the length of a short block, and leave the session as it was after it."""
+    with _CONFIGURING:
+        before = {key: spark.conf.get(key, None) for key in options}
+        try:
+            _apply(spark, options)
+            yield
+        finally:
+            _apply(spark, before)
 
 
 def concurrently[Item, Result](
@@ -61,3 +61,11 @@ def concurrently[Item, Result](
             item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
         }
     return {item: future.result() for item, future in pending.items()}
+
+
+def _apply(spark: SparkSession, options: Mapping[str, str | None]) -> None:
+    for key, value in options.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

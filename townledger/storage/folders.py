@@ -1,16 +1,11 @@
-"""Folders on whatever file system the cluster uses, and the application's shared work space."""
+"""Files and folders on whatever file system the cluster uses."""
 
-import tempfile
-from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from townledger.errors import WarehouseError
-from townledger.operators.frames import stack
-from townledger.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -128,43 +123,3 @@ class OwnFolder(Location):
         """Remove the folder when the application ends."""
         system, path = self._hadoop()
         system.deleteOnExit(path)
-
-
-def work_space(spark: SparkSession) -> Location:
-    """This application's folder inside the shared one that ``spark.checkpoint.dir`` names."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise WarehouseError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = _single_machine_folder()
-    return Location(spark, shared) / f"townledger-{context.applicationId}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a shared scratch table that lasts until the application ends.
-
-    This cuts the lineage and survives the loss of executors. Unlike a checkpoint, the table also
-    tells the optimizer its true size, so a later join broadcasts it only if it is small, and
-    otherwise shuffles both sides, which lets adaptive execution split hot keys.
-    """
-    folder = (work_space(rows.sparkSession) / "scratch").new_folder("table")
-    rows.write.parquet(folder.path)
-    folder.remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-
-
-def materialize_each[Item](
-    spark: SparkSession, rows_of: Callable[[Item], DataFrame], items: Iterable[Item]
-) -> DataFrame:
-    """The rows of all items, with each item planned and computed as a job of its own.
-
-    As one union, unrelated queries would be planned in turn while the cluster stands idle, and all
-    of them planned again whenever a stage of any one ends.
-    """
-    return stack(concurrently(spark, lambda item: materialize(rows_of(item)), items).values())
-
-
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="townledger-")

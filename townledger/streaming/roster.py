@@ -35,9 +35,8 @@ def merge_deliveries(stored: DataFrame, results: DataFrame, batch: int) -> DataF
     Both get ``batch`` as their ``last_batch``, so the table itself tells which permits are
     affected, even to a run that resumes just after this step.
     """
-    flags = {"loadable": inspections.is_loadable(), "stands": F.lit(True)}
-    arrivals = inspections.identified(results).withColumns(
-        {**inspections.typed_columns(), **flags, "last_batch": F.lit(batch)}
+    arrivals = inspections.typed(inspections.identified(results)).withColumns(
+        {"stands": F.lit(True), "last_batch": F.lit(batch)}
     )
     both = arrivals.select(stored.columns).unionByName(stored.where("stands"))
     rivals = Window.partitionBy("inspection_id").orderBy("row_seq")

@@ -1,6 +1,6 @@
 """One module per subject of the warehouse.
 
-Each module starts with its transformations, which take and return DataFrames and do no I/O, and
-ends with its jobs, which take ``(spark, landing, settings)``, read the feeds and publish. The
+Each module starts with its transformations, which take and return DataFrames and publish nothing,
+and ends with its jobs, which take ``(spark, landing, settings)``, read the feeds and publish. The
 ``*_sql`` module beside it states the same results independently in DuckDB SQL, for the tests.
 """

@@ -8,7 +8,7 @@ from townledger.functions.text import or_label
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
 from townledger.sources.pages import NO_GEOMETRY, invalid_pages, layer_features
-from townledger.storage.folders import materialize
+from townledger.storage.scratch import materialize
 
 LAYER = "bike_network"
 FIRST_YEAR = 1970

@@ -20,7 +20,7 @@ from townledger.operators.polygons import index_polygons
 from townledger.operators.ranking import top
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
-from townledger.storage.folders import materialize
+from townledger.storage.scratch import materialize
 from townledger.topics.boundaries import landed_neighborhoods, neighborhood_index
 
 TOP_OFFENSE_GROUPS = 15

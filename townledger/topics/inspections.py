@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from townledger.functions.dates import leading_date, month_start
 from townledger.functions.numbers import rounded_integer_mean, rounded_ratio, whole_number
 from townledger.functions.text import first_match
+from townledger.operators.frames import with_computed_once
 from townledger.operators.quality import key, refuse_any
 from townledger.operators.ranking import first_per_key
 from townledger.run import Run
@@ -31,25 +32,30 @@ def first_deliveries(results: DataFrame) -> DataFrame:
     return first_per_key(identified(results), ["inspection_id"], ["row_seq"])
 
 
-def is_loadable() -> Column:
-    """Whether a delivery is of a food inspection whose date is readable or absent."""
-    return (F.col("program_name") == "Food") & ~_has_unreadable_date()
+def typed(deliveries: DataFrame) -> DataFrame:
+    """Deliveries with their date and score read. A score of zero means that none was given.
 
-
-def typed_columns() -> dict[str, Column]:
-    """A delivery's date and scores. A score of zero means that none was given."""
-    score = whole_number(F.col("score"))
-    return {
-        "inspection_date": leading_date(F.col("inspection_date")),
-        "score": score,
-        "sanitation_score": F.when(score > 0, score),
-    }
+    A delivery is ``loadable`` if it is of a food inspection whose date is readable or absent.
+    """
+    text, day, points = F.col("inspection_date"), F.col("day"), F.col("points")
+    parsed = with_computed_once(
+        deliveries, day=leading_date(text), points=whole_number(F.col("score"))
+    )
+    return parsed.withColumns(
+        {
+            "loadable": _is_food() & (text.isNull() | day.isNotNull()),
+            "inspection_date": day,
+            "score": points,
+            "sanitation_score": F.when(points > 0, points),
+        }
+    )
 
 
 def food_inspections(deliveries: DataFrame) -> DataFrame:
     """The loadable inspections, typed and with their address on one line."""
     second_line = F.coalesce("address_line2", F.lit(""))
-    return deliveries.where(is_loadable()).select(
+    loadable = typed(deliveries).where("loadable")
+    return loadable.select(
         "inspection_id",
         "permit_id",
         "establishment_name",
@@ -59,13 +65,16 @@ def food_inspections(deliveries: DataFrame) -> DataFrame:
         "inspection_type",
         "purpose",
         "permit_type",
-        *(value.alias(name) for name, value in typed_columns().items()),
+        "inspection_date",
+        "score",
+        "sanitation_score",
     )
 
 
 def misdated(deliveries: DataFrame) -> DataFrame:
     """The food inspections that cannot be loaded because of their date."""
-    return deliveries.where((F.col("program_name") == "Food") & _has_unreadable_date())
+    text = F.col("inspection_date")
+    return deliveries.where(_is_food() & text.isNotNull() & leading_date(text).isNull())
 
 
 def check_dates(deliveries: DataFrame, settings: Settings) -> None:
@@ -165,7 +174,7 @@ def establishments_estimate(results: DataFrame) -> DataFrame:
     Theta sketches have a bounded size, merge across months and do not depend on the order or the
     repetition of rows, so the feed needs no de-duplication first.
     """
-    dated = results.where(F.col("program_name") == "Food").select(
+    dated = results.where(_is_food()).select(
         "permit_id", leading_date(F.col("inspection_date")).alias("day")
     )
     period = F.explode(F.array(F.substring(F.col("month").cast("string"), 1, 7), F.lit("all")))
@@ -189,9 +198,8 @@ def establishments_estimate(results: DataFrame) -> DataFrame:
     )
 
 
-def _has_unreadable_date() -> Column:
-    text = F.col("inspection_date")
-    return text.isNotNull() & leading_date(text).isNull()
+def _is_food() -> Column:
+    return F.col("program_name") == "Food"
 
 
 def _landed(run: Run) -> DataFrame:

@@ -13,7 +13,7 @@ from townledger.operators.quality import refuse_any
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
 from townledger.sources.pages import feature_list
-from townledger.storage.folders import materialize
+from townledger.storage.scratch import materialize
 
 DATE_TYPE = "esriFieldTypeDate"
 

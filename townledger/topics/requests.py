@@ -27,7 +27,7 @@ from townledger.operators.polygons import index_polygons
 from townledger.operators.quality import refuse_any
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
-from townledger.storage.folders import materialize
+from townledger.storage.scratch import materialize
 from townledger.topics.boundaries import landed_neighborhoods, neighborhood_index
 
 log = logging.getLogger(__name__)
@@ -66,7 +66,9 @@ REQUEST_TYPES = (GRAFFITI.request_type, POTHOLES.request_type)
 def unify(graffiti: DataFrame, potholes: DataFrame, settings: Settings) -> DataFrame:
     """Every row of both layers; ``status`` is null where the vocabulary lacks the raw one."""
     both = GRAFFITI.common_columns(graffiti).unionByName(POTHOLES.common_columns(potholes))
-    status = lookup(folded(F.col("raw_status")), settings.city.request_statuses)
+    raw, statuses = F.col("raw_status"), settings.city.request_statuses
+    # Few statuses are padded, and stripping is slow, so it comes second.
+    status = F.coalesce(lookup(F.lower(raw), statuses), lookup(folded(raw), statuses))
     return with_computed_once(both, status=status)
 
 
@@ -175,7 +177,7 @@ def vocabulary_audit(unified: DataFrame, settings: Settings) -> DataFrame:
         "undated": (undated, no_value),
         "future_dated": (~undated & ~_is_past(settings), no_value),
         "unmapped_status": (F.col("status").isNull(), F.col("raw_status")),
-        "unmapped_resolution": (_resolution(settings).isNull(), outcome),
+        "unmapped_resolution": (_resolution(F.lower(outcome), settings).isNull(), outcome),
     }
     findings = [
         F.when(applies, F.struct(F.lit(name).alias("problem"), value.alias("raw_value")))
@@ -202,16 +204,16 @@ def _rejection() -> Column:
     return without_id.when(F.col("status").isNull(), "unmapped_status")
 
 
-def _resolution(settings: Settings) -> Column:
-    outcome = F.col("resolution_detail")
-    lowered = F.lower(outcome)
+def _resolution(lowered: Column, settings: Settings) -> Column:
     rules = [(lowered.like(pattern), label) for pattern, label in settings.city.resolution_rules]
     return first_match([(lowered.isNull() | (F.trim(lowered) == ""), "Not recorded"), *rules])
 
 
 def _classified_graffiti(requests: DataFrame, settings: Settings) -> DataFrame:
     graffiti = requests.where(F.col("request_type") == GRAFFITI.request_type)
-    return with_computed_once(graffiti, resolution=_resolution(settings))
+    lowered = graffiti.withColumn("lowered", F.lower("resolution_detail"))
+    resolution = _resolution(F.col("lowered"), settings)
+    return with_computed_once(lowered, resolution=resolution).drop("lowered")
 
 
 def _require_every_type(present: Collection[str]) -> None:

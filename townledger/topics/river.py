@@ -10,8 +10,8 @@ from townledger.operators.ranking import first_per_key
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
 from townledger.sources import gauges
-from townledger.storage.folders import materialize
 from townledger.storage.releases import Dataset
+from townledger.storage.scratch import materialize
 from townledger.storage.upserts import UpsertTable, digest
 
 _DAY = ["site_no", "obs_date"]

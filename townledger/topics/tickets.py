@@ -12,8 +12,8 @@ from townledger.operators.proximity import proximity_links
 from townledger.operators.ranking import first_per_key
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
-from townledger.storage.folders import materialize
 from townledger.storage.releases import Dataset
+from townledger.storage.scratch import materialize
 from townledger.storage.upserts import UpsertTable
 
 # Between two states of a ticket with one time, the first of these columns that differs decides.

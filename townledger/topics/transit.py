@@ -22,8 +22,8 @@ from townledger.sources.schedules import (
     schedule_table,
     unusable_fetches,
 )
-from townledger.storage.folders import materialize
 from townledger.storage.releases import Dataset
+from townledger.storage.scratch import materialize
 
 # Each type of day and the day of the week that stands for it.
 DAY_TYPES = {"weekday": "wednesday", "saturday": "saturday", "sunday": "sunday"}

@@ -9,7 +9,7 @@ from townledger.operators.ranking import top
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
 from townledger.sources.pages import NO_GEOMETRY, invalid_pages, layer_features, point_columns
-from townledger.storage.folders import materialize
+from townledger.storage.scratch import materialize
 from townledger.topics.boundaries import neighborhood_index
 
 POUNDS_PER_TON = 2000

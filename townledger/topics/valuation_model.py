@@ -21,7 +21,7 @@ from townledger.functions.text import lookup
 from townledger.operators.frames import with_computed_once
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
-from townledger.storage.folders import materialize
+from townledger.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
