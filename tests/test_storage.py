@@ -170,6 +170,18 @@ class TestUpserts:
         merge_all()
         assert_rows(table.read(), [(1, 1), (2, 2), (3, 1)])
 
+    def test_a_table_that_has_outgrown_its_buckets_gets_more(self, warehouse, batch):
+        block = F.floor(F.col("key") / 100_000)
+        table = UpsertTable(Dataset(warehouse), batch().schema, block, bucket_bytes=200)
+        for name in ("first", "second"):
+            table.merge(batch(*range(0, 900_000, 100_000)), self.add_up, name)
+        before = table.dataset.served().note()["buckets"]
+        table.merge(batch(*range(50_000)), self.add_up, "one block")
+        assert table.dataset.served().note()["buckets"] == before
+        table.merge(batch(0), self.add_up, "one key")
+        assert table.dataset.served().note()["buckets"] > before
+        assert table.read().groupBy().sum("n").first()[0] == 18 + 50_000 + 1
+
     def test_a_run_clears_its_own_old_versions_and_no_others(self, table, batch):
         table.merge(batch(1), self.add_up, "earlier run")
         later_run = UpsertTable(table.dataset, table.schema, table.bucket_by)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, assert_rows, column, land, stopped_at_publication
 from townledger.errors import WarehouseError
+from townledger.storage.releases import Dataset
 from townledger.streaming import monitors, page_ingest, request_counts, results_sql, roster
 from townledger.streaming.runner import small_state
 
@@ -94,6 +95,34 @@ def test_an_earlier_delivery_that_lands_late_takes_an_inspection_back(spark, tmp
     assert_rows(second, [("cafe", "old", 1), (None, "new", 2)])
 
 
+def test_the_roster_follows_inspections_that_change_hands_often(spark, tmp_path, settings):
+    chance = random.Random(8)
+    results = [
+        {
+            "row_seq": row_seq,
+            "inspection_id": chance.choice(["hot", "", None, *map(str, range(row_seq % 60))]),
+            "permit_id": chance.choice([None, "", *"abcdefghijklmnopqrst"]),
+            "inspection_date": chance.choice([None, "2026-05-01", "2026-05-02T09:00", "soon"]),
+            "score": chance.choice([None, "0", "97"]),
+            "program_name": chance.choice(["Food", "Food", "Pools", None]),
+        }
+        for row_seq in chance.sample(range(400), 400)
+    ]
+    for part in range(5):
+        landing = land(tmp_path, "inspection_results", results[part::5], f"part-{part}")
+        current = roster.stream_inspections_latest(spark, landing, settings)
+        assert_matches_sql(current, results_sql.ROSTER, landing)
+
+
+def test_a_batch_stores_only_the_inspections_that_it_changes(spark, tmp_path, settings, warehouse):
+    for part, ids in enumerate([range(50), range(51)]):
+        results = [{"row_seq": 100 * part + key, "inspection_id": str(key)} for key in ids]
+        landing = land(tmp_path, "inspection_results", results, f"part-{part}")
+        roster.stream_inspections_latest(spark, landing, settings)
+    last_batch = Dataset(warehouse / "streams/inspections_latest/history").read()
+    assert column(last_batch, "inspection_id") == ["50"]
+
+
 def test_a_ticket_counts_once_across_runs(spark, tmp_path, settings, warehouse):
     noon = 1_780_000_000_000
     ticket = {"objectid": 1, "id": 7, "status": "open", "created_at": noon}

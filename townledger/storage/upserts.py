@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from townledger.storage.releases import Dataset
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 BUCKET_BYTES = 1024**3
+_GROWTH_BEFORE_DIVIDING = 4
 _BATCHES_REMEMBERED = 1000
 
 
@@ -27,12 +28,14 @@ class _Version:
         homes: The release that holds each bucket with rows.
         sizes: The bytes of each such bucket.
         batches: The names of the last batches merged, newest first.
+        divided_at: The table's bytes when it was last written as a whole.
     """
 
     buckets: int = 1
     homes: dict[str, str] = field(default_factory=dict)
     sizes: dict[str, int] = field(default_factory=dict)
     batches: list[str] = field(default_factory=list)
+    divided_at: int = 0
 
 
 @dataclass(frozen=True)
@@ -43,12 +46,12 @@ class UpsertTable:
     release's note says which release holds each bucket and which batches are done, so the data
     and the progress are published in one step and a stop leaves the previous table readable.
 
-    The table starts as one bucket. Whenever a batch rewrites all of it anyway, it is divided
-    afresh into buckets of about ``bucket_bytes``, so their number keeps up with its growth.
+    The table starts as one bucket. It is divided afresh into buckets of about ``bucket_bytes``
+    whenever a batch rewrites all of it anyway, and at the latest when it has grown fourfold.
     """
 
     dataset: Dataset
-    schema: StructType
+    schema: StructType | str
     bucket_by: Column | str
     bucket_bytes: int = BUCKET_BYTES
     _own_releases: dict[str, OwnFolder] = field(default_factory=dict, init=False)
@@ -69,20 +72,32 @@ class UpsertTable:
         touched, name = self._identify(rows, batch, version.buckets)
         if not touched or name in version.batches:
             return
-        buckets = version.buckets
+        size = sum(version.sizes.values())
+        if size > _GROWTH_BEFORE_DIVIDING * version.divided_at:
+            touched = set(version.homes)
         homes = {key: home for key, home in version.homes.items() if key not in touched}
-        sizes = {key: version.sizes[key] for key in homes}
-        if not homes:
-            buckets = max(1, math.ceil(sum(version.sizes.values()) / self.bucket_bytes))
-        with self.dataset.draft() as release:
-            merged = combine(self._read(version, touched), rows)
-            for key, size in self._write(merged, release.folder / "rows", buckets).items():
-                homes[key], sizes[key] = release.folder.name, size
-            batches = [name, *version.batches][:_BATCHES_REMEMBERED]
-            release.mark(note=asdict(_Version(buckets, homes, sizes, batches)))
+        if homes:
+            kept = replace(version, homes=homes, sizes={key: version.sizes[key] for key in homes})
+        else:
+            kept = _Version(buckets=max(1, math.ceil(size / self.bucket_bytes)))
+        kept = replace(kept, batches=[name, *version.batches][:_BATCHES_REMEMBERED])
+        folder = self._publish(combine(self._read(version, touched), rows), kept)
         # Queries may still be reading the version before this one.
-        self._clear_own_releases(needed={*homes.values(), *version.homes.values()})
-        self._own_releases[release.folder.name] = release.folder
+        self._clear_own_releases(needed=set(version.homes.values()))
+        self._own_releases[folder.name] = folder
+
+    def _publish(self, rewritten: DataFrame, kept: _Version) -> OwnFolder:
+        """Serve the ``rewritten`` rows together with the buckets that are ``kept`` as they were."""
+        with self.dataset.draft() as release:
+            sizes = self._write(rewritten, release.folder / "rows", kept.buckets)
+            version = replace(
+                kept,
+                homes=kept.homes | dict.fromkeys(sizes, release.folder.name),
+                sizes=kept.sizes | sizes,
+                divided_at=kept.divided_at or sum(sizes.values()),
+            )
+            release.mark(note=asdict(version))
+        return release.folder
 
     def _clear_own_releases(self, needed: set[str]) -> None:
         """Remove what this run wrote for earlier batches, or each would leave a copy behind."""

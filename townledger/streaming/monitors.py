@@ -8,7 +8,8 @@ from townledger.operators.ranking import at_peak
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
 from townledger.storage.releases import Dataset
-from townledger.streaming.runner import StreamJob, SummaryTable, small_state
+from townledger.streaming.runner import StreamJob, small_state
+from townledger.streaming.sinks import SummaryTable
 from townledger.topics import air, crime
 from townledger.topics.boundaries import neighborhood_index
 

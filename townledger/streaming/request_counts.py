@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
 from townledger.storage.releases import Dataset
-from townledger.streaming.runner import StreamJob, SummaryTable, growing_state
+from townledger.streaming.runner import StreamJob, growing_state
+from townledger.streaming.sinks import SummaryTable
 from townledger.topics import requests
 
 _DAY = ["request_type", "created_date"]

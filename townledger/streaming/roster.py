@@ -1,87 +1,90 @@
 """Each food establishment's current inspection, kept up to date as result pages land.
 
 Only an inspection's delivery with the lowest ``row_seq`` stands, and that one may land last. It can
-then move the inspection to another permit or out of the food program. A streaming aggregate cannot
-take a row back, so the deliveries are stored, and the roster rows of the permits that a batch
-affects are worked out again from them.
+then move the inspection to another permit or out of the food program, and a streaming aggregate
+cannot take a row back. So each batch appends what it changes to a history, which is never
+rewritten, and those changes are then merged into the roster.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from townledger.operators.ranking import top_per_key
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
 from townledger.storage.releases import Dataset
 from townledger.storage.upserts import UpsertTable
 from townledger.streaming.runner import StreamJob
+from townledger.streaming.sinks import BatchLog
 from townledger.topics import inspections
 
-_DELIVERIES_SCHEMA = """
+_DELIVERY = ("row_seq", "permit_id", "inspection_date", "sanitation_score", "loadable")
+_INSPECTION = ("permit_id", "inspection_id", "inspection_date", "sanitation_score")
+_HISTORY_SCHEMA = """
     inspection_id string, row_seq bigint, permit_id string, inspection_date date,
-    sanitation_score int, loadable boolean, stands boolean, last_batch bigint"""
+    sanitation_score int, loadable boolean, change int"""
 _ROSTER_SCHEMA = """
     permit_id string, inspection_id string, inspection_date date, sanitation_score int,
     inspections bigint"""
 
 
-def merge_deliveries(stored: DataFrame, results: DataFrame, batch: int) -> DataFrame:
-    """Each inspection's standing delivery and, if ``results`` contested it, the one that lost.
-
-    Both get ``batch`` as their ``last_batch``, so the table itself tells which permits are
-    affected, even to a run that resumes just after this step.
-    """
-    arrivals = inspections.typed(inspections.identified(results)).withColumns(
-        {"stands": F.lit(True), "last_batch": F.lit(batch)}
+def standing_changes(history: DataFrame, results: DataFrame) -> DataFrame:
+    """The deliveries in ``results`` that now stand (``change`` 1) and those they displace (-1)."""
+    new, old, delivery = F.col("new"), F.col("old"), F.struct(*_DELIVERY)
+    arrivals = inspections.identified(results)
+    rivals = history.select("inspection_id", delivery.alias("old")).join(
+        arrivals.select("inspection_id").distinct(), "inspection_id", "left_semi"
     )
-    both = arrivals.select(stored.columns).unionByName(stored.where("stands"))
-    rivals = Window.partitionBy("inspection_id").orderBy("row_seq")
-    # The stored delivery and the best arrival are all that matter, however often one is repeated.
+    outcome = F.explode(F.create_map(F.lit(1), new, F.lit(-1), old)).alias("change", "delivery")
     return (
-        top_per_key(both, ["inspection_id"], ["last_batch", "row_seq"], 2)
-        .drop("place")
-        .withColumns(
-            {
-                "stands": F.row_number().over(rivals) == 1,
-                "last_batch": F.max("last_batch").over(rivals.rowsBetween(-1, 1)),
-            }
-        )
+        inspections.typed(arrivals)
+        .select("inspection_id", delivery.alias("new"))
+        .unionByName(rivals, allowMissingColumns=True)
+        .groupBy("inspection_id")
+        .agg(F.min(new).alias("new"), F.min(old).alias("old"))
+        .where(old.isNull() | (new["row_seq"] < old["row_seq"]))
+        .select("inspection_id", outcome)
+        .where(F.col("delivery").isNotNull())
+        .select("inspection_id", "delivery.*", "change")
     )
 
 
-def update_roster(stored: DataFrame, affected: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Replace the rows of the ``affected`` permits; one left without inspections drops out."""
-    permits = affected.select(F.col("permit_id").alias("permit")).distinct()
-    is_affected = F.col("permit_id").eqNullSafe(F.col("permit"))
+def update_roster(stored: DataFrame, changes: DataFrame, history: DataFrame) -> DataFrame:
+    """Add gained inspections to their permits. Only a permit that lost one needs its history."""
+    rows = stored.unionByName(changes.selectExpr(*_INSPECTION, "change AS inspections"))
+    losers = changes.where(F.col("change") < 0).select(F.col("permit_id").alias("loser"))
+    if not losers.isEmpty():
+        losers, has_lost = losers.distinct(), F.col("permit_id").eqNullSafe(F.col("loser"))
+        still_standing = (
+            history.join(losers, has_lost, "left_semi")
+            .groupBy(*_INSPECTION)
+            .agg(F.sum("change").alias("inspections"))
+            .where(F.col("inspections") > 0)
+        )
+        rows = rows.join(losers, has_lost, "left_anti").unionByName(still_standing)
     latest = F.min(F.struct(*inspections.recency(), "inspection_date", "sanitation_score"))
-    renewed = (
-        deliveries.where(F.col("stands") & F.col("loadable"))
-        .join(permits, is_affected, "left_semi")
-        .groupBy("permit_id")
-        .agg(latest.alias("latest"), F.count("*").alias("inspections"))
+    return (
+        rows.groupBy("permit_id")
+        .agg(latest.alias("latest"), F.sum("inspections").alias("inspections"))
         .select("permit_id", "latest.*", "inspections")
+        .select(stored.columns)
     )
-    return renewed.select(stored.columns).union(stored.join(permits, is_affected, "left_anti"))
 
 
 @dataclass(frozen=True)
 class Roster:
-    """The stored deliveries, and the roster that follows from them."""
+    """The history of standing deliveries, and the roster that follows from it."""
 
-    deliveries: UpsertTable
+    history: BatchLog
     permits: UpsertTable
 
     def apply(self, results: DataFrame, batch: int) -> None:
-        """Merge a batch into both tables. On a replay, each skips it if it has it already."""
-        name = f"batch {batch}"
-        self.deliveries.merge(results, partial(merge_deliveries, batch=batch), name)
-        deliveries = self.deliveries.read()
-        affected = deliveries.where(F.col("last_batch") == batch)
-        self.permits.merge(affected, partial(update_roster, deliveries=deliveries), name)
+        """Take a batch into both tables. On a replay, each skips it if it has it already."""
+        changes = self.history.append(standing_changes(self.history.read(), results), batch)
+        update = partial(update_roster, history=self.history.read().where("loadable"))
+        self.permits.merge(changes.where("loadable"), update, f"batch {batch}")
 
 
 def stream_inspections_latest(
@@ -89,13 +92,9 @@ def stream_inspections_latest(
 ) -> DataFrame:
     """Keep each establishment's latest inspection and its number of inspections current."""
     job = StreamJob(Run(spark, landing, settings), "inspections_latest")
-
-    def table(name: str, schema: str, key: str) -> UpsertTable:
-        return UpsertTable(Dataset(job.folder / name), StructType.fromDDL(schema), key)
-
     roster = Roster(
-        table("deliveries", _DELIVERIES_SCHEMA, "inspection_id"),
-        table("roster", _ROSTER_SCHEMA, "permit_id"),
+        BatchLog(Dataset(job.folder / "history"), _HISTORY_SCHEMA),
+        UpsertTable(Dataset(job.folder / "roster"), _ROSTER_SCHEMA, "permit_id"),
     )
     job.drain(roster=job.feed("inspection_results").writeStream.foreachBatch(roster.apply))
     return roster.permits.read()
