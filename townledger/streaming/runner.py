@@ -19,6 +19,7 @@ _SMALLEST_FILE_BYTES = 512 * 1024
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CORES_PER_SMALL_STORE = 4
+_FEWEST_GROWING_STORES = 8
 
 
 def small_state(spark: SparkSession) -> dict[str, str]:
@@ -34,15 +35,17 @@ def small_state(spark: SparkSession) -> dict[str, str]:
 def growing_state(spark: SparkSession) -> dict[str, str]:
     """Options for a query whose keys grow with the feed and would outgrow the executors' heaps.
 
-    A session that has chosen a state store keeps its choice.
+    Whatever the session has chosen itself stands. The number of stores is fixed by a query's first
+    run, so set ``spark.sql.shuffle.partitions`` if the cluster will grow a lot.
     """
-    if spark.conf.get(f"{_STATE_STORE}.providerClass", None):
-        return {}
-    return {
+    stores = max(spark.sparkContext.defaultParallelism, _FEWEST_GROWING_STORES)
+    options = {
+        "spark.sql.shuffle.partitions": str(stores),
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     }
+    return {key: value for key, value in options.items() if spark.conf.get(key, None) is None}
 
 
 @dataclass(frozen=True)
