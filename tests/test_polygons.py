@@ -4,6 +4,7 @@ import math
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows
@@ -91,6 +92,26 @@ def test_crowded_cells_are_worked_off_in_chunks(frame, monkeypatch):
     assert_rows(tagged, [("comb" if contains(comb, *p) else None, *p) for p in points])
 
 
+def test_a_stray_vertex_does_not_crowd_the_cells(index, frame):
+    def block(x, y):
+        west, south = x / 100 - 122, y / 100 + 45
+        return box(west, south, west + 0.009, south + 0.009)
+
+    blocks = [(40 * x + y, f"{x} {y}", block(x, y)) for x in range(40) for y in range(40)]
+    tagger = index([*blocks, (1600, "stray", [*block(41, 41), [0, 0]])])
+    assert_rows(tagger.tag(frame(POINTS, [(-121.965, 45.075)])), [("3 7", -121.965, 45.075)])
+    if isinstance(tagger, BroadcastIndex):
+        most_edges = np.diff(tagger._fields.value["starts"]).max()
+    else:
+        (most_edges,) = tagger._cells.selectExpr("max(size(flatten(near.edges)))").first()
+    assert most_edges < 200
+
+
+def test_negative_zero_is_on_the_equator(index, frame):
+    tagger = index([(1, "north-east", box(0, 0, 1, 1))])
+    assert_rows(tagger.tag(frame(POINTS, [(-0.0, -0.0)])), [("north-east", 0.0, 0.0)])
+
+
 def test_the_joined_index_tags_the_sample_permits(spark, landing):
     run = Run(spark, landing, DEFAULTS)
     tagger = index_polygons(boundaries.landed_neighborhoods(run), broadcast_limit=0)

@@ -2,16 +2,20 @@
 
 A ring contains a point if an odd number of its edges cross the point's latitude to the east of it.
 Only edges that reach that latitude matter, so edges are filed under the cells of a grid with very
-low rows, and a point tests only the handful in its own cell.
+low rows, and a point tests only the handful in its own cell. The grid's lines are drawn through
+every so many vertices and not every so many degrees. They thus crowd where the polygons do, and a
+stray vertex on another continent does not stretch the cells.
 
 A city's polygons are small enough to broadcast, and then points never move. A larger layer is
 joined by cell instead. Both ways give the same result.
 """
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +24,11 @@ from townledger.storage.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 
-# With the cell size that ``index_polygons`` picks, an edge is on average filed under at most three
-# rows times three columns. That is nine entries of 24 bytes, and 72 bytes for the edge itself.
+# By ``ray_casting.line_spacing``, an edge has on average at most nine entries in the grid. Each
+# takes 24 bytes, and the edge itself 72.
 _BYTES_PER_EDGE = 9 * 24 + 72
+# A layer too large to broadcast draws its grid lines from this many quantiles of each coordinate.
+_QUANTILES = 4096
 
 
 def index_polygons(
@@ -30,18 +36,13 @@ def index_polygons(
 ) -> "PolygonIndex":
     """Prepare rows of (``feature_id``, ``name``, ``ring``) for tagging; rings need not be closed.
 
-    Cells are as high as the mean edge and as wide as the mean polygon, which bounds the size of
-    the index by the number of edges. It is broadcast only if that is within ``broadcast_limit``.
+    The number of edges bounds the size of the index. It is built in memory and broadcast only if
+    that bound is within ``broadcast_limit``.
     """
     edges = _edges(polygons)
-    rise, span = "abs(y2 - y1)", "(east - west)"
-    size_bound, height, width = edges.selectExpr(
-        f"coalesce(sum({_BYTES_PER_EDGE} + coalesce(octet_length(name), 0)), 0)",
-        f"avg({rise})",
-        f"greatest(avg({span}), try_divide(sum({rise} * {span}), sum({rise})))",
-    ).first()
-    kind = BroadcastIndex if size_bound <= broadcast_limit else JoinedIndex
-    return kind(edges, width or 1.0, height or 1.0)
+    edge_bytes = _BYTES_PER_EDGE + F.coalesce(F.octet_length("name"), F.lit(0))
+    (size_bound,) = edges.agg(F.sum(edge_bytes)).first()
+    return BroadcastIndex(edges) if (size_bound or 0) <= broadcast_limit else JoinedIndex(edges)
 
 
 class PolygonIndex(ABC):
@@ -68,8 +69,8 @@ class BroadcastIndex(PolygonIndex):
     this test (``JoinedIndex``) about three times slower. Only the two coordinates leave the JVM.
     """
 
-    def __init__(self, edges: DataFrame, cell_width: float, cell_height: float):
-        grid = ray_casting.file_edges(edges.toArrow(), cell_width, cell_height)
+    def __init__(self, edges: DataFrame):
+        grid = ray_casting.file_edges(edges.toArrow())
         # A broadcast cannot carry a class that the executors may lack, so it holds only the fields.
         self._fields = edges.sparkSession.sparkContext.broadcast(vars(grid))
 
@@ -93,23 +94,19 @@ class BroadcastIndex(PolygonIndex):
 class JoinedIndex(PolygonIndex):
     """Points are equi-joined with one row per cell; adaptive execution splits crowded cells."""
 
-    def __init__(self, edges: DataFrame, cell_width: float, cell_height: float):
-        def steps(low: Column, high: Column, size: float) -> Column:
-            return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
-
+    def __init__(self, edges: DataFrame):
+        edges = materialize(edges)
+        self._longitudes, self._latitudes = _grid_lines(edges)
         polygon = F.struct("feature_id", "name", "edges")
         self._cells = materialize(
-            edges.withColumn("row", steps(F.least("y1", "y2"), F.greatest("y1", "y2"), cell_height))
-            .withColumn("column", steps(F.col("west"), F.greatest("x1", "x2"), cell_width))
-            .groupBy(F.struct("row", "column").alias("grid_cell"), "feature_id", "name")
+            _reach_in_steps(edges, self._longitudes, self._latitudes)
+            .withColumn("grid_row", F.explode(F.sequence("south", "north")))
+            .withColumn("grid_column", F.explode(F.sequence("west", "east")))
+            .groupBy("grid_row", "grid_column", "feature_id", "name")
             .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
-            .groupBy("grid_cell")
+            .groupBy("grid_row", "grid_column")
             .agg(F.sort_array(F.collect_list(polygon)).alias("near"))
         )
-        self._own_cell = F.struct(
-            F.floor(F.col("latitude") / cell_height).alias("row"),
-            F.floor(F.col("longitude") / cell_width).alias("column"),
-        )
 
     def with_containing(self, points: DataFrame, output: str) -> DataFrame:
         return self._joined(points, output, F.coalesce(_containing()["feature_id"], F.array()))
@@ -118,24 +115,70 @@ class JoinedIndex(PolygonIndex):
         return self._joined(points, output, F.get(_containing(), 0)["name"])
 
     def _joined(self, points: DataFrame, output: str, value: Column) -> DataFrame:
-        joined = points.join(self._cells, self._own_cell == F.col("grid_cell"), "left")
+        copied = points.selectExpr("*", "latitude AS grid_row", "longitude AS grid_column")
+        placed = _in_steps(copied, grid_row=self._latitudes, grid_column=self._longitudes)
+        joined = placed.join(self._cells, ["grid_row", "grid_column"], "left")
         return joined.select(*points.columns, value.alias(output))
 
 
 def _edges(polygons: DataFrame) -> DataFrame:
-    """Every edge from a known vertex (x1, y1) to the one before it, with its polygon's span."""
+    """Every edge from a known vertex (x1, y1) to the one before it, with the bounds of its reach.
+
+    An edge matters to the points at its own latitudes, from its polygon's west end up to itself.
+    """
     return (
         polygons.selectExpr(
             "feature_id",
             "name",
             "filter(ring, v -> abs(get(v, 0) + get(v, 1)) < double('inf')) AS ring",
         )
-        .selectExpr("*", "array_min(ring)[0] AS west", "array_max(ring)[0] AS east")
-        .selectExpr("*", "concat(slice(ring, -1, 1), ring) AS shifted")
+        .selectExpr("*", "array_min(ring)[0] AS west", "slice(ring, -1, 1) || ring AS shifted")
         .selectExpr("*", "inline(slice(arrays_zip(ring, shifted), 1, size(ring))) AS (a, b)")
-        .selectExpr("feature_id", "name", "west", "east", "a[0]", "a[1]", "b[0]", "b[1]")
-        .toDF("feature_id", "name", "west", "east", "x1", "y1", "x2", "y2")
+        .selectExpr(
+            "feature_id",
+            "name",
+            "a[0] AS x1",
+            "a[1] AS y1",
+            "b[0] AS x2",
+            "b[1] AS y2",
+            "west",
+            "greatest(a[0], b[0]) AS east",
+            "least(a[1], b[1]) AS south",
+            "greatest(a[1], b[1]) AS north",
+        )
+    )
+
+
+def _grid_lines(edges: DataFrame) -> tuple[list[float], list[float]]:
+    """The longitudes and latitudes of the grid for a large layer."""
+    shares = [step / _QUANTILES for step in range(_QUANTILES)]
+    quantiles = edges.approxQuantile(["x1", "y1"], shares, 1 / _QUANTILES)
+    longitudes, latitudes = (sorted(set(values)) or [0.0] for values in quantiles)
+    span, rise = F.col("east") - F.col("west"), F.col("north") - F.col("south")
+    reaches = _reach_in_steps(edges, longitudes, latitudes)
+    means = reaches.agg(F.avg(span), F.avg(rise), F.avg(span * rise)).fillna(0).first()
+    width, height = ray_casting.line_spacing(*means)
+    return longitudes[::width], latitudes[::height]
+
+
+def _reach_in_steps(
+    edges: DataFrame, longitudes: Sequence[float], latitudes: Sequence[float]
+) -> DataFrame:
+    return _in_steps(edges, west=longitudes, east=longitudes, south=latitudes, north=latitudes)
+
+
+def _in_steps(rows: DataFrame, **lines: Sequence[float]) -> DataFrame:
+    """Replace each named coordinate by the number of its grid lines that it has reached."""
+    bucketizer = Bucketizer(
+        splitsArray=[[-math.inf, *values, math.inf] for values in lines.values()],
+        inputCols=list(lines),
+        outputCols=[f"{name}_step" for name in lines],
+        handleInvalid="keep",
     )
+    # Adding zero makes 0.0 of -0.0, which would otherwise sort before a line through zero.
+    stepped = bucketizer.transform(rows.withColumns({name: F.col(name) + 0.0 for name in lines}))
+    steps = {name: F.col(f"{name}_step").cast("int") for name in lines}
+    return stepped.withColumns(steps).select(rows.columns)
 
 
 def _containing() -> Column:

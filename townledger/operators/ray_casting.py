@@ -1,5 +1,6 @@
 """The crossing test of ``polygons`` for a batch of points at a time, on arrays."""
 
+import math
 import sys
 from dataclasses import dataclass
 
@@ -11,8 +12,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TESTS_IN_MEMORY = 2_000_000
-# Whatever lies more grid steps than this from zero shares the outermost cells.
-_LAST_STEP = 2**30
 
 
 @dataclass(frozen=True)
@@ -20,7 +19,8 @@ class EdgeGrid:
     """Polygon edges filed by grid cell.
 
     Attributes:
-        cell_size: The width and height of a cell in degrees.
+        longitudes: The ascending lines between the grid's columns.
+        latitudes: The ascending lines between its rows.
         cells: The ascending keys of the cells that hold edges.
         starts: Where each cell's entries begin in ``edges``, followed by the number of entries.
         edges: The edge of each entry. Within a cell, entries are ordered by polygon.
@@ -30,7 +30,8 @@ class EdgeGrid:
         names: Their names.
     """
 
-    cell_size: tuple[float, float]
+    longitudes: np.ndarray
+    latitudes: np.ndarray
     cells: np.ndarray
     starts: np.ndarray
     edges: np.ndarray
@@ -40,18 +41,30 @@ class EdgeGrid:
     names: pa.Array
 
 
-def file_edges(edges: pa.Table, cell_width: float, cell_height: float) -> EdgeGrid:
-    """File each edge under its own grid rows, in the columns from its polygon's west end to it."""
+def line_spacing(span: float, rise: float, area: float) -> tuple[int, int]:
+    """How many candidate lines make one column and one row of the grid.
+
+    The arguments are the mean width, height and area of the edges' reaches, counted in candidate
+    lines. With this spacing an edge is on average filed under at most three rows of three cells.
+    """
+    height = max(rise, 1)
+    return math.ceil(max(span, area / height, 1)), math.ceil(height)
+
+
+def file_edges(edges: pa.Table) -> EdgeGrid:
+    """File each edge under the cells in its reach."""
     ids, first, polygon = np.unique(edges["feature_id"], return_index=True, return_inverse=True)
-    x1, y1, x2, y2 = ends = np.stack([edges[name].to_numpy() for name in ("x1", "y1", "x2", "y2")])
-    edge, row = _steps_between(np.minimum(y1, y2), np.maximum(y1, y2), cell_height)
-    west, east = edges["west"].to_numpy()[edge], np.maximum(x1, x2)[edge]
-    entry, column = _steps_between(west, east, cell_width)
+    ends = _columns(edges, "x1", "y1", "x2", "y2")
+    across, upward = _columns(edges, "west", "east"), _columns(edges, "south", "north")
+    longitudes, latitudes = _grid_lines(across, upward)
+    edge, row = _steps_between(latitudes, upward)
+    entry, column = _steps_between(longitudes, across[:, edge])
     edge, cell = edge[entry], _cell(row[entry], column)
     order = np.lexsort((polygon[edge], cell))
     cells, starts = np.unique(cell[order], return_index=True)
     return EdgeGrid(
-        cell_size=(cell_width, cell_height),
+        longitudes=longitudes,
+        latitudes=latitudes,
         cells=cells,
         starts=np.append(starts, len(order)),
         edges=edge[order],
@@ -99,8 +112,8 @@ def _containments(
 
 def _entries_near(grid: EdgeGrid, xs: np.ndarray, ys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first entry of each point's cell, and the number of entries there."""
-    width, height = grid.cell_size
-    cells, own = np.unique(_cell(_step(ys, height), _step(xs, width)), return_inverse=True)
+    row, column = np.searchsorted(grid.latitudes, ys), np.searchsorted(grid.longitudes, xs)
+    cells, own = np.unique(_cell(row, column), return_inverse=True)
     start = grid.starts[np.searchsorted(grid.cells, cells)]
     end = grid.starts[np.searchsorted(grid.cells, cells, side="right")]
     return start[own], (end - start)[own]
@@ -118,19 +131,28 @@ def _crossings(
     return point[east], edge[east]
 
 
-def _cell(row: np.ndarray, column: np.ndarray) -> np.ndarray:
-    return row * (4 * _LAST_STEP) + column
+def _columns(table: pa.Table, *names: str) -> np.ndarray:
+    return np.stack([table[name].to_numpy() for name in names])
+
 
+def _grid_lines(across: np.ndarray, upward: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every so many of the longitudes and latitudes at which an edge's reach begins or ends."""
+    longitudes, latitudes = np.unique(across), np.unique(upward)
+    span = np.ptp(np.searchsorted(longitudes, across), axis=0)
+    rise = np.ptp(np.searchsorted(latitudes, upward), axis=0)
+    edges = max(len(span), 1)
+    width, height = line_spacing(span.sum() / edges, rise.sum() / edges, span @ rise / edges)
+    return longitudes[::width], latitudes[::height]
 
-def _step(degrees: np.ndarray, size: float) -> np.ndarray:
-    limit = _LAST_STEP * size
-    return np.floor(np.nan_to_num(degrees).clip(-limit, limit) / size).astype(np.int64)
+
+def _cell(row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    return (row << 32) + column
 
 
-def _steps_between(low: np.ndarray, high: np.ndarray, size: float) -> tuple[np.ndarray, np.ndarray]:
-    """``_ranges`` of the grid steps that each interval touches."""
-    first = _step(low, size)
-    return _ranges(first, _step(high, size) - first + 1)
+def _steps_between(lines: np.ndarray, intervals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``_ranges`` of the rows or columns that each interval touches."""
+    first, last = np.searchsorted(lines, intervals)
+    return _ranges(first, last - first + 1)
 
 
 def _ranges(start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
