@@ -24,7 +24,7 @@ from townledger.plans.mart_build import build_marts, mart_releases
 from townledger.plans.models import MARTS
 from townledger.plans.raw_build import TAGGED_TABLES, RawBuild, build_raw
 from townledger.run import Run
-from townledger.settings import DEFAULTS
+from townledger.settings import DEFAULTS, City
 from townledger.storage.folders import Location
 from townledger.storage.releases import CANDIDATE, Dataset
 
@@ -169,10 +169,19 @@ class TestCommandLine:
         failing = {model for model, *_, passed in results if not passed}
         releases = mart_releases(copied)
         before = releases.served()
-        options = ["--output", copied.path, "--built-at", DEFAULTS.built_at.isoformat()]
-        assert main(["build", *options, "--waive", *failing]) == 0
+        assert main(["build", "--output", copied.path, "--waive", *failing]) == 0
         assert releases.served() != before
         assert_rows(releases.read(checks.RESULTS_TABLE), results)
+        # Rebuilt marts go by the time of the raw build and not by today.
+        frequency = "transit_route_frequency"
+        rebuilt = MartCatalog(releases.served())[frequency]
+        assert_matches_sql(rebuilt, builds_sql.MART_ROWS[frequency], small_landing)
+
+    def test_a_city_file_adds_to_the_request_statuses(self, tmp_path):
+        city = tmp_path / "city.toml"
+        city.write_text('request_statuses = { "On Hold" = "Open" }')
+        statuses = City.from_toml(city).request_statuses
+        assert statuses == {**City().request_statuses, "on hold": "Open"}
 
     def test_a_job_runs_for_another_city(self, tmp_path, warehouse):
         city = tmp_path / "city.toml"

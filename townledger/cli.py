@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
@@ -79,6 +80,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
         raw = build_raw(Run(spark, args.landing, settings))
     else:
         raw = RawBuild.served(warehouse)
+        settings = replace(settings, built_at=args.built_at or raw.provenance.first().built_at)
     suite = ALL_CHECKS if args.all_checks else RELEASE_CHECKS
     status = build_marts(raw.tables, warehouse, settings, suite, args.waive)
     _print(status.orderBy("mart"))

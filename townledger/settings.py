@@ -64,9 +64,15 @@ class City:
 
     @classmethod
     def from_toml(cls, path: str) -> "City":
-        """Read a city whose keys are this class's fields; absent keys keep their defaults."""
+        """Read a city whose keys are this class's fields; absent keys keep their defaults.
+
+        Its ``request_statuses`` add to the usual ones, so the file need only list new words.
+        """
         with open(path, "rb") as file:
-            return cls(**tomllib.load(file))
+            fields = tomllib.load(file)
+        listed = fields.pop("request_statuses", {})
+        added = {word.strip().lower(): status for word, status in listed.items()}
+        return cls(**fields, request_statuses=REQUEST_STATUSES | added)
 
 
 @dataclass(frozen=True)
