@@ -37,12 +37,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def landing() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"]).absolute() / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_landing() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(Path(os.environ["TEST_DATA_DIR"]).absolute() / "sf0.001")
 
 
 @pytest.fixture(scope="session")

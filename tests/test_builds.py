@@ -123,6 +123,18 @@ def test_tiles_come_from_the_served_marts_and_can_be_searched(spark, released, s
     assert captions["heritage"] == f"trees designated since {first_year}"
 
 
+def test_tiles_from_the_feeds_equal_those_from_the_marts(spark, released, small_landing):
+    served = overview.tiles(spark, MartCatalog(mart_releases(released).served()))
+    assert_rows(overview.overview_tiles(spark, small_landing), served.collect())
+
+
+def test_the_source_list_carries_the_provenance_of_its_build(spark, small_landing):
+    sources = source_list.warehouse_sources(spark, small_landing)
+    assert_rows(sources.select("table_name", "topic", "grain"), source_list.SOURCES)
+    provenance = sources.drop("catalog_order", "topic", "grain")
+    assert_matches_sql(provenance, builds_sql.RAW_PROVENANCE, small_landing)
+
+
 def test_a_raw_table_must_be_documented(frame):
     with pytest.raises(RejectedRowsError, match="fountains"):
         source_list.documented_sources(frame("table_name string", [("parks",), ("fountains",)]))
