@@ -189,6 +189,13 @@ class TestCommandLine:
         rebuilt = MartCatalog(releases.served())[frequency]
         assert_matches_sql(rebuilt, builds_sql.MART_ROWS[frequency], small_landing)
 
+    def test_sources_are_credited_from_the_city_file(self, released, tmp_path, capsys):
+        city = tmp_path / "city.toml"
+        city.write_text('[attributions.parks]\npublisher = "Parks Office"\nlicense = "CC0"')
+        assert main(["sources", "--output", released.path, "--city", str(city)]) == 0
+        (credited,) = (line for line in capsys.readouterr().out.splitlines() if "CC0" in line)
+        assert credited.startswith("|parks ") and "Parks Office" in credited
+
     def test_a_city_file_adds_to_the_request_statuses(self, tmp_path):
         city = tmp_path / "city.toml"
         city.write_text('request_statuses = { "On Hold" = "Open" }')

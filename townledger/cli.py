@@ -118,7 +118,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sources(spark: SparkSession, args: argparse.Namespace) -> None:
     provenance = RawBuild.served(Location(spark, args.output)).provenance
-    _print(source_list.documented_sources(provenance).orderBy("catalog_order"))
+    sources = source_list.documented_sources(provenance)
+    if args.city:
+        sources = source_list.with_attributions(sources, City.from_toml(args.city))
+    _print(sources.orderBy("catalog_order"))
     _print(source_list.freshness(provenance).orderBy("topic"))
 
 
@@ -218,7 +221,8 @@ def _parser() -> argparse.ArgumentParser:
     front.add_argument("--theme", choices=[overview.BUILT, overview.NATURAL, overview.EVERYDAY])
     front.add_argument("--search", default="", help="text to look for in titles and captions")
 
-    command("sources", _sources, "list the sources and how fresh they are", warehouse)
+    sources = command("sources", _sources, "list the sources and how fresh they are", warehouse)
+    sources.add_argument("--city", help="a TOML file whose attributions to show")
 
     unused = command("unused", _unused, "list the release folders that nothing needs", warehouse)
     unused.add_argument("--keep", type=int, default=2, help="served releases to keep per dataset")

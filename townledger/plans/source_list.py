@@ -8,7 +8,7 @@ from townledger.operators.frames import constant_rows
 from townledger.operators.quality import refuse_any
 from townledger.plans.provenance import topic_freshness
 from townledger.plans.raw_build import warehouse_raw_build
-from townledger.settings import DEFAULTS, Settings
+from townledger.settings import DEFAULTS, City, Settings
 
 # Each raw table, the front-page topic that it feeds, and what one of its rows is.
 SOURCES = (
@@ -35,6 +35,7 @@ SOURCES = (
     ("tourism", "passengers", "an airport's international passengers in one month"),
     ("marriage", "marriages", "a county's marriages in one yearly sheet"),
 )
+ATTRIBUTION_COLUMNS = ("publisher", "coverage", "license", "url")
 
 
 def documented_sources(provenance: DataFrame) -> DataFrame:
@@ -49,6 +50,16 @@ def documented_sources(provenance: DataFrame) -> DataFrame:
     return catalog.join(provenance, "table_name", "left")
 
 
+def with_attributions(sources: DataFrame, city: City) -> DataFrame:
+    """Add who publishes each source and on what terms, which most open-data licenses ask for."""
+    attributions = constant_rows(
+        sources.sparkSession,
+        [(name, *map(known.get, ATTRIBUTION_COLUMNS)) for name, known in city.attributions.items()],
+        ", ".join(f"{column} string" for column in ("table_name", *ATTRIBUTION_COLUMNS)),
+    )
+    return sources.join(attributions, "table_name", "left")
+
+
 def freshness(provenance: DataFrame) -> DataFrame:
     """Each topic's stale-data notice and, as topic ``all``, the build's banner."""
     topics = defaultdict(list)

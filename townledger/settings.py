@@ -61,6 +61,8 @@ class City:
     request_statuses: Mapping[str, str] = field(default_factory=REQUEST_STATUSES.copy)
     resolution_rules: Sequence[Sequence[str]] = RESOLUTION_RULES
     transit_modes: Sequence[str] = TRANSIT_MODES
+    # For each raw table: its publisher, coverage, license and url, as far as they are known.
+    attributions: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     @classmethod
     def from_toml(cls, path: str) -> "City":
