@@ -11,8 +11,10 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_matches_sql, assert_rows, column, land, stopped_at_publication
 from townledger.errors import WarehouseError
 from townledger.storage.releases import Dataset
+from townledger.storage.retention import unused_releases
 from townledger.streaming import monitors, page_ingest, request_counts, results_sql, roster
 from townledger.streaming.runner import small_state
+from townledger.streaming.sinks import BatchLog
 
 STREAMS = {
     monitors.stream_crime_neighborhoods: (results_sql.OFFENSES_BY_NEIGHBORHOOD, ["crime_reports"]),
@@ -123,6 +125,15 @@ def test_a_batch_stores_only_the_inspections_that_it_changes(spark, tmp_path, se
     assert column(last_batch, "inspection_id") == ["50"]
 
 
+def test_a_log_takes_each_batch_once_and_gathers_its_files(spark, warehouse):
+    log = BatchLog(Dataset(warehouse / "log"), "id bigint", most_releases=2)
+    for batch in (0, 0, 1, 2, 2):
+        assert column(log.append(spark.range(batch, batch + 1), batch), "id") == [batch]
+    assert sorted(column(log.read(), "id")) == [0, 1, 2]
+    unused = [folder.name for folder in unused_releases(warehouse, keep=1)]
+    assert unused == log.dataset.folder.names()[:2]
+
+
 def test_a_ticket_counts_once_across_runs(spark, tmp_path, settings, warehouse):
     noon = 1_780_000_000_000
     ticket = {"objectid": 1, "id": 7, "status": "open", "created_at": noon}

@@ -2,8 +2,8 @@
 
 Only an inspection's delivery with the lowest ``row_seq`` stands, and that one may land last. It can
 then move the inspection to another permit or out of the food program, and a streaming aggregate
-cannot take a row back. So each batch appends what it changes to a history, which is never
-rewritten, and those changes are then merged into the roster.
+cannot take a row back. So each batch appends what it changes to a history, and those changes are
+then merged into the roster.
 """
 
 from dataclasses import dataclass

@@ -43,25 +43,35 @@ class SummaryTable:
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A stored table that only grows: each batch adds a release, whose note lists all so far."""
+    """A stored table that only grows: each batch adds a release, whose note lists all so far.
+
+    On reaching ``most_releases`` they are copied into one, so small batches do not pile up files.
+    """
 
     dataset: Dataset
     schema: StructType | str
+    most_releases: int = 500
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add ``rows`` unless a stopped run already added this batch, and return them as stored."""
         note = self._note()
         if note["batch"] != batch:
-            with self.dataset.draft() as release:
-                release.write(self.dataset.folder.name, rows)
-                note = {"batch": batch, "releases": [*note["releases"], release.folder.name]}
-                release.mark(note=note)
+            if len(note["releases"]) >= self.most_releases:
+                note = self._publish(self.read(), note["batch"], earlier=[])
+            note = self._publish(rows, batch, earlier=note["releases"])
         return _read(self.dataset, note["releases"][-1:], self.schema)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return _read(self.dataset, self._note()["releases"], self.schema)
 
+    def _publish(self, rows: DataFrame, batch: int, earlier: Sequence[str]) -> dict:
+        with self.dataset.draft() as release:
+            release.write(self.dataset.folder.name, rows)
+            note = {"batch": batch, "releases": [*earlier, release.folder.name]}
+            release.mark(note=note)
+        return note
+
     def _note(self) -> dict:
         release = self.dataset.latest()
         return release.note() if release else {"batch": None, "releases": []}
