@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townledger.storage.scratch import materialize
+from townledger.storage.scratch import Scratch, materialize
 
 # The task-side functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,24 +35,26 @@ def components(links: DataFrame) -> DataFrame:
     Args:
         links: Undirected links as two bigint columns; repeats and loops are ignored.
     """
-    remaining = _simplified(links)
-    passes = [_elect_leaders(remaining, seed=0)]
-    # Once no node has links in two places, every component was merged whole in one of them.
-    while not passes[-1].where("contested").isEmpty():
-        remaining = _simplified(_follow(_follow(remaining, "low", passes[-1]), "high", passes[-1]))
-        passes.append(_elect_leaders(remaining, seed=len(passes)))
-    # Resolving from the last pass backwards joins the small tables first and the largest once.
-    final = passes.pop()
-    for leaders in reversed(passes):
-        final = _follow(leaders, "component", final)
-    resolved = final.drop("contested")
-    return materialize(resolved) if passes else resolved
+    with Scratch() as graphs, Scratch() as elections:
+        remaining = graphs.materialize(_simplified(links))
+        passes = [elections.materialize(_elect_leaders(remaining, seed=0))]
+        # Once no node has links in two places, every component was merged whole in one of them.
+        while not passes[-1].where("contested").isEmpty():
+            contracted = _follow(_follow(remaining, "low", passes[-1]), "high", passes[-1])
+            remaining = graphs.materialize(_simplified(contracted))
+            graphs.release(keep_newest=1)
+            passes.append(elections.materialize(_elect_leaders(remaining, seed=len(passes))))
+        # Resolving from the last pass backwards joins the small tables first and the largest once.
+        final = passes.pop()
+        for leaders in reversed(passes):
+            final = _follow(leaders, "component", final)
+        return materialize(final.drop("contested"))
 
 
 def _simplified(links: DataFrame) -> DataFrame:
     ends = links.columns
     ordered = links.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-    return materialize(ordered.where(F.col("low") != F.col("high")).distinct())
+    return ordered.where(F.col("low") != F.col("high")).distinct()
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -76,10 +78,8 @@ def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
         .withColumns(ranks)
         .mapInArrow(_propose_leaders, "node bigint, leader bigint, rank bigint")
     )
-    return materialize(
-        proposals.groupBy("node").agg(
-            F.min_by("leader", "rank").alias("component"), (F.count("*") > 1).alias("contested")
-        )
+    return proposals.groupBy("node").agg(
+        F.min_by("leader", "rank").alias("component"), (F.count("*") > 1).alias("contested")
     )
 
 

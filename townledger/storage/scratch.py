@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from townledger.errors import WarehouseError
 from townledger.operators.frames import stack
 from townledger.session import concurrently
-from townledger.storage.folders import Location
+from townledger.storage.folders import Location, OwnFolder
 
 
 def work_space(spark: SparkSession) -> Location:
@@ -30,10 +30,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     tells the optimizer its true size, so a later join broadcasts it only if it is small, and
     otherwise shuffles both sides, which lets adaptive execution split hot keys.
     """
-    folder = (work_space(rows.sparkSession) / "scratch").new_folder("table")
-    rows.write.parquet(folder.path)
-    folder.remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return Scratch().materialize(rows)
+
+
+class Scratch:
+    """Scratch tables that a ``with`` block needs only while it runs, and removes when it ends."""
+
+    def __init__(self) -> None:
+        self._folders: list[OwnFolder] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release()
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, into a shared table that lasts until it is released."""
+        folder = (work_space(rows.sparkSession) / "scratch").new_folder("table")
+        self._folders.append(folder)
+        # A row may be megabytes long, so the writer must not wait a hundred rows to check sizes.
+        rows.write.option("parquet.page.size.row.check.min", 1).parquet(folder.path)
+        folder.remove_at_exit()
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+    def release(self, keep_newest: int = 0) -> None:
+        """Remove the tables, oldest first. Nothing may read them afterwards."""
+        while len(self._folders) > keep_newest:
+            self._folders.pop(0).remove()
 
 
 def materialize_each[Item](
