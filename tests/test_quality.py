@@ -52,3 +52,10 @@ def test_refusals_name_the_offending_values(frame):
     quality.refuse_any(frame(SCHEMA, []), "nothing")
     with pytest.raises(RejectedRowsError, match=r"unknown \(2 distinct\): 'a' None; 'b' ' x'"):
         quality.refuse_any(frame(SCHEMA, [("b", " x"), ("a", None), ("b", " x")]), "unknown")
+
+
+def test_a_refusal_stores_every_offender(spark, warehouse):
+    with pytest.raises(RejectedRowsError, match="361 distinct") as refusal:
+        quality.refuse_any(spark.range(361).union(spark.range(5)), "unknown", warehouse.path)
+    assert refusal.value.path.startswith(warehouse.path) and refusal.value.path in str(refusal.value)
+    assert_rows(spark.read.parquet(refusal.value.path), [(number,) for number in range(361)])

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_rows, column, stopped_at_publication
-from townledger.errors import EmptySourceError, UnknownTableError, WarehouseError
+from townledger.errors import EmptySourceError, RejectedRowsError, UnknownTableError, WarehouseError
 from townledger.run import Run
 from townledger.storage.releases import CANDIDATE, SERVED, Dataset
 from townledger.storage.retention import unused_releases
-from townledger.storage.scratch import materialize, work_space
+from townledger.storage.scratch import Scratch, materialize, work_space
 from townledger.storage.snapshots import STAMP, SnapshotStore
 from townledger.storage.upserts import UpsertTable
 
@@ -43,6 +43,17 @@ def test_materialized_rows_are_read_from_the_work_space(spark):
     assert sorted(column(stored, "id")) == [0, 1, 2]
 
 
+def test_scratch_tables_go_when_they_are_released(spark):
+    def exists(table) -> bool:
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    with Scratch() as scratch:
+        tables = [scratch.materialize(spark.range(3)) for _ in range(2)]
+        scratch.release(keep_newest=1)
+        assert list(map(exists, tables)) == [False, True]
+    assert not any(map(exists, tables))
+
+
 def test_a_load_replaces_the_table_but_never_with_nothing(spark, settings, warehouse):
     run, dataset = Run(spark, "unused", settings), Dataset(warehouse / "things")
     with pytest.raises(UnknownTableError):
@@ -120,6 +131,14 @@ class TestSnapshots:
         stale = store.refresh_or_fall_back(PAIR, lambda: dict.fromkeys(PAIR, corrupt), TUESDAY)
         assert self.served(stale) == ([1, 2], MONDAY)
 
+    def test_a_strict_refusal_is_not_an_outage(self, store, source):
+        def refusal():
+            raise RejectedRowsError("unknown statuses", "nowhere")
+
+        store.refresh_or_fall_back(PAIR, source(1, 2), MONDAY)
+        with pytest.raises(RejectedRowsError):
+            store.refresh_or_fall_back(PAIR, refusal, TUESDAY)
+
     def test_a_stop_replaces_no_snapshot(self, store, source):
         store.refresh_or_fall_back(PAIR, source(1, 2), MONDAY)
         with stopped_at_publication(1), pytest.raises(Stopped):
@@ -190,6 +209,13 @@ class TestUpserts:
         assert [int(name[:8]) for name in table.dataset.folder.names()] == [1, 4, 5]
         assert_rows(table.read(), [(1, 5)])
 
+    def test_no_finished_batch_is_ever_forgotten(self, table, batch):
+        with table.dataset.draft() as release:
+            release.mark(note={"batches": [f"batch {number}" for number in range(3000, 0, -1)]})
+        for name in ("batch 3001", "batch 1"):
+            table.merge(batch(1), self.add_up, name)
+        assert_rows(table.read(), [(1, 1)])
+
     def test_a_bucket_can_become_empty(self, table, batch):
         table.merge(batch(1), self.add_up, "add")
         table.merge(batch(1), lambda stored, rows: stored.join(rows, "key", "left_anti"), "drop")

@@ -10,7 +10,14 @@ class EmptySourceError(WarehouseError):
 
 
 class RejectedRowsError(WarehouseError):
-    """A strict run met values that a lenient run would have set aside."""
+    """A strict run met values that a lenient run would have set aside.
+
+    All of them are stored in the Parquet table at ``path``.
+    """
+
+    def __init__(self, message: str, path: str):
+        super().__init__(message)
+        self.path = path
 
 
 class QualityError(WarehouseError):

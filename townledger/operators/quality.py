@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from townledger.errors import QualityError, RejectedRowsError
 from townledger.operators.frames import Tables
-from townledger.storage.scratch import materialize_each
+from townledger.storage.folders import Location
+from townledger.storage.releases import Dataset
+from townledger.storage.scratch import Scratch, materialize_each, work_space
 
-# An error message names at most this many distinct offenders and counts the others.
-_VALUES_IN_MESSAGE = 50
+# An error message quotes this many offenders, beside the path of the table that has them all.
+_EXAMPLES_IN_MESSAGE = 50
 
 
 @dataclass(frozen=True)
@@ -97,13 +99,24 @@ def require_passing(rows: DataFrame, model: str, checks: Sequence[Check]) -> Non
         raise QualityError(f"{model} failed {', '.join(details)}")
 
 
-def refuse_any(offenders: DataFrame, problem: str) -> None:
-    """Raise ``RejectedRowsError``, listing the distinct rows of ``offenders``, if it has any."""
-    distinct = offenders.distinct()
-    listed = distinct.orderBy(*offenders.columns).take(_VALUES_IN_MESSAGE)
-    if listed:
-        values = "; ".join(" ".join(map(repr, row)) for row in listed)
-        raise RejectedRowsError(f"{problem} ({distinct.count()} distinct): {values}")
+def refuse_any(offenders: DataFrame, problem: str, warehouse: str | None = None) -> None:
+    """If there are ``offenders``, store all distinct ones and raise ``RejectedRowsError``.
+
+    They go to the dataset ``refused`` of the ``warehouse`` folder, or else of the work space.
+    """
+    spark = offenders.sparkSession
+    with Scratch() as scratch:
+        distinct = scratch.materialize(offenders.distinct())
+        if not (count := distinct.count()):
+            return
+        folder = Location(spark, str(warehouse)) if warehouse else work_space(spark)
+        with Dataset(folder / "refused").draft() as release:
+            stored = release.write("refused", distinct)
+            release.mark(note={"problem": problem})
+    path = (release.folder / "refused").path
+    examples = stored.orderBy(*stored.columns).take(_EXAMPLES_IN_MESSAGE)
+    values = "; ".join(" ".join(map(repr, row)) for row in examples)
+    raise RejectedRowsError(f"{problem} ({count} distinct): {values}. All are in {path}", path)
 
 
 def _suspect(check: Check) -> Column:

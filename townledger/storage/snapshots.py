@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from townledger.errors import UnknownTableError
+from townledger.errors import RejectedRowsError, UnknownTableError
 from townledger.functions.dates import timestamp_literal
 from townledger.session import concurrently
 from townledger.storage.folders import Location
@@ -60,13 +60,16 @@ class SnapshotStore:
     ) -> Delivery:
         """``refresh`` the set, or serve all of its last snapshots if a member fails or is empty.
 
-        Without an earlier snapshot, the source's own failure is raised.
+        Without an earlier snapshot, the source's own failure is raised. So is a strict run's
+        refusal, which is no outage.
         """
         unlisted = [name for name in tables if name not in self.fallback_tables]
         if unlisted:
             raise UnknownTableError(f"not listed for snapshot fallback: {', '.join(unlisted)}")
         try:
             return self.refresh(tables, fetch, fetched_at)
+        except RejectedRowsError:
+            raise
         except Exception as failure:
             last_good = self._dataset(tables).latest()
             if last_good is None:

@@ -16,7 +16,6 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 BUCKET_BYTES = 1024**3
 _GROWTH_BEFORE_DIVIDING = 4
-_BATCHES_REMEMBERED = 1000
 
 
 @dataclass(frozen=True)
@@ -27,7 +26,7 @@ class _Version:
         buckets: The number of buckets that keys are hashed into.
         homes: The release that holds each bucket with rows.
         sizes: The bytes of each such bucket.
-        batches: The names of the last batches merged, newest first.
+        batches: The names of all batches merged, newest first.
         divided_at: The table's bytes when it was last written as a whole.
     """
 
@@ -65,7 +64,7 @@ class UpsertTable:
         """Replace the buckets that ``rows`` touch by ``combine(their stored rows, rows)``.
 
         ``rows`` may be read twice, so leave costly work to ``combine``. A batch that was merged
-        lately is skipped, which lets a restart resume. It is recognised by its name, or else by a
+        before is skipped, which lets a restart resume. It is recognised by its name, or else by a
         digest of its rows, so a batch that has since grown is merged again.
         """
         version = self._version()
@@ -80,7 +79,7 @@ class UpsertTable:
             kept = replace(version, homes=homes, sizes={key: version.sizes[key] for key in homes})
         else:
             kept = _Version(buckets=max(1, math.ceil(size / self.bucket_bytes)))
-        kept = replace(kept, batches=[name, *version.batches][:_BATCHES_REMEMBERED])
+        kept = replace(kept, batches=[name, *version.batches])
         folder = self._publish(combine(self._read(version, touched), rows), kept)
         # Queries may still be reading the version before this one.
         self._clear_own_releases(needed=set(version.homes.values()))

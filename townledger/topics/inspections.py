@@ -81,7 +81,7 @@ def check_dates(deliveries: DataFrame, settings: Settings) -> None:
     """Fail a strict run on the dates that a lenient one quarantines."""
     if settings.strict:
         offenders = misdated(deliveries).select("inspection_date")
-        refuse_any(offenders, "inspection dates are unreadable")
+        refuse_any(offenders, "inspection dates are unreadable", settings.output_dir)
 
 
 def recency() -> list[Column]:

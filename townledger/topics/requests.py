@@ -99,8 +99,13 @@ def check_layers(unified: DataFrame, settings: Settings) -> None:
         level = logging.WARNING if count else logging.INFO
         log.log(level, "%s layer: %d undated rows", request_type, count)
     if settings.strict:
-        offenders = rejected(unified).select("request_type", "reason", "raw_status")
-        refuse_any(offenders, "service requests were rejected")
+        refuse_rejected(unified, settings)
+
+
+def refuse_rejected(unified: DataFrame, settings: Settings) -> None:
+    """Fail if any row lacks an id or a known status."""
+    offenders = rejected(unified).select("request_type", "reason", "raw_status")
+    refuse_any(offenders, "service requests were rejected", settings.output_dir)
 
 
 def summary(requests: DataFrame) -> DataFrame:
@@ -153,7 +158,7 @@ def by_resolution(requests: DataFrame, settings: Settings) -> DataFrame:
     """Graffiti tickets per class of outcome; a strict run fails on text that has no class."""
     if settings.strict:
         offenders = unmapped_outcomes(requests, settings).select("resolution_detail")
-        refuse_any(offenders, "graffiti outcomes have no class")
+        refuse_any(offenders, "graffiti outcomes have no class", settings.output_dir)
     return (
         _classified_graffiti(requests, settings)
         .where(F.col("resolution").isNotNull())
