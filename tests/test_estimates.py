@@ -75,8 +75,27 @@ def test_the_model_beats_the_baseline_on_later_permits(spark, landing, settings,
 def test_later_valuations_never_reach_the_model(spark, small_landing):
     feed = Run(spark, small_landing, DEFAULTS).feed("building_permits")
     altered = F.when(F.col("issuedate") >= LATE, "1").otherwise(F.col("valuation"))
-    fitted = ValuationModel.fit(examples(feed))
-    assert ValuationModel.fit(examples(feed.withColumn("valuation", altered))) == fitted
+    fitted, refitted = (
+        ValuationModel.fit(examples(rows)).predict(examples(feed))
+        for rows in (feed, feed.withColumn("valuation", altered))
+    )
+    assert_rows(refitted, fitted.collect())
+
+
+def test_each_of_many_work_classes_has_its_own_effect(spark, tmp_path, settings, warehouse):
+    rows = [
+        {
+            "objectid": number,
+            "newclass": f"class {number % 200}",
+            "sqft": str(500 + number % 7 * 300),
+            "valuation": str((500 + number % 7 * 300) * 1.02 ** (number % 200) * (9 + number % 3)),
+            "issuedate": EARLY if number < 3000 else LATE,
+        }
+        for number in range(4000)
+    ]
+    permit_valuation_model(spark, land(tmp_path, "building_permits", rows), settings)
+    report = Dataset(warehouse / "permit_valuation_error").read().first()
+    assert report.model_error < 0.2 * report.baseline_error
 
 
 def test_absurd_inputs_count_as_unknown(spark, tmp_path):

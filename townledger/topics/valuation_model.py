@@ -7,17 +7,17 @@ scored on later ones, as it would be in use.
 
 import logging
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from itertools import combinations_with_replacement
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.functions.dates import epoch_millis, readable_millis
 from townledger.functions.numbers import number
-from townledger.functions.text import lookup
 from townledger.operators.frames import with_computed_once
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
@@ -27,10 +27,13 @@ log = logging.getLogger(__name__)
 
 TEST_PERIOD_START = datetime(2020, 1, 1)
 
-# The commonest labels get an effect of their own, and the others share the intercept. This bounds
-# the model, and with it what each task sends, however many spellings the feed has.
-_LABELS_WITH_EFFECT = 48
-_RIDGE_PENALTY = 1e-3
+_RIDGE_PENALTY = 1e-4
+# Slopes are learned among permits of one kind. Differences between kinds count this little, so they
+# decide only what the permits of no single kind can.
+_WEIGHT_BETWEEN_KINDS = 0.01
+# Each label is taken to have had this many further permits on which it had no effect.
+_SHRINKAGE = 1.0
+_PASSES = 2
 _MILLIS_PER_DECADE = 3652.5 * 86_400_000
 # Values outside these ranges are typing slips and count as unknown. In a least-squares fit, one
 # permit of the year 1 would otherwise outweigh thousands of real ones.
@@ -39,42 +42,49 @@ _PLAUSIBLE_UNITS = (1, 10_000)
 _PLAUSIBLE_DECADES = (-4.5, 4.5)
 # Keeps predictions positive and finite for absurd inputs.
 _LARGEST_LOG = 700.0
-_MEASURES = ("log_sqft", "no_sqft", "log_units", "no_units", "decades")
+_MEASURES = ("log_sqft", "no_sqft", "log_units", "no_units", "decades", "no_date")
 _KINDS = ("work", "structure")
 
 
 @dataclass(frozen=True)
 class ValuationModel:
-    """ln(value) = intercept + weights . (measures, then a flag for each of ``labels``)."""
+    """ln(value) = intercept + weights . measures + the effect of each kind's label.
+
+    ``effects`` has a table per kind, with a row for every label seen in training.
+    """
 
-    labels: tuple[str, ...] = ()
     weights: tuple[float, ...] = (0.0,) * len(_MEASURES)
     intercept: float = 0.0
     mean_log_value: float = 0.0
+    effects: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "ValuationModel":
         """Learn from the ``train`` rows alone. Without any, the model predicts 1."""
-        train = examples.where(F.col("split") == "train").withColumn("label", F.ln("valuation"))
-        mean, varies = train.agg(F.avg("label"), F.min("label") < F.max("label")).first()
-        if not varies:
-            return cls(intercept=mean or 0.0, mean_log_value=mean or 0.0)
-        kinds = train.select(F.explode(F.array(*_KINDS)).alias("kind"))
-        counts = kinds.groupBy("kind").count()
-        commonest = counts.orderBy(F.desc("count"), "kind").take(_LABELS_WITH_EFFECT)
-        labels = tuple(row.kind for row in commonest)
-        vectors = train.select(array_to_vector(F.array(*_terms(labels))).alias("features"), "label")
-        line = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY).fit(vectors)
-        return cls(labels, tuple(map(float, line.coefficients)), line.intercept, mean)
+        train = examples.where(F.col("split") == "train").withColumn("log_value", F.ln("valuation"))
+        terms = (*_MEASURES, "log_value")
+        within = ", ".join(f"covar_pop({one}, {other})" for one, other in _term_pairs())
+        groups = materialize(
+            train.groupBy(*_KINDS).agg(
+                F.count("*").alias("n"),
+                *(F.avg(term).alias(term) for term in terms),
+                F.expr(f"array({within})").alias("within"),
+            )
+        )
+        model = cls(*_fitted_line(groups))
+        effects = {}
+        for kind in _KINDS * _PASSES:
+            effects.pop(kind, None)
+            misses = replace(model, effects=effects)._with_estimate(groups)
+            shrunken = F.expr(f"sum(n * (log_value - estimate)) / (sum(n) + {_SHRINKAGE}D)")
+            effects[kind] = materialize(misses.groupBy(kind).agg(shrunken.alias(f"{kind}_effect")))
+        return replace(model, effects=effects)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Every example with its ``predicted_valuation``."""
-        weights = dict(zip((*_MEASURES, *self.labels), self.weights, strict=True))
-        effects = [F.col(measure) * weights[measure] for measure in _MEASURES]
-        effects += [F.coalesce(lookup(F.col(kind), weights), F.lit(0.0)) for kind in _KINDS]
-        log_value = sum(effects, F.lit(self.intercept))
+        log_value = F.col("estimate")
         bounded = F.greatest(F.least(log_value, F.lit(_LARGEST_LOG)), F.lit(-_LARGEST_LOG))
-        return examples.select(
+        return self._with_estimate(examples).select(
             "objectid", "split", "valuation", F.exp(bounded).alias("predicted_valuation")
         )
 
@@ -91,6 +101,13 @@ class ValuationModel:
             F.lit(math.exp(self.mean_log_value)).alias("baseline_valuation"),
         )
 
+    def _with_estimate(self, rows: DataFrame) -> DataFrame:
+        parts = [F.col(name) * weight for name, weight in zip(_MEASURES, self.weights, strict=True)]
+        for kind, effects in self.effects.items():
+            rows = rows.join(effects, kind, "left")
+            parts.append(F.coalesce(f"{kind}_effect", F.lit(0.0)))
+        return rows.withColumn("estimate", sum(parts, F.lit(self.intercept)))
+
 
 def examples(permits: DataFrame, test_period_start: datetime = TEST_PERIOD_START) -> DataFrame:
     """Landed permits as model inputs, none of them null, with their ``split``."""
@@ -117,13 +134,28 @@ def examples(permits: DataFrame, test_period_start: datetime = TEST_PERIOD_START
         F.when(has_units, F.ln(units)).otherwise(0.0).alias("log_units"),
         F.when(has_units, 0.0).otherwise(1.0).alias("no_units"),
         F.when(decades.between(*_PLAUSIBLE_DECADES), decades).otherwise(0.0).alias("decades"),
+        F.when(decades.between(*_PLAUSIBLE_DECADES), 0.0).otherwise(1.0).alias("no_date"),
     )
 
 
-def _terms(labels: tuple[str, ...]) -> list[Column]:
-    """The measures, and a flag for each label, which starts with the name of its column."""
-    flags = [(F.col(label.partition("=")[0]) == label).cast("double") for label in labels]
-    return [*map(F.col, _MEASURES), *flags]
+def _term_pairs() -> list[tuple[str, str]]:
+    return list(combinations_with_replacement((*_MEASURES, "log_value"), 2))
+
+
+def _fitted_line(groups: DataFrame) -> tuple[tuple[float, ...], float, float]:
+    """The weights of the measures, the intercept and the mean log value, from each group's moments."""
+    products = [f"{one} * {other}" for one, other in _term_pairs()]
+    moments = [*_MEASURES, "log_value", *products, *(f"within[{at}]" for at in range(len(products)))]
+    pooled = groups.selectExpr(*(f"coalesce(sum(n * {one}) / sum(n), 0D)" for one in moments)).first()
+    size = len(_MEASURES) + 1
+    means, between, within = np.split(np.array(pooled), [size, size + len(products)])
+    rows, columns = np.triu_indices(size)
+    covariance = np.zeros((size, size))
+    blended = within + _WEIGHT_BETWEEN_KINDS * (between - means[rows] * means[columns])
+    covariance[rows, columns] = covariance[columns, rows] = blended
+    ridge = _RIDGE_PENALTY * np.eye(size - 1)
+    weights = np.linalg.solve(covariance[:-1, :-1] + ridge, covariance[:-1, -1])
+    return tuple(weights.tolist()), float(means[-1] - weights @ means[:-1]), float(means[-1])
 
 
 def permit_valuation_model(
