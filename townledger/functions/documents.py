@@ -1,37 +1,71 @@
 """Parsing JSON documents that may be cut off, padded with junk or of the wrong shape."""
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Names the envelope and its end. It is drawn at random, so that no document can forge either.
+_SEAL = f"seal_{uuid4().hex[:16]}"
 
 
 def parse_document(text: Column, schema: str) -> Column:
-    """``text`` as the struct type ``schema``, or null unless it is one complete JSON object.
+    """``text`` with the fields of the struct type ``schema``; null unless one complete JSON object.
 
-    ``from_json`` alone ignores whatever follows the first value, so the text is parsed inside an
-    envelope whose end is reached only if the text is well formed. It also gives up a whole list
-    for one value of the wrong shape. Only such documents are parsed a second time, as a variant,
-    which turns just the misfitting values into nulls.
+    ``from_json`` alone ignores whatever follows the first value, so the text is parsed as the first
+    item of a list, whose second is reached only if the text is well formed. It also gives up a whole
+    list for one value of the wrong shape. Only such documents are parsed a second time, level by
+    level, which turns just the misfitting values into nulls and reads all others as before.
     """
-    envelope_type = f"struct<body:array<{schema}>,complete:boolean,misfit:string>"
-    enveloped = F.concat(F.lit('{"body":['), text, F.lit('],"complete":true}'))
+    body = StructField(_SEAL, ArrayType(StructType.fromDDL(schema).add(_SEAL, "boolean")))
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    options = _STANDARD_JSON | {"columnNameOfCorruptRecord": "misfit"}
+    parsed = F.from_json(enveloped, StructType().add("misfit", "string").add(body), options)
 
-    def salvaged(envelope: Column) -> Column:
-        lenient = F.try_variant_get(F.try_parse_json(envelope["misfit"]), "$", envelope_type)
-        return F.when(envelope["misfit"].isNull(), envelope).otherwise(lenient)
+    def items(envelope: Column) -> Column:
+        salvaged = _piecewise(envelope["misfit"], StructType([body]))
+        return F.when(envelope["misfit"].isNull(), envelope[_SEAL]).otherwise(salvaged[_SEAL])
 
-    def body(envelope: Column) -> Column:
-        whole = envelope["complete"] & (F.array_size(envelope["body"]) == 1)
-        return F.when(whole, F.get(envelope["body"], 0))
+    def document(both: Column) -> Column:
+        return F.when((F.array_size(both) == 2) & F.get(both, 1)[_SEAL], F.get(both, 0))
 
-    return _pipe(F.from_json(enveloped, envelope_type, _STANDARD_JSON), salvaged, body)
+    return _pipe(parsed, items, document)
+
+
+def _piecewise(text: Column, data_type: DataType) -> Column:
+    """JSON text as a list, map, number or struct, with the items of each list parsed one by one."""
+    if isinstance(data_type, ArrayType):
+        return _completed(F.from_json(text, "array<string>", _STANDARD_JSON), data_type)
+    if isinstance(data_type, MapType):
+        return F.from_json(text, data_type, _STANDARD_JSON)
+    if not isinstance(data_type, StructType):
+        return text.try_cast(data_type)
+    outline = StructType([StructField(one.name, _outline(one.dataType)) for one in data_type])
+    record = F.from_json(text, outline, _STANDARD_JSON)
+
+    def complete(parts: Column) -> Column:
+        return F.struct(*(_completed(parts[f.name], f.dataType).alias(f.name) for f in data_type))
+
+    return F.when(text.startswith("{"), record if outline == data_type else _pipe(record, complete))
+
+
+def _outline(data_type: DataType) -> DataType:
+    """The type with text in place of whatever one misfitting item of a list would spoil."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(StringType())
+    fields = data_type if isinstance(data_type, StructType) else []
+    return StringType() if any(_outline(f.dataType) != f.dataType for f in fields) else data_type
+
+
+def _completed(outlined: Column, data_type: DataType) -> Column:
+    if _outline(data_type) == data_type:
+        return outlined
+    if isinstance(data_type, ArrayType):
+        return F.transform(outlined, lambda item: _piecewise(item, data_type.elementType))
+    return _piecewise(outlined, data_type)
 
 
 def _pipe(value: Column, *steps: Callable[[Column], Column]) -> Column:

@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from townledger.functions.documents import parse_document
 from townledger.functions.numbers import number
+from townledger.operators.frames import with_computed_once
+from townledger.storage.scratch import materialize
 
 # Publishers write numbers now as JSON numbers and now as text, so scalars are read as text.
 POINT = "struct<x:string,y:string>"
 POINT_OR_POLYGON = "struct<x:string,y:string,rings:array<array<array<double>>>>"
 NO_GEOMETRY = "struct<>"
 
+FIELDS = "array<struct<name:string,type:string>>"
+DATE_TYPE = "esriFieldTypeDate"
+
 
 def feature_list(feature_type: str = "struct<>") -> Column:
     """The features in ``payload``, null for a page that is not valid.
@@ -28,8 +33,37 @@ def feature_list(feature_type: str = "struct<>") -> Column:
     return page["features"]
 
 
+class ReportingPages:
+    """Pages for a load that also reports the invalid ones. One stored parse serves both.
+
+    Attributes:
+        invalid: For each layer that was parsed, what ``invalid_pages`` would give.
+    """
+
+    def __init__(self, pages: DataFrame):
+        self._pages = pages
+        self.invalid: dict[str, DataFrame] = {}
+
+    def parse(self, layer: str, features: Column) -> DataFrame:
+        """The layer's pages with their parsed ``features``."""
+        problem = F.when(F.col("features").isNull(), page_problem()).alias("problem")
+        parsed = with_computed_once(self._pages.where(F.col("layer") == layer), features=features)
+        stored = materialize(parsed.select("page_id", "layer", problem, "features"))
+        self.invalid[layer] = stored.drop("features").dropna(subset="problem")
+        return stored
+
+
+Pages = DataFrame | ReportingPages
+
+
+def declared_dates(fields: Column) -> Column:
+    """The distinct names that a page's own list of ``FIELDS`` declares to be dates."""
+    dates = F.filter(fields, lambda field: (field["type"] == DATE_TYPE) & field["name"].isNotNull())
+    return F.array_distinct(dates["name"])
+
+
 def layer_features(
-    pages: DataFrame, layer: str, attributes: Sequence[str], geometry: str = POINT
+    pages: Pages, layer: str, attributes: Sequence[str], geometry: str = POINT
 ) -> DataFrame:
     """One row per feature of a layer.
 
@@ -38,15 +72,15 @@ def layer_features(
     """
     fields = ",".join(f"`{name}`:string" for name in attributes)
     features = feature_list(f"struct<attributes:struct<{fields}>,geometry:{geometry}>")
-    return (
-        pages.where(F.col("layer") == layer)
-        .select("page_id", F.posexplode(features).alias("position", "feature"))
-        .select(
-            "page_id",
-            (F.col("position") + 1).alias("feature_no"),
-            "feature.attributes.*",
-            "feature.geometry",
-        )
+    if isinstance(pages, ReportingPages):
+        own, features = pages.parse(layer, features), F.col("features")
+    else:
+        own = pages.where(F.col("layer") == layer)
+    return own.select("page_id", F.posexplode(features).alias("position", "feature")).select(
+        "page_id",
+        (F.col("position") + 1).alias("feature_no"),
+        "feature.attributes.*",
+        "feature.geometry",
     )
 
 

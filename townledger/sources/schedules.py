@@ -31,7 +31,7 @@ SCHEDULE_FILES = {
 def judge_fetches(files: DataFrame) -> DataFrame:
     """One row per fetch: the ``file_ids`` of its four files and its ``problem``, null if usable.
 
-    Only headers are looked at. Of files with the same name, the one that landed last stands.
+    Only the headers of needed files are looked at. Of files with one name, the last landed stands.
     """
     verdict = F.struct("file_id", "problem")
     standing = {
@@ -43,9 +43,11 @@ def judge_fetches(files: DataFrame) -> DataFrame:
         for name, file in standing.items()
     ]
     listed = F.concat_ws("; ", *problems)
+    needed = F.col("file_name").isin(*standing)
     return (
-        csv_outlines(files)
+        csv_outlines(files.where(needed))
         .withColumn("problem", _file_problem())
+        .unionByName(files.where(~needed).drop("content"), allowMissingColumns=True)
         .groupBy("feed", "fetched_at")
         .agg(
             F.array(*(file["file_id"] for file in standing.values())).alias("file_ids"),

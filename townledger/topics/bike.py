@@ -7,7 +7,7 @@ from townledger.functions.numbers import number, rounded_sum, whole_number
 from townledger.functions.text import or_label
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
-from townledger.sources.pages import NO_GEOMETRY, invalid_pages, layer_features
+from townledger.sources.pages import NO_GEOMETRY, Pages, ReportingPages, layer_features
 from townledger.storage.scratch import materialize
 
 LAYER = "bike_network"
@@ -17,7 +17,7 @@ RECENT_YEARS = 10
 _ATTRIBUTES = ["SegmentName", "Status", "Facility", "YearBuilt", "YearRetired", "LengthMiles"]
 
 
-def segments(pages: DataFrame) -> DataFrame:
+def segments(pages: Pages) -> DataFrame:
     """Every segment, retired ones included."""
     return layer_features(pages, LAYER, _ATTRIBUTES, NO_GEOMETRY).select(
         "page_id",
@@ -72,9 +72,9 @@ def _in_service(segments: DataFrame) -> DataFrame:
 def bike_by_year(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the network's growth up to the build's year; report pages that are not valid."""
     run = Run(spark, landing, settings)
-    pages = run.feed("layer_pages")
+    pages = ReportingPages(run.feed("layer_pages"))
     growth = by_year(segments(pages), settings)
-    return run.mart("bike_by_year", growth, invalid_pages=invalid_pages(pages, LAYER))
+    return run.mart("bike_by_year", growth, invalid_pages=pages.invalid[LAYER])
 
 
 def bike_by_facility(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,7 +9,7 @@ from townledger.operators.frames import one_breakdown, with_breakdowns
 from townledger.operators.ranking import top
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
-from townledger.sources.pages import invalid_pages, layer_features, point_columns
+from townledger.sources.pages import Pages, ReportingPages, layer_features, point_columns
 
 # Years up to this one stand for "not recorded".
 PLACEHOLDER_YEAR = 1900
@@ -28,7 +28,7 @@ _ATTRIBUTES = [
 ]
 
 
-def register(pages: DataFrame) -> DataFrame:
+def register(pages: Pages) -> DataFrame:
     """Every tree that was ever designated. ``native`` is null where the origin is not known."""
     return layer_features(pages, "heritage_trees", _ATTRIBUTES).select(
         "page_id",
@@ -106,8 +106,9 @@ def heritage_trees_load(
 ) -> DataFrame:
     """Load the designated trees and their map, and report the pages that are not valid."""
     run = Run(spark, landing, settings)
-    invalid = invalid_pages(run.feed("layer_pages"), "heritage_trees")
-    stored = run.load("heritage_trees", _landed(run), invalid_pages=invalid)
+    pages = ReportingPages(run.feed("layer_pages"))
+    trees = designated(register(pages))
+    stored = run.load("heritage_trees", trees, invalid_pages=pages.invalid["heritage_trees"])
     run.mart("heritage_map", map_points(stored))
     return stored
 

@@ -9,7 +9,7 @@ from townledger.operators.frames import one_breakdown, with_breakdowns
 from townledger.operators.ranking import top
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
-from townledger.sources.pages import invalid_pages, layer_features, point_columns
+from townledger.sources.pages import Pages, ReportingPages, layer_features, point_columns
 from townledger.topics.boundaries import neighborhood_index
 
 EARLIEST_YEAR = 1800
@@ -19,7 +19,7 @@ TOP_STYLES = 12
 _ATTRIBUTES = ["RESOURCE_ID", "ORIG_NAME", "STYLE", "RANK", "RESOURCE_TYPE", "YEAR_BUILT"]
 
 
-def inventory(pages: DataFrame, settings: Settings) -> DataFrame:
+def inventory(pages: Pages, settings: Settings) -> DataFrame:
     """Every resource. Its year is the first four digits of text like "ca. 1910", if plausible."""
     year = F.regexp_extract("YEAR_BUILT", "[0-9]{4}", 0).try_cast("int")
     plausible = year.between(EARLIEST_YEAR, settings.built_at_local.year)
@@ -88,8 +88,9 @@ def _landed(run: Run) -> DataFrame:
 def historic_load(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the resources with their neighborhoods, and report the pages that are not valid."""
     run = Run(spark, landing, settings)
-    invalid = invalid_pages(run.feed("layer_pages"), "historic")
-    return run.load("historic", neighborhood_index(run).tag(_landed(run)), invalid_pages=invalid)
+    pages = ReportingPages(run.feed("layer_pages"))
+    tagged = neighborhood_index(run).tag(inventory(pages, settings))
+    return run.load("historic", tagged, invalid_pages=pages.invalid["historic"])
 
 
 def historic_breakdowns(

@@ -8,7 +8,7 @@ from townledger.functions.text import trimmed_or_label
 from townledger.operators.frames import one_breakdown, with_breakdowns
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
-from townledger.sources.pages import invalid_pages, layer_features, point_columns
+from townledger.sources.pages import Pages, ReportingPages, layer_features, point_columns
 
 # Years up to this one stand for "not recorded".
 PLACEHOLDER_YEAR = 1900
@@ -23,7 +23,7 @@ _ATTRIBUTES = [
 ]
 
 
-def projects(pages: DataFrame) -> DataFrame:
+def projects(pages: Pages) -> DataFrame:
     """Every project, typed."""
     return layer_features(pages, "housing", _ATTRIBUTES).select(
         "page_id",
@@ -81,8 +81,9 @@ def summary(breakdowns: DataFrame) -> DataFrame:
 def housing_load(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the projects and their map, and report the pages that are not valid."""
     run = Run(spark, landing, settings)
-    pages = run.feed("layer_pages")
-    stored = run.load("housing", projects(pages), invalid_pages=invalid_pages(pages, "housing"))
+    pages = ReportingPages(run.feed("layer_pages"))
+    rows = projects(pages)
+    stored = run.load("housing", rows, invalid_pages=pages.invalid["housing"])
     run.mart("housing_map", map_points(stored))
     return stored
 

@@ -12,11 +12,9 @@ from townledger.operators.frames import constant_rows, stack, with_computed_once
 from townledger.operators.quality import refuse_any
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
-from townledger.sources.pages import feature_list
+from townledger.sources.pages import FIELDS, declared_dates, feature_list
 from townledger.storage.scratch import materialize
 
-DATE_TYPE = "esriFieldTypeDate"
-
 # The map layers that the warehouse documents, in the order in which it lists them.
 DOCUMENTED_LAYERS = (
     "parks",
@@ -31,17 +29,14 @@ DOCUMENTED_LAYERS = (
 )
 
 # A variant remembers whether its value was a JSON number or a JSON string.
-_SELF_DESCRIBED_PAGE = """struct<
-    fields:array<struct<name:string,type:string>>,
+_SELF_DESCRIBED_PAGE = f"""struct<
+    fields:{FIELDS},
     features:array<struct<attributes:map<string,variant>>>>"""
 
 
 def date_fields(pages: DataFrame, time_zone: str) -> DataFrame:
     """One row per feature and field that its own page declares a date, with the local time."""
-    declared = F.filter(
-        "page.fields", lambda field: (field["type"] == DATE_TYPE) & field["name"].isNotNull()
-    )
-    names = F.array_distinct(declared["name"])
+    names = declared_dates(F.col("page.fields"))
     value = F.try_element_at("feature.attributes", "field_name")
     return (
         with_computed_once(pages, page=parse_document(F.col("payload"), _SELF_DESCRIBED_PAGE))
@@ -53,7 +48,7 @@ def date_fields(pages: DataFrame, time_zone: str) -> DataFrame:
             (F.col("position") + 1).alias("feature_no"),
             "field_name",
             "layer",
-            _local_time(value, time_zone).cast("string").alias("local_time"),
+            local_time(value, time_zone).cast("string").alias("local_time"),
         )
     )
 
@@ -110,7 +105,7 @@ def catalog_check(
     )
 
 
-def _local_time(value: Column, time_zone: str) -> Column:
+def local_time(value: Column, time_zone: str) -> Column:
     """A JSON number is epoch milliseconds, whereas a JSON string is already local time."""
     # As JSON, a string keeps its quotes and so never reads as a number.
     millis = F.floor(number(F.to_json(value)))
@@ -140,5 +135,5 @@ def source_catalog_check(
     if settings.strict:
         sources = materialize(sources)
         undocumented = sources.where(F.col("status") == "undocumented").select("source")
-        refuse_any(undocumented, "sources are not documented")
+        refuse_any(undocumented, "sources are not documented", settings.output_dir)
     return sources

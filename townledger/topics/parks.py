@@ -15,7 +15,7 @@ from townledger.functions.text import first_match
 from townledger.operators.ranking import at_peak
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
-from townledger.sources.pages import POINT_OR_POLYGON, invalid_pages, layer_features
+from townledger.sources.pages import POINT_OR_POLYGON, Pages, ReportingPages, layer_features
 
 # The acreage below which each size class applies. The labels sort from small to large.
 SIZE_CLASSES = (
@@ -26,7 +26,7 @@ SIZE_CLASSES = (
 LARGEST_CLASS = "4 · Large (50+ ac)"
 
 
-def inventory(pages: DataFrame) -> DataFrame:
+def inventory(pages: Pages) -> DataFrame:
     """Every feature of the parks layer, placed at its point or amid its first ring."""
     features = layer_features(pages, "parks", ["PROPERTYID", "NAME", "ACRES"], POINT_OR_POLYGON)
     return features.withColumn("ring", without_closing_vertex(F.get("geometry.rings", 0))).select(
@@ -92,8 +92,9 @@ def _landed(run: Run) -> DataFrame:
 def parks_load(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the parks as map dots, and report the pages that are not valid."""
     run = Run(spark, landing, settings)
-    invalid = invalid_pages(run.feed("layer_pages"), "parks")
-    return run.load("parks", _landed(run), invalid_pages=invalid)
+    pages = ReportingPages(run.feed("layer_pages"))
+    dots = map_dots(inventory(pages), settings)
+    return run.load("parks", dots, invalid_pages=pages.invalid["parks"])
 
 
 def parks_by_size(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:

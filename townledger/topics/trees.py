@@ -8,7 +8,13 @@ from townledger.functions.text import or_label
 from townledger.operators.ranking import top
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
-from townledger.sources.pages import NO_GEOMETRY, invalid_pages, layer_features, point_columns
+from townledger.sources.pages import (
+    NO_GEOMETRY,
+    Pages,
+    ReportingPages,
+    layer_features,
+    point_columns,
+)
 from townledger.storage.scratch import materialize
 from townledger.topics.boundaries import neighborhood_index
 
@@ -33,7 +39,7 @@ _MEASURES = {
 _ATTRIBUTES = _LABELS | _MEASURES
 
 
-def inventory(pages: DataFrame) -> DataFrame:
+def inventory(pages: Pages) -> DataFrame:
     """Every tree, typed. ``dbh_in`` is the trunk's diameter at breast height in inches."""
     features = layer_features(pages, "trees", list(_ATTRIBUTES.values()))
     return features.select("page_id", "feature_no", *map(_typed, _ATTRIBUTES), *point_columns())
@@ -125,9 +131,9 @@ def _landed_species(run: Run) -> DataFrame:
 def trees_load(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the trees with their neighborhoods, and report the pages that are not valid."""
     run = Run(spark, landing, settings)
-    pages = run.feed("layer_pages")
+    pages = ReportingPages(run.feed("layer_pages"))
     tagged = neighborhood_index(run).tag(inventory(pages))
-    return run.load("trees", tagged, invalid_pages=invalid_pages(pages, "trees"))
+    return run.load("trees", tagged, invalid_pages=pages.invalid["trees"])
 
 
 def trees_by_species(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
