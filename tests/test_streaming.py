@@ -2,6 +2,7 @@
 
 import json
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, assert_rows, column, land, stopped_at_publication
-from townledger.errors import WarehouseError
+from townledger.errors import RejectedRowsError, WarehouseError
 from townledger.storage.releases import Dataset
 from townledger.storage.retention import unused_releases
 from townledger.streaming import monitors, page_ingest, request_counts, results_sql, roster
@@ -55,6 +56,25 @@ def test_a_one_file_feed_is_read_in_several_batches_and_only_once(spark, small_l
     assert len(list(commits)) == settings.stream_batches
 
 
+def test_a_folder_of_one_file_is_split_too_and_may_still_grow(spark, tmp_path, settings):
+    pages = [{"page_id": page_id, "layer": "benches", "payload": "{}"} for page_id in range(50)]
+    landing = land(tmp_path, "layer_pages", pages[:40], "first")
+    page_ingest.stream_layer_ingest(spark, landing, settings)
+    assert len(list(Path(settings.output_dir).rglob("commits/[0-9]"))) == settings.stream_batches
+    land(tmp_path, "layer_pages", pages[40:], "second")
+    assert column(page_ingest.stream_layer_ingest(spark, landing, settings), "pages") == [50]
+
+
+def test_a_strict_request_stream_counts_nothing_while_a_row_is_rejected(spark, tmp_path, settings):
+    ticket = {"objectid": 1, "id": 7, "status": "on hold", "created_at": 1_780_000_000_000}
+    land(tmp_path, "pothole_reports", [])
+    landing = land(tmp_path, "graffiti_reports", [ticket])
+    for _ in range(2):
+        with pytest.raises(RejectedRowsError, match="on hold"):
+            request_counts.stream_requests_daily(spark, landing, replace(settings, strict=True))
+    assert not (Path(settings.output_dir) / "streams/requests_daily/summary").exists()
+
+
 def test_a_replaced_one_file_feed_is_refused_and_not_passed_over(spark, tmp_path, settings):
     pages = [{"page_id": page_id, "layer": "benches", "payload": "{}"} for page_id in range(50)]
     page_ingest.stream_layer_ingest(spark, land(tmp_path, "layer_pages", pages[:1]), settings)
@@ -116,9 +136,16 @@ def test_the_roster_follows_inspections_that_change_hands_often(spark, tmp_path,
         assert_matches_sql(current, results_sql.ROSTER, landing)
 
 
-def test_a_batch_stores_only_the_inspections_that_it_changes(spark, tmp_path, settings, warehouse):
+def test_a_batch_stores_only_what_it_changes_and_reads_no_history(
+    spark, tmp_path, settings, warehouse, monkeypatch
+):
+    monkeypatch.delattr(BatchLog, "read")
     for part, ids in enumerate([range(50), range(51)]):
-        results = [{"row_seq": 100 * part + key, "inspection_id": str(key)} for key in ids]
+        results = [
+            {"row_seq": 100 * part + key, "program_name": "Food"}
+            | dict.fromkeys(["inspection_id", "permit_id"], str(key))
+            for key in ids
+        ]
         landing = land(tmp_path, "inspection_results", results, f"part-{part}")
         roster.stream_inspections_latest(spark, landing, settings)
     last_batch = Dataset(warehouse / "streams/inspections_latest/history").read()

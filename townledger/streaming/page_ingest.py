@@ -8,6 +8,7 @@ from townledger.operators.frames import with_computed_once
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
 from townledger.sources.pages import POINT_OR_POLYGON, feature_list, page_problem
+from townledger.storage.releases import Dataset
 from townledger.streaming.runner import StreamJob
 
 FEATURE, EMPTY_PAGE, QUARANTINED = "feature", "empty_page", "quarantined"
@@ -49,16 +50,31 @@ def ingest_summary(entries: DataFrame) -> DataFrame:
     )
 
 
-def stream_layer_ingest(
-    spark: SparkSession, landing: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Append each landed feature exactly once, set bad pages aside, and summarise what is stored.
+def stored_pages(entries: DataFrame) -> DataFrame:
+    """One row per page: the ``stream_run`` that stored it and its ``features``, null if not valid."""
+    features = F.when(F.col("kind") != QUARANTINED, F.count("feature_no")).alias("features")
+    return entries.groupBy("page_id", "layer", "stream_run", "kind").agg(features).drop("kind")
+
+
+def ingest(run: Run) -> DataFrame:
+    """Store the pages that have landed since the last run, and return all ``page_entries`` so far.
 
     Features and bad pages are partitions of one table. Each page is thus parsed once, and Spark's
-    file sink commits both together.
+    file sink commits both together. ``stream_run`` counts the runs from 1.
     """
-    job = StreamJob(Run(spark, landing, settings), "layer_ingest")
-    entries = page_entries(job.feed("layer_pages"))
+    job = StreamJob(run, "layer_ingest")
+    runs = Dataset(job.folder / "runs")
+    run_no = previous.note()["run"] + 1 if (previous := runs.latest()) else 1
+    with runs.draft() as release:
+        release.mark(note={"run": run_no})
+    entries = page_entries(job.feed("layer_pages")).withColumn("stream_run", F.lit(run_no))
     table = (job.folder / "entries").path
     job.drain(entries=entries.writeStream.format("parquet").partitionBy("kind").options(path=table))
-    return ingest_summary(spark.read.schema(entries.schema).parquet(table))
+    return run.spark.read.schema(entries.schema).parquet(table)
+
+
+def stream_layer_ingest(
+    spark: SparkSession, landing: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Append each landed feature exactly once, set bad pages aside, and summarise what is stored."""
+    return ingest_summary(ingest(Run(spark, landing, settings)))

@@ -43,9 +43,14 @@ def add_sightings(counts: SummaryTable, sightings: DataFrame, batch: int) -> Non
 def stream_requests_daily(
     spark: SparkSession, landing: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep the distinct requests per type and local day current; quarantine rejected rows."""
+    """Keep the distinct requests per type and local day current; quarantine rejected rows.
+
+    A strict run first looks through what has newly landed, and counts none of it if any is rejected.
+    """
     job = StreamJob(Run(spark, landing, settings), "requests_daily")
     unified = requests.unify(job.feed("graffiti_reports"), job.feed("pothole_reports"), settings)
+    if settings.strict:
+        job.inspect(unified, partial(requests.refuse_rejected, settings=settings))
     sightings = first_sightings(requests.current(requests.accepted(unified), settings))
     counts = SummaryTable(Dataset(job.folder / "summary"))
     count = partial(add_sightings, counts)

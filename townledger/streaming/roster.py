@@ -1,22 +1,23 @@
 """Each food establishment's current inspection, kept up to date as result pages land.
 
 Only an inspection's delivery with the lowest ``row_seq`` stands, and that one may land last. It can
-then move the inspection to another permit or out of the food program, and a streaming aggregate
-cannot take a row back. So each batch appends what it changes to a history, and those changes are
-then merged into the roster.
+then move the inspection to another permit or out of the food program. The stream's state holds each
+inspection's standing delivery. A batch appends those that it changed to a history, and the permits
+that they concern to the roster, so it costs what it holds. Only a batch that displaces a delivery
+looks into the history.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
+from townledger.storage.deltas import DeltaTable
 from townledger.storage.releases import Dataset
-from townledger.storage.upserts import UpsertTable
-from townledger.streaming.runner import StreamJob
+from townledger.storage.scratch import Scratch
+from townledger.streaming.runner import StreamJob, growing_state
 from townledger.streaming.sinks import BatchLog
 from townledger.topics import inspections
 
@@ -27,49 +28,80 @@ _HISTORY_SCHEMA = """
     sanitation_score int, loadable boolean, change int"""
 _ROSTER_SCHEMA = """
     permit_id string, inspection_id string, inspection_date date, sanitation_score int,
-    inspections bigint"""
+    inspections bigint, batch bigint, recounted boolean"""
 
 
-def standing_changes(history: DataFrame, results: DataFrame) -> DataFrame:
-    """The deliveries in ``results`` that now stand (``change`` 1) and those they displace (-1)."""
-    new, old, delivery = F.col("new"), F.col("old"), F.struct(*_DELIVERY)
-    arrivals = inspections.identified(results)
-    rivals = history.select("inspection_id", delivery.alias("old")).join(
-        arrivals.select("inspection_id").distinct(), "inspection_id", "left_semi"
-    )
-    outcome = F.explode(F.create_map(F.lit(1), new, F.lit(-1), old)).alias("change", "delivery")
+def standing_deliveries(results: DataFrame) -> DataFrame:
+    """For a stream in update mode: the deliveries of a batch that now stand.
+
+    ``displaces`` tells whether another delivery of the inspection stood before.
+    """
     return (
-        inspections.typed(arrivals)
-        .select("inspection_id", delivery.alias("new"))
-        .unionByName(rivals, allowMissingColumns=True)
+        inspections.typed(inspections.identified(results))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("inspection_id")
+        .agg(
+            F.min(F.struct(*_DELIVERY, "batch_time")).alias("standing"),
+            F.min("batch_time").alias("first_seen"),
+            F.max("batch_time").alias("last_seen"),
+        )
+        .where(F.col("standing.batch_time") == F.col("last_seen"))
+        .selectExpr("inspection_id", "standing.*", "first_seen < last_seen AS displaces")
+        .drop("batch_time")
+    )
+
+
+def standing_changes(standing: DataFrame, history: BatchLog) -> DataFrame:
+    """The deliveries that now stand (``change`` 1) and those that they displace (-1)."""
+    gains = standing.drop("displaces").withColumn("change", F.lit(1))
+    rivals = standing.where("displaces")
+    if rivals.isEmpty():
+        return gains
+    losses = (
+        history.read()
+        .join(rivals, "inspection_id", "left_semi")
         .groupBy("inspection_id")
-        .agg(F.min(new).alias("new"), F.min(old).alias("old"))
-        .where(old.isNull() | (new["row_seq"] < old["row_seq"]))
-        .select("inspection_id", outcome)
-        .where(F.col("delivery").isNotNull())
-        .select("inspection_id", "delivery.*", "change")
+        .agg(F.min(F.struct(*_DELIVERY)).alias("old"))
+        .selectExpr("inspection_id", "old.*", "-1 AS change")
     )
+    return gains.unionByName(losses)
 
 
-def update_roster(stored: DataFrame, changes: DataFrame, history: DataFrame) -> DataFrame:
-    """Add gained inspections to their permits. Only a permit that lost one needs its history."""
-    rows = stored.unionByName(changes.selectExpr(*_INSPECTION, "change AS inspections"))
+def roster_changes(changes: DataFrame, history: BatchLog, batch: int) -> DataFrame:
+    """Per permit, what it gained. One that lost an inspection is ``recounted`` from its history."""
+    rows = changes.selectExpr(*_INSPECTION, "change AS inspections", "false AS recounted")
     losers = changes.where(F.col("change") < 0).select(F.col("permit_id").alias("loser"))
     if not losers.isEmpty():
         losers, has_lost = losers.distinct(), F.col("permit_id").eqNullSafe(F.col("loser"))
-        still_standing = (
-            history.join(losers, has_lost, "left_semi")
+        recounts = (
+            history.read()
+            .where("loadable")
+            .join(losers, has_lost, "left_semi")
             .groupBy(*_INSPECTION)
-            .agg(F.sum("change").alias("inspections"))
-            .where(F.col("inspections") > 0)
+            .agg(F.sum("change").alias("inspections"), F.lit(True).alias("recounted"))
         )
-        rows = rows.join(losers, has_lost, "left_anti").unionByName(still_standing)
-    latest = F.min(F.struct(*inspections.recency(), "inspection_date", "sanitation_score"))
+        rows = rows.join(losers, has_lost, "left_anti").unionByName(recounts)
+    return _by_permit(rows.withColumn("batch", F.lit(batch).cast("bigint")))
+
+
+def resolve_roster(rows: DataFrame) -> DataFrame:
+    """Each permit's last recount, together with what it has gained since."""
+    since = F.max(F.when(F.col("recounted"), F.col("batch"))).over(Window.partitionBy("permit_id"))
+    return _by_permit(rows.withColumn("since", since).where("since IS NULL OR batch >= since"))
+
+
+def _by_permit(rows: DataFrame) -> DataFrame:
+    inspection = F.struct(*inspections.recency(), "inspection_date", "sanitation_score")
     return (
         rows.groupBy("permit_id")
-        .agg(latest.alias("latest"), F.sum("inspections").alias("inspections"))
-        .select("permit_id", "latest.*", "inspections")
-        .select(stored.columns)
+        .agg(
+            F.min(F.when(F.col("inspections") > 0, inspection)).alias("latest"),
+            F.sum("inspections").alias("inspections"),
+            F.max("batch").alias("batch"),
+            F.bool_or("recounted").alias("recounted"),
+        )
+        .select("*", "latest.*")
+        .select(*_INSPECTION, "inspections", "batch", "recounted")
     )
 
 
@@ -78,13 +110,18 @@ class Roster:
     """The history of standing deliveries, and the roster that follows from it."""
 
     history: BatchLog
-    permits: UpsertTable
+    permits: DeltaTable
 
-    def apply(self, results: DataFrame, batch: int) -> None:
+    def apply(self, standing: DataFrame, batch: int) -> None:
         """Take a batch into both tables. On a replay, each skips it if it has it already."""
-        changes = self.history.append(standing_changes(self.history.read(), results), batch)
-        update = partial(update_roster, history=self.history.read().where("loadable"))
-        self.permits.merge(changes.where("loadable"), update, f"batch {batch}")
+        with Scratch() as scratch:
+            changed = standing_changes(scratch.materialize(standing), self.history)
+            changes = self.history.append(changed, batch).where("loadable")
+        self.permits.merge(roster_changes(changes, self.history, batch), str(batch))
+
+    def read(self) -> DataFrame:
+        """The permits that have inspections."""
+        return self.permits.read().where(F.col("inspections") > 0).drop("batch", "recounted")
 
 
 def stream_inspections_latest(
@@ -94,7 +131,8 @@ def stream_inspections_latest(
     job = StreamJob(Run(spark, landing, settings), "inspections_latest")
     roster = Roster(
         BatchLog(Dataset(job.folder / "history"), _HISTORY_SCHEMA),
-        UpsertTable(Dataset(job.folder / "roster"), _ROSTER_SCHEMA, "permit_id"),
+        DeltaTable(Dataset(job.folder / "roster"), _ROSTER_SCHEMA, resolve_roster),
     )
-    job.drain(roster=job.feed("inspection_results").writeStream.foreachBatch(roster.apply))
-    return roster.permits.read()
+    writer = standing_deliveries(job.feed("inspection_results")).writeStream.outputMode("update")
+    job.drain(growing_state(spark), roster=writer.foreachBatch(roster.apply))
+    return roster.read()

@@ -1,10 +1,12 @@
 """Reading a landed feed as a stream, and running the queries of a streaming job to their end."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from townledger.errors import WarehouseError
@@ -12,7 +14,7 @@ from townledger.run import Run
 from townledger.session import configured
 from townledger.sources.landing import FEED_SCHEMAS, feed_location
 from townledger.storage.folders import Location
-from townledger.storage.releases import Dataset
+from townledger.storage.releases import Dataset, Release
 
 _MOST_FILES_PER_BATCH = 10_000
 _SMALLEST_FILE_BYTES = 512 * 1024
@@ -62,14 +64,39 @@ class StreamJob:
 
     def feed(self, feed: str) -> DataFrame:
         """A landed feed as a stream of files, with its backlog divided into batches."""
-        spark, batches = self.run.spark, self.run.settings.stream_batches
-        source = feed_location(self.run.landing, feed)
-        if source.is_file():
-            source = self._split(source, feed)
-        files = source.file_count() - (source / "_SUCCESS").exists()
-        files_per_batch = min(math.ceil(files / batches) or 1, _MOST_FILES_PER_BATCH)
-        reader = spark.readStream.schema(FEED_SCHEMAS[feed])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
+        source, inbox = feed_location(self.run.landing, feed), Dataset(self.folder / "inbox" / feed)
+        split = inbox.latest()
+        if split is None and not (self.folder / "checkpoints").exists():
+            if len(self._stored(source, feed).inputFiles()) == 1:
+                split = self._split(source, feed, inbox)
+        if split is None:
+            return self._stream(source, feed)
+        first_file = self._stream(split.folder / feed, feed)
+        if not source.is_file():
+            later = F.col("_metadata.file_name") != split.note()["file"]
+            return first_file.unionByName(self._stream(source, feed).where(later))
+        # Nothing tells which rows of a replaced file are new.
+        if split.note()["bytes"] != source.size():
+            raise WarehouseError(f"{source.path} has changed; land a growing feed as a folder")
+        return first_file
+
+    def inspect(self, rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
+        """Let ``check`` raise on each new batch. A refused batch comes again in the next run."""
+        refusals = []
+
+        def check_batch(batch: DataFrame, _: int) -> None:
+            try:
+                check(batch)
+            except WarehouseError as refusal:
+                refusals.append(refusal)
+                raise
+
+        try:
+            self.drain(inspection=rows.writeStream.foreachBatch(check_batch))
+        except StreamingQueryException:
+            if refusals:
+                raise refusals[0] from None
+            raise
 
     def drain(self, options: Mapping[str, str] | None = None, **writers: DataStreamWriter) -> None:
         """Run the named queries side by side until each has handled all that has landed.
@@ -89,24 +116,27 @@ class StreamJob:
             for query in queries:
                 query.stop()
 
-    def _split(self, source: Location, feed: str) -> Location:
-        """A folder with the rows of a one-file feed in several files, made on the first run.
+    def _stored(self, source: Location, feed: str) -> DataFrame:
+        return self.run.spark.read.schema(FEED_SCHEMAS[feed]).parquet(source.path)
+
+    def _stream(self, source: Location, feed: str) -> DataFrame:
+        files, batches = len(self._stored(source, feed).inputFiles()), self.run.settings.stream_batches
+        files_per_batch = min(math.ceil(files / batches) or 1, _MOST_FILES_PER_BATCH)
+        reader = self.run.spark.readStream.schema(FEED_SCHEMAS[feed])
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
+
+    def _split(self, source: Location, feed: str, inbox: Dataset) -> Release:
+        """Copy a feed that the first run finds in one file to several.
 
-        A file stream can neither watch a single file nor take less than one per batch. Nor could
-        it tell which rows of a replaced file are new, so a replaced one is refused.
+        A file stream can neither watch a single file nor take less than one per batch.
         """
-        inbox = Dataset(self.folder / "inbox" / feed)
-        release = inbox.latest()
-        if release is None:
-            rows = self.run.spark.read.schema(FEED_SCHEMAS[feed]).parquet(source.path)
-            batches = self.run.settings.stream_batches
-            cores = self.run.spark.sparkContext.defaultParallelism
-            files_per_batch = min(cores, math.ceil(source.size() / batches / _SMALLEST_FILE_BYTES))
-            rows_per_file = math.ceil(rows.count() / (batches * files_per_batch))
-            with inbox.draft() as release:
-                writer = rows.write.option("maxRecordsPerFile", rows_per_file)
-                writer.parquet((release.folder / feed).path)
-                release.mark(note={"bytes": source.size()})
-        elif release.note()["bytes"] != source.size():
-            raise WarehouseError(f"{source.path} has changed; land a growing feed as a folder")
-        return release.folder / feed
+        rows, batches = self._stored(source, feed), self.run.settings.stream_batches
+        cores = self.run.spark.sparkContext.defaultParallelism
+        files_per_batch = min(cores, math.ceil(source.size() / batches / _SMALLEST_FILE_BYTES))
+        count, name = rows.agg(F.count("*"), F.max("_metadata.file_name")).first()
+        with inbox.draft() as release:
+            rows_per_file = math.ceil(count / (batches * files_per_batch))
+            writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+            writer.parquet((release.folder / feed).path)
+            release.mark(note={"file": name or "", "bytes": source.size()})
+        return release

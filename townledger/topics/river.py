@@ -1,18 +1,21 @@
 """River discharge per gauge, in cubic feet per second."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import datetime, time
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from townledger.functions.dates import month_name, month_start
+from townledger.functions.dates import month_name, month_start, timestamp_literal
 from townledger.functions.numbers import rounded_mean
 from townledger.operators.frames import with_computed_once
 from townledger.operators.ranking import first_per_key
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
 from townledger.sources import gauges
+from townledger.storage.deltas import DeltaTable
 from townledger.storage.releases import Dataset
 from townledger.storage.scratch import materialize
-from townledger.storage.upserts import UpsertTable, digest
+from townledger.storage.upserts import digest
 
 _DAY = ["site_no", "obs_date"]
 # Of two readings of a day, the one that is greater in these columns stands.
@@ -45,9 +48,27 @@ def gauges_without_data(judged: DataFrame) -> DataFrame:
 
 
 def daily_discharge(responses: DataFrame) -> DataFrame:
-    """The readings of each gauge's newest usable response."""
-    usable = verdicts(responses).where("usable")
-    return served_readings(first_per_key(usable, ["site_no"], _newest_first()), responses)
+    """The readings of each gauge's newest usable response.
+
+    The newest response is picked by its key columns. Older ones are parsed only for the gauges whose
+    newest has no reading, and then ``snapshot_as_of`` is when the served one was fetched.
+    """
+    keys = responses.select("site_no", "fetched_at", "response_id")
+    newest = materialize(first_per_key(keys, ["site_no"], _newest_first()))
+    points = gauges.discharge_points()
+    live = materialize(
+        gauges.readings(responses.join(newest, "response_id", "semi"), points, "site_no")
+    )
+    lacking = materialize(newest.join(live.select("site_no").distinct(), "site_no", "anti"))
+    wanted = keys.join(lacking, "site_no", "semi").join(lacking, "response_id", "anti")
+    older = responses.join(materialize(wanted.select("response_id")), "response_id", "semi")
+    stale = (
+        gauges.readings(older, points, *keys.columns)
+        .withColumn("age", F.rank().over(Window.partitionBy("site_no").orderBy(_newest_first())))
+        .where(F.col("age") == 1)
+        .select(*live.columns, F.col("fetched_at").alias("snapshot_as_of"))
+    )
+    return live.unionByName(stale, allowMissingColumns=True)
 
 
 def served_readings(served: DataFrame, responses: DataFrame) -> DataFrame:
@@ -106,15 +127,14 @@ def revisions(responses: DataFrame) -> DataFrame:
     return rows.withColumns({"lowest_seen": discharge, "highest_seen": discharge})
 
 
-def merge_revisions(stored: DataFrame, responses: DataFrame) -> DataFrame:
+def merge_revisions(rows: DataFrame) -> DataFrame:
     """The last word on each gauge and day, with the range of all values ever given for it.
 
     Only minima and maxima are taken, so merging a batch twice or out of order changes nothing.
     """
     last_word = F.max(F.struct(*_PRECEDENCE, "discharge_cfs", "provisional"))
     return (
-        stored.unionByName(revisions(responses))
-        .groupBy(*_DAY)
+        rows.groupBy(*_DAY)
         .agg(
             last_word.alias("last_word"),
             F.min("lowest_seen").alias("lowest_seen"),
@@ -171,12 +191,16 @@ def river_revision_merge(
     """
     run = Run(spark, landing, settings)
     responses = run.feed("gauge_responses")
-    table = UpsertTable(Dataset(run.state / "river_daily"), revisions(responses).schema, "site_no")
-    fetch_day = F.col("fetched_at").cast("date")
+    schema = revisions(responses).schema
+    table = DeltaTable(Dataset(run.state / "river_revisions"), schema, merge_revisions)
+    keys, fetched_at = responses.select("response_id", "fetched_at"), F.col("fetched_at")
     # One short row per day on which anything was fetched, so the calendar bounds this list.
-    batches = responses.groupBy(fetch_day).agg(digest(responses)).collect()
+    batches = keys.groupBy(fetched_at.cast("date")).agg(digest(keys)).collect()
+    done = table.batches()
     for day, name in sorted(batches):
-        table.merge(responses.where(fetch_day == day), merge_revisions, name)
+        if name not in done:
+            span = (timestamp_literal(datetime.combine(day, at)) for at in (time.min, time.max))
+            table.merge(revisions(responses.where(fetched_at.between(*span))), name)
     revised = F.col("lowest_seen") != F.col("highest_seen")
     return table.read().select(
         *_DAY, "discharge_cfs", "provisional", "response_id", revised.alias("revised")
