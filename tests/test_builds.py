@@ -17,11 +17,12 @@ from tests.support import (
 )
 from townledger.cli import jobs, main
 from townledger.errors import EmptySourceError, RejectedRowsError
-from townledger.operators.quality import accepted_values, not_null
+from townledger.operators.quality import accepted_values, not_null, run_checks
 from townledger.plans import builds_sql, checks, overview, overview_sql, source_list
 from townledger.plans.catalog import MartCatalog
 from townledger.plans.mart_build import build_marts, mart_releases
 from townledger.plans.models import MARTS
+from townledger.plans.quarantine import QUARANTINE_TABLES
 from townledger.plans.raw_build import TAGGED_TABLES, RawBuild, build_raw
 from townledger.run import Run
 from townledger.settings import DEFAULTS, City
@@ -84,6 +85,31 @@ def test_a_later_build_survives_a_stop_and_dead_sources(spark, feeds, copied, se
     assert notices["all"].total_rows == sum(row.row_count for row in before.values())
 
 
+def test_a_build_stores_what_it_refuses(spark, released, small_landing):
+    release, run = Dataset(released / "raw").served(), Run(spark, small_landing, DEFAULTS)
+    assert set(QUARANTINE_TABLES) < set(release.tables())
+    refused = QUARANTINE_TABLES["rejected_requests"](run).collect()
+    assert refused
+    assert_rows(release.read("rejected_requests"), refused)
+
+
+def test_released_marts_are_paged_in_order(released):
+    catalog = MartCatalog.served(released)
+    pages = [catalog.open("mart_crime_monthly").page(15, offset) for offset in (0, 15, 30)]
+    months = [month for page in pages for month in column(page.orderBy("row_no"), "month")]
+    assert len(set(months)) > 5 and months == sorted(months)
+    counts = column(catalog.open("mart_crime_by_type").page().orderBy("row_no"), "offense_count")
+    assert counts == sorted(counts, reverse=True)
+
+
+def test_a_doubled_row_fails_a_grain_check(released):
+    catalog = MartCatalog.served(released)
+    name = next(name for name, own in checks.GRAIN_CHECKS.items() if own[-1].test_type == "unique")
+    doubled = catalog[name].union(catalog[name].limit(1))
+    failed = run_checks(doubled, name, checks.GRAIN_CHECKS[name]).where("not passed")
+    assert_rows(failed.select("test_type", "failures"), [("unique", 1)])
+
+
 def test_neighborhoods_never_fall_back(spark, feeds, copied, settings):
     land(feeds, "boundary_features", [])
     with pytest.raises(EmptySourceError, match="neighborhoods"):
@@ -118,7 +144,8 @@ def test_tiles_come_from_the_served_marts_and_can_be_searched(spark, released, s
     assert_matches_sql(figures, overview_sql.HEADLINES, small_landing)
     found = overview.tiles(spark, catalog, overview.NATURAL, " TREES ")
     captions = dict(found.select("topic", "caption").collect())
-    first_year = catalog["heritage_summary"].first().first_year
+    years = column(catalog["heritage_trees_load"], "year_designated")
+    first_year = min(year for year in years if year and year > 1900)
     assert set(captions) == {"heritage", "trees"}
     assert captions["heritage"] == f"trees designated since {first_year}"
 
@@ -167,6 +194,14 @@ class TestCommandLine:
         assert main([*command, "--output", released.path]) == 0
         assert expected in capsys.readouterr().out
 
+    def test_the_mart_of_a_single_job_can_be_paged(self, tmp_path, warehouse, capsys):
+        rows = [{"objectid": 1, "reported_datetime": 1_780_000_000_000, "category_name": "Society"}]
+        landing = land(tmp_path, "crime_reports", rows)
+        assert main(["run", "crime_monthly", "--landing", landing, "--output", warehouse.path]) == 0
+        capsys.readouterr()
+        assert main(["page", "mart_crime_monthly", "--output", warehouse.path]) == 0
+        assert "Society" in capsys.readouterr().out
+
     def test_a_new_warehouse_has_nothing_unused(self, released, capsys):
         assert main(["unused", "--keep", "1", "--output", released.path]) == 0
         assert capsys.readouterr().out == ""

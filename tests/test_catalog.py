@@ -1,11 +1,14 @@
 """Describing marts and reading them in pages."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from townledger.errors import UnknownTableError
 from townledger.plans.catalog import MartCatalog
+from townledger.storage.marts import write_mart
 from townledger.storage.releases import Dataset, Release
 
 
@@ -53,3 +56,13 @@ def test_pages_follow_the_written_order_across_files(catalog):
     for limit, offset in [(0, 0), (10_001, 0), (1, -1)]:
         with pytest.raises(ValueError):
             mart.page(limit, offset)
+
+
+def test_a_page_opens_only_its_own_files(spark, warehouse, configure):
+    configure("spark.sql.files.maxRecordsPerFile", "10")
+    write_mart(Release(warehouse), "mart_numbers", spark.range(49, -1, -1))
+    # Deliberately no longer a Parquet file.
+    max(Path(warehouse.path).glob("mart_numbers/part-*")).write_text("unreadable")
+    mart = MartCatalog(Release(warehouse)).open("mart_numbers")
+    assert mart.total == 50
+    assert_rows(mart.page(2, 19), [(20, 19), (21, 20)])

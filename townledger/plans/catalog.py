@@ -1,6 +1,5 @@
 """Read-only access to published marts: what there is, and its rows page by page."""
 
-import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
@@ -12,29 +11,27 @@ from townledger.errors import UnknownTableError
 from townledger.functions.text import lookup
 from townledger.operators.frames import constant_rows, row_counts, stack
 from townledger.plans.models import Models
-from townledger.run import MART_PREFIX, Run
+from townledger.run import Run
 from townledger.session import concurrently
 from townledger.settings import DEFAULTS, Settings
-from townledger.storage.releases import Dataset, Release
+from townledger.storage.folders import Location
+from townledger.storage.marts import MART_PREFIX, file_sizes
+from townledger.storage.releases import SERVED, Dataset, Release
 
 DEFAULT_LIMIT = 100
 MAX_LIMIT = 10_000
 
-# Spark numbers a table's files by the task that wrote them, and then within the task.
-_FILE_NUMBERS = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
-
 
 @dataclass(frozen=True)
 class Mart:
     """A stored mart. A release never changes, so the order of its rows in storage is stable."""
 
+    folder: Location
     rows: DataFrame
 
     @cached_property
     def _file_sizes(self) -> list[tuple[str, int]]:
-        """Each file's number of rows, in written order. It is no longer than Spark's file list."""
-        counts = self.rows.groupBy("_metadata.file_name").count().collect()
-        return sorted(counts, key=lambda row: [*map(int, _FILE_NUMBERS.match(row[0]).groups())])
+        return file_sizes(self.folder, self.rows)
 
     @property
     def total(self) -> int:
@@ -69,25 +66,44 @@ class Mart:
 
 @dataclass(frozen=True)
 class MartCatalog:
-    """The tables of a release whose names start with ``mart_``. All others stay hidden."""
+    """The tables of a release whose names start with ``mart_``. All others stay hidden.
+
+    A mart that the release lacks is taken from the first of the ``older`` releases that has it.
+    """
 
     release: Release
+    older: tuple[Release, ...] = ()
+
+    @classmethod
+    def served(cls, warehouse: Location) -> "MartCatalog":
+        """Every mart as last published in a warehouse, whether by a build or by a job of its own."""
+        names = [name for name in warehouse.names() if name == "marts" or name.startswith(MART_PREFIX)]
+        releases = [release for name in names if (release := Dataset(warehouse / name).latest())]
+        if not releases:
+            raise UnknownTableError(f"no marts in {warehouse.path} have been released")
+        releases.sort(key=lambda release: -(release.folder / SERVED).modified())
+        return cls(releases[0], tuple(releases[1:]))
 
     @property
     def spark(self) -> SparkSession:
         """The session through which the marts are read."""
         return self.release.folder.spark
 
+    @cached_property
+    def _homes(self) -> dict[str, Release]:
+        oldest_first = reversed((self.release, *self.older))
+        return {name: release for release in oldest_first for name in release.tables()}
+
     @cached_property
     def names(self) -> list[str]:
         """The marts' full names."""
-        return [name for name in self.release.tables() if name.startswith(MART_PREFIX)]
+        return sorted(name for name in self._homes if name.startswith(MART_PREFIX))
 
     def open(self, name: str) -> Mart:
         """The mart of this full name; any other name is refused."""
         if name not in self.names:
             raise UnknownTableError(f"{name!r} is not a published mart")
-        return Mart(self.release.read(name))
+        return Mart(self._homes[name].folder / name, self._homes[name].read(name))
 
     def __getitem__(self, model: str) -> DataFrame:
         return self.open(MART_PREFIX + model).rows
@@ -121,16 +137,9 @@ def mart_page_read(
     page after it, and the empty page at the end, which tells it to stop.
     """
     run = Run(spark, landing, settings)
-    name = MART_PREFIX + "inspections_recent"
-    roster = Models.landed(run)["inspections_latest"].orderBy(
-        F.desc_nulls_last("inspection_date"),
-        F.asc_nulls_last("establishment_name"),
-        F.asc_nulls_last("permit_id"),
-    )
-    with Dataset(run.warehouse / name).draft() as release:
-        release.write(name, roster)
-        release.mark()
-    mart = MartCatalog(release).open(name)
+    run.mart("inspections_latest", Models.landed(run)["inspections_latest"])
+    name = MART_PREFIX + "inspections_latest"
+    mart = MartCatalog(Dataset(run.warehouse / name).served()).open(name)
     pages = pages or [(0, DEFAULT_LIMIT), (DEFAULT_LIMIT, MAX_LIMIT), (mart.total, DEFAULT_LIMIT)]
     return stack(
         mart.page(limit, offset).select(

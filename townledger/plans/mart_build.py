@@ -11,10 +11,11 @@ from townledger.operators.quality import Suite, run_suite
 from townledger.plans.checks import RELEASE_CHECKS, RESULTS_TABLE
 from townledger.plans.models import MARTS, STAGING, Models
 from townledger.plans.raw_build import build_raw
-from townledger.run import MART_PREFIX, Run
+from townledger.run import Run
 from townledger.session import concurrently
 from townledger.settings import DEFAULTS, Settings
 from townledger.storage.folders import Location
+from townledger.storage.marts import MART_PREFIX, write_mart
 from townledger.storage.releases import CANDIDATE, Dataset
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,7 @@ def build_marts(
     lineage = {name: Models(raw, settings) for name in MARTS}
     with mart_releases(warehouse).draft() as candidate:
         marts = concurrently(
-            spark, lambda name: candidate.write(MART_PREFIX + name, lineage[name][name]), MARTS
+            spark, lambda name: write_mart(candidate, MART_PREFIX + name, lineage[name][name]), MARTS
         )
         staged = {name: Models(raw, settings)[name] for name in suite if name in STAGING}
         results = candidate.write(RESULTS_TABLE, run_suite(spark, marts | staged, suite))

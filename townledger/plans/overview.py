@@ -12,7 +12,7 @@ from townledger.run import Run
 from townledger.session import concurrently
 from townledger.settings import DEFAULTS, Settings
 from townledger.storage.scratch import materialize_each
-from townledger.topics import transit
+from townledger.topics import heritage, transit
 
 BUILT, NATURAL, EVERYDAY = "built", "natural", "everyday"
 
@@ -142,7 +142,7 @@ TILES = {
         "heritage_trees_load",
         "count(*)",
         "trees designated since %.0f",
-        "min(year_designated)",
+        f"min(year_designated) FILTER (WHERE year_designated > {heritage.PLACEHOLDER_YEAR})",
     ),
     "historic": Tile(
         "Historic resources",

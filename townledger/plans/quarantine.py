@@ -4,20 +4,25 @@ A lenient build carries on past bad input. This is where someone sees what that
 to fetch again, which words to add to a vocabulary and what to take up with a publisher.
 """
 
+import logging
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.operators.frames import stack_labelled
-from townledger.run import Run
+from townledger.run import Run, warn_of_rows
 from townledger.session import concurrently
 from townledger.settings import DEFAULTS, Settings
 from townledger.sources.pages import invalid_pages
 from townledger.sources.schedules import judge_fetches, unusable_fetches
-from townledger.storage.releases import Dataset
+from townledger.storage.releases import Dataset, Release
 from townledger.topics import inspections, passengers, requests, river
 
+log = logging.getLogger(__name__)
+
 
 def _rejected_requests(run: Run) -> DataFrame:
     return requests.rejected(requests.landed_layers(run)).withColumnRenamed("reason", "problem")
@@ -56,6 +61,21 @@ QUARANTINE_TABLES: dict[str, Callable[[Run], DataFrame]] = {
 }
 
 
+def set_aside(run: Run, release: Release) -> None:
+    """Store with a build all input that it refuses, and warn of each table that has rows."""
+
+    def store(name: str) -> None:
+        try:
+            stored = release.write(name, QUARANTINE_TABLES[name](run))
+        except (PySparkException, Py4JJavaError) as failure:
+            # The build itself either serves such a source from its snapshot or fails.
+            log.warning("no %s, as the source is unreadable: %s", name, type(failure).__name__)
+        else:
+            warn_of_rows(stored, release.folder / name)
+
+    concurrently(run.spark, store, QUARANTINE_TABLES)
+
+
 def quarantine_report(
     spark: SparkSession, landing: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

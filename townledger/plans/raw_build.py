@@ -1,20 +1,23 @@
 """The raw build: load every source, tag the point layers, keep snapshots and stamp provenance.
 
 Each source is written once, as its newest last-good snapshot. The build ends by publishing a
-release of the dataset ``raw``, which holds the provenance table and says which snapshot serves each
-raw table. Readers thus move from one whole build to the next, and a stopped build changes nothing.
+release of the dataset ``raw``, which holds the provenance table and all refused input, and says which
+snapshot serves each raw table. Readers thus move from one whole build to the next, and a stopped
+build changes nothing.
 """
 
 import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
 from townledger.operators.polygons import PolygonIndex, index_polygons
 from townledger.plans.models import RAW_TABLES, LandedTables
 from townledger.plans.provenance import provenance, stale_tables
+from townledger.plans.quarantine import set_aside
 from townledger.run import Run
 from townledger.session import concurrently
 from townledger.settings import DEFAULTS, Settings
@@ -65,7 +68,10 @@ def build_raw(run: Run) -> RawBuild:
     )
     index = index_polygons(polygons.tables[NEIGHBORHOODS])
     sources = {tables: partial(_fetch, landed, index, tables) for tables in FALLBACK_SETS}
-    build = _publish(run, [polygons, *store.serve_all(sources, built_at)])
+    with Dataset(run.state / "raw").draft() as release:
+        steps = [partial(store.serve_all, sources, built_at), partial(set_aside, run, release)]
+        deliveries, _ = concurrently(run.spark, call, steps).values()
+        build = _publish(run, release, [polygons, *deliveries])
     for row in stale_tables(build.provenance).take(len(build.tables)):
         log.warning("%s is stale, with data as of %s", row.table_name, row.snapshot_as_of)
     return build
@@ -85,14 +91,13 @@ def _fetch(
     }
 
 
-def _publish(run: Run, deliveries: list[Delivery]) -> RawBuild:
+def _publish(run: Run, release: Release, deliveries: list[Delivery]) -> RawBuild:
     tables, homes = {}, {}
     for delivery in deliveries:
         tables.update(delivery.tables)
         homes.update(dict.fromkeys(delivery.tables, delivery.release.folder.relative_to(run.state)))
-    with Dataset(run.state / "raw").draft() as release:
-        stored = release.write(PROVENANCE_TABLE, provenance(deliveries, run.settings.built_at_utc))
-        release.mark(note={"tables": homes})
+    stored = release.write(PROVENANCE_TABLE, provenance(deliveries, run.settings.built_at_utc))
+    release.mark(note={"tables": homes})
     return RawBuild(tables, stored)
 
 

@@ -11,13 +11,12 @@ from townledger.session import concurrently
 from townledger.settings import Settings
 from townledger.sources.landing import read_feed
 from townledger.storage.folders import Location
+from townledger.storage.marts import MART_PREFIX, write_mart
 from townledger.storage.releases import Dataset, require_rows
 from townledger.storage.scratch import work_space
 
 log = logging.getLogger(__name__)
 
-MART_PREFIX = "mart_"
-
 
 class Run:
     """One execution of a job over the feeds in the folder ``landing``."""
@@ -73,6 +72,8 @@ class Run:
         with Dataset(self.warehouse / name).draft() as release:
 
             def write(table: str) -> DataFrame:
+                if table.startswith(MART_PREFIX):
+                    return write_mart(release, table, tables[table])
                 stored = release.write(table, tables[table])
                 if table in set_aside:
                     warn_of_rows(stored, release.folder / table)

@@ -94,4 +94,4 @@ def read_feed(landing: Location, feed: str) -> DataFrame:
 def _has_fewer_splits(table: Location, splits: int) -> bool:
     if table.smaller_than(splits * _SMALLEST_SPLIT):
         return True
-    return table.is_file() and table.row_groups() < splits
+    return table.is_file() and len(table.row_groups()) < splits

@@ -69,11 +69,17 @@ class Location:
         system, path = self._hadoop()
         return system.getContentSummary(path).getFileCount()
 
-    def row_groups(self) -> int:
-        """The number of row groups in this Parquet file, each of which one task must read whole."""
+    def modified(self) -> int:
+        """When this was last changed, in epoch milliseconds."""
+        system, path = self._hadoop()
+        return system.getFileStatus(path).getModificationTime()
+
+    def row_groups(self) -> list[int]:
+        """The rows in each row group of this Parquet file. One task must read a group whole."""
         system, path = self._hadoop()
         readers = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        return readers.readFooter(system.getConf(), path).getBlocks().size()
+        footer = readers.readFooter(system.getConf(), path)
+        return [group.getRowCount() for group in footer.getBlocks()]
 
     def glob(self, pattern: str) -> list["Location"]:
         """What matches a pattern inside this folder, in the order of the paths."""
@@ -102,6 +108,13 @@ class Location:
         if not system.rename(unfinished, path):
             raise WarehouseError(f"could not create {self.path}")
 
+    def move_to(self, target: "Location") -> None:
+        """Give this file a new path on the same file system, where nothing may be yet."""
+        (system, path), (_, new_path) = self._hadoop(), target._hadoop()
+        system.mkdirs(new_path.getParent())
+        if target.exists() or not system.rename(path, new_path):
+            raise WarehouseError(f"could not move {self.path} to {target.path}")
+
     def new_folder(self, prefix: str) -> "OwnFolder":
         """A folder inside this one under a name that nothing else has."""
         return OwnFolder(self.spark, (self / f"{prefix}-{uuid4().hex[:12]}").path)
