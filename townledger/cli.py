@@ -26,7 +26,7 @@ from townledger.session import build_session
 from townledger.settings import City, Settings
 from townledger.sources.downloads import land_downloads
 from townledger.storage.folders import Location
-from townledger.storage.releases import CANDIDATE, SERVED
+from townledger.storage.releases import CANDIDATE, SERVED, Release
 from townledger.storage.retention import unused_releases
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
-    print("landed:", ", ".join(land_downloads(spark, args.downloads, args.landing)))
+    city = City.from_toml(args.city) if args.city else City()
+    print("landed:", ", ".join(land_downloads(spark, args.downloads, args.landing, city.time_zone)))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,7 +90,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _check_results(spark: SparkSession, args: argparse.Namespace) -> None:
-    results = _catalog(spark, args).release.read(RESULTS_TABLE)
+    results = _built_release(spark, args).read(RESULTS_TABLE)
     _print(results.orderBy("passed", "model", "column_name", "test_type"))
     _print(summarize(results).orderBy("test_type"))
 
@@ -144,12 +145,18 @@ def _settings(args: argparse.Namespace) -> Settings:
 
 
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> MartCatalog:
+    if args.candidate:
+        return MartCatalog(_built_release(spark, args))
+    return MartCatalog.served(Location(spark, args.output))
+
+
+def _built_release(spark: SparkSession, args: argparse.Namespace) -> Release:
     releases = mart_releases(Location(spark, args.output))
     release = releases.latest(CANDIDATE if args.candidate else SERVED)
     if release is None:
         state = "built" if args.candidate else "released (--candidate reads a held-back build)"
         raise UnknownTableError(f"no marts in {args.output} have been {state}")
-    return MartCatalog(release)
+    return release
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> Reports:
@@ -180,9 +187,10 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    land = command("land", _land, "turn downloaded files into a landing folder")
+    land = command("land", _land, "add newly downloaded files to a landing folder")
     land.add_argument("--downloads", required=True, help="the folder of downloaded files")
     land.add_argument("--landing", required=True, help="the landing folder to fill")
+    land.add_argument("--city", help="a TOML file with the time zone of dates given as text")
 
     build = command("build", _build, "build, test and release the warehouse", building)
     build.add_argument("--landing", help="without it, marts are rebuilt from the last raw build")

@@ -35,6 +35,12 @@ def wall_clock(millis: Column, time_zone: str) -> Column:
     return timestamp_literal(_EPOCH) + elapsed
 
 
+def wall_clock_millis(moment: Column, time_zone: str) -> Column:
+    """The reverse of ``wall_clock``. A time that clocks show twice is taken as the first."""
+    seconds = (moment - timestamp_literal(_EPOCH)).cast("bigint")
+    return F.unix_millis(F.to_utc_timestamp(F.timestamp_seconds(seconds), time_zone))
+
+
 def local_date(millis: Column, time_zone: str) -> Column:
     """The calendar day in ``time_zone`` of epoch milliseconds."""
     days = F.floor(_local_seconds(millis, time_zone) / _SECONDS_PER_DAY)

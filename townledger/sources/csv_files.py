@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from townledger.functions.text import lookup
 from townledger.operators.frames import with_computed_once
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -69,6 +70,18 @@ def csv_outlines(files: DataFrame) -> DataFrame:
     )
 
 
+def with_first_column(name: str, value: Column, renamed: Mapping[str, str]) -> Column:
+    """``content`` with a column of one ``value`` before the others, and some headers ``renamed``."""
+
+    def line(text: Column, number: Column) -> Column:
+        headers = F.transform(_fields(text), lambda one: F.coalesce(lookup(_value(one), renamed), one))
+        field = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        header = F.concat_ws(",", F.lit(name), headers)
+        return F.when(number == 0, header).otherwise(F.concat_ws(",", field, text))
+
+    return F.array_join(F.transform(F.array_remove(F.split(_text(), "\n"), ""), line), "\n")
+
+
 def _text() -> Column:
     unmarked = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
     return F.replace(unmarked, F.lit("\r\n"), F.lit("\n"))

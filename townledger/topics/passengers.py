@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from townledger.functions.numbers import whole_number
 from townledger.functions.text import first_match
-from townledger.operators.frames import with_computed_once
+from townledger.operators.frames import stack, with_computed_once
 from townledger.operators.ranking import at_peak
 from townledger.run import Run
 from townledger.settings import DEFAULTS, Settings
 from townledger.sources.csv_files import csv_rows
+from townledger.sources.downloads import PASSENGER_TOTALS
+from townledger.storage.scratch import materialize
 
 PANDEMIC_YEAR = 2020
 _COLUMNS = {"airport": "usg_apt", "raw_year": "year", "raw_month": "month", "raw_total": "total"}
@@ -33,14 +35,19 @@ def route_lines(reports: DataFrame) -> DataFrame:
     return dated.withColumn("reason", reason)
 
 
-def by_month(lines: DataFrame) -> DataFrame:
-    """Passengers per airport and month, for the months with a known total."""
+def by_month(lines: DataFrame, **parts: Column) -> DataFrame:
+    """Passengers per airport and month, for the months with a known total.
+
+    Each of ``parts`` adds a column with the passengers of the lines that meet its condition.
+    """
+    total = whole_number(F.col("raw_total"), "bigint")
     return (
         lines.where(F.col("reason").isNull())
         .groupBy("airport", "year", "month")
         .agg(
             F.make_date("year", "month", F.lit(1)).alias("month_date"),
-            F.sum(whole_number(F.col("raw_total"), "bigint")).alias("passengers"),
+            F.sum(total).alias("passengers"),
+            *(F.sum(F.when(chosen, total)).alias(name) for name, chosen in parts.items()),
         )
         .where(F.col("passengers").isNotNull())
     )
@@ -80,10 +87,23 @@ def _landed_years(run: Run) -> DataFrame:
     return by_year(by_month(route_lines(run.feed("report_files"))))
 
 
+def load_by_origin(run: Run) -> DataFrame:
+    """Load the monthly passengers with ``summed_passengers``, the part that came already summed."""
+    reports, summed = run.feed("report_files"), F.col("publisher").eqNullSafe(PASSENGER_TOTALS)
+    lines = materialize(
+        stack(
+            route_lines(reports.where(summed == kind)).withColumn("summed", F.lit(kind))
+            for kind in (True, False)
+        )
+    )
+    months = by_month(lines, summed_passengers=F.col("summed"))
+    return run.load("tourism_by_origin", months, quarantine=lines.dropna(subset="reason"))
+
+
 def passengers_load(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load each airport's monthly passengers; quarantine lines without an airport or a month."""
     run = Run(spark, landing, settings)
-    lines = route_lines(run.feed("report_files"))
+    lines = materialize(route_lines(run.feed("report_files")))
     return run.load("tourism", by_month(lines), quarantine=lines.dropna(subset="reason"))
 
 
