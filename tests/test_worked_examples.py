@@ -14,20 +14,19 @@ from townledger.sources.schedules import SCHEDULE_FILES
 from townledger.topics import permits, rentals, tickets, transit
 
 
-class TestOverlappingServicePeriods:
-    """Two weekday periods follow each other, and an old Sunday period is still listed."""
+class TestServicePeriods:
+    """A ferry runs all year, with extra boats in the season. A school bus pauses for the holidays."""
 
     CALENDAR = [
-        "now,1,1,1,1,1,0,0,20261012,20261023",
-        "next,1,1,1,1,1,0,0,20261026,20261127",
-        "saturday,0,0,0,0,0,1,0,20261017,20261024",
-        "sunday,0,0,0,0,0,0,1,20261025,20261122",
-        "old sunday,0,0,0,0,0,0,1,20261011,20261018",
+        "daily,1,1,1,1,1,1,1,20260101,20261231",
+        "season,0,0,0,0,1,1,1,20260501,20260704",
+        "spring term,1,1,1,1,1,0,0,20260105,20260630",
+        "autumn term,1,1,1,1,1,0,0,20260901,20261230",
+        "market,0,0,1,0,0,0,0,20260701,20260701",
     ]
     TRIPS = {
-        "main": {"now": 3, "next": 5, "saturday": 2, "sunday": 1, "old sunday": 4},
-        "branch": {"now": 2, "sunday": 1},
-        "idle": {},
+        "ferry": {"daily": 6, "season": 7, "market": 1},
+        "school": {"spring term": 4, "autumn term": 9, "unlisted": 3},
     }
 
     @pytest.fixture
@@ -55,19 +54,19 @@ class TestOverlappingServicePeriods:
         ]
         return land(tmp_path, "transit_files", files)
 
-    def test_only_the_periods_of_the_build_week_count(self, spark, landing):
-        frequency = transit.transit_route_frequency(spark, landing)
-        week = date(2026, 10, 21), date(2026, 10, 24), date(2026, 10, 25)
-        assert_rows(
-            frequency.select("route_id", *frequency.columns[-6:]),
-            [("main", 3, 2, 1, *week), ("branch", 2, 0, 1, *week), ("idle", 0, 0, 0, *week)],
-        )
+    def trips(self, spark, landing, built_at):
+        frequency = transit.transit_route_frequency(spark, landing, Settings(built_at=built_at))
+        return frequency.select("route_id", *frequency.columns[-6:])
 
-    def test_an_expired_schedule_shows_its_last_week(self, spark, landing):
-        late = Settings(built_at=datetime(2027, 3, 1))
-        frequency = transit.transit_route_frequency(spark, landing, late)
-        main = frequency.where("route_id = 'main'").select("weekday_trips", "weekday_date")
-        assert_rows(main, [(5, date(2026, 11, 25))])
+    def test_periods_add_up_and_include_their_first_and_last_day(self, spark, landing):
+        days = date(2026, 7, 1), date(2026, 7, 4), date(2026, 7, 5)
+        on_monday = self.trips(spark, landing, datetime(2026, 6, 29))
+        assert_rows(on_monday, [("ferry", 7, 13, 6, *days), ("school", 0, 0, 0, *days)])
+
+    def test_an_expired_schedule_shows_its_last_seven_days(self, spark, landing):
+        days = date(2026, 12, 30), date(2026, 12, 26), date(2026, 12, 27)
+        years_later = self.trips(spark, landing, datetime(2029, 2, 2))
+        assert_rows(years_later, [("ferry", 6, 6, 6, *days), ("school", 9, 0, 0, *days)])
 
 
 def test_a_permit_issued_in_the_evening_belongs_to_the_local_month(spark, tmp_path):
@@ -81,11 +80,12 @@ def test_a_permit_issued_in_the_evening_belongs_to_the_local_month(spark, tmp_pa
 
 
 def test_a_rental_is_placed_by_its_web_mercator_metres(spark, tmp_path):
-    content = "IVR_NUMBER,WEB_MERC_X,WEB_MERC_Y\n1,-13653311.46,5706443.93\n2,0,0"
+    # A degree of longitude is 111,319.49 m, and latitude L lies 6,378,137 ln tan(45 + L/2) m north.
+    content = "IVR_NUMBER,WEB_MERC_X,WEB_MERC_Y\n1,-13692297,5700583\n2,10018754,-8399738"
     page = {"file_id": 1, "report": "rentals", "content": content}
     roster = rentals.rentals_load(spark, land(tmp_path, "report_files", [page]))
     placed = roster.selectExpr("round(longitude, 3)", "round(latitude, 3)", "has_valid_point")
-    assert_rows(placed, [(-122.65, 45.537, True), (0.0, 0.0, False)])
+    assert_rows(placed, [(-123.0, 45.5, True), (90.0, -60.0, False)])
 
 
 def test_an_impossible_update_time_does_not_freeze_a_ticket(spark, tmp_path):
