@@ -1,9 +1,25 @@
 """NumPy idioms that several operators use inside their tasks."""
 
+import ctypes
+import gc
+
 import numpy as np
 import pyarrow as pa
 
 
+def release_memory(garbage: bool = False) -> None:
+    """Hand freed memory back. Workers are reused, and would keep the peak of every operator.
+
+    Args:
+        garbage: First collect what earlier tasks left, such as their models, which takes a while.
+    """
+    if garbage:
+        gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scatter 64-bit numbers one-to-one (the SplitMix64 step, with its published constants)."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

@@ -9,10 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townledger.session import configured
+from townledger.storage.scratch import materialize
 
 # Rows of one or two numbers: at most some 100 MB as a hash table.
 BROADCAST_ROWS = 2_000_000
 
+# No result depends on these. By default a batch holds thousands of texts, several times over in the
+# JVM and in Python, and shuffle files stay until the application happens to collect garbage.
+FRUGAL = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(6 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 _MOST_HOT_KEYS = 100_000
 _LEAST_ROWS_PER_SALT = 500
 
@@ -73,9 +82,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block a query's shuffle files go when it ends, not at some later collection."""
-    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+def frugal(spark: SparkSession) -> AbstractContextManager[None]:
+    """Run the queries of a block with the options in ``FRUGAL``."""
+    return configured(spark, FRUGAL)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute rows that derive from whole texts, frugally, into a shared scratch table."""
+    with frugal(rows.sparkSession):
+        return materialize(rows)
 
 
 def per_worker[Value](spark: SparkSession, make: Callable[[], Value]) -> Callable[[], Value]:

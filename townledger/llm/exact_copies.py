@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townledger.llm.arrays import changes, distinct, lists_by_row
-from townledger.llm.corpus import attach, only, shares, shuffle_partitions, texts_of, without
+from townledger.llm.corpus import attach, only, shares, shuffle_partitions, store, texts_of, without
 from townledger.llm.golomb import decode_ascending, encode_ascending
 from townledger.storage.scratch import Scratch, materialize
 
@@ -45,10 +45,10 @@ def find_exact_copies(docs: DataFrame, false_suspects: float = 0.001) -> DataFra
     """
     text = F.regexp_replace("text", _IRREGULAR_SPACE, " ").alias("text")
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    digests = materialize(texts_of(docs).select("doc_id", text).select("doc_id", digest))
+    digests = store(texts_of(docs).select("doc_id", text).select("doc_id", digest))
     with Scratch() as scratch:
         suspects = scratch.materialize(find_suspects(digests, false_suspects, scratch))
-        groups = materialize(
+        groups = store(
             only(texts_of(docs), suspects)
             .groupBy(text)
             .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))

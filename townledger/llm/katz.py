@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from townledger.llm.arrays import bounds_of, owners_of, run_sums
-from townledger.llm.corpus import shares, short_lived_shuffles, texts_of
+from townledger.llm.corpus import frugal, shares, texts_of
 from townledger.llm.gram_tables import Arrays, Blocks, send_sums, sum_parts
 from townledger.llm.parcels import PARCELS, Route, pack, parcel_rows
 from townledger.llm.words import Words, slices
@@ -95,7 +95,7 @@ class KatzModel:
             lookups.append((level.grams, partial(_grams, order, 0)))
             lookups.append((level.histories, partial(_grams, order, 1)))
         work = partial(_score_block, self.unigrams, [level.discounts for level in self.levels])
-        with short_lived_shuffles(docs.sparkSession), Scratch() as scratch:
+        with frugal(docs.sparkSession), Scratch() as scratch:
             with Scratch() as early:
                 blocks = _numbered(_spelled(docs, early)[0], self.vocabulary, early, scratch)
             if not lookups:
@@ -113,7 +113,7 @@ def fit_katz(docs: DataFrame, order: int = 2) -> KatzModel:
     """
     if order < 1:
         raise ValueError("the order must be 1 or more")
-    with short_lived_shuffles(docs.sparkSession), Scratch() as scratch:
+    with frugal(docs.sparkSession), Scratch() as scratch:
         with Scratch() as early:
             spelled, tokens = _spelled(docs, early)
             route = Route.to(shares(tokens, TOKENS_PER_PART))

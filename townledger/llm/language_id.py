@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townledger.llm.arrays import bounds_of, changes, lists_by_row, owners_of, run_sums
-from townledger.llm.corpus import per_worker, texts_of, without
+from townledger.llm.corpus import per_worker, store, texts_of, without
 from townledger.llm.words import (
     SLICE_BYTES,
     Words,
@@ -25,8 +25,8 @@ from townledger.llm.words import (
     code_points,
     continues_character,
     slices,
+    slices_of,
 )
-from townledger.storage.scratch import materialize
 
 UNDETERMINED = "und"
 # With this many languages the model has 128 MB, the most that is ever collected and broadcast.
@@ -130,7 +130,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
         .groupBy("lang")
         .agg(F.collect_list("cell").alias("cells"), F.collect_list("count").alias("counts"))
     )
-    counts = materialize(counts)
+    counts = store(counts)
     if counts.count() > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} different values")
     learned = counts.toArrow().sort_by("lang")
@@ -158,7 +158,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     if not model.languages:
         return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
     best = model.identify(docs).groupBy("doc_id").agg(F.max("score").alias("score"))
-    return without(docs, materialize(best.where((F.col("score") < min_score) | (F.col("score") == 0))))
+    return without(docs, store(best.where((F.col("score") < min_score) | (F.col("score") == 0))))
 
 
 def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
@@ -240,9 +240,9 @@ def _character_tables(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per language: how often each n-gram bucket occurs, and after these cells each script."""
     totals = defaultdict(lambda: np.zeros(_BUCKETS + len(_SCRIPTS)))
-    for batch in batches:
+    for batch in slices(batches, 4 * SLICE_BYTES):
         for lang in batch["lang"].unique().to_pylist():
-            for part in slices([batch.filter(pc.equal(batch["lang"], lang))]):
+            for part in slices_of(batch.filter(pc.equal(batch["lang"], lang))):
                 words = Words.split(part["text"], lower=True)
                 spelling = _Spelling(words.vocabulary)
                 uses = np.bincount(words.ids) * (spelling.letters > 0)

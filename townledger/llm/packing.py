@@ -22,9 +22,8 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from townledger.llm.arrays import bounds_of, changes, ranges
-from townledger.llm.corpus import per_worker, shares, texts_of
+from townledger.llm.corpus import per_worker, shares, store, texts_of
 from townledger.llm.words import WHITE_SPACE, WordCache, Words, binary_of, slices
-from townledger.storage.scratch import materialize
 
 SEQUENCES_PER_SHARD = 2048
 
@@ -102,7 +101,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     handed on. Pieces of a class are taken in order of id and start, so the result does not depend
     on the partitioning. The few that do not complete a sequence of their class are packed together.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
+    stored = store(pieces.drop("sequence_id", "offset"))
     shards = shares(stored.agg(F.sum("length")).first()[0], SEQUENCES_PER_SHARD * capacity)
     # A shard numbers its sequences from here on.
     first_id = F.shiftleft(F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)), 32)

@@ -7,7 +7,7 @@ Those that learn hold out a fold of the documents and mark its rows as ``held_ou
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townledger.llm.corpus import tokenizer_file
+from townledger.llm.corpus import store, tokenizer_file
 from townledger.llm.exact_copies import find_exact_copies
 from townledger.llm.katz import fit_katz
 from townledger.llm.language_id import fit_languages
@@ -18,7 +18,6 @@ from townledger.llm.quality_ranker import fit_to_labels, quality_features
 from townledger.llm.repeats import cut_repeats
 from townledger.llm.sentence_pieces import encode_pieces
 from townledger.llm.simhash import find_near_copies
-from townledger.storage.scratch import materialize
 
 REPEAT_BYTES = 50
 SHINGLE_WORDS = 4
@@ -96,7 +95,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, as learned from the folder's ``labels``."""
     held_out = in_fold(0, 5)
-    features = materialize(quality_features(read_documents(spark, folder)))
+    features = store(quality_features(read_documents(spark, folder)))
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
     predicted = (F.col("score") >= QUALITY_CUTOFF).cast("int").alias("predicted")
     scores = fit_to_labels(features, labels).score(features, QUALITY_CUTOFF)

@@ -24,17 +24,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from townledger.llm.arrays import bounds_of, changes, distinct, least_by, lists_by_row
+from townledger.llm.arrays import (
+    bounds_of,
+    changes,
+    distinct,
+    least_by,
+    lists_by_row,
+    release_memory,
+)
 from townledger.llm.corpus import shares, texts_of
 from townledger.llm.parcels import PARCELS, Route, parcel_rows, receive
 from townledger.llm.prefix_free import Parse, Parser, distinct_rows, string_hashes
 from townledger.llm.words import binary_of, bytes_of, continues_character
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 COMMON_TRIGGER = 20_000
 
-_PHRASES_AT_A_TIME = 1 << 18
-_ENTRIES_AT_A_TIME = 1 << 15
+_PHRASES_AT_A_TIME = 1 << 17
+_ENTRIES_AT_A_TIME = 1 << 14
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
 
 
@@ -129,6 +136,7 @@ class _Search:
 
     def count(self, key: tuple, rows: pa.Table) -> pa.Table:
         """A block tells the owner of each of its triggers how often it has it."""
+        release_memory()
         data, bounds = bytes_of(rows["text"])
         prints = np.sort(self._fingerprints(data, self.parser.parse(data, bounds)))
         firsts = np.flatnonzero(changes(prints))

@@ -18,7 +18,15 @@ from sentencepiece import SentencePieceProcessor
 from townledger.llm.arrays import bounds_of, changes
 from townledger.llm.corpus import per_worker, texts_of, with_ids
 from townledger.llm.piece_lattice import PieceLattice
-from townledger.llm.words import WordCache, Words, binary_of, bytes_of, code_points, slices
+from townledger.llm.words import (
+    WordCache,
+    Words,
+    binary_of,
+    bytes_of,
+    code_points,
+    slices,
+    slices_of,
+)
 
 # How SentencePiece writes a space.
 _SPACE = "▁"
@@ -118,7 +126,7 @@ class PieceModel:
 
     def encode(self, lattice: PieceLattice, words: pa.Array) -> pa.ListArray:
         """The ids of each normalised word."""
-        parts = slices([pa.record_batch({"text": words})], _WORD_BYTES_AT_A_TIME)
+        parts = slices_of(pa.record_batch({"text": words}), _WORD_BYTES_AT_A_TIME)
         return pa.concat_arrays([self._encode_some(lattice, part["text"]) for part in parts])
 
     def decode(self, lists: pa.ListArray) -> pa.Array:

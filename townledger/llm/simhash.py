@@ -27,9 +27,11 @@ from townledger.llm.corpus import (
     broadcast_if_small,
     shares,
     shuffle_partitions,
+    store,
     texts_of,
     without,
 )
+from townledger.llm.words import slices
 from townledger.operators.components import with_components
 from townledger.storage.scratch import Scratch, materialize
 
@@ -60,7 +62,7 @@ def find_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Da
     Fingerprints link if they differ in at most ``distance`` bits. So equal texts and repeated rows
     always share a component, and so do all texts without words.
     """
-    return group_fingerprints(materialize(fingerprints(docs, shingle)), distance)
+    return group_fingerprints(store(fingerprints(docs, shingle)), distance)
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
@@ -101,7 +103,7 @@ def group_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
 def _fingerprint_batches(
     shingle: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         texts = batch["text"].cast(pa.large_binary())
         prints = b"".join(_fingerprint(text.as_py(), shingle) for text in texts)
         yield pa.record_batch(

@@ -8,25 +8,34 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from townledger.llm.arrays import bounds_of, changes, run_sums
+from townledger.llm.arrays import bounds_of, changes, release_memory, run_sums
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
 # The text that a task works on at a time. Its arrays take some thirty times as much.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
 
 
 def slices(
     batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into even slices that exceed ``size`` bytes or list items by one row at most."""
+    """The ``slices_of`` all batches of a task, which starts and ends without idle memory."""
+    release_memory(garbage=True)
     for batch in batches:
-        values = batch[column]
-        measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-        bounds = bounds_of(measure(values).fill_null(0).to_numpy() + 1)
-        numbers = bounds[:-1] * -(-bounds[-1] // size) // max(bounds[-1], 1)
-        for start, stop in pairwise([*np.flatnonzero(changes(numbers)), batch.num_rows]):
-            yield batch.slice(start, stop - start)
+        yield from slices_of(batch, size, column)
+    release_memory()
+
+
+def slices_of(
+    batch: pa.RecordBatch, size: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into even slices that exceed ``size`` bytes or list items by one row at most."""
+    values = batch[column]
+    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    bounds = bounds_of(measure(values).fill_null(0).to_numpy() + 1)
+    numbers = bounds[:-1] * -(-bounds[-1] // size) // max(bounds[-1], 1)
+    for start, stop in pairwise([*np.flatnonzero(changes(numbers)), batch.num_rows]):
+        yield batch.slice(start, stop - start)
 
 
 def bytes_of(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
