@@ -11,6 +11,7 @@ import pytest
 from tests.support import assert_rows, column, land, land_pages
 from townledger.errors import EmptySourceError, RejectedRowsError
 from townledger.settings import Settings
+from townledger.sources.pages import DATE_TYPE
 from townledger.sources.schedules import SCHEDULE_FILES
 from townledger.storage.releases import Dataset
 from townledger.topics import (
@@ -96,7 +97,7 @@ class TestLayers:
     def test_only_json_numbers_are_shifted_to_local_time(self, spark, tmp_path):
         texts = ["0", "2020-02-29", "2020-02-29 23:59:59", "2021-02-29"]
         values = [0, -0.5, 1.5e12, *texts, True, None]
-        declared = {"name": "A.b", "type": layers.DATE_TYPE}
+        declared = {"name": "A.b", "type": DATE_TYPE}
         page = {
             "fields": [declared, declared, {"name": "n", "type": "x"}],
             "features": [*(feature(**{"A.b": value, "a.B": 1, "n": 1}) for value in values), {}],

@@ -17,7 +17,7 @@ from townledger.storage.scratch import materialize
 # Publishers write numbers now as JSON numbers and now as text, so scalars are read as text.
 POINT = "struct<x:string,y:string>"
 POINT_OR_POLYGON = "struct<x:string,y:string,rings:array<array<array<double>>>>"
-NO_GEOMETRY = "struct<>"
+NO_GEOMETRY = ""
 
 FIELDS = "array<struct<name:string,type:string>>"
 DATE_TYPE = "esriFieldTypeDate"
@@ -68,10 +68,11 @@ def layer_features(
     """One row per feature of a layer.
 
     The columns are ``page_id``, ``feature_no`` (from 1 within the page), the ``attributes`` as text
-    (null where a page lacks one) and ``geometry``.
+    (null where a page lacks one) and, if one is asked for, ``geometry``.
     """
     fields = ",".join(f"`{name}`:string" for name in attributes)
-    features = feature_list(f"struct<attributes:struct<{fields}>,geometry:{geometry}>")
+    shape = f",geometry:{geometry}" if geometry else ""
+    features = feature_list(f"struct<attributes:struct<{fields}>{shape}>")
     if isinstance(pages, ReportingPages):
         own, features = pages.parse(layer, features), F.col("features")
     else:
@@ -80,7 +81,7 @@ def layer_features(
         "page_id",
         (F.col("position") + 1).alias("feature_no"),
         "feature.attributes.*",
-        "feature.geometry",
+        *(["feature.geometry"] if geometry else []),
     )
 
 

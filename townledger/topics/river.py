@@ -56,9 +56,8 @@ def daily_discharge(responses: DataFrame) -> DataFrame:
     keys = responses.select("site_no", "fetched_at", "response_id")
     newest = materialize(first_per_key(keys, ["site_no"], _newest_first()))
     points = gauges.discharge_points()
-    live = materialize(
-        gauges.readings(responses.join(newest, "response_id", "semi"), points, "site_no")
-    )
+    current = responses.join(newest, "response_id", "semi")
+    live = materialize(gauges.readings(current, points, "site_no").drop("position"))
     lacking = materialize(newest.join(live.select("site_no").distinct(), "site_no", "anti"))
     wanted = keys.join(lacking, "site_no", "semi").join(lacking, "response_id", "anti")
     older = responses.join(materialize(wanted.select("response_id")), "response_id", "semi")
