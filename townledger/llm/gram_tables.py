@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townledger.llm.arrays import distinct, mix
+from townledger.llm.arrays import distinct, mix, release_memory
 from townledger.llm.parcels import PARCELS, Route, pack, parcel_rows, receive, unpack
 from townledger.operators.frames import stack
 
@@ -33,6 +33,7 @@ class Blocks:
         """The rows that ``work`` makes of each block's address and arrays."""
 
         def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            release_memory()
             for batch in batches:
                 for address, payload in zip(batch["address"], batch["payload"], strict=True):
                     yield from work(address.as_py(), unpack(payload.as_py())).to_batches()
@@ -64,6 +65,7 @@ class Blocks:
                 _, *values = receive(parcels.filter(pc.field("lookup") == number))
                 _, ranks = distinct(_hashes(grams_of(arrays)))
                 found.append([column[ranks] for column in values])
+            release_memory()
             return work(key[0].as_py(), arrays, found)
 
         blocks = self.rows.select(F.col("address").alias("block"), "payload").groupBy("block")
@@ -102,14 +104,15 @@ def sum_parts(
 
     Args:
         blank: An n-gram that no text has, with sums of 0, for the parts that get nothing.
-        finish: Makes the values to store of the sums.
+        finish: Makes the values to store of a part's number and its sums.
     """
 
     def add_up(key: tuple, received: pa.Table) -> pa.Table:
         received = received.drop_null()
         grams, *values = receive(received)[1:] if received.num_rows else blank
         _, grams, *sums = _summed(grams, values)
-        return parcel_rows([key[0].as_py()], 0, [pack(grams, *(finish(*sums) if finish else sums))])
+        part = key[0].as_py()
+        return parcel_rows([part], 0, [pack(grams, *(finish(part, *sums) if finish else sums))])
 
     every_part = parcels.sparkSession.range(route.addresses).toDF("address")
     delivered = route.deliver(parcels).unionByName(every_part, allowMissingColumns=True)

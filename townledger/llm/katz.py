@@ -28,7 +28,7 @@ from townledger.llm.words import Words, slices
 from townledger.storage.scratch import Scratch, materialize
 
 BLOCK_BYTES = 8 << 20
-TOKENS_PER_PART = 1_000_000
+TOKENS_PER_PART = 800_000
 # Larger counts are taken as they are.
 DISCOUNTED_COUNTS = 5
 
@@ -162,13 +162,12 @@ def _count_words(spelled: Blocks, route: Route) -> Blocks:
         *_, tokens, hashes = arrays
         return send_sums(route, address, hashes[:, None], np.bincount(tokens))
 
-    def number(part: int, arrays: Arrays) -> pa.Table:
-        hashes, counts = arrays
+    def number(part: int, counts: np.ndarray) -> Arrays:
         ranks = np.argsort(np.argsort(-counts, kind="stable"))
-        return parcel_rows([part], 0, [pack(hashes, counts, ranks * route.addresses + part)])
+        return [counts, ranks * route.addresses + part]
 
-    counted = sum_parts(spelled.map(count, PARCELS), route, _blank(1, np.int64))
-    return Blocks(materialize(Blocks(counted, route).map(number, PARCELS)), route)
+    parts = sum_parts(spelled.map(count, PARCELS), route, _blank(1, np.int64), number)
+    return Blocks(materialize(parts), route)
 
 
 def _numbered(spelled: Blocks, vocabulary: Blocks, early: Scratch, scratch: Scratch) -> Blocks:
@@ -253,7 +252,7 @@ def _weigh(
     return send_sums(route, part, grams[:, :-1], counts, own.taken_from(counts), covered)
 
 
-def _backoff_weights(total: np.ndarray, freed: np.ndarray, covered: np.ndarray) -> Arrays:
+def _backoff_weights(_: int, total: np.ndarray, freed: np.ndarray, covered: np.ndarray) -> Arrays:
     denominator, spare = _with_reserve(total, freed)
     return [denominator, spare / denominator / (1 - covered)]
 
