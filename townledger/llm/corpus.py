@@ -61,7 +61,7 @@ def attach(rows: DataFrame, groups: DataFrame, key: str, size: str, spread: str)
         spread: A column of ``rows`` that varies within a group.
     """
     total = groups.agg(F.sum(size)).first()[0] or 0
-    # Fewer than _MOST_HOT_KEYS groups can exceed this share of the total, which bounds the broadcast.
+    # Fewer than _MOST_HOT_KEYS groups can exceed this share, which bounds the broadcast.
     rows_per_salt = max(_LEAST_ROWS_PER_SALT, total // _MOST_HOT_KEYS + 1)
     salts = F.ceil(F.col(size) / rows_per_salt)
     hot = groups.where(salts > 1).select(key, salts.alias("salts"))

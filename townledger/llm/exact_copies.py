@@ -1,9 +1,9 @@
 """Exact de-duplication by an exchange of Golomb-coded fingerprints.
 
 Each partition sorts short fingerprints of its texts and sends every owner of a range its share, at
-two to four bytes a document. An owner answers each message with a bitmap of the fingerprints that it
-saw twice. Only the documents behind those bits are suspects, and only their texts are shuffled to be
-compared byte by byte (Sanders, Schlag and Mueller, "Communication efficient algorithms for
+two to four bytes a document. An owner answers each message with a bitmap of the fingerprints that
+it saw twice. Only the documents behind those bits are suspects, and only their texts are shuffled
+to be compared byte by byte (Sanders, Schlag and Mueller, "Communication efficient algorithms for
 fundamental big data problems", 2013).
 
 A large group of copies costs one fingerprint and one text per partition.
@@ -32,16 +32,16 @@ _MESSAGES = "owner bigint, code binary, docs array<struct<doc_id:bigint,bit:bigi
 def find_exact_copies(docs: DataFrame, false_suspects: float = 0.001) -> DataFrame:
     """Group the texts that are equal once each run of ASCII white space is one space.
 
-    The smallest id of a group is kept. Null and empty texts form one group. Rows that repeat both id
-    and text all count in the size of their group and share one verdict.
+    The smallest id of a group is kept. Null and empty texts form one group. Rows that repeat both
+    id and text all count in the size of their group and share one verdict.
 
     Args:
-        false_suspects: The share of unique texts that may be compared needlessly. It sets the length
-            of the fingerprints and has no effect on the result.
+        false_suspects: The share of unique texts that may be compared needlessly. It sets the
+            length of the fingerprints and has no effect on the result.
 
     Returns:
-        Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``, the SHA-256 of the
-        normalised text, which names the group.
+        Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``, the SHA-256 of
+        the normalised text, which names the group.
     """
     text = F.regexp_replace("text", _IRREGULAR_SPACE, " ").alias("text")
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
@@ -66,7 +66,7 @@ def find_exact_copies(docs: DataFrame, false_suspects: float = 0.001) -> DataFra
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that ``find_exact_copies`` keeps. Of rows that repeat id and text, one stays."""
+    """The documents that ``find_exact_copies`` keeps. Of rows equal in id and text, one stays."""
     affected = materialize(
         find_exact_copies(docs)
         .groupBy("doc_id")

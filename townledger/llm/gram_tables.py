@@ -80,7 +80,8 @@ class Blocks:
         def answer(key: tuple, part: pa.Table, parcels: pa.Table) -> pa.Table:
             if not parcels.num_rows:
                 return parcel_rows([], 0, [])
-            (askers, wanted), (grams, *values) = receive(parcels), unpack(part["payload"][0].as_py())
+            askers, wanted = receive(parcels)
+            grams, *values = unpack(part["payload"][0].as_py())
             hashes, sought = _hashes(grams), _hashes(wanted)
             places = np.minimum(np.searchsorted(hashes, sought), len(hashes) - 1)
             present = hashes[places] == sought
@@ -92,7 +93,7 @@ class Blocks:
 
 
 def send_sums(route: Route, sender: int, grams: np.ndarray, *values: np.ndarray) -> pa.Table:
-    """In a task: parcels that take each distinct n-gram, with its sums of the values, to its part."""
+    """In a task: parcels that take each distinct n-gram, with its summed values, to its part."""
     hashes, *summed = _summed(grams, values)
     return route.send(sender, (hashes >> 32) * np.uint64(route.addresses) >> 32, *summed)
 

@@ -1,8 +1,8 @@
 """An n-gram language model with Katz backoff.
 
 A seen n-gram has the probability ``discounted count / count of its history``, where counts up to
-five are discounted by Good-Turing estimates. What the discounts free goes to the unseen words of that
-history, in proportion to their probability after the history without its first word (Katz,
+five are discounted by Good-Turing estimates. What the discounts free goes to the unseen words of
+that history, in proportion to their probability after the history without its first word (Katz,
 "Estimation of probabilities from sparse data", 1987). Each history's backoff weight is computed
 from all its n-grams, so that its probabilities sum to one exactly. No n-gram is pruned.
 
@@ -86,9 +86,9 @@ class KatzModel:
         """Score whole texts. A null or empty text is its end alone.
 
         Returns:
-            Per row: ``doc_id``; ``n_tokens``, the end included; ``n_known``, those seen in training;
-            ``score``, the model's log10 probability of the text; and for comparison ``base_score``,
-            that of single words with one added to every count.
+            Per row: ``doc_id``; ``n_tokens``, the end included; ``n_known``, those seen in
+            training; ``score``, the model's log10 probability of the text; and for comparison
+            ``base_score``, that of single words with one added to every count.
         """
         lookups = []
         for order, level in enumerate(self.levels, start=2):
@@ -197,7 +197,7 @@ def _count_grams(blocks: Blocks, order: int, route: Route, store=materialize) ->
 
 
 def _grams(order: int, dropped: int, arrays: Arrays) -> np.ndarray:
-    """The n-gram that ends at each token of a numbered block, without its ``dropped`` last words."""
+    """The n-gram that ends at each token of a numbered block, less its ``dropped`` last words."""
     _, lengths, tokens, numbers, _ = arrays
     places = np.arange(len(tokens)) + (order - 1) * owners_of(bounds_of(lengths))
     padded = np.full(places[-1] + order, _START, numbers.dtype)

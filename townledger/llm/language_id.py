@@ -103,10 +103,10 @@ class LanguageModel:
         lowers the score. Ties go to the language that sorts first.
 
         Returns:
-            Per row: ``doc_id``; ``lang_pred``, the language of the most letters; ``score``, the share
-            of the letters in its spans, each weighted by the chance that the span's label is right;
-            and ``spans`` that cover the text, with ``start``, exclusive ``end`` and ``lang``. Offsets
-            count code points.
+            Per row: ``doc_id``; ``lang_pred``, the language of the most letters; ``score``, the
+            share of the letters in its spans, each weighted by the chance that the span's label is
+            right; and ``spans`` that cover the text, with ``start``, exclusive ``end`` and
+            ``lang``. Offsets count code points.
         """
         model = per_worker(docs.sparkSession, lambda: self)
         size = SLICE_BYTES * 8 // max(8, len(self.languages))
@@ -309,5 +309,6 @@ def _character_spans(
     starts = np.where(opens, bounds[rows], starts)
     ends = np.where(np.roll(opens, -1), bounds[rows + 1], np.roll(starts, -1))
     offsets = np.stack([bounds[rows], starts, ends])
-    origins, starts, ends = offsets - np.flatnonzero(continues_character(data)).searchsorted(offsets)
+    continuations = np.flatnonzero(continues_character(data))
+    origins, starts, ends = offsets - continuations.searchsorted(offsets)
     return starts - origins, ends - origins

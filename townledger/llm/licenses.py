@@ -48,8 +48,8 @@ def scan_licenses(
     """Find the licences that each text names, and those whose notice it holds.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A
-    notice matches where ``min_coverage`` of its words stand within ``DRIFT`` of their places and all
-    its key phrases stand there unchanged. A text without words has no findings and scores 0.
+    notice matches where ``min_coverage`` of its words stand within ``DRIFT`` of their places and
+    all its key phrases stand there unchanged. A text without words has no findings and scores 0.
 
     Returns:
         Per row: ``doc_id``; ``n_words``; ``names``, the ``label`` and ``start`` word of every name;
@@ -156,7 +156,8 @@ class _Notice:
         return matches[order[changes(rows[order])]]
 
     def _agreed_origins(self, index: _PositionalIndex) -> np.ndarray:
-        proposed = np.sort(np.concatenate([index.places(self.words[at]) - at for at in self.rarest]))
+        postings = [index.places(self.words[at]) - at for at in self.rarest]
+        proposed = np.sort(np.concatenate(postings))
         if self.needed > 1:
             proposed = proposed[:-1][np.diff(proposed) <= 2 * DRIFT]
         nearby = np.sort((proposed[:, None] + np.arange(-DRIFT, DRIFT + 1)).ravel())

@@ -164,9 +164,8 @@ def _repeat_words(words: Column, window: int) -> Column:
         return F.sort_array(F.filter(ordered, has_twin).start)
 
     def covered(found: Column) -> Column:
-        return _total(
-            F.transform(found, lambda start, at: F.least(F.lit(window), F.get(found, at + 1) - start))
-        )
+        gaps = F.transform(found, lambda start, at: F.get(found, at + 1) - start)
+        return _total(F.transform(gaps, lambda gap: F.least(gap, F.lit(window))))
 
     # Runs with different hashes differ, which spares most texts the sorting.
     return (

@@ -1,8 +1,9 @@
 """Packing of tokenized documents into training sequences by the harmonic method.
 
-A piece is of class ``k`` if ``k`` of its length fit into a sequence but ``k + 1`` do not. A sequence
-of that class takes exactly ``k`` pieces, whichever they are (Lee and Lee, "A simple on-line
-bin-packing algorithm", 1985). So shards of the corpus are packed independently of each other.
+A piece is of class ``k`` if ``k`` of its length fit into a sequence but ``k + 1`` do not. A
+sequence of that class takes exactly ``k`` pieces, whichever they are (Lee and Lee, "A simple
+on-line bin-packing algorithm", 1985). So shards of the corpus are packed independently of each
+other.
 
 Plain harmonic packing pads up to half of a sequence. Here a piece that would waste too much is cut
 to fill a slot of the next class, and its rest is treated likewise.
@@ -113,7 +114,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
 
 def sequences(packed: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
-    """Per ``sequence_id``: its ``ids``, padded to ``capacity``, and the ``lengths`` of its pieces."""
+    """Per ``sequence_id``: its ``ids``, padded to ``capacity``, and its piece ``lengths``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     padded = F.rpad(joined, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))

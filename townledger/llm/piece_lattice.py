@@ -1,12 +1,13 @@
 """Viterbi segmentation of many words at once into the pieces of a SentencePiece vocabulary.
 
 Hashes of all substrings probe the sorted keys of the pieces, which gives the lattice. The words are
-sorted by length, and those of equal or greater length advance through it together, one character per
-step. Each step takes a maximum over the pieces that end there and stores it as a backpointer.
+sorted by length, and those of equal or greater length advance through it together, one character
+per step. Each step takes a maximum over the pieces that end there and stores it as a backpointer.
 
-For a unigram vocabulary that is the whole algorithm. The scores of a BPE vocabulary are only an order
-of merges, so there a piece may follow another only if merging their characters gives just these two
-again. Exactly one path keeps that rule throughout, and it is the one that BPE would produce.
+For a unigram vocabulary that is the whole algorithm. The scores of a BPE vocabulary are only an
+order of merges, so there a piece may follow another only if merging their characters gives just
+these two again. Exactly one path keeps that rule throughout, and it is the one that BPE would
+produce.
 """
 
 from collections.abc import Mapping
@@ -44,7 +45,7 @@ class PieceLattice:
         self._ids = np.array([ids.get(ending, -1) for ending in endings], np.int32)[order]
 
     def segment(self, points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best pieces of all words in a row: their ids, and the place of their last character."""
+        """The best pieces of all words in a row: their ids, and where each one ends."""
         edges = self._edges(points, bounds)
         starts, lengths = self._stretches(edges)
         # Slot -1 stands for the place before a word.
@@ -103,15 +104,17 @@ class PieceLattice:
 class _MergeRule:
     """Which pieces BPE can leave side by side.
 
-    Each piece has a history: the merges that make it from its characters. Two histories are replayed
-    in order of score, and the pair is refused if at any time the symbols at the seam would merge first.
+    Each piece has a history: the merges that make it from its characters. Two histories are
+    replayed in order of score, and the pair is refused if at any time the symbols at the seam would
+    merge first.
     """
 
     def __init__(self, ids: Mapping[str, int], scores: np.ndarray, unknown: int):
         self._size = len(scores)
         shape = (self._size, max(map(len, ids)))
         self._next = np.full(shape, -np.inf, np.float32)
-        self._first, self._last = np.full(shape, unknown, np.int32), np.full(shape, unknown, np.int32)
+        self._first = np.full(shape, unknown, np.int32)
+        self._last = np.full(shape, unknown, np.int32)
         self._reachable = np.ones(self._size, bool)
         score_of, seams = {piece: float(scores[number]) for piece, number in ids.items()}, {-1: 0.0}
         for piece, number in ids.items():

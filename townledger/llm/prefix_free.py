@@ -1,16 +1,16 @@
 """Prefix-free parsing, and the order of a text's suffixes from its dictionary and its parse.
 
 A *trigger* is a window of text that its rolling hashes select. A *phrase* runs from one trigger to
-the end of the next. As no phrase has a trigger inside, no suffix of a phrase is a prefix of another,
-down to the closing trigger. So suffixes of the text compare by the rest of their phrase, which the
-dictionary's suffix array ranks, and if that is equal by what follows the phrase, which the parse's
-suffix array ranks (Boucher et al., "Prefix-free parsing for building big BWTs", 2019).
+the end of the next. As no phrase has a trigger inside, no suffix of a phrase is a prefix of
+another, down to the closing trigger. So suffixes of the text compare by the rest of their phrase,
+which the dictionary's suffix array ranks, and if that is equal by what follows the phrase, which
+the parse's suffix array ranks (Boucher et al., "Prefix-free parsing for building big BWTs", 2019).
 
 Two choices make this divisible over a cluster. Triggers are closed syncmers (Edgar, 2021), so every
 string of the length sought is certain to hold one. And suffixes are ordered to that length only, so
 an occurrence of a phrase is described by a short fixed *entry*, one row of a byte matrix:
 
-    | up to ``slack`` bytes: lead | trigger | up to ``slack`` bytes: reach | lead size | reach size |
+    | lead, up to slack bytes | trigger | reach, up to slack bytes | lead size | reach size |
 
 Equal strings then always lie in entries with equal triggers.
 """
@@ -71,7 +71,7 @@ class Parser:
         return parse.take(parse.lead + parse.reach >= self.slack)
 
     def strings(self, lead: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The strings that start in phrases: each one's phrase, and its bytes before the trigger."""
+        """The strings that start in phrases: each one's phrase and bytes before the trigger."""
         return ranges(self.slack - reach.astype(np.int64), lead.astype(np.int64) + 1)
 
     def singly(self, parse: Parse) -> Parse:
@@ -151,7 +151,7 @@ def string_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
 
 
 def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of a byte matrix as they first appear, and every row's number among them."""
+    """The distinct rows of a byte matrix as they first appear, and each row's number there."""
     count, width = matrix.shape
     buffers = [None, pa.py_buffer(np.ascontiguousarray(matrix))]
     coded = pa.Array.from_buffers(pa.binary(width), count, buffers).dictionary_encode()

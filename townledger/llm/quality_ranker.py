@@ -47,7 +47,7 @@ FEATURES = (
     "word_length",
 )
 
-_ROWS_PER_ROUND_ROBIN = 1000
+_ROWS_PER_GROUP = 1000
 _NEWTON_STEPS = 25
 _QUANTILE_ACCURACY = 100_000
 
@@ -80,7 +80,7 @@ class QualityRanker:
         return replace(self, threshold=edge + 1 if above is None else (edge + above) / 2)
 
     def score(self, features: DataFrame, cutoff: float = 0.5) -> DataFrame:
-        """``doc_id``, ``strength``, and a ``score`` in 0 to 1 that is ``cutoff`` at the threshold."""
+        """``doc_id``, ``strength`` and a ``score``, 0 to 1, that is ``cutoff`` at the threshold."""
         odds_against = F.exp(self.threshold - log(cutoff / (1 - cutoff)) - self.strength())
         return features.select(
             "doc_id", self.strength().alias("strength"), (1 / (1 + odds_against)).alias("score")
@@ -108,13 +108,14 @@ def fit_to_labels(features: DataFrame, labels: DataFrame, opponents: int = 8) ->
         count, bad = labelled.agg(F.count("*"), F.count_if(F.col("quality") == 0)).first()
         draw = F.xxhash64("doc_id")
         following = (
-            Window.partitionBy(F.pmod(draw, F.lit(shares(count, _ROWS_PER_ROUND_ROBIN))))
+            Window.partitionBy(F.pmod(draw, F.lit(shares(count, _ROWS_PER_GROUP))))
             .orderBy(draw)
             .rowsBetween(1, opponents)
         )
+        rivals = F.collect_list(F.struct("doc_id", "quality")).over(following)
         wins = F.col("quality") == 1
         preferences = (
-            labelled.withColumn("rivals", F.collect_list(F.struct("doc_id", "quality")).over(following))
+            labelled.withColumn("rivals", rivals)
             .select("doc_id", "quality", F.explode("rivals").alias("rival"))
             .where(F.col("quality") != F.col("rival.quality"))
             .select(
@@ -154,7 +155,9 @@ def fit_to_preferences(
     return QualityRanker(tuple(weights.tolist()))
 
 
-def _derivatives(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _derivatives(
+    weights: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The gradient and then the Hessian of the summed loss."""
     size = len(weights)
     sums = np.zeros(size + size * size)

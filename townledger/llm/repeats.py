@@ -235,7 +235,8 @@ class _Search:
             seen = np.unpackbits(own, axis=1).view(bool)[part.numbers]
             seen[block.doc_ids[part.parse.row] > part.first_ids[part.numbers]] = True
             for before in range(self.parser.slack + 1):
-                whole = (before <= part.parse.lead) & (before + part.parse.reach >= self.parser.slack)
+                after = self.parser.slack - before
+                whole = (before <= part.parse.lead) & (after <= part.parse.reach)
                 repeated[part.parse.trigger[whole & seen[:, before]] - before] = True
         return repeated
 

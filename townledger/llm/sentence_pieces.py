@@ -1,8 +1,8 @@
 """Encoding and decoding with a SentencePiece model, unigram or BPE.
 
 The ``sentencepiece`` library only reads the model file and normalises the text. Segmentation is the
-batched Viterbi search of ``piece_lattice``, done once for each distinct word that a worker meets. It
-gives the ids that the library gives. Nothing is shuffled.
+batched Viterbi search of ``piece_lattice``, done once for each distinct word that a worker meets.
+It gives the ids that the library gives. Nothing is shuffled.
 """
 
 from collections.abc import Iterator
@@ -37,10 +37,10 @@ _IDS_AT_A_TIME = 1 << 20
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """Per row: ``doc_id``, the ``ids`` of its text, and whether decoding them is a ``round_trip``.
 
-    A null or empty text has no ids. Characters that the model lacks become their bytes if it has byte
-    pieces, and otherwise one unknown id for each run. Of equally good pieces the shorter is taken.
-    The round trip fails only where the model loses something: through unknown ids, through its
-    normalisation, or because the text holds U+2581, which decodes as a space.
+    A null or empty text has no ids. Characters that the model lacks become their bytes if it has
+    byte pieces, and otherwise one unknown id for each run. Of equally good pieces the shorter is
+    taken. The round trip fails only where the model loses something: through unknown ids, through
+    its normalisation, or because the text holds U+2581, which decodes as a space.
 
     Args:
         model_path: A model without user-defined symbols. Executors need not see the file.
@@ -90,9 +90,8 @@ class PieceModel:
         self._byte_ids = np.array([file.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         self._spellings = pa.array(map(self._spelling, range(len(file))), pa.binary())
         prefixed = file.normalize("a").startswith(_SPACE)
-        self._has_prefix = np.array(
-            [prefixed and file.id_to_piece(number).startswith(_SPACE) for number in range(len(file))]
-        )
+        pieces = map(file.id_to_piece, range(len(file)))
+        self._has_prefix = np.array([prefixed and piece.startswith(_SPACE) for piece in pieces])
 
     def lattice(self) -> PieceLattice:
         """The pieces, arranged for searching."""

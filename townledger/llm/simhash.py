@@ -7,8 +7,8 @@ reach that minimum are verified bit by bit.
 The list of a single byte would hold one in 256 of all fingerprints, so lists are intersected before
 any pair is drawn. A pair that reaches the minimum has its first ``k`` shared bytes among the first
 ``d + k`` positions. Spark groups the postings by two or three such bytes, and a task splits them by
-one more. Lists that are still long, as near copies make them, are cut into tiles for separate tasks.
-Tasks emit only the links that connect something new, never all pairs.
+one more. Lists that are still long, as near copies make them, are cut into tiles for separate
+tasks. Tasks emit only the links that connect something new, never all pairs.
 """
 
 from collections.abc import Iterator
