@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes the session, what the stage before it kept, and the folder of the input tables. All but
-the last return the columns that they were given. The rules for odd rows are those of
+A stage takes the session, what the stage before it kept, and the folder of the input tables. All
+but the last return the columns that they were given. The rules for odd rows are those of
 ``townledger.llm`` and of each stage's operator.
 """
 
@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each reads its predecessor's result as Parquet."""
+    """Apply the stages to the folder's documents; each reads the last one's result as Parquet."""
     *cleaning, (_, last) = STAGES
     docs = queries.read_documents(spark, sf_dir)
     with Scratch() as scratch:
