@@ -16,9 +16,9 @@ def parse_document(text: Column, schema: str) -> Column:
     """``text`` with the fields of the struct type ``schema``; null unless one complete JSON object.
 
     ``from_json`` alone ignores whatever follows the first value, so the text is parsed as the first
-    item of a list, whose second is reached only if the text is well formed. It also gives up a whole
-    list for one value of the wrong shape. Only such documents are parsed a second time, level by
-    level, which turns just the misfitting values into nulls and reads all others as before.
+    item of a list, whose second is reached only if the text is well formed. It also gives up a
+    whole list for one value of the wrong shape. Only such documents are parsed a second time, level
+    by level, which turns just the misfitting values into nulls and reads all others as before.
     """
     body = StructField(_SEAL, ArrayType(StructType.fromDDL(schema).add(_SEAL, "boolean")))
     enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))

@@ -76,8 +76,8 @@ class MartCatalog:
 
     @classmethod
     def served(cls, warehouse: Location) -> "MartCatalog":
-        """Every mart as last published in a warehouse, whether by a build or by a job of its own."""
-        names = [name for name in warehouse.names() if name == "marts" or name.startswith(MART_PREFIX)]
+        """Every mart as last published in a warehouse, whether by a build or by its own job."""
+        names = ["marts", *(name for name in warehouse.names() if name.startswith(MART_PREFIX))]
         releases = [release for name in names if (release := Dataset(warehouse / name).latest())]
         if not releases:
             raise UnknownTableError(f"no marts in {warehouse.path} have been released")

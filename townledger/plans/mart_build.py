@@ -49,7 +49,9 @@ def build_marts(
     lineage = {name: Models(raw, settings) for name in MARTS}
     with mart_releases(warehouse).draft() as candidate:
         marts = concurrently(
-            spark, lambda name: write_mart(candidate, MART_PREFIX + name, lineage[name][name]), MARTS
+            spark,
+            lambda name: write_mart(candidate, MART_PREFIX + name, lineage[name][name]),
+            MARTS,
         )
         staged = {name: Models(raw, settings)[name] for name in suite if name in STAGING}
         results = candidate.write(RESULTS_TABLE, run_suite(spark, marts | staged, suite))

@@ -1,9 +1,9 @@
 """The raw build: load every source, tag the point layers, keep snapshots and stamp provenance.
 
 Each source is written once, as its newest last-good snapshot. The build ends by publishing a
-release of the dataset ``raw``, which holds the provenance table and all refused input, and says which
-snapshot serves each raw table. Readers thus move from one whole build to the next, and a stopped
-build changes nothing.
+release of the dataset ``raw``, which holds the provenance table and all refused input, and says
+which snapshot serves each raw table. Readers thus move from one whole build to the next, and a
+stopped build changes nothing.
 """
 
 import logging

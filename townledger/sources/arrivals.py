@@ -116,7 +116,8 @@ class FeedLedger:
                 writer.parquet((release.folder / "rows").path)
                 release.write("files", arrival.files)
                 landings = [*note["landings"], release.folder.name]
-                release.mark(note={"landings": landings, "last_no": note["last_no"] + arrival.count})
+                last_no = note["last_no"] + arrival.count
+                release.mark(note={"landings": landings, "last_no": last_no})
             self._move_rows(release)
         return arrival.count
 

@@ -71,10 +71,12 @@ def csv_outlines(files: DataFrame) -> DataFrame:
 
 
 def with_first_column(name: str, value: Column, renamed: Mapping[str, str]) -> Column:
-    """``content`` with a column of one ``value`` before the others, and some headers ``renamed``."""
+    """``content`` with a new first column of one ``value``, and some headers ``renamed``."""
 
     def line(text: Column, number: Column) -> Column:
-        headers = F.transform(_fields(text), lambda one: F.coalesce(lookup(_value(one), renamed), one))
+        headers = F.transform(
+            _fields(text), lambda one: F.coalesce(lookup(_value(one), renamed), one)
+        )
         field = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
         header = F.concat_ws(",", F.lit(name), headers)
         return F.when(number == 0, header).otherwise(F.concat_ws(",", field, text))

@@ -1,4 +1,4 @@
-"""A stored table for batches that touch keys all over it, where a batch costs only what it holds."""
+"""A stored table for batches that touch keys all over it. A batch costs only what it holds."""
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field

@@ -1,4 +1,4 @@
-"""Storing marts so that they can be read in pages: in order, and with each file's number of rows."""
+"""Storing marts so that they can be read in pages: in order, and with each file's row count."""
 
 import json
 import re
@@ -12,7 +12,7 @@ from townledger.storage.releases import Release
 MART_PREFIX = "mart_"
 
 # The leading sort keys of the marts that are rankings; "-" is descending. All remaining columns
-# follow in ascending order, so any other mart is ordered by its grain, which its first columns hold.
+# follow in ascending order, so any other mart is ordered by its first columns, its grain.
 RANKINGS = {
     "air_by_site": ("-avg_aqi",),
     "bike_by_facility": ("-miles",),

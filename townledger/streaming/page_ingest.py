@@ -51,7 +51,7 @@ def ingest_summary(entries: DataFrame) -> DataFrame:
 
 
 def stored_pages(entries: DataFrame) -> DataFrame:
-    """One row per page: the ``stream_run`` that stored it and its ``features``, null if not valid."""
+    """Per page: the ``stream_run`` that stored it and its ``features``, null if not valid."""
     features = F.when(F.col("kind") != QUARANTINED, F.count("feature_no")).alias("features")
     return entries.groupBy("page_id", "layer", "stream_run", "kind").agg(features).drop("kind")
 
@@ -76,5 +76,5 @@ def ingest(run: Run) -> DataFrame:
 def stream_layer_ingest(
     spark: SparkSession, landing: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Append each landed feature exactly once, set bad pages aside, and summarise what is stored."""
+    """Append each landed feature exactly once, set bad pages aside, and summarise the result."""
     return ingest_summary(ingest(Run(spark, landing, settings)))

@@ -45,7 +45,8 @@ def stream_requests_daily(
 ) -> DataFrame:
     """Keep the distinct requests per type and local day current; quarantine rejected rows.
 
-    A strict run first looks through what has newly landed, and counts none of it if any is rejected.
+    A strict run first looks through what has newly landed, and counts none of it if any is
+    rejected.
     """
     job = StreamJob(Run(spark, landing, settings), "requests_daily")
     unified = requests.unify(job.feed("graffiti_reports"), job.feed("pothole_reports"), settings)

@@ -120,7 +120,8 @@ class StreamJob:
         return self.run.spark.read.schema(FEED_SCHEMAS[feed]).parquet(source.path)
 
     def _stream(self, source: Location, feed: str) -> DataFrame:
-        files, batches = len(self._stored(source, feed).inputFiles()), self.run.settings.stream_batches
+        files = len(self._stored(source, feed).inputFiles())
+        batches = self.run.settings.stream_batches
         files_per_batch = min(math.ceil(files / batches) or 1, _MOST_FILES_PER_BATCH)
         reader = self.run.spark.readStream.schema(FEED_SCHEMAS[feed])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source.path)

@@ -74,9 +74,10 @@ def as_table(features: DataFrame, attributes: Iterable[str]) -> DataFrame:
 
 def attribute_values(table: DataFrame, layer: str) -> DataFrame:
     """A layer's table as one row per feature and attribute."""
+    names = [field.metadata["attribute"] for field in table.schema[len(_OWN_COLUMNS) :]]
     values = [
-        F.struct(F.lit(field.metadata["attribute"]).alias("attribute"), F.col(f"c{at}").alias("value"))
-        for at, field in enumerate(table.schema[len(_OWN_COLUMNS) :])
+        F.struct(F.lit(name).alias("attribute"), F.col(f"c{at}").alias("value"))
+        for at, name in enumerate(names)
     ]
     if not values:
         return constant_rows(table.sparkSession, [], _VALUES)
@@ -90,12 +91,13 @@ def attribute_values(table: DataFrame, layer: str) -> DataFrame:
 def layer_raw_tables(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store every layer that has features as ``layer_<name>``, and list all values stored.
 
-    Dates become local wall-clock text, whatever reads as a number becomes one, and booleans, objects
-    and lists become JSON. Pages that are not valid are reported in the dataset ``layers``.
+    Dates become local wall-clock text, whatever reads as a number becomes one, and booleans,
+    objects and lists become JSON. Pages that are not valid are reported in the dataset ``layers``.
     """
     run = Run(spark, landing, settings)
+    pages = run.feed("layer_pages")
     with Scratch() as scratch:
-        parsed = scratch.materialize(typed_features(run.feed("layer_pages"), settings.city.time_zone))
+        parsed = scratch.materialize(typed_features(pages, settings.city.time_zone))
         features = parsed.dropna(subset="feature_no")
         names = features.select("layer", F.explode_outer(F.map_keys("attributes")).alias("name"))
         schemas = names.groupBy("layer").agg(F.collect_set("name").alias("attributes"))

@@ -44,7 +44,7 @@ def landed_points(run: Run) -> DataFrame:
 def with_park(
     points: DataFrame, parks: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
 ) -> DataFrame:
-    """Add the ``page_id`` and ``feature_no`` of the first park that contains each point, or nulls."""
+    """Add the ``page_id`` and ``feature_no`` of the first park around each point, or nulls."""
     polygons = parks.orderBy(*_PARK).select(
         F.monotonically_increasing_id().alias("feature_id"),
         F.concat_ws(":", *_PARK).alias("name"),
@@ -65,7 +65,9 @@ def counts_by_park(tagged: DataFrame, parks: DataFrame) -> DataFrame:
     return parks.drop("ring").join(tallies, _PARK, "left").fillna(0, list(KINDS))
 
 
-def park_point_counts(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
+def park_point_counts(
+    spark: SparkSession, landing: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Publish every tree, offense and request with its park, and count them per park."""
     run = Run(spark, landing, settings)
     parks = materialize(outlines(run.feed("layer_pages")))

@@ -50,8 +50,8 @@ def gauges_without_data(judged: DataFrame) -> DataFrame:
 def daily_discharge(responses: DataFrame) -> DataFrame:
     """The readings of each gauge's newest usable response.
 
-    The newest response is picked by its key columns. Older ones are parsed only for the gauges whose
-    newest has no reading, and then ``snapshot_as_of`` is when the served one was fetched.
+    The newest response is picked by its key columns. Older ones are parsed only for the gauges
+    whose newest has no reading, and then ``snapshot_as_of`` is when the served one was fetched.
     """
     keys = responses.select("site_no", "fetched_at", "response_id")
     newest = materialize(first_per_key(keys, ["site_no"], _newest_first()))

@@ -143,10 +143,12 @@ def _term_pairs() -> list[tuple[str, str]]:
 
 
 def _fitted_line(groups: DataFrame) -> tuple[tuple[float, ...], float, float]:
-    """The weights of the measures, the intercept and the mean log value, from each group's moments."""
+    """The measures' weights, the intercept and the mean log value, from each group's moments."""
     products = [f"{one} * {other}" for one, other in _term_pairs()]
-    moments = [*_MEASURES, "log_value", *products, *(f"within[{at}]" for at in range(len(products)))]
-    pooled = groups.selectExpr(*(f"coalesce(sum(n * {one}) / sum(n), 0D)" for one in moments)).first()
+    covariances = [f"within[{at}]" for at in range(len(products))]
+    moments = [*_MEASURES, "log_value", *products, *covariances]
+    weighted = [f"coalesce(sum(n * {moment}) / sum(n), 0D)" for moment in moments]
+    pooled = groups.selectExpr(*weighted).first()
     size = len(_MEASURES) + 1
     means, between, within = np.split(np.array(pooled), [size, size + len(products)])
     rows, columns = np.triu_indices(size)
