@@ -101,6 +101,27 @@ def test_filters_agree_on_both_sides_of_the_broadcast_limit(odd_docs, frame, mon
     assert without(docs, ids).columns == docs.columns
 
 
+def test_filters_tell_apart_the_ids_at_the_edges_of_a_bitmap_word(corpus, frame):
+    listed = [-(2**63), -65, -1, 0, 31, 63, 128, 2**63 - 1]
+    others = [1 - 2**63, -64, -2, 1, 32, 64, 127, 2**63 - 2]
+    docs = corpus(dict.fromkeys(listed + others, "")).selectExpr("*", "0 AS word", "0 AS bits")
+    ids = frame("doc_id bigint", [(doc_id,) for doc_id in [*listed, None]])
+    assert ids_of(only(docs, ids)) == listed
+    assert ids_of(without(docs, ids)) == others
+
+
+def test_texts_stay_in_place_for_many_more_ids_than_broadcast_rows(
+    spark, configure, monkeypatch, capsys
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(corpus_module, "BROADCAST_ROWS", 10)
+    docs = spark.range(640).select(F.col("id").alias("doc_id"), F.lit("").alias("text"))
+    kept = without(docs, docs.where(F.col("doc_id") % 3 > 0))
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert ids_of(kept) == list(range(0, 640, 3))
+
+
 def test_bytes_that_are_no_text_are_replaced(frame):
     # Deliberately corrupted for the test.
     docs = frame("doc_id int, text binary", [(1, b"a\xffb")])

@@ -39,13 +39,25 @@ def with_ids(docs: DataFrame) -> DataFrame:
 
 def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id is in the stored table ``ids``."""
-    return docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "semi").to(docs.schema)
+    return _filtered(docs, ids, "semi")
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id is not in the stored table ``ids``."""
-    unwanted = broadcast_if_small(ids.select("doc_id"))
-    return with_ids(docs).join(unwanted, "doc_id", "anti").to(docs.schema)
+    return _filtered(docs, ids, "anti")
+
+
+def _filtered(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Join to a sparse bitmap of the ids. While that fits a broadcast, no text is shuffled.
+
+    One row of it covers 64 consecutive ids, so any choice among 128 million such ids fits.
+    """
+    bits = F.bit_or(F.expr("shiftleft(1L, int(doc_id & 63))")).alias("bits")
+    bitmap = materialize(ids.groupBy(F.shiftright("doc_id", 6).alias("word")).agg(bits))
+    doc_id = docs["doc_id"].cast("bigint")
+    in_word = F.shiftright(doc_id, 6) == bitmap["word"]
+    is_set = F.bit_get(bitmap["bits"], doc_id.bitwiseAND(63).cast("int")) == 1
+    return with_ids(docs).join(broadcast_if_small(bitmap), in_word & is_set, how)
 
 
 def broadcast_if_small(numbers: DataFrame) -> DataFrame:
