@@ -115,6 +115,32 @@ def schedule() -> list[dict]:
     ]
 
 
+def inspections() -> list[dict]:
+    # A score of 0 means unscored, so January weighs twice as much as February.
+    results = [("01", "90"), ("01", "91"), ("01", "0"), ("02", "80")]
+    return [
+        {"row_seq": n, "inspection_id": str(n), "program_name": "Food", "score": score}
+        | {"inspection_date": f"2026-{month}-15"}
+        for n, (month, score) in enumerate(results)
+    ]
+
+
+def reports() -> list[dict]:
+    # The latest year is incomplete for passengers and preliminary for marriages.
+    routes = [f"AAA,2024,{month},10" for month in range(1, 13)] + ["AAA,2025,1,999"]
+    rentals = "IVR_NUMBER,PERMIT_STATUS\n1,Active\n1,Lapsed\n2,active\n3,Active\n4,Active"
+    files = [
+        ("rentals", None, rentals),
+        ("passengers", None, "\n".join(["usg_apt,year,month,total", *routes])),
+        ("marriages", "2024", "Title\nCounty,Total\nHill,7\nDale,5\nMoor,*"),
+        ("marriages", "2025p", "Title\nCounty,Total\nHill,99"),
+    ]
+    return [
+        {"file_id": n, "report": report, "file_name": name, "content": content}
+        for n, (report, name, content) in enumerate(files, start=1)
+    ]
+
+
 @pytest.fixture(scope="module")
 def feeds(tmp_path_factory) -> str:
     # Three squares: the first two overlap, and the first and the last share a name.
@@ -126,7 +152,7 @@ def feeds(tmp_path_factory) -> str:
     ticket = {"objectid": 1, "id": 1, "status": "open", "created_at": MAY_28, "latitude": 1.0}
     offense = {"objectid": 1, "reported_datetime": MAY_28}
     offenses = [("Property", "Theft"), ("Person", "Theft"), ("Person", "Assault"), (None, "Arson")]
-    rentals = "IVR_NUMBER,PERMIT_STATUS\n1,Active\n1,Lapsed\n2,active\n3,Active\n4,Active"
+    growth_boundary = {"feature_id": 4, "layer": "ugb", "area": 2.25 * 5280**2}
     tables = {
         "weather_daily": weather(),
         "gauge_responses": responses(),
@@ -134,14 +160,15 @@ def feeds(tmp_path_factory) -> str:
         "building_permits": permits(),
         "layer_pages": pages(),
         "transit_files": schedule(),
-        "boundary_features": squares,
+        "boundary_features": [*squares, growth_boundary],
         "graffiti_reports": [ticket | {"longitude": x} for x in (1.5, 6.0, 4.0, None)],
         "pothole_reports": [],
         "crime_reports": [
             offense | {"category_name": against, "offense_group_description": group}
             for against, group in offenses
         ],
-        "report_files": [{"file_id": 1, "report": "rentals", "content": rentals}],
+        "inspection_results": inspections(),
+        "report_files": reports(),
     }
     folder = tmp_path_factory.mktemp("by_hand")
     return [land(folder, feed, rows) for feed, rows in tables.items()][0]
@@ -244,6 +271,26 @@ ANSWERS = {
     "historic_top_styles place style": [(1, "Deco"), (2, "Unspecified")],
     "bike_by_facility": [("Unknown", 0.2, 2)],
     "bike_kpis": [(0.2, 2, 2016, 0.1)],
+    "overview_headlines": [
+        ("permits", 2.0),
+        ("inspections", 87.0),
+        ("river", 7 / 3),
+        ("weather", 1.5),
+        ("air", 1.0),
+        ("bike", 0.2),
+        ("passengers", 120.0),
+        ("marriages", 12.0),
+        ("boundary", 2.3),
+        ("housing", None),
+        ("parks", 3.0),
+        ("crime", 4.0),
+        ("rentals", 4.0),
+        ("trees", 3.0),
+        ("heritage", 3.0),
+        ("historic", 2.0),
+        ("requests", 4.0),
+        ("transit", 1.0),
+    ],
 }
 
 
