@@ -38,7 +38,7 @@ from townledger.topics import (
 RAW_TABLES: dict[str, Callable[[Run], DataFrame]] = {
     "neighborhoods": lambda run: boundaries.with_outlines(boundaries.landed_neighborhoods(run)),
     "crime": lambda run: crime.typed_reports(run.feed("crime_reports")),
-    "building_permits": lambda run: permits.typed_permits(
+    "building_permits": lambda run: permits.described_permits(
         run.feed("building_permits"), run.settings
     ),
     "service_requests": lambda run: requests.accepted(requests.landed_layers(run)),

@@ -16,7 +16,8 @@ FEED_SCHEMAS = {
     "building_permits": """
         objectid bigint, foldernumb string, status string, newclass string, newtype string,
         workdesc string, is_adu string, valuation string, new_units string, sqft string,
-        issuedate bigint, indate bigint, prop_addre string, longitude string, latitude string""",
+        issuedate bigint, indate bigint, prop_addre string, longitude string, latitude string,
+        folder_des string, nbrhood string, year_ string""",
     "graffiti_reports": """
         objectid bigint, id bigint, status string, created_at bigint, updated_at bigint,
         graffiti_status string, square_footage string, longitude double, latitude double""",

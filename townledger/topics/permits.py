@@ -26,7 +26,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 2000
 
 
-def typed_permits(permits: DataFrame, settings: Settings) -> DataFrame:
+def typed_permits(permits: DataFrame, settings: Settings, *others: Column) -> DataFrame:
     """Every permit with its numbers read from text. A bad value becomes null; no row is lost."""
     zone = settings.city.time_zone
     return permits.select(
@@ -43,11 +43,23 @@ def typed_permits(permits: DataFrame, settings: Settings) -> DataFrame:
         local_date(F.col("issuedate"), zone).alias("issue_date"),
         local_date(F.col("indate"), zone).alias("intake_date"),
         F.col("prop_addre").alias("address"),
+        *others,
         number(F.col("longitude")).alias("longitude"),
         number(F.col("latitude")).alias("latitude"),
     )
 
 
+def described_permits(permits: DataFrame, settings: Settings) -> DataFrame:
+    """``typed_permits`` with the publisher's own labels, which are null if a feed lacks them."""
+    return typed_permits(
+        permits,
+        settings,
+        F.col("folder_des").alias("folder_description"),
+        F.col("nbrhood").alias("neighborhood"),
+        whole_number(F.col("year_")).alias("permit_year"),
+    )
+
+
 def by_month(permits: DataFrame) -> DataFrame:
     """Permits, declared value and new units per local month of issue."""
     return (
@@ -127,9 +139,14 @@ def _landed(run: Run) -> DataFrame:
 
 
 def permits_load(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Load every permit, typed and tagged with its neighborhood."""
+    """Load every permit, typed and tagged with its neighborhood.
+
+    The stored table also has the publisher's own labels of ``described_permits``.
+    """
     run = Run(spark, landing, settings)
-    return run.load("building_permits", neighborhood_index(run).tag(_landed(run)))
+    described = described_permits(run.feed("building_permits"), settings)
+    stored = run.load("building_permits", neighborhood_index(run).tag(described))
+    return stored.drop("folder_description", "neighborhood", "permit_year")
 
 
 def permits_monthly(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
