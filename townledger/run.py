@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,8 @@ class Run:
         self.landing = Location(spark, str(landing))
         self.settings = settings
         self._feeds: dict[str, DataFrame] = {}
+        self._new_state: Location | None = None
+        self._naming_state = Lock()
 
     @cached_property
     def warehouse(self) -> Location:
@@ -34,10 +37,15 @@ class Run:
             return Location(self.spark, str(self.settings.output_dir))
         return work_space(self.spark) / "warehouse"
 
-    @cached_property
+    @property
     def state(self) -> Location:
         """The warehouse for jobs that build on their earlier runs; new unless one was named."""
-        return self.warehouse if self.settings.output_dir else self.warehouse.new_folder("run")
+        if self.settings.output_dir:
+            return self.warehouse
+        # Threads that ask at once must not each get a new folder of their own.
+        with self._naming_state:
+            self._new_state = self._new_state or self.warehouse.new_folder("run")
+        return self._new_state
 
     def feed(self, name: str) -> DataFrame:
         """One landed feed. Its files are listed once, so all tables of a run see the same ones."""

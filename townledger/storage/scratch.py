@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterable
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,9 @@ from townledger.operators.frames import stack
 from townledger.session import concurrently
 from townledger.storage.folders import Location, OwnFolder
 
+# A cache alone would let threads that ask at once each make a folder.
+_MAKING_FOLDER = Lock()
+
 
 def work_space(spark: SparkSession) -> Location:
     """This application's folder inside the shared one that ``spark.checkpoint.dir`` names."""
@@ -19,7 +23,8 @@ def work_space(spark: SparkSession) -> Location:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise WarehouseError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = _single_machine_folder()
+        with _MAKING_FOLDER:
+            shared = _single_machine_folder()
     return Location(spark, shared) / f"townledger-{context.applicationId}"
 
 
