@@ -1,5 +1,8 @@
 """The five stages together."""
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.conftest import DOCUMENTS, by_id, ids_of, prose
 from townledger.storage.scratch import materialize
@@ -30,6 +33,29 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, frame):
     assert set(ids_of(pack(spark, docs, ""))) == {0, 4, 5}
 
 
+@pytest.mark.parametrize("stage", ["exact_dedup", "simhash_near_dedup"])
+def test_rows_that_share_an_id_are_judged_singly(spark, frame, stage):
+    first, second, third = (prose(seed, 80) for seed in range(3))
+    rows = [
+        (1, first, "a"),
+        (2, first, "a"),
+        (2, second, "b"),
+        (2, second, "a"),
+        (2, second.replace(" ", "\t"), "a"),
+        (3, None, "a"),
+        (3, "", "a"),
+        (4, second, "a"),
+        (4, first, "a"),
+        (5, third, None),
+    ]
+    docs = frame("doc_id bigint, text string, key string", rows).withColumns(
+        {"row": F.create_map(F.lit("k"), F.lit(1)), "kept": F.lit(False), "a.b": F.lit(None)}
+    )
+    left = dict(corpus_pipeline.STAGES)[stage](spark, docs.repartition(3), "")
+    assert left.dtypes == docs.dtypes
+    assert [row[:3] for row in left.orderBy("doc_id").collect()] == [rows[at] for at in (0, 3, 5, 9)]
+
+
 def test_odd_rows(spark, odd_docs, tmp_path):
     odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert ids_of(corpus_pipeline.run(spark, str(tmp_path)).where("start = 0")) == [-8, 4, 7]

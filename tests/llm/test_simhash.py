@@ -72,5 +72,5 @@ def test_odd_rows(odd_docs, no_docs):
     moved = {row.doc_id: row.component_id for row in groups if row.doc_id != row.component_id}
     assert moved == {2: 1, 3: 1, 5: 4}
     left = drop_near_copies(odd_docs)
-    assert left.dtypes == odd_docs.dtypes and ids_of(left) == [-8, 1, 4, 4, 7, 9]
+    assert left.dtypes == odd_docs.dtypes and ids_of(left) == [-8, 1, 4, 7, 9]
     assert drop_near_copies(no_docs).collect() == []

@@ -5,7 +5,8 @@ hold for all of them, and each operator's docstring adds what is particular to i
 
 - A null text is an empty text, and bytes that are not UTF-8 read as U+FFFD.
 - A row without an id is left out, as no result could refer to it.
-- Rows that repeat an id each get their result row. Filters keep or drop an id as a whole.
+- Rows that repeat an id each get their result row. The filters for copies judge them one by one,
+  and the filter for language keeps or drops an id as a whole.
 - Texts are processed whole, whatever their length.
 - Further columns are ignored whatever their names, and filters hand them on unchanged.
 - An empty table gives an empty result with the usual columns.

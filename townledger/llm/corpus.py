@@ -47,6 +47,34 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _filtered(docs, ids, "anti")
 
 
+def survivors(docs: DataFrame, verdicts: DataFrame, key: Callable[[Column], Column]) -> DataFrame:
+    """The documents that are ``kept``, with one row for each id and key.
+
+    An id that stands once is filtered by itself. Only the rows of a repeated id are shuffled, to be
+    told apart by their key; of those equal in it, the row whose JSON form sorts first stays.
+
+    Args:
+        verdicts: Per row of ``docs``: ``doc_id``, ``key`` and ``kept``.
+        key: Gives that key from a text as ``texts_of`` returns it.
+    """
+    affected = materialize(
+        verdicts.groupBy("doc_id")
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+        .where(~F.col("kept") | (F.col("rows") > 1))
+    )
+    single, repeated = without(docs, affected), affected.where("kept")
+    if repeated.isEmpty():
+        return single
+    chosen = (
+        texts_of(only(docs, repeated), F.struct("*").alias("row"))
+        .select("doc_id", key(F.col("text")).alias("key"), "row")
+        .groupBy("doc_id", "key")
+        .agg(F.min_by("row", F.to_json("row")).alias("row"))
+        .join(only(verdicts, repeated).where("kept").distinct(), ["doc_id", "key"], "semi")
+    )
+    return single.union(chosen.select("row.*"))
+
+
 def _filtered(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Join to a sparse bitmap of the ids. While that fits a broadcast, no text is shuffled.
 

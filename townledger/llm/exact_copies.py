@@ -15,11 +15,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townledger.llm.arrays import changes, distinct, lists_by_row
-from townledger.llm.corpus import attach, only, shares, shuffle_partitions, store, texts_of, without
+from townledger.llm.corpus import (
+    attach,
+    only,
+    shares,
+    shuffle_partitions,
+    store,
+    survivors,
+    texts_of,
+)
 from townledger.llm.golomb import decode_ascending, encode_ascending
 from townledger.storage.scratch import Scratch, materialize
 
@@ -43,8 +51,8 @@ def find_exact_copies(docs: DataFrame, false_suspects: float = 0.001) -> DataFra
         Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``, the SHA-256 of
         the normalised text, which names the group.
     """
-    text = F.regexp_replace("text", _IRREGULAR_SPACE, " ").alias("text")
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    text = _normalised(F.col("text")).alias("text")
+    digest = _digest(F.col("text")).alias("digest")
     digests = store(texts_of(docs).select("doc_id", text).select("doc_id", digest))
     with Scratch() as scratch:
         suspects = scratch.materialize(find_suspects(digests, false_suspects, scratch))
@@ -66,17 +74,9 @@ def find_exact_copies(docs: DataFrame, false_suspects: float = 0.001) -> DataFra
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that ``find_exact_copies`` keeps. Of rows equal in id and text, one stays."""
-    affected = materialize(
-        find_exact_copies(docs)
-        .groupBy("doc_id")
-        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-        .where(~F.col("kept") | (F.col("rows") > 1))
-    )
-    repeated = affected.where("kept")
-    if repeated.isEmpty():
-        return without(docs, affected)
-    return without(docs, affected).union(only(docs, repeated).dropDuplicates(["doc_id", "text"]))
+    """One row of each group of ``find_exact_copies``. Rows that share an id are judged singly."""
+    verdicts = find_exact_copies(docs).select("doc_id", F.col("digest").alias("key"), "kept")
+    return survivors(docs, verdicts, lambda text: _digest(_normalised(text)))
 
 
 def find_suspects(digests: DataFrame, false_suspects: float, scratch: Scratch) -> DataFrame:
@@ -105,6 +105,14 @@ def find_suspects(digests: DataFrame, false_suspects: float, scratch: Scratch) -
     )
 
 
+def _normalised(text: Column) -> Column:
+    return F.regexp_replace(text, _IRREGULAR_SPACE, " ")
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def _write_messages(owned: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:

@@ -28,8 +28,8 @@ from townledger.llm.corpus import (
     shares,
     shuffle_partitions,
     store,
+    survivors,
     texts_of,
-    without,
 )
 from townledger.llm.words import slices
 from townledger.operators.components import with_components
@@ -66,10 +66,20 @@ def find_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Da
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """Of each component of ``find_near_copies``, the document with the least id."""
-    first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first")
-    verdicts = find_near_copies(docs, shingle, distance).groupBy("doc_id").agg(first)
-    return without(docs, materialize(verdicts.where(~F.col("first"))))
+    """Of each component of ``find_near_copies``, the document with the least id.
+
+    Rows that share an id are judged singly, and that id keeps one row for each fingerprint.
+    """
+
+    @F.arrow_udf("bigint")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return _fingerprint_each(texts, shingle)
+
+    first = (F.col("doc_id") == F.col("component_id")).alias("kept")
+    verdicts = find_near_copies(docs, shingle, distance).select(
+        "doc_id", F.col("fingerprint").alias("key"), first
+    )
+    return survivors(docs, verdicts, fingerprint)
 
 
 def group_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
@@ -104,11 +114,13 @@ def _fingerprint_batches(
     shingle: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        texts = batch["text"].cast(pa.large_binary())
-        prints = b"".join(_fingerprint(text.as_py(), shingle) for text in texts)
-        yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "fingerprint": np.frombuffer(prints, "<i8")}
-        )
+        prints = _fingerprint_each(batch["text"], shingle)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints})
+
+
+def _fingerprint_each(texts: pa.Array, shingle: int) -> pa.Array:
+    prints = b"".join(_fingerprint(text.as_py(), shingle) for text in texts.cast(pa.large_binary()))
+    return pa.array(np.frombuffer(prints, "<i8"))
 
 
 def _fingerprint(text: bytes, shingle: int) -> bytes:
