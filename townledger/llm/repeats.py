@@ -68,8 +68,9 @@ def cut_repeats(
     texts = texts_of(docs, others.alias("others"))
     size = texts.agg(F.sum(F.octet_length("text").cast("bigint") + length)).first()[0]
     search = _Search(Parser(length), Route.to(shares(size, block_bytes)), COMMON_TRIGGER)
-    placed = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(search.route.addresses)))
-    blocks, deliver = placed.groupBy("block"), search.route.deliver
+    # The text is hashed too, so that a placeholder id on many documents does not fill one block.
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(search.route.addresses))
+    blocks, deliver = texts.withColumn("block", block).groupBy("block"), search.route.deliver
 
     counts = deliver(blocks.applyInArrow(lambda key, rows: search.count(key, rows), PARCELS))
     shared = deliver(
