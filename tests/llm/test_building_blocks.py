@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.conftest import ids_of
 from townledger.llm import corpus as corpus_module
 from townledger.llm import parcels
+from townledger.llm.arrays import distinct_hashes
 from townledger.llm.corpus import attach, only, texts_of, without
 from townledger.llm.golomb import decode_ascending, encode_ascending
 from townledger.llm.parcels import PARCELS, Route, pack, receive, unpack
@@ -40,6 +41,15 @@ def test_a_full_word_cache_gives_the_same_tokens():
         assert bytes(tokens.tolist()) == text.replace(" ", "").encode()
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 1024, 5000])
+def test_hashes_are_ranked_even_where_only_their_low_bits_differ(count):
+    draw = np.random.default_rng(count)
+    high = draw.choice(draw.integers(0, 2**64, 50, np.uint64), count)
+    for hashes in (high, high ^ draw.integers(0, 64, count, np.uint64)):
+        expected = np.unique(hashes, return_index=True, return_inverse=True)[1:]
+        assert all(map(np.array_equal, distinct_hashes(hashes), expected))
+
+
 def test_packed_arrays_come_back_unchanged():
     draw = np.random.default_rng(1)
     arrays = [

@@ -64,10 +64,34 @@ def changes(values: np.ndarray) -> np.ndarray:
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A place of each distinct key, in ascending order of key, and every key's rank among them."""
     order = np.argsort(keys)
-    fresh = changes(keys[order])
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(fresh) - 1
-    return order[fresh], ranks
+    return _ranked(order, keys[order])
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``distinct`` for unsigned 64-bit keys, and faster if they differ in their high bits.
+
+    Sorting values is much cheaper than sorting places, so each key's place rides in its low bits.
+    The few keys that this leaves out of order are then put right.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    order = tagged.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order.take(mended), ordered.take(mended)
+    return _ranked(order, ordered)
+
+
+def _ranked(order: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    fresh = changes(ordered)
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.cumsum(fresh)
+    ranks -= 1
+    return order.compress(fresh), ranks
 
 
 def least_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:

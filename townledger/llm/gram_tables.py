@@ -15,12 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townledger.llm.arrays import distinct, mix, release_memory
+from townledger.llm.arrays import distinct_hashes, mix, release_memory
 from townledger.llm.parcels import PARCELS, Route, pack, parcel_rows, receive, unpack
 from townledger.operators.frames import stack
 
 Arrays = list[np.ndarray]
 
+# So many hashes stay in the processor's cache through all steps of mixing.
+_HASHES_AT_A_TIME = 1 << 14
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -63,7 +66,7 @@ class Blocks:
             arrays, found = unpack(block["payload"][0].as_py()), []
             for number, grams_of in enumerate(questions):
                 _, *values = receive(parcels.filter(pc.field("lookup") == number))
-                _, ranks = distinct(_hashes(grams_of(arrays)))
+                _, ranks = distinct_hashes(_hashes(grams_of(arrays)))
                 found.append([column[ranks] for column in values])
             release_memory()
             return work(key[0].as_py(), arrays, found)
@@ -122,13 +125,15 @@ def sum_parts(
 
 def _summed(grams: np.ndarray, values: Sequence[np.ndarray]) -> Arrays:
     hashes = _hashes(grams)
-    places, ranks = distinct(hashes)
+    places, ranks = distinct_hashes(hashes)
     sums = [np.bincount(ranks, column, len(places)).astype(column.dtype) for column in values]
     return [hashes[places], grams.take(places, axis=0), *sums]
 
 
 def _hashes(grams: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(grams), np.uint64)
-    for words in grams.T:
-        hashes = mix(hashes ^ words)
+    for start in range(0, len(grams), _HASHES_AT_A_TIME):
+        some = slice(start, start + _HASHES_AT_A_TIME)
+        for words in grams[some].T:
+            hashes[some] = mix(hashes[some] ^ words)
     return hashes
