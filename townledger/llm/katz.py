@@ -92,8 +92,8 @@ class KatzModel:
         """
         lookups = []
         for order, level in enumerate(self.levels, start=2):
-            lookups.append((level.grams, partial(_grams, order, 0)))
-            lookups.append((level.histories, partial(_grams, order, 1)))
+            histories = _words_and_start if order == 2 else partial(_grams, order, 1)
+            lookups += [(level.grams, partial(_grams, order, 0)), (level.histories, histories)]
         work = partial(_score_block, self.unigrams, [level.discounts for level in self.levels])
         with frugal(docs.sparkSession), Scratch() as scratch:
             with Scratch() as early:
@@ -205,6 +205,12 @@ def _grams(order: int, dropped: int, arrays: Arrays) -> np.ndarray:
     return sliding_window_view(padded, order - dropped).take(places, axis=0)
 
 
+def _words_and_start(arrays: Arrays) -> np.ndarray:
+    """A numbered block's histories of one word, which are far fewer than its tokens."""
+    _, _, _, numbers, _ = arrays
+    return np.append(numbers, numbers.dtype.type(_START))[:, None]
+
+
 def _without_first(arrays: Arrays) -> np.ndarray:
     return arrays[0][:, 1:]
 
@@ -266,16 +272,21 @@ def _score_block(
     unigrams: Discounts, levels: list[Discounts], _: int, arrays: Arrays, found: list[Arrays]
 ) -> pa.Table:
     doc_ids, lengths, tokens, _, word_counts = arrays
+    bounds = bounds_of(lengths)
+    # The place in ``_words_and_start`` of what stands before each token.
+    previous = np.roll(tokens, 1)
+    previous[bounds[:-1]] = len(word_counts)
 
     def probabilities(order: int) -> np.ndarray:
         if order == 1:
             return unigrams.word_probabilities(word_counts)[tokens]
         (counts,), (denominators, weights) = found[2 * order - 4 : 2 * order - 2]
+        if order == 2:
+            denominators, weights = denominators.take(previous), weights.take(previous)
         seen = (counts - levels[order - 2].taken_from(counts)) / np.maximum(denominators, 1)
         backed_off = np.where(denominators > 0, weights, 1) * probabilities(order - 1)
         return np.where(counts > 0, seen, backed_off)
 
-    bounds = bounds_of(lengths)
     add_one = np.log10((word_counts + 1) / (unigrams.total + unigrams.kinds + 1))
     return pa.table(
         {
