@@ -108,3 +108,12 @@ def test_odd_rows(odd_docs, no_docs):
     assert model.score(no_docs).collect() == []
     untaught = fit_katz(no_docs).score(odd_docs).collect()
     assert {(row.n_known, row.base_score, row.score) for row in untaught} == {(0, 0, 0)}
+
+
+def test_training_texts_are_scored_where_there_are_no_others(odd_docs, no_docs):
+    texts = [(doc_id, text) for doc_id, text, *_ in ODD_ROWS if doc_id is not None]
+    plain = PlainKatz([text for _, text in texts], 2)
+    rows = katz.fit_and_score(odd_docs, no_docs)[1].collect()
+    assert sorted(row.doc_id for row in rows) == ODD_IDS
+    expected = {doc_id: plain.score(text) for doc_id, text in texts}
+    assert {row.doc_id: row.score for row in rows} == pytest.approx(expected)

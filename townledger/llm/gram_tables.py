@@ -32,6 +32,14 @@ class Blocks:
     rows: DataFrame
     route: Route
 
+    def beside(self, other: "Blocks") -> "Blocks":
+        """The blocks of both, under new addresses. That does not suit the parts of a table."""
+        rows = stack(
+            blocks.rows.select((2 * F.col("address") + side).alias("address"), "payload")
+            for side, blocks in enumerate((self, other))
+        )
+        return Blocks(rows, Route.to(self.route.addresses + other.route.addresses))
+
     def map(self, work: Callable[[int, Arrays], pa.Table], schema: str) -> DataFrame:
         """The rows that ``work`` makes of each block's address and arrays."""
 

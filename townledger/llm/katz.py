@@ -90,17 +90,22 @@ class KatzModel:
             training; ``score``, the model's log10 probability of the text; and for comparison
             ``base_score``, that of single words with one added to every count.
         """
+        with frugal(docs.sparkSession), Scratch() as scratch:
+            return self._scores(self._blocks(docs, scratch), scratch)
+
+    def _blocks(self, docs: DataFrame, scratch: Scratch) -> Blocks:
+        with Scratch() as early:
+            return _numbered(_spelled(docs, early)[0], self.vocabulary, early, scratch)
+
+    def _scores(self, blocks: Blocks, scratch: Scratch) -> DataFrame:
         lookups = []
         for order, level in enumerate(self.levels, start=2):
             histories = _words_and_start if order == 2 else partial(_grams, order, 1)
             lookups += [(level.grams, partial(_grams, order, 0)), (level.histories, histories)]
         work = partial(_score_block, self.unigrams, [level.discounts for level in self.levels])
-        with frugal(docs.sparkSession), Scratch() as scratch:
-            with Scratch() as early:
-                blocks = _numbered(_spelled(docs, early)[0], self.vocabulary, early, scratch)
-            if not lookups:
-                return materialize(blocks.map(partial(work, found=[]), _SCORES))
-            return materialize(blocks.with_values(lookups, work, _SCORES, scratch.materialize))
+        if not lookups:
+            return materialize(blocks.map(partial(work, found=[]), _SCORES))
+        return materialize(blocks.with_values(lookups, work, _SCORES, scratch.materialize))
 
 
 def fit_katz(docs: DataFrame, order: int = 2) -> KatzModel:
@@ -111,14 +116,29 @@ def fit_katz(docs: DataFrame, order: int = 2) -> KatzModel:
     nothing is counted once more, so that no word is impossible after it. A model of no texts knows
     only the unknown word, and gives every text the probability 1.
     """
+    with frugal(docs.sparkSession), Scratch() as scratch:
+        return _fit(docs, order, scratch)[0]
+
+
+def fit_and_score(
+    training: DataFrame, others: DataFrame, order: int = 2
+) -> tuple[KatzModel, DataFrame]:
+    """``fit_katz`` on ``training``, and its scores of both tables. Each text is tokenized once."""
+    with frugal(training.sparkSession), Scratch() as scratch:
+        model, learned = _fit(training, order, scratch)
+        return model, model._scores(learned.beside(model._blocks(others, scratch)), scratch)
+
+
+def _fit(docs: DataFrame, order: int, lasting: Scratch) -> tuple[KatzModel, Blocks]:
+    """The model, and the numbered blocks of its texts, which are stored in ``lasting``."""
     if order < 1:
         raise ValueError("the order must be 1 or more")
-    with frugal(docs.sparkSession), Scratch() as scratch:
+    with Scratch() as scratch:
         with Scratch() as early:
             spelled, tokens = _spelled(docs, early)
             route = Route.to(shares(tokens, TOKENS_PER_PART))
             vocabulary = _count_words(spelled, route)
-            blocks = _numbered(spelled, vocabulary, early, scratch)
+            blocks = _numbered(spelled, vocabulary, early, lasting)
         unigrams, levels = _discounts(vocabulary), []
         for size in range(2, order + 1):
             grams = _count_grams(blocks, size, route)
@@ -134,7 +154,7 @@ def fit_katz(docs: DataFrame, order: int = 2) -> KatzModel:
             blank = _blank(size - 1, np.int64, np.float64, np.float64)
             histories = materialize(sum_parts(sums, route, blank, _backoff_weights))
             levels.append(Level(grams, Blocks(histories, route), discounts))
-    return KatzModel(vocabulary, unigrams, tuple(levels))
+    return KatzModel(vocabulary, unigrams, tuple(levels)), blocks
 
 
 def _spelled(docs: DataFrame, scratch: Scratch) -> tuple[Blocks, int]:

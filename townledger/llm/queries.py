@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from townledger.llm.corpus import store, tokenizer_file
 from townledger.llm.exact_copies import find_exact_copies
-from townledger.llm.katz import fit_katz
+from townledger.llm.katz import fit_and_score
 from townledger.llm.language_id import fit_languages
 from townledger.llm.licenses import scan_licenses
 from townledger.llm.line_rules import apply_rules
@@ -117,9 +117,9 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log probability under a Katz bigram model of the corpus."""
     docs, held_out = read_documents(spark, folder), in_fold(2, 7)
-    model = fit_katz(docs.where(~held_out), order=2)
+    model, scores = fit_and_score(docs.where(~held_out), docs.where(held_out), order=2)
     train_tokens = F.lit(model.unigrams.total).cast("bigint").alias("train_tokens")
-    return model.score(docs).select(
+    return scores.select(
         "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 
