@@ -53,7 +53,7 @@ def test_rows_that_share_an_id_are_judged_singly(spark, frame, stage):
     )
     left = dict(corpus_pipeline.STAGES)[stage](spark, docs.repartition(3), "")
     assert left.dtypes == docs.dtypes
-    assert [row[:3] for row in left.orderBy("doc_id").collect()] == [rows[at] for at in (0, 3, 5, 9)]
+    assert sorted(row[:3] for row in left.collect()) == [rows[at] for at in (0, 3, 5, 9)]
 
 
 def test_odd_rows(spark, odd_docs, tmp_path):

@@ -86,6 +86,14 @@ def test_forty_nine_shared_bytes_stay_and_fifty_go(corpus):
     assert [result[doc_id][0] for doc_id in range(3)] == [[], [(51, 101)], []]
 
 
+def test_rows_of_one_id_spare_each_other_in_different_blocks(frame):
+    shared = prose(3, 30)
+    rows = [(1, f"{at}<{shared}>") for at in range(12)] + [(2, f"[{shared}]")]
+    cut = cut_repeats(frame("doc_id bigint, text string", rows), block_bytes=600).collect()
+    spans = sorted((row.doc_id, list(map(tuple, row.spans))) for row in cut)
+    assert spans == [(1, [])] * 12 + [(2, [(1, len(shared) + 1)])]
+
+
 def test_the_remaining_text_has_whole_characters(frame):
     shared = prose(2, 30)
     rows = [(1, f"é{shared}é", 0), (2, f"a ©{shared}è z", 0), (3, f"{shared}\n", 0)]
