@@ -1,7 +1,7 @@
 """Tables of documents, and what the operators need in order to work on them at scale."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark import cloudpickle
@@ -112,6 +112,29 @@ def attach(rows: DataFrame, groups: DataFrame, key: str, size: str, spread: str)
     return salted.join(copies, [key, "salt"], "left").drop("salt", "salts")
 
 
+def divide(
+    rows: DataFrame, name: str, keys: Sequence[str], weight: Column, each: int
+) -> tuple[DataFrame, int]:
+    """The rows with a share's number as ``name``, and how many shares of about ``each`` there are.
+
+    A row's share follows from its ``keys``. Where rows of equal keys outweigh a share, they are
+    scattered over all shares instead, and stored, so that a repeated task divides them alike.
+    """
+    keyed = rows.withColumn(name, F.xxhash64(*keys))
+    loads = keyed.groupBy(name).agg(F.sum(weight).alias("weight"), F.count("*").alias("rows"))
+    heavy = F.when((F.col("weight") > each) & (F.col("rows") > 1), F.col(name)).alias(name)
+    loads = store(loads.groupBy(heavy).agg(F.sum("weight").alias("weight")))
+    total, heavy_keys = loads.agg(F.sum("weight"), F.count(name)).first()
+    if heavy_keys:
+        # Fewer than BROADCAST_ROWS keys can exceed this part of the total.
+        hot = F.broadcast(loads.where(F.col("weight") > total // BROADCAST_ROWS).select(name))
+        is_hot, anywhere = keyed[name] == hot[name], F.xxhash64(F.monotonically_increasing_id())
+        scattered = store(keyed.join(hot, is_hot, "semi").withColumn(name, anywhere))
+        keyed = keyed.join(hot, is_hot, "anti").union(scattered)
+    count = shares(total, each)
+    return keyed.withColumn(name, F.pmod(name, F.lit(count))), count
+
+
 def shares(total: int | None, each: int) -> int:
     """How many shares of at most ``each`` a total needs; one at least."""
     return max(1, -(-(total or 0) // each))

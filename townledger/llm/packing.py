@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from townledger.llm.arrays import bounds_of, changes, ranges
-from townledger.llm.corpus import per_worker, shares, store, texts_of
+from townledger.llm.corpus import divide, per_worker, store, texts_of
 from townledger.llm.words import WHITE_SPACE, WordCache, Words, binary_of, slices
 
 SEQUENCES_PER_SHARD = 2048
@@ -100,13 +100,13 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
     The pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; other columns are
     handed on. Pieces of a class are taken in order of id and start, so the result does not depend
-    on the partitioning. The few that do not complete a sequence of their class are packed together.
+    on the partitioning, unless so many share both that they must be spread over several shards. The
+    few that do not complete a sequence of their class are packed together.
     """
-    stored = store(pieces.drop("sequence_id", "offset"))
-    shards = shares(stored.agg(F.sum("length")).first()[0], SEQUENCES_PER_SHARD * capacity)
+    stored, tokens = store(pieces.drop("sequence_id", "offset")), SEQUENCES_PER_SHARD * capacity
+    sharded, _ = divide(stored, "sequence_id", ["doc_id", "start"], F.col("length"), tokens)
     # A shard numbers its sequences from here on.
-    first_id = F.shiftleft(F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)), 32)
-    sharded = stored.withColumn("sequence_id", first_id)
+    sharded = sharded.withColumn("sequence_id", F.shiftleft("sequence_id", 32))
     return sharded.groupBy("sequence_id").applyInArrow(
         lambda shard: _pack_shard(shard, capacity),
         StructType(list(sharded.schema)).add("offset", "long"),

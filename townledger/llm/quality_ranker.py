@@ -95,7 +95,7 @@ def quality_features(docs: DataFrame) -> DataFrame:
 def fit_to_labels(features: DataFrame, labels: DataFrame, opponents: int = 8) -> QualityRanker:
     """Learn from ``labels`` (``doc_id``, ``quality``) that 1 is preferred to 0.
 
-    The labelled rows are shuffled into small groups, and each is paired with those of its next
+    The labelled ids are shuffled into small groups, and each is paired with those of its next
     ``opponents`` that have the other label. The threshold rejects as large a share of the labelled
     rows as have the label 0. Null labels and those of unknown ids are ignored, and an id that has
     both labels counts as 0. With fewer than two kinds of label, all documents score alike.
@@ -115,7 +115,9 @@ def fit_to_labels(features: DataFrame, labels: DataFrame, opponents: int = 8) ->
         rivals = F.collect_list(F.struct("doc_id", "quality")).over(following)
         wins = F.col("quality") == 1
         preferences = (
-            labelled.withColumn("rivals", rivals)
+            labelled.select("doc_id", "quality")
+            .distinct()
+            .withColumn("rivals", rivals)
             .select("doc_id", "quality", F.explode("rivals").alias("rival"))
             .where(F.col("quality") != F.col("rival.quality"))
             .select(
@@ -131,13 +133,16 @@ def fit_to_preferences(
 ) -> QualityRanker:
     """Learn from pairs of ids, ``winner`` and ``loser``; pairs with an unknown id are ignored.
 
+    An id that has several rows competes once, with the mean of their features.
+
     Args:
         penalty: The weight of the squared weights against the mean loss of a pair.
     """
-    known = features.select("doc_id", "features")
+    size = len(FEATURES)
+    mean = F.array(*(F.avg(F.col("features")[at]) for at in range(size)))
+    known = features.groupBy("doc_id").agg(mean)
     pairs = preferences.select("winner", "loser").join(known.toDF("winner", "ahead"), "winner")
     pairs = pairs.join(known.toDF("loser", "behind"), "loser")
-    size = len(FEATURES)
     weights = np.zeros(size)
     with Scratch() as scratch:
         differences = scratch.materialize(

@@ -32,7 +32,7 @@ from townledger.llm.arrays import (
     lists_by_row,
     release_memory,
 )
-from townledger.llm.corpus import shares, texts_of
+from townledger.llm.corpus import divide, shares, texts_of
 from townledger.llm.parcels import PARCELS, Route, parcel_rows, receive
 from townledger.llm.prefix_free import Parse, Parser, distinct_rows, string_hashes
 from townledger.llm.words import binary_of, bytes_of, continues_character
@@ -66,11 +66,10 @@ def cut_repeats(
     """
     others = F.struct(*(_column(name) for name in docs.columns if name != "text"))
     texts = texts_of(docs, others.alias("others"))
-    size = texts.agg(F.sum(F.octet_length("text").cast("bigint") + length)).first()[0]
-    search = _Search(Parser(length), Route.to(shares(size, block_bytes)), COMMON_TRIGGER)
-    # The text is hashed too, so that a placeholder id on many documents does not fill one block.
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(search.route.addresses))
-    blocks, deliver = texts.withColumn("block", block).groupBy("block"), search.route.deliver
+    parser, size = Parser(length), F.octet_length("text").cast("bigint") + length
+    texts, n_blocks = divide(texts, "block", ["doc_id", "text"], size, block_bytes)
+    search = _Search(parser, Route.to(n_blocks), COMMON_TRIGGER)
+    blocks, deliver = texts.groupBy("block"), search.route.deliver
 
     counts = deliver(blocks.applyInArrow(lambda key, rows: search.count(key, rows), PARCELS))
     shared = deliver(
