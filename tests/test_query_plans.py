@@ -5,8 +5,10 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from townledger.operators.choropleth import count_on_polygons
+from townledger.operators.polygons import index_polygons
 from townledger.plans.models import MARTS, Models
 from townledger.run import Run
 from townledger.settings import DEFAULTS
@@ -94,3 +96,14 @@ def test_points_are_tagged_once_and_without_a_shuffle(run, models, plan):
     assert "Exchange" not in plan(tagged)
     layer = count_on_polygons(boundaries.landed_neighborhoods(run), tagged)
     assert plan(layer).count("ArrowEvalPython") == 1
+
+
+def test_points_without_a_position_are_joined_by_several_tasks(spark, run, configure):
+    index = index_polygons(boundaries.landed_neighborhoods(run), broadcast_limit=0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    nowhere = dict.fromkeys(["longitude", "latitude"], F.lit(None).cast("double"))
+    tagged = index.tag(spark.range(320, numPartitions=32).withColumns(nowhere))
+    found = tagged.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.id, row.hood_name) for row in found) == [(at, None) for at in range(320)]
+    assert len({row.task for row in found}) > 4

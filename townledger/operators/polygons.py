@@ -117,6 +117,11 @@ class JoinedIndex(PolygonIndex):
     def _joined(self, points: DataFrame, output: str, value: Column) -> DataFrame:
         copied = points.selectExpr("*", "latitude AS grid_row", "longitude AS grid_column")
         placed = _in_steps(copied, grid_row=self._latitudes, grid_column=self._longitudes)
+        # Points without a position would all meet in one task, so each partition puts its own in
+        # another row below the grid.
+        unplaced = F.isnull("grid_row") | F.isnull("grid_column")
+        row = F.when(unplaced, -1 - F.spark_partition_id()).otherwise(F.col("grid_row"))
+        placed = placed.withColumn("grid_row", row)
         joined = placed.join(self._cells, ["grid_row", "grid_column"], "left")
         return joined.select(*points.columns, value.alias(output))
 
