@@ -5,6 +5,7 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows
@@ -107,6 +108,59 @@ def test_a_stray_vertex_does_not_crowd_the_cells(index, frame):
     assert most_edges < 200
 
 
+def test_polygons_beneath_the_first_are_not_tested(frame, monkeypatch):
+    pile = [(key, str(key), box(0, 0, 2 + key / 1000, 2)) for key in range(1000)]
+    grid = ray_casting.EdgeGrid(**index_polygons(frame(POLYGONS, pile))._fields.value)
+    crossings, tests = ray_casting._crossings, []
+
+    def counted(*arguments):
+        tests.append(len(arguments[-1]))
+        return crossings(*arguments)
+
+    monkeypatch.setattr(ray_casting, "_crossings", counted)
+    ones = pa.array([1.0] * 100)
+    assert ray_casting.first_names(grid, ones, ones).to_pylist() == ["0"] * 100
+    assert sum(tests) < 50 * len(ones)
+
+
+def test_the_first_polygon_is_found_at_any_depth_and_across_tiles(index, frame, monkeypatch):
+    monkeypatch.setattr("townledger.operators.polygons._EDGES_PER_TILE", 50)
+    monkeypatch.setattr("townledger.operators.polygons._POINTS_PER_SHARE", 20)
+    chance = random.Random(3)
+    rings = [
+        [[chance.randint(-size, size), chance.randint(-size, size)] for _ in range(5)]
+        for size in range(1, 120)
+    ]
+    points = [(chance.randint(-240, 240) / 2, chance.randint(-240, 240) / 2) for _ in range(200)]
+    expected = [
+        (next((str(key) for key, ring in enumerate(rings) if contains(ring, *p)), None), *p)
+        for p in points
+    ]
+    tagger = index([(key, str(key), ring) for key, ring in enumerate(rings)])
+    assert_rows(tagger.tag(frame(POINTS, points)), expected)
+
+
+def test_a_crowded_spot_is_shared_by_several_tasks(frame, configure, monkeypatch):
+    monkeypatch.setattr("townledger.operators.polygons._POINTS_PER_SHARE", 10)
+    tagger = index_polygons(frame(POLYGONS, [(1, "a", box(0, 0, 2, 2))]), broadcast_limit=0)
+    configure("spark.sql.adaptive.enabled", "false")
+    tagged = tagger.tag(frame(POINTS, [(1.0, 1.0)] * 300).coalesce(1))
+    found = tagged.selectExpr("hood_name", "spark_partition_id() AS task").collect()
+    assert [row.hood_name for row in found] == ["a"] * 300
+    assert len({row.task for row in found}) > 4
+
+
+def test_a_stream_of_points_is_tagged(spark, index, frame, tmp_path):
+    expected = [([1, 2], "a", 1.5, 1.0), ([2], "b", 2.5, 1.0), ([], None, None, 1.0)]
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    frame(POINTS, [row[2:] for row in expected]).write.parquet(source)
+    tagger = index([(1, "a", box(0, 0, 2, 2)), (2, "b", box(1, 0, 3, 2))])
+    points = spark.readStream.schema(POINTS).parquet(source)
+    writer = tagger.tag(tagger.with_containing(points, "ids")).writeStream
+    writer.trigger(availableNow=True).start(sink, checkpointLocation=checkpoint).awaitTermination()
+    assert_rows(spark.read.parquet(sink), expected)
+
+
 def test_negative_zero_is_on_the_equator(index, frame):
     tagger = index([(1, "north-east", box(0, 0, 1, 1))])
     assert_rows(tagger.tag(frame(POINTS, [(-0.0, -0.0)])), [("north-east", 0.0, 0.0)])

@@ -6,13 +6,14 @@ low rows, and a point tests only the handful in its own cell. The grid's lines a
 every so many vertices and not every so many degrees. They thus crowd where the polygons do, and a
 stray vertex on another continent does not stretch the cells.
 
-A city's polygons are small enough to broadcast, and then points never move. A larger layer is
-joined by cell instead. Both ways give the same result.
+A city's polygons are small enough to broadcast, and then points never move. A larger layer is cut
+into tiles instead, and the points are shuffled to their tile's edges. Both give the same result.
 """
 
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
@@ -29,6 +30,10 @@ BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 _BYTES_PER_EDGE = 9 * 24 + 72
 # A layer too large to broadcast draws its grid lines from this many quantiles of each coordinate.
 _QUANTILES = 4096
+# About how many edges a tile of such a layer has, and how many points are tested on it at once.
+_EDGES_PER_TILE = 10_000
+_POINTS_PER_SHARE = 200_000
+_PLACE = ["grid_row", "grid_column"]
 
 
 def index_polygons(
@@ -66,7 +71,7 @@ class BroadcastIndex(PolygonIndex):
     """Every task holds the whole grid and tests its points where they are, in Arrow batches.
 
     Spark interprets the lambdas of array functions row by row, which makes the built-in form of
-    this test (``JoinedIndex``) about three times slower. Only the two coordinates leave the JVM.
+    this test (``_containing``) about three times slower. Only the two coordinates leave the JVM.
     """
 
     def __init__(self, edges: DataFrame):
@@ -92,37 +97,74 @@ class BroadcastIndex(PolygonIndex):
 
 
 class JoinedIndex(PolygonIndex):
-    """Points are equi-joined with one row per cell; adaptive execution splits crowded cells."""
+    """The points and edges of each tile meet in a task, which searches them like a small layer.
+
+    A crowded tile is dealt out in shares, each with some of its points and all of its edges. A
+    stream can be neither counted nor cogrouped, so its points are joined with one row per cell.
+    """
 
     def __init__(self, edges: DataFrame):
-        edges = materialize(edges)
-        self._longitudes, self._latitudes = _grid_lines(edges)
+        self._edges = materialize(edges)
+        self._cell_lines = _grid_lines(self._edges)
+        side = math.isqrt(self._edges.count() // _EDGES_PER_TILE) + 1
+        self._tile_lines = [lines[:: math.ceil(len(lines) / side)] for lines in self._cell_lines]
+
+    def with_containing(self, points: DataFrame, output: str) -> DataFrame:
+        if points.isStreaming:
+            return self._by_cell(points, output, F.coalesce(_containing()["feature_id"], F.array()))
+        return self._by_tile(points, output, ray_casting.all_ids, "array<bigint>")
+
+    def _with_first_name(self, points: DataFrame, output: str) -> DataFrame:
+        if points.isStreaming:
+            return self._by_cell(points, output, F.get(_containing(), 0)["name"])
+        return self._by_tile(points, output, ray_casting.first_names, "string")
+
+    def _by_tile(
+        self, points: DataFrame, output: str, search: Callable, data_type: str
+    ) -> DataFrame:
+        file_edges = ray_casting.file_edges
+
+        def locate(rows: pa.Table, edges: pa.Table) -> pa.Table:
+            position = (rows[name].combine_chunks() for name in ("longitude", "latitude"))
+            found = search(file_edges(edges), *position)
+            return rows.drop_columns([*_PLACE, "grid_share"]).append_column(output, found)
+
+        placed = materialize(_placed(points, *self._tile_lines))
+        counted = placed.groupBy(*_PLACE).agg(
+            F.ceil(F.count("*") / _POINTS_PER_SHARE).alias("grid_shares")
+        )
+        # Each of these rows stands for more than a full share of points, so they are few.
+        crowded = F.broadcast(materialize(counted.where(F.col("grid_shares") > 1)))
+        shares = F.coalesce("grid_shares", F.lit(1))
+        dealt = (
+            placed.withColumn("grid_share", F.col("_metadata.row_index"))
+            .join(crowded, _PLACE, "left")
+            .withColumn("grid_share", F.col("grid_share") % shares)
+        )
+        copied = (
+            _filed(self._edges, *self._tile_lines)
+            .join(crowded, _PLACE, "left")
+            .withColumn("grid_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        )
+        own, near = (
+            rows.drop("grid_shares").groupBy(*_PLACE, "grid_share") for rows in (dealt, copied)
+        )
+        schema = points.select("*", F.lit(None).cast(data_type).alias(output)).schema
+        return own.cogroup(near).applyInArrow(locate, schema.toNullable())
+
+    @cached_property
+    def _cells(self) -> DataFrame:
         polygon = F.struct("feature_id", "name", "edges")
-        self._cells = materialize(
-            _reach_in_steps(edges, self._longitudes, self._latitudes)
-            .withColumn("grid_row", F.explode(F.sequence("south", "north")))
-            .withColumn("grid_column", F.explode(F.sequence("west", "east")))
-            .groupBy("grid_row", "grid_column", "feature_id", "name")
+        return materialize(
+            _filed(self._edges, *self._cell_lines)
+            .groupBy(*_PLACE, "feature_id", "name")
             .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
-            .groupBy("grid_row", "grid_column")
+            .groupBy(*_PLACE)
             .agg(F.sort_array(F.collect_list(polygon)).alias("near"))
         )
 
-    def with_containing(self, points: DataFrame, output: str) -> DataFrame:
-        return self._joined(points, output, F.coalesce(_containing()["feature_id"], F.array()))
-
-    def _with_first_name(self, points: DataFrame, output: str) -> DataFrame:
-        return self._joined(points, output, F.get(_containing(), 0)["name"])
-
-    def _joined(self, points: DataFrame, output: str, value: Column) -> DataFrame:
-        copied = points.selectExpr("*", "latitude AS grid_row", "longitude AS grid_column")
-        placed = _in_steps(copied, grid_row=self._latitudes, grid_column=self._longitudes)
-        # Points without a position would all meet in one task, so each partition puts its own in
-        # another row below the grid.
-        unplaced = F.isnull("grid_row") | F.isnull("grid_column")
-        row = F.when(unplaced, -1 - F.spark_partition_id()).otherwise(F.col("grid_row"))
-        placed = placed.withColumn("grid_row", row)
-        joined = placed.join(self._cells, ["grid_row", "grid_column"], "left")
+    def _by_cell(self, points: DataFrame, output: str, value: Column) -> DataFrame:
+        joined = _placed(points, *self._cell_lines).join(self._cells, _PLACE, "left")
         return joined.select(*points.columns, value.alias(output))
 
 
@@ -166,6 +208,29 @@ def _grid_lines(edges: DataFrame) -> tuple[list[float], list[float]]:
     return longitudes[::width], latitudes[::height]
 
 
+def _filed(edges: DataFrame, longitudes: Sequence[float], latitudes: Sequence[float]) -> DataFrame:
+    """Each edge once for every ``grid_row`` and ``grid_column`` in its reach."""
+    return (
+        _reach_in_steps(edges.withColumn("edge", F.struct("*")), longitudes, latitudes)
+        .withColumn("grid_row", F.explode(F.sequence("south", "north")))
+        .withColumn("grid_column", F.explode(F.sequence("west", "east")))
+        .select(*_PLACE, "edge.*")
+    )
+
+
+def _placed(
+    points: DataFrame, longitudes: Sequence[float], latitudes: Sequence[float]
+) -> DataFrame:
+    """Add each point's ``grid_row`` and ``grid_column``."""
+    copied = points.selectExpr("*", "latitude AS grid_row", "longitude AS grid_column")
+    placed = _in_steps(copied, grid_row=latitudes, grid_column=longitudes)
+    # Points without a position would all meet in one task, so each partition puts its own in
+    # another row below the grid.
+    unplaced = F.isnull("grid_row") | F.isnull("grid_column")
+    row = F.when(unplaced, -1 - F.spark_partition_id()).otherwise(F.col("grid_row"))
+    return placed.withColumn("grid_row", row).fillna(0, "grid_column")
+
+
 def _reach_in_steps(
     edges: DataFrame, longitudes: Sequence[float], latitudes: Sequence[float]
 ) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TESTS_IN_MEMORY = 2_000_000
+# The search for a first polygon tries this many of a cell's entries, then four times as many.
+_FIRST_DEPTH = 16
 
 
 @dataclass(frozen=True)
@@ -76,28 +78,45 @@ def file_edges(edges: pa.Table) -> EdgeGrid:
 
 
 def first_names(grid: EdgeGrid, longitude: pa.Array, latitude: pa.Array) -> pa.Array:
-    """For each point, the name of the containing polygon with the lowest id, or null."""
-    point, polygon = _containments(grid, longitude, latitude)
-    first, _ = _runs(point)
-    owner = np.full(len(longitude), -1)
-    owner[point[first]] = polygon[first]
+    """For each point, the name of the containing polygon with the lowest id, or null.
+
+    A point goes deeper into its cell only until it has an owner, so the polygons that lie beneath
+    that one cost nothing, however many they are.
+    """
+    xs, ys = _coordinates(longitude, latitude)
+    start, size = _entries_near(grid, xs, ys)
+    owner = np.full(len(xs), -1)
+    pending, depth = np.flatnonzero(size), _FIRST_DEPTH
+    while len(pending):
+        tried = np.minimum(size[pending], depth)
+        member, polygon = _containments(grid, xs[pending], ys[pending], start[pending], tried)
+        first, _ = _runs(member)
+        owner[pending[member[first]]] = polygon[first]
+        pending = pending[size[pending] > depth]
+        # A polygon of which some edges are still untried has not been judged yet.
+        unjudged = grid.polygon[grid.edges[start[pending] + depth]]
+        owner[pending[owner[pending] == unjudged]] = -1
+        pending, depth = pending[owner[pending] < 0], 4 * depth
     return grid.names.take(pa.array(owner, mask=owner < 0))
 
 
 def all_ids(grid: EdgeGrid, longitude: pa.Array, latitude: pa.Array) -> pa.Array:
     """For each point, the ascending ids of all containing polygons."""
-    point, polygon = _containments(grid, longitude, latitude)
+    xs, ys = _coordinates(longitude, latitude)
+    point, polygon = _containments(grid, xs, ys, *_entries_near(grid, xs, ys))
     offsets = np.searchsorted(point, np.arange(len(longitude) + 1))
     return pa.ListArray.from_arrays(offsets, grid.ids[polygon])
 
 
+def _coordinates(longitude: pa.Array, latitude: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    # Missing coordinates become NaN, which fails every comparison and so crosses no edge.
+    return longitude.to_numpy(zero_copy_only=False), latitude.to_numpy(zero_copy_only=False)
+
+
 def _containments(
-    grid: EdgeGrid, longitude: pa.Array, latitude: pa.Array
+    grid: EdgeGrid, xs: np.ndarray, ys: np.ndarray, start: np.ndarray, size: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted (point, polygon) positions for which the polygon contains the point."""
-    # Missing coordinates become NaN, which fails every comparison and so crosses no edge.
-    xs, ys = longitude.to_numpy(zero_copy_only=False), latitude.to_numpy(zero_copy_only=False)
-    start, size = _entries_near(grid, xs, ys)
+    """The sorted (point, polygon) positions with an odd count of crossings in these entries."""
     polygons = max(len(grid.ids), 1)
     chunk_starts, _ = _runs(np.cumsum(size) // _TESTS_IN_MEMORY)
     found = []

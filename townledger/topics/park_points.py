@@ -45,7 +45,10 @@ def with_park(
     points: DataFrame, parks: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
 ) -> DataFrame:
     """Add the ``page_id`` and ``feature_no`` of the first park around each point, or nulls."""
-    polygons = parks.orderBy(*_PARK).select(
+    # Of the parks that have the very same ring, only the first can be given a point.
+    firsts = parks.groupBy("ring").agg(F.min(F.struct(*_PARK)).alias("park"))
+    in_order = firsts.select("park.*", "ring").orderBy(*_PARK)
+    polygons = in_order.select(
         F.monotonically_increasing_id().alias("feature_id"),
         F.concat_ws(":", *_PARK).alias("name"),
         "ring",
